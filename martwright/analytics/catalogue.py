@@ -1,13 +1,15 @@
-"""The whole catalogue, unsold products included."""
+"""The catalogue: which products carry the revenue, what goes with selling well, and how prices move."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero
+from martwright.functions.dates import key_date
+from martwright.functions.money import or_zero, percent
 from martwright.model.dimensions import CATEGORY
 from martwright.model.facts import item_totals
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.ordering import running_totals
+from martwright.reports.measures import dated
 from martwright.schemas import DIM_PRODUCTS, PRODUCT_ATTRIBUTES, TOTAL
 
 
@@ -50,6 +52,32 @@ def attribute_sales_correlation(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods in which a seller sold a product at one price, with the change from the period before.
+
+    No price list is exported, so a day's price is the lowest that a live item fetched on it. The windows
+    run over those days, which the calendar bounds however often a product sells.
+    """
+    offer = ("product_key", "seller_key")
+    by_day = Window.partitionBy(*offer).orderBy("day")
+    return (
+        dated(open_warehouse(spark, source).live_items)
+        .dropna(subset=offer)
+        .groupBy(*offer, key_date("purchase_date_key").alias("day"))
+        .agg(F.min("price").alias("price"), F.count("*").alias("units"))
+        .withColumn("price_before", F.lag("price").over(by_day))
+        .withColumn("period", F.count_if(F.expr("NOT price <=> price_before")).over(by_day))
+        .groupBy(*offer, "period", "price")
+        .agg(
+            F.min("day").alias("first_sold_on"),
+            F.max("day").alias("last_sold_on"),
+            F.sum("units").alias("units_sold"),
+            F.min_by("price_before", "day").alias("previous_price"),
+        )
+        .withColumn("price_change_pct", percent("price - previous_price", "previous_price"))
+    )
+
+
 def _catalogue_sales(warehouse: Warehouse, *columns: str) -> DataFrame:
     sales = warehouse.live_items.groupBy("product_key").agg(*item_totals())
     products = warehouse.dimension(DIM_PRODUCTS, *columns).join(sales, "product_key", "left")

@@ -1,15 +1,17 @@
-"""Routes, the backlog of undelivered orders, and where to put delivery hubs."""
+"""Routes, dispatch, the backlog of undelivered orders, and where to put delivery hubs."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import days_to_deliver, key_date
+from martwright.functions.dates import days_between, days_late, days_to_deliver, key_date
 from martwright.functions.geo import great_circle_km
-from martwright.functions.money import percent, total
+from martwright.functions.money import percent, ratio, total
+from martwright.functions.parsing import read_date_key
+from martwright.model.facts import item_fact_rows
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.clustering import Centre, k_means
 from martwright.reports.measures import dated
-from martwright.schemas import DIM_CUSTOMERS, DIM_SELLERS, TOTAL
+from martwright.schemas import DIM_CUSTOMERS, DIM_SELLERS, ITEMS, TOTAL
 from martwright.sources.scratch import materialize
 
 LANE = ("seller_state", "customer_state")
@@ -60,6 +62,32 @@ def shipping_lane_performance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def seller_dispatch_compliance(spark: SparkSession, source: Source) -> DataFrame:
+    """Per seller, the live items handed to the carrier after the day of their shipping limit.
+
+    ``late_after_late_dispatch`` counts the late deliveries that the seller, not just the carrier, has to
+    answer for. The limit is not in the model, so this reads the accepted staged items.
+    """
+    warehouse = open_warehouse(spark, source)
+    overrun = days_between("limit_date_key", "carrier_delivered_date_key")
+    dispatched_late, delivered_late = F.col("overrun") > 0, days_late() > 0
+    return (
+        item_fact_rows(warehouse.accepted(ITEMS), warehouse.headers.where(warehouse.is_live))
+        .withColumn("limit_date_key", read_date_key("shipping_limit_date"))
+        .dropna(subset=["seller_key", "limit_date_key", "carrier_delivered_date_key"])
+        .withColumn("overrun", F.greatest(overrun, F.lit(0)))
+        .groupBy("seller_key")
+        .agg(
+            F.count("*").alias("dispatched_items"),
+            F.count_if(dispatched_late).alias("late_dispatches"),
+            percent("count_if(overrun > 0)", "count(*)").alias("late_dispatch_pct"),
+            ratio("sum(overrun)", "count_if(overrun > 0)").alias("avg_days_over"),
+            F.count_if(delivered_late).alias("late_deliveries"),
+            F.count_if(delivered_late & dispatched_late).alias("late_after_late_dispatch"),
+        )
+    )
+
+
 def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """For every day from the first purchase to the last, the live orders not yet delivered, by stage.
 

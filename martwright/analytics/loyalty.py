@@ -49,6 +49,34 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def time_to_second_purchase(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The share of customers who have come back within each number of ``days`` after their first purchase.
+
+    A recent customer has had little time to return, and a plain share would count them as lost. This is
+    the Kaplan-Meier estimate, in which they count only for the days they were watched, up to ``as_of``.
+    """
+    purchase_days = (
+        dated(open_warehouse(spark, source).live_orders)
+        .where(f"customer_key IS NOT NULL AND purchase_date_key <= {as_of:%Y%m%d}")
+        .select("customer_key", key_date("purchase_date_key").alias("day"))
+        .distinct()
+    )
+    by_day = Window.partitionBy("customer_key").orderBy("day")
+    waits = (
+        purchase_days.withColumns({"visit": F.row_number().over(by_day), "next_day": F.lead("day").over(by_day)})
+        .where("visit = 1")
+        .groupBy(F.datediff(F.coalesce("next_day", F.lit(as_of)), "day").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("next_day").alias("returned"))
+    )
+    # One row per length of wait, so the calendar bounds both of these windows.
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
+    return (
+        waits.withColumn("waiting", F.sum("ended").over(Window.orderBy(F.desc("days"))))
+        .where("returned > 0")
+        .select("days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+    )
+
+
 def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score each customer's recency, frequency and spend from 1 to 5.
 

@@ -1,13 +1,11 @@
 """The rules that a database would enforce row by row, counted over whole tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import is_filled, is_unreadable
-from martwright.model.warehouse import Source, open_warehouse
-from martwright.operators.acceptance import key_versions
+from martwright.functions.parsing import is_filled, is_readable
+from martwright.model.calendar import with_calendar_days
+from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
 from martwright.schemas import (
     DIM_DATE,
@@ -20,18 +18,19 @@ from martwright.schemas import (
     TEXT,
     Export,
     Field,
+    Table,
 )
 
 
 def key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Per keyed export: the keys held by several usable rows, those whose rows differ, and the surplus."""
-    staging = open_warehouse(spark, source).staging
+    warehouse = open_warehouse(spark, source)
     return stacked(
-        key_versions(staging[export], export).selectExpr(
+        warehouse.verdicts(export).selectExpr(
             f"'{export.name}' AS table_name",
             f"'{','.join(export.key)}' AS key_columns",
             "count_if(row_count > 1) AS violations",
-            "count_if(least != greatest) AS conflicting_keys",
+            "count_if(in_conflict) AS conflicting_keys",
             "coalesce(sum(row_count - 1), 0) AS surplus_rows",
         )
         for export in KEYED_EXPORTS
@@ -45,30 +44,7 @@ def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     sale when its customer, product or seller is unknown.
     """
     warehouse = open_warehouse(spark, source)
-    links = []
-    for fact in FACTS:
-        targets = [(fact.date_keys, warehouse[DIM_DATE].select("date_key"), True)]
-        targets += [([key], warehouse.dimension(table), False) for table, key in FACT_KEYS.items() if key in fact.types]
-        links += [
-            dangling_keys(warehouse[fact], columns, known).selectExpr(
-                f"'{fact.name}' AS table_name", "column_name", f"{declared} AS declared", "violations"
-            )
-            for columns, known, declared in targets
-        ]
-    return stacked(links)
-
-
-def dangling_keys(fact: DataFrame, columns: Sequence[str], known: DataFrame) -> DataFrame:
-    """For each of ``columns``, the ``violations``: rows whose key is not null and not among ``known``.
-
-    Rows are counted per key first, so a dominant key meets the dimension as one row.
-    """
-    keys = fact.unpivot([], list(columns), "column_name", "key").groupBy("column_name", "key").count()
-    checked = keys.join(known.toDF("known_key"), F.col("key") == F.col("known_key"), "left")
-    dangling = "key IS NOT NULL AND known_key IS NULL"
-    return checked.selectExpr(
-        *(f"coalesce(sum(count) FILTER (WHERE column_name = '{name}' AND {dangling}), 0) AS {name}" for name in columns)
-    ).unpivot([], list(columns), "column_name", "violations")
+    return stacked(_dangling_keys(warehouse, fact) for fact in FACTS)
 
 
 def column_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,6 +53,35 @@ def column_violations(spark: SparkSession, source: Source) -> DataFrame:
     return stacked(_breach_counts(staging[export], export) for export in EXPORTS).where("violations > 0")
 
 
+def _dangling_keys(warehouse: Warehouse, fact: Table) -> DataFrame:
+    """Check all links in one pass. Rows are counted per key first, so a dominant key is looked up once."""
+    dimensions = {key: table for table, key in FACT_KEYS.items() if key in fact.types}
+    suspects = {key: f"if({key}_day IS NULL, string({key}), NULL)" for key in fact.date_keys}
+    suspects |= {key: key for key in dimensions}
+    pairs = ", ".join(f"'{column}', {key}" for column, key in suspects.items())
+    keys = (
+        with_calendar_days(warehouse[fact], fact.date_keys, warehouse[DIM_DATE])
+        .selectExpr(f"stack({len(suspects)}, {pairs}) AS (link, key)")
+        .where("key IS NOT NULL")
+        .groupBy("link", "key")
+        .count()
+    )
+    known = stacked(
+        warehouse.dimension(table).selectExpr(f"'{key}' AS link", f"{key} AS key", "true AS known")
+        for key, table in dimensions.items()
+    )
+    findings = (
+        f"""struct(
+            '{fact.name}' AS table_name,
+            '{column}' AS column_name,
+            {column in fact.date_keys} AS declared,
+            coalesce(sum(count) FILTER (WHERE link = '{column}' AND known IS NULL), 0) AS violations
+        )"""
+        for column in suspects
+    )
+    return keys.join(known, ["link", "key"], "left").selectExpr(f"inline(array({', '.join(findings)}))")
+
+
 def _breach_counts(staged: DataFrame, export: Export) -> DataFrame:
     counts = [
         F.struct(F.lit(export.name), F.lit(field.name), F.lit(rule), F.count_if(breached))
@@ -91,7 +96,7 @@ def _rules(export: Export, field: Field) -> dict[str, Column]:
     if field.name in (*export.key, *export.required) or field.type in (LATITUDE, LONGITUDE):
         rules["missing"] = ~is_filled(field.name)
     if field.type != TEXT:
-        rules["unreadable"] = is_unreadable(field.name, field.type)
+        rules["unreadable"] = is_filled(field.name) & ~is_readable(field.name, field.type)
     if field.max_length is not None:
         rules["too_long"] = F.length(field.name) > field.max_length
     return rules

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import is_filled, read_timestamp
-from martwright.model.calendar import lifecycle_bounds
+from martwright.functions.parsing import is_filled
+from martwright.model.calendar import with_calendar_days
 from martwright.model.facts import add_date_keys
-from martwright.model.warehouse import Source, Warehouse, open_warehouse
+from martwright.model.warehouse import DELIVERED, Source, Warehouse, open_warehouse
 from martwright.operators.acceptance import accepted_text, type_columns
 from martwright.operators.summaries import side_by_side
-from martwright.schemas import DIM_DATE, LIFECYCLE, ORDERS
+from martwright.schemas import DATE_KEYS, DIM_DATE, LIFECYCLE, ORDERS
 
 UNMAPPED_COUNTS = {
     "order_purchase_timestamp": "unmapped_purchases",
@@ -25,15 +25,44 @@ UNMAPPED_COUNTS = {
 def order_lifecycle_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Each accepted order's timestamps and calendar keys, and how many of its values could not be read."""
     filled = F.expr(" + ".join(f"int({stage.staged} IS NOT NULL)" for stage in LIFECYCLE))
-    staged = accepted_text(open_warehouse(spark, source).staging[ORDERS], ORDERS)
-    return add_date_keys(type_columns(staged.withColumn("filled_as_text", filled), ORDERS)).select(
+    staged = accepted_text(open_warehouse(spark, source).verdicts(ORDERS), ORDERS)
+    return type_columns(add_date_keys(staged).withColumn("filled_as_text", filled), ORDERS).select(
         "order_id",
         *(F.col(stage.staged).alias(stage.moment) for stage in LIFECYCLE),
-        *(stage.date_key for stage in LIFECYCLE),
+        *DATE_KEYS,
         (F.col("filled_as_text") - filled).alias("unreadable_values"),
     )
 
 
+def lifecycle_inconsistencies(spark: SparkSession, source: Source) -> DataFrame:
+    """One row for each way in which an accepted order contradicts itself.
+
+    Such orders are loaded as they are and show up in reports as negative or missing durations, so this is
+    the list to send back to the source system.
+    """
+    warehouse = open_warehouse(spark, source)
+    purchased, approved, picked_up, delivered, promised = (F.col(stage.staged) for stage in LIFECYCLE)
+    faults = {
+        "approved_before_purchase": approved < purchased,
+        "picked_up_before_approval": picked_up < F.coalesce(approved, purchased),
+        "delivered_before_pickup": delivered < F.coalesce(picked_up, approved, purchased),
+        "promised_before_purchase": promised.cast("date") < purchased.cast("date"),
+        "delivered_without_date": (F.col("order_status") == DELIVERED) & delivered.isNull(),
+        "cancelled_yet_delivered": warehouse.is_cancelled & delivered.isNotNull(),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
+    return warehouse.accepted(ORDERS).select("order_id", "order_status", F.explode(found).alias("inconsistency"))
+
+
+def lifecycle_bounds(orders: DataFrame) -> DataFrame:
+    """One row with the earliest and latest moment in any stage of any staged order, accepted or not."""
+    moments = [stage.staged for stage in LIFECYCLE]
+    return type_columns(orders, ORDERS).agg(
+        F.min(F.least(*moments)).alias("true_global_min"),
+        F.max(F.greatest(*moments)).alias("true_global_max"),
+    )
+
+
 def calendar_summary(calendar: DataFrame) -> DataFrame:
     """One row with the size, the first day and the last day of a calendar."""
     return calendar.agg(
@@ -61,13 +90,11 @@ def unmapped_purchase_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def count_unmapped(warehouse: Warehouse, counts: Mapping[str, str]) -> DataFrame:
     """One row that counts, under the given names, each staged column's values without a calendar day."""
-    values = warehouse.staging[ORDERS].unpivot([], list(counts), "role", "text").where(is_filled("text"))
-    days = values.groupBy("role", read_timestamp("text").cast("date").alias("full_date")).count()
-    # A left join stays above the aggregation; an anti join would be pushed below it and parse twice.
-    unmapped = days.join(warehouse[DIM_DATE], "full_date", "left")
-    return unmapped.agg(
+    stages = [stage for stage in LIFECYCLE if stage.staged in counts]
+    orders = add_date_keys(warehouse.staging[ORDERS])
+    return with_calendar_days(orders, [stage.date_key for stage in stages], warehouse[DIM_DATE]).agg(
         *(
-            F.expr(f"coalesce(sum(count) FILTER (WHERE role = '{column}' AND date_key IS NULL), 0) AS {name}")
-            for column, name in counts.items()
+            F.count_if(is_filled(stage.staged) & F.isnull(f"{stage.date_key}_day")).alias(counts[stage.staged])
+            for stage in stages
         )
     )

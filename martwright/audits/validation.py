@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.audits.constraints import dangling_keys
 from martwright.audits.lifecycle import calendar_summary
 from martwright.errors import IntegrityError
 from martwright.functions.money import or_zero
+from martwright.model.calendar import with_calendar_days
 from martwright.operators.acceptance import is_usable, type_columns
 from martwright.operators.summaries import side_by_side, stacked
 from martwright.schemas import TOTAL, Table
@@ -14,14 +14,18 @@ from martwright.schemas import TOTAL, Table
 
 def rule_breaches(table: Table, rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """The rules that stored rows break: unique keys, required values and date keys in ``calendar``."""
-    is_incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in (*table.key, *table.required)))
-    keys = rows.groupBy(*table.key).agg(F.count("*").alias("copies"), F.count_if(is_incomplete).alias("gaps"))
-    counts = keys.selectExpr("count_if(copies > 1) AS repeated_key", "sum(gaps) AS missing_value")
-    checks = [counts.unpivot([], counts.columns, "rule", "violations")]
-    if table.date_keys:
-        dangling = dangling_keys(rows, table.date_keys, calendar.select("date_key"))
-        checks.append(dangling.selectExpr("'unmapped_' || column_name AS rule", "violations"))
-    return stacked(checks).where("violations > 0").selectExpr(f"'{table.name}' AS table_name", "*")
+    faults = {
+        "missing_value": " OR ".join(f"{column} IS NULL" for column in (*table.key, *table.required)),
+        "unmapped_date_key": " OR ".join(f"{key} IS NOT NULL AND {key}_day IS NULL" for key in table.date_keys),
+    }
+    counts = (
+        with_calendar_days(rows, table.date_keys, calendar)
+        .groupBy(*table.key)
+        .agg(F.count("*").alias("rows"), *(F.expr(f"count_if({test or False}) AS {rule}") for rule, test in faults.items()))
+        .selectExpr("count_if(rows > 1) AS repeated_key", *(f"sum({rule}) AS {rule}" for rule in faults))
+    )
+    breaches = counts.unpivot(F.lit(table.name).alias("table_name"), counts.columns, "rule", "violations")
+    return breaches.where("violations > 0")
 
 
 def balance(table: Table, staged: DataFrame, set_aside: DataFrame, stored: DataFrame) -> DataFrame:

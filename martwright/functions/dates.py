@@ -8,12 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_key(moment: str) -> Column:
-    """The key of a column of dates, or of timestamps without zone.
-
-    The column is named only once, because a filter on the key repeats whatever parsing produced it.
-    """
-    return F.expr(f"int(replace(string(date({moment})), '-', ''))")
+def date_key(date: str) -> Column:
+    """The key of a date column."""
+    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
 
 
 def key_date(key: str) -> Column:

@@ -13,11 +13,19 @@ from martwright.schemas import TEXT, TIMESTAMP, WHOLE_NUMBER
 # let a final line break through.
 WHOLE_NUMBER_FORM = r"^[0-9]{1,9}\z"
 DECIMAL_FORM = r"^-?[0-9]++(?:\.[0-9]++)?\z"
-TIMESTAMP_FORM = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
 
 # Two-digit years name the hundred years from this one, so no calendar can outgrow 36,525 days.
 FIRST_YEAR = 1970
 
+# The form admits real dates and times only, so a calendar key can be put together from its digits alone.
+DATE_FORMS = (
+    r"(?:[01]?[1-9]|[12]0|2[1-8])-(?:0?[1-9]|1[0-2])-[0-9][0-9]",
+    r"(?:29|30)-(?:0?[13-9]|1[0-2])-[0-9][0-9]",
+    r"31-(?:0?[13578]|1[02])-[0-9][0-9]",
+    r"29-0?2-(?:[02468][048]|[13579][26])",
+)
+TIMESTAMP_FORM = rf"^(?:{'|'.join(DATE_FORMS)}) (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+
 
 def read_text(column: str) -> Column:
     """The text as it is, with null for the empty string."""
@@ -36,21 +44,16 @@ def read_decimal(column: str, decimal_type: str) -> Column:
 
 def read_timestamp(column: str) -> Column:
     """A real moment written ``DD-MM-YY HH:MM``, where day, month and hour may lack their leading zero."""
-    day, month, short_year, hour, minute = (
-        f"try_cast({digits} AS int)"
-        for digits in (
-            f"substring_index({column}, '-', 1)",
-            f"substring_index(substring_index({column}, '-', 2), '-', -1)",
-            f"substring(substring_index({column}, ' ', 1), -2)",
-            f"substring_index(substring_index({column}, ':', 1), ' ', -1)",
-            f"substring({column}, -2)",
-        )
-    )
-    year = f"{FIRST_YEAR} + pmod({short_year} - {FIRST_YEAR}, 100)"
-    moment = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
+    moment = f"try_make_timestamp_ntz({', '.join(_timestamp_fields(column))}, 0)"
     return _if_in_form(column, TIMESTAMP_FORM, moment)
 
 
+def read_date_key(column: str) -> Column:
+    """The day of such a moment as the integer ``YYYYMMDD``, at a fraction of the cost of the timestamp."""
+    year, month, day, _, _ = _timestamp_fields(column)
+    return _if_in_form(column, TIMESTAMP_FORM, f"{year} * 10000 + {month} * 100 + {day}")
+
+
 def read_as(column: str, declared_type: str) -> Column:
     """Read a staged column with the reader for its declared type."""
     if declared_type.startswith("decimal"):
@@ -64,10 +67,29 @@ def is_filled(column: str) -> Column:
     return F.expr(f"{column} IS NOT NULL AND {column} != ''")
 
 
-def is_unreadable(column: str, declared_type: str) -> Column:
-    """True for a value that is present and yet reads as null."""
-    return is_filled(column) & F.isnull(read_as(column, declared_type))
+def is_readable(column: str, declared_type: str) -> Column:
+    """True for a value that does not read as null."""
+    if declared_type.startswith("decimal"):
+        return F.isnotnull(read_decimal(column, declared_type))
+    if declared_type == TEXT:
+        return is_filled(column)
+    form = TIMESTAMP_FORM if declared_type == TIMESTAMP else WHOLE_NUMBER_FORM
+    return F.expr(f"{column} IS NOT NULL AND {column} RLIKE r'{form}'")
 
 
 def _if_in_form(column: str, form: str, value: str) -> Column:
     return F.expr(f"CASE WHEN {column} RLIKE r'{form}' THEN {value} END")
+
+
+def _timestamp_fields(column: str) -> tuple[str, str, str, str, str]:
+    day, month, short_year, hour, minute = (
+        f"try_cast({digits} AS int)"
+        for digits in (
+            f"substring_index({column}, '-', 1)",
+            f"substring_index(substring_index({column}, '-', 2), '-', -1)",
+            f"substring_index(substring_index({column}, ' ', 1), '-', -1)",
+            f"substring_index(substring_index({column}, ':', 1), ' ', -1)",
+            f"substring_index({column}, ':', -1)",
+        )
+    )
+    return f"({FIRST_YEAR} + pmod({short_year} - {FIRST_YEAR}, 100))", month, day, hour, minute

@@ -22,11 +22,15 @@ CUBIC_CM_PER_KG = 6000
 FEATURES = ("weight_kg", "bulk_kg", "distance_km", "crosses_states", "price")
 # The shape of a tariff: rates by weight, by distance, and by both together.
 TERMS = (
-    *FEATURES,
-    "greatest(weight_kg, bulk_kg)",
-    "sqrt(distance_km)",
-    "weight_kg * distance_km",
-    "greatest(weight_kg, bulk_kg) * distance_km",
+    "{weight_kg}",
+    "{bulk_kg}",
+    "greatest({weight_kg}, {bulk_kg})",
+    "{distance_km}",
+    "sqrt({distance_km})",
+    "{weight_kg} * {distance_km}",
+    "greatest({weight_kg}, {bulk_kg}) * {distance_km}",
+    "{crosses_states}",
+    "{price}",
 )
 
 

@@ -27,12 +27,12 @@ SELLER_HANDLING = "late_delivery_seller_handling"
 
 FEATURES = ("promised_days", "distance_km", "crosses_states", "handling_days", "sellers")
 TERMS = (
-    "log1p(greatest(promised_days, 0))",
-    "distance_km",
-    "log1p(distance_km)",
-    "crosses_states",
-    "log1p(handling_days)",
-    "log(sellers)",
+    "log1p(greatest({promised_days}, 0))",
+    "{distance_km}",
+    "log1p({distance_km})",
+    "{crosses_states}",
+    "log1p({handling_days})",
+    "log({sellers})",
 )
 
 # A seller's record is diluted with a few ordinary parcels, so that one slow day does not brand a newcomer.

@@ -60,7 +60,7 @@ def product_recommendations(
     later = materialize(later)
     returning = popular.join(later.select("customer_key").distinct(), "customer_key")
     outcomes = {
-        "returning_customers": later,
+        "returning_customers": returning,
         "hits": later.join(picks, OWNED),
         "best_seller_hits": later.join(_best_new(returning, lists, owned, per_customer), OWNED),
     }

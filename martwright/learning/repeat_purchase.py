@@ -25,7 +25,7 @@ FEATURES = {
     "recent_activity": "sum(exp(-age / 90))",
     "lasting_activity": "sum(exp(-age / 360))",
 }
-TERMS = tuple(f"log1p(greatest({feature}, 0))" for feature in FEATURES)
+TERMS = tuple(f"log1p(greatest({{{feature}}}, 0))" for feature in FEATURES)
 
 
 def repeat_purchase_model(
@@ -44,7 +44,7 @@ def repeat_purchase_model(
     save_model(store, MODEL, model)
 
     held_out = predict(model, _customers_on(purchases, cutoff), "repeat_probability")
-    held_out = held_out.selectExpr("customer_key", "order_count AS past_orders", "bought_again", "repeat_probability")
+    held_out = held_out.select("customer_key", "past_orders", "bought_again", "repeat_probability")
     scores = store.write("repeat_purchase_scores", held_out)
     store.write("repeat_purchase_quality", classifier_quality(scores, "bought_again", "repeat_probability"))
     store.publish()
@@ -69,9 +69,8 @@ def _customers_on(purchases: DataFrame, cutoff: date) -> DataFrame:
         purchases.withColumn("age", F.datediff(F.lit(cutoff), "day"))
         .groupBy("customer_key")
         .agg(
-            F.expr("count_if(age > 0) AS order_count"),
             F.expr(f"bool_or(age <= 0 AND age > -{HORIZON_DAYS}) AS bought_again"),
             *(F.expr(f"{aggregate} FILTER (WHERE age > 0) AS {name}") for name, aggregate in FEATURES.items()),
         )
-        .where("order_count > 0")
+        .where("past_orders > 0")
     )

@@ -1,13 +1,16 @@
-"""Fitting, storing and judging the supervised models."""
+"""Fitting, storing and judging the supervised models.
+
+MLlib finds the coefficients. The model itself is then one SQL expression in a ``SQLTransformer``, which
+scores inside whole-stage code generation and which a person can read in the stored file.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +25,31 @@ FEATURE_QUANTILES = (0.001, 0.5, 0.999)
 REGULARISATION = 1e-4
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> PipelineModel:
-    """A logistic regression of the 0/1 column ``label`` on ``terms``, SQL expressions over ``features``."""
-    return _fit(LogisticRegression(regParam=REGULARISATION, tol=1e-4), examples, features, terms)
+def fit_classifier(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
+    """A logistic regression of the 0/1 column ``label`` on ``terms``: SQL with ``features`` in braces."""
+    return _fit(LogisticRegression(regParam=REGULARISATION, tol=1e-4), "1 / (1 + exp(-({})))", examples, features, terms)
 
 
-def fit_regression(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> PipelineModel:
+def fit_regression(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
     """A linear regression of ``label`` on ``terms``, solved in one pass over the examples."""
-    return _fit(LinearRegression(regParam=REGULARISATION, solver="normal"), examples, features, terms)
+    return _fit(LinearRegression(regParam=REGULARISATION, solver="normal"), "{}", examples, features, terms)
 
 
-def predict(model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:
+def predict(model: SQLTransformer, rows: DataFrame, output: str) -> DataFrame:
     """Add a classifier's probability, or a regression's value, as the column ``output``."""
-    scored = model.transform(rows)
-    value = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*rows.columns, value.alias(output))
+    return model.transform(rows).withColumnRenamed("prediction", output)
 
 
-def save_model(store: TableStore, name: str, model: PipelineModel) -> None:
+def save_model(store: TableStore, name: str, model: SQLTransformer) -> None:
     """Write a model beside the tables. It becomes the current one when the store is published."""
     folder = f"{name}/{store.new_folder()}"
     model.write().save(store.root / folder)
     store.notes[name] = folder
 
 
-def load_model(store: TableStore, name: str) -> PipelineModel:
+def load_model(store: TableStore, name: str) -> SQLTransformer:
     """The current model of that name."""
-    return PipelineModel.load(store.root / store.notes[name])
+    return SQLTransformer.load(store.root / store.notes[name])
 
 
 def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
@@ -64,26 +65,24 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> Dat
     )
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> PipelineModel:
+def _fit(
+    estimator: Estimator, inverse_link: str, examples: DataFrame, features: Sequence[str], terms: Sequence[str]
+) -> SQLTransformer:
     """Fit behind a step that fills in unknown features and reins in absurd ones, so any row can be scored.
 
     Without at least two different labels there is nothing to learn, and the model is a constant.
     """
     quantiles = (F.expr(f"percentile_approx(double({name}), array{FEATURE_QUANTILES})") for name in features)
     lowest_label, highest_label, *ranges = examples.agg(F.min("label"), F.max("label"), *quantiles).first()
-    if lowest_label == highest_label:
-        constant = SQLTransformer(statement=f"SELECT *, double({lowest_label or 0}) AS prediction FROM __THIS__")
-        return PipelineModel([constant])
-
-    bounded = ", ".join(
-        f"least(greatest(coalesce(double({name}), {typical!r}D), {low!r}D), {high!r}D) AS {name}"
-        for name, (low, typical, high) in zip(features, (known or (0, 0, 0) for known in ranges))
-    )
-    named_terms = {f"term_{number}": term for number, term in enumerate(terms)}
-    prepare = SQLTransformer(
-        statement=f"""
-            SELECT *, {", ".join(f"{term} AS {name}" for name, term in named_terms.items())}
-            FROM (SELECT * EXCEPT ({", ".join(features)}), {bounded} FROM __THIS__)"""
-    )
-    assemble = VectorAssembler(inputCols=list(named_terms), outputCol="features")
-    return PipelineModel([prepare, assemble, estimator.fit(assemble.transform(prepare.transform(examples)))])
+    formula = f"double({lowest_label or 0})"
+    if lowest_label != highest_label:
+        bounded = {
+            name: f"least(greatest(coalesce(double({name}), {typical!r}D), {low!r}D), {high!r}D)"
+            for name, (low, typical, high) in zip(features, (known or (0, 0, 0) for known in ranges))
+        }
+        inputs = {f"term_{number}": term.format(**bounded) for number, term in enumerate(terms)}
+        columns = examples.selectExpr("label", *(f"{term} AS {name}" for name, term in inputs.items()))
+        fitted = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(columns))
+        products = (f"{float(weight)!r}D * ({term})" for weight, term in zip(fitted.coefficients.toArray(), inputs.values()))
+        formula = inverse_link.format(" + ".join([f"{fitted.intercept!r}D", *products]))
+    return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")

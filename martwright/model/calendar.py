@@ -1,26 +1,24 @@
 """The one calendar that serves all five lifecycle dates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key, day_name, is_weekend, month_name
-from martwright.operators.acceptance import type_columns
-from martwright.schemas import LIFECYCLE, ORDERS
-
+from martwright.functions.dates import date_key, day_name, is_weekend, key_date, month_name
+from martwright.model.facts import add_date_keys
+from martwright.schemas import DATE_KEYS
 
-def lifecycle_bounds(orders: DataFrame) -> DataFrame:
-    """One row with the earliest and latest moment in any stage of any staged order, accepted or not."""
-    moments = [stage.staged for stage in LIFECYCLE]
-    return type_columns(orders, ORDERS).agg(
-        F.min(F.least(*moments)).alias("true_global_min"),
-        F.max(F.greatest(*moments)).alias("true_global_max"),
-    )
 
+def calendar_rows(orders: DataFrame) -> DataFrame:
+    """Every day from the first to the last in any stage of any staged order, accepted or not.
 
-def calendar_rows(bounds: DataFrame) -> DataFrame:
-    """Every day between the two columns of a one-row frame, both ends included. Weeks start on Sunday."""
-    first, last = (F.col(column).cast("date") for column in bounds.columns)
-    days = bounds.select(F.explode(F.sequence(first, last)).alias("full_date"))
+    Days of the week count from 1 for Sunday.
+    """
+    bounds = add_date_keys(orders).agg(
+        F.min(F.least(*DATE_KEYS)).alias("first_key"), F.max(F.greatest(*DATE_KEYS)).alias("last_key")
+    )
+    days = bounds.select(F.explode(F.sequence(key_date("first_key"), key_date("last_key"))).alias("full_date"))
     return days.withColumns(
         {
             "date_key": date_key("full_date"),
@@ -34,3 +32,14 @@ def calendar_rows(bounds: DataFrame) -> DataFrame:
             "is_weekend": is_weekend("full_date"),
         }
     )
+
+
+def with_calendar_days(rows: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """Add, as ``<key>_day``, the calendar's date for each key column; null where it has no such day.
+
+    A calendar has at most 36,525 rows, so it is always broadcast.
+    """
+    for key in keys:
+        role = calendar.selectExpr(f"date_key AS {key}", f"full_date AS {key}_day")
+        rows = rows.join(F.broadcast(role), key, "left")
+    return rows

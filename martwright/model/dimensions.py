@@ -6,23 +6,21 @@ from pyspark.sql import functions as F
 from martwright.functions.money import ratio
 from martwright.functions.parsing import is_filled
 from martwright.functions.text import fold
-from martwright.operators.acceptance import accepted_rows, is_usable, type_columns
+from martwright.operators.acceptance import is_usable, type_columns
 from martwright.operators.joins import lookup, lookup_with_fallback
-from martwright.schemas import CUSTOMERS, GEOLOCATION, PRODUCTS, SELLERS, TRANSLATIONS
+from martwright.schemas import GEOLOCATION
 
 CATEGORY = "product_category_name_english"
 UNKNOWN_CATEGORY = "unknown"
 
 
 def product_rows(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Accepted products with typed attributes and a category that can always be reported on.
+    """Accepted products with corrected column names and a category that can always be reported on.
 
     An untranslated category keeps its own name, so that no product drops out of a category total.
     """
-    typed = accepted_rows(products, PRODUCTS)
-    typed = typed.toDF(*(column.replace("lenght", "length") for column in typed.columns))
-    names = accepted_rows(translations, TRANSLATIONS)
-    return lookup_with_fallback(typed, names, "product_category_name", CATEGORY, UNKNOWN_CATEGORY)
+    renamed = products.toDF(*(column.replace("lenght", "length") for column in products.columns))
+    return lookup_with_fallback(renamed, translations, "product_category_name", CATEGORY, UNKNOWN_CATEGORY)
 
 
 def geolocation_rows(positions: DataFrame) -> DataFrame:
@@ -44,23 +42,15 @@ def geolocation_rows(positions: DataFrame) -> DataFrame:
     )
 
 
-def customer_rows(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Accepted customers with the coordinates of their zip prefix, if it has any."""
-    return _with_coordinates(accepted_rows(customers, CUSTOMERS), "customer_zip_code_prefix", geolocation)
-
-
-def seller_rows(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Accepted sellers with the coordinates of their zip prefix, if it has any."""
-    return _with_coordinates(accepted_rows(sellers, SELLERS), "seller_zip_code_prefix", geolocation)
+def with_coordinates(parties: DataFrame, party: str, geolocation: DataFrame) -> DataFrame:
+    """Accepted customers or sellers with the coordinates of their zip prefix, if it has any."""
+    prefix = f"{party}_zip_code_prefix"
+    coordinates = geolocation.selectExpr(
+        f"geolocation_zip_code_prefix AS {prefix}", "geolocation_lat AS latitude", "geolocation_lng AS longitude"
+    )
+    return lookup(parties, coordinates, prefix, "left")
 
 
 def _sortable(name: str) -> Column:
     """A name that sorts without regard to case and accents, and by its exact spelling among equals."""
     return F.when(is_filled(name), F.struct(fold(name).alias("folded"), F.col(name).alias("spelling")))
-
-
-def _with_coordinates(parties: DataFrame, prefix: str, geolocation: DataFrame) -> DataFrame:
-    coordinates = geolocation.selectExpr(
-        f"geolocation_zip_code_prefix AS {prefix}", "geolocation_lat AS latitude", "geolocation_lng AS longitude"
-    )
-    return lookup(parties, coordinates, prefix, "left")

@@ -3,24 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key
 from martwright.functions.money import total
-from martwright.operators.acceptance import accepted_rows
+from martwright.functions.parsing import read_date_key
 from martwright.operators.joins import lookup
-from martwright.schemas import LIFECYCLE, ORDERS
+from martwright.schemas import DATE_KEYS, LIFECYCLE
 
-ORDER_COLUMNS = ("order_id", "customer_key", "order_status", *(stage.date_key for stage in LIFECYCLE))
+ORDER_COLUMNS = ("order_id", "customer_key", "order_status", *DATE_KEYS)
 
 
 def add_date_keys(orders: DataFrame) -> DataFrame:
-    """Add the calendar key of each lifecycle timestamp of typed orders."""
-    return orders.withColumns({stage.date_key: date_key(stage.staged) for stage in LIFECYCLE})
+    """Add the calendar key of each lifecycle timestamp of orders that are still text."""
+    return orders.withColumns({stage.date_key: read_date_key(stage.staged) for stage in LIFECYCLE})
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """What each accepted order passes on to its facts: customer, status and five date keys."""
-    accepted = add_date_keys(accepted_rows(orders, ORDERS))
-    return accepted.withColumnRenamed("customer_id", "customer_key").selectExpr(*ORDER_COLUMNS)
+    return add_date_keys(orders).withColumnRenamed("customer_id", "customer_key").selectExpr(*ORDER_COLUMNS)
 
 
 def item_fact_rows(items: DataFrame, headers: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """One view of the model for every analysis, whether its tables are stored or still have to be derived."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model.calendar import calendar_rows, lifecycle_bounds
-from martwright.model.dimensions import customer_rows, geolocation_rows, product_rows, seller_rows
+from martwright.model.calendar import calendar_rows
+from martwright.model.dimensions import geolocation_rows, product_rows, with_coordinates
 from martwright.model.facts import ORDER_COLUMNS, item_fact_rows, item_totals, order_headers, payment_fact_rows
-from martwright.operators.acceptance import accepted_rows, rejected_rows
+from martwright.operators.acceptance import accepted_text, key_verdicts, rejected_rows, type_columns
 from martwright.operators.joins import lookup
 from martwright.schemas import (
     CUSTOMERS,
@@ -32,6 +31,7 @@ from martwright.schemas import (
     Export,
     Table,
 )
+from martwright.sources.scratch import materialize
 from martwright.sources.staging import Staging
 from martwright.sources.store import TableStore, conform
 
@@ -57,6 +57,7 @@ class Warehouse:
         self.cancelled = list(cancelled)
         self._stored = {table for table in MODEL if store is not None and store.holds(table.name)}
         self._tables: dict[Table, DataFrame] = {}
+        self._verdicts: dict[Export, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._tables:
@@ -72,14 +73,24 @@ class Warehouse:
         self._tables[table] = rows
         self._stored.add(table)
 
+    def verdicts(self, export: Export) -> DataFrame:
+        """The outcome of acceptance for each key of an export."""
+        if export not in self._verdicts:
+            self._verdicts[export] = key_verdicts(self.staging[export], export)
+        return self._verdicts[export]
+
+    def keep_verdicts(self, export: Export) -> None:
+        """Work out an export's verdicts now, for a job that would otherwise do so in several of its steps."""
+        self._verdicts[export] = materialize(self.verdicts(export))
+
     def accepted(self, export: Export) -> DataFrame:
         """The typed rows of an export that passed acceptance."""
-        return accepted_rows(self.staging[export], export)
+        return type_columns(accepted_text(self.verdicts(export), export), export)
 
     def rejected(self, export: Export) -> DataFrame:
         """The staged rows of an export that do not enter the model, with the reason."""
         order_ids = self.headers.select("order_id") if export in (ITEMS, PAYMENTS) else None
-        return rejected_rows(self.staging[export], export, order_ids)
+        return rejected_rows(self.staging[export], self.verdicts(export) if export.key else None, export, order_ids)
 
     @property
     def is_cancelled(self) -> Column:
@@ -89,10 +100,10 @@ class Warehouse:
     def is_live(self) -> Column:
         return F.isnotnull("order_status") & ~self.is_cancelled
 
-    @cached_property
+    @property
     def headers(self) -> DataFrame:
         """Customer, status and date keys of every accepted order, with or without items."""
-        return order_headers(self.staging[ORDERS])
+        return order_headers(accepted_text(self.verdicts(ORDERS), ORDERS))
 
     @property
     def items(self) -> DataFrame:
@@ -131,16 +142,21 @@ class Warehouse:
         """Add a dimension's ``columns`` to rows that carry its key. By default, unknown keys drop out."""
         return lookup(rows, self.dimension(table, *columns), FACT_KEYS[table], how)
 
+    def create_views(self) -> None:
+        """Make the seven tables available to ``spark.sql`` under their names, for questions of one's own."""
+        for table in MODEL:
+            self[table].createOrReplaceTempView(table.name)
+
     def _derive(self, table: Table) -> DataFrame:
-        staging = self.staging
+        staging, accepted = self.staging, self.accepted
         definitions = {
-            DIM_PRODUCTS: lambda: product_rows(staging[PRODUCTS], staging[TRANSLATIONS]),
+            DIM_PRODUCTS: lambda: product_rows(accepted(PRODUCTS), accepted(TRANSLATIONS)),
             DIM_GEOLOCATION: lambda: geolocation_rows(staging[GEOLOCATION]),
-            DIM_CUSTOMERS: lambda: customer_rows(staging[CUSTOMERS], self[DIM_GEOLOCATION]),
-            DIM_SELLERS: lambda: seller_rows(staging[SELLERS], self[DIM_GEOLOCATION]),
-            DIM_DATE: lambda: calendar_rows(lifecycle_bounds(staging[ORDERS])),
-            FACT_ITEMS: lambda: item_fact_rows(self.accepted(ITEMS), self.headers),
-            FACT_PAYMENTS: lambda: payment_fact_rows(self.accepted(PAYMENTS), self.headers),
+            DIM_CUSTOMERS: lambda: with_coordinates(accepted(CUSTOMERS), "customer", self[DIM_GEOLOCATION]),
+            DIM_SELLERS: lambda: with_coordinates(accepted(SELLERS), "seller", self[DIM_GEOLOCATION]),
+            DIM_DATE: lambda: calendar_rows(staging[ORDERS]),
+            FACT_ITEMS: lambda: item_fact_rows(accepted(ITEMS), self.headers),
+            FACT_PAYMENTS: lambda: payment_fact_rows(accepted(PAYMENTS), self.headers),
         }
         return definitions[table]()
 

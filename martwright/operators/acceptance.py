@@ -8,11 +8,13 @@ A key's rows agree exactly when the least of them equals the greatest. Both comb
 so a key that is repeated a billion times still leaves each input partition as a single row.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import is_filled, read_as
-from martwright.operators.changes import DELETED
+from martwright.functions.parsing import is_readable, read_as
 from martwright.operators.joins import lookup
 from martwright.schemas import TEXT, Export
 
@@ -25,11 +27,7 @@ NO_ORDER = "no_order"
 
 def is_usable(export: Export) -> Column:
     """True for a staged row whose key and required columns are all readable."""
-    usable = F.lit(True)
-    for column in (*export.key, *export.required):
-        declared_type = export.types[column]
-        usable &= is_filled(column) if declared_type == TEXT else F.isnotnull(read_as(column, declared_type))
-    return usable
+    return reduce(and_, (is_readable(column, export.types[column]) for column in (*export.key, *export.required)))
 
 
 def blanks_to_null(staged: DataFrame, export: Export) -> DataFrame:
@@ -40,7 +38,7 @@ def blanks_to_null(staged: DataFrame, export: Export) -> DataFrame:
 def type_columns(rows: DataFrame, export: Export) -> DataFrame:
     """Read the export's numbers and timestamps; whatever is not in its form becomes null."""
     typed = {field.name: read_as(field.name, field.type) for field in export.fields if field.type != TEXT}
-    return rows.withColumns(typed)
+    return rows.withColumns(typed) if typed else rows
 
 
 def key_values(export: Export) -> list[Column]:
@@ -48,78 +46,67 @@ def key_values(export: Export) -> list[Column]:
     return [read_as(column, export.types[column]).alias(column) for column in export.key]
 
 
-def key_versions(staged: DataFrame, export: Export, *extra: Column) -> DataFrame:
-    """One row per usable key: the ``least`` and ``greatest`` version of its text, and its ``row_count``.
+def key_verdicts(staged: DataFrame, export: Export, *extra: Column) -> DataFrame:
+    """One row per usable key: its text, its ``row_count``, and whether it is ``in_conflict``.
 
-    Works on a stream too, where the versions are kept in Spark's state store.
+    Works on a stream too, where Spark's state store remembers the two versions of each key.
     """
-    version = ", ".join(f"nullif({column}, '') AS {column}" for column in _versioned_columns(export))
-    return (
+    # Rows of one key can also differ in how they write a number in the key: 01 and 1.
+    varying = [field.name for field in export.fields if field.name not in export.key or field.type != TEXT]
+    version = "struct({})".format(", ".join(f"nullif({column}, '') AS {column}" for column in varying))
+    verdicts = (
         staged.where(is_usable(export))
-        .withColumn("version", F.expr(f"struct({version})"))
         .groupBy(*key_values(export))
         .agg(
-            F.min("version").alias("least"),
-            F.max("version").alias("greatest"),
-            F.count("*").alias("row_count"),
+            F.expr(f"min({version}) AS version"),
+            F.expr(f"min({version}) != max({version}) AS in_conflict"),
+            F.expr("count(*) AS row_count"),
             *extra,
         )
     )
+    text = (f"version.{column}" if column in varying else column for column in export.columns)
+    return verdicts.selectExpr(*text, f"* EXCEPT (version, {', '.join(export.key)})")
 
 
-def version_text(export: Export, version: str = "least") -> list[str]:
-    """The columns that turn one version in :func:`key_versions` back into a staged row."""
-    versioned = _versioned_columns(export)
-    return [f"{version}.{column}" if column in versioned else column for column in export.columns]
-
-
-def accepted_text(staged: DataFrame, export: Export) -> DataFrame:
-    """The accepted rows of a keyed export, still as text."""
-    return key_versions(staged, export).where("least = greatest").selectExpr(*version_text(export))
+def accepted_text(verdicts: DataFrame, export: Export) -> DataFrame:
+    """The accepted rows among :func:`key_verdicts`, still as text."""
+    return verdicts.where("NOT in_conflict").selectExpr(*export.columns)
 
 
-def accepted_rows(staged: DataFrame, export: Export) -> DataFrame:
-    """The accepted rows of a keyed export, typed."""
-    return type_columns(accepted_text(staged, export), export)
+def conflicting_rows(staged: DataFrame, verdicts: DataFrame, export: Export) -> DataFrame:
+    """The usable staged rows whose key is in conflict."""
+    key = F.struct(*key_values(export))
+    keyed = blanks_to_null(staged.where(is_usable(export)), export).withColumn("key", key)
+    return lookup(keyed, verdicts.where("in_conflict").select(key.alias("key")), "key", "left_semi").drop("key")
 
 
-def verdict_changes(versions: DataFrame, export: Export) -> DataFrame:
-    """Rows of :func:`key_versions` as a typed change set, which removes the keys that are in conflict."""
-    return type_columns(versions.selectExpr(*version_text(export), f"least != greatest AS {DELETED}"), export)
-
-
-def rejected_rows(staged: DataFrame, export: Export, order_ids: DataFrame | None = None) -> DataFrame:
+def rejected_rows(
+    staged: DataFrame, verdicts: DataFrame | None, export: Export, order_ids: DataFrame | None = None
+) -> DataFrame:
     """Every staged row that is not loaded: its text, its ``outcome`` and the ``row_count`` of rows like it.
 
     Copies are counted and not repeated, so that a flood of them stays one row. With ``order_ids``, accepted
-    rows of any other order are rejected too. An export without a key has no copies or conflicts.
+    rows of any other order are rejected too. An export without a key has no ``verdicts``.
     """
-    text = blanks_to_null(staged, export)
-    unusable = text.where(~is_usable(export)).selectExpr("*", f"'{UNUSABLE}' AS outcome", "1L AS row_count")
-    if not export.key:
+    unusable = (
+        blanks_to_null(staged.where(~is_usable(export)), export)
+        .groupBy(*export.columns)
+        .agg(F.lit(UNUSABLE).alias("outcome"), F.count("*").alias("row_count"))
+    )
+    if verdicts is None:
         return unusable
 
-    versions = key_versions(staged, export)
-    agreed = versions.where("least = greatest").selectExpr(*version_text(export), "row_count")
+    agreed = verdicts.where("NOT in_conflict").drop("in_conflict")
     if order_ids is None:
-        agreed = agreed.withColumn("verdict", F.lit(LOADED))
+        agreed = agreed.withColumn("fate", F.lit(LOADED))
     else:
-        agreed = lookup(agreed, order_ids.withColumn("verdict", F.lit(LOADED)), "order_id", "left")
-        agreed = agreed.fillna({"verdict": NO_ORDER})
-
-    disputed_keys = versions.where("row_count > 1 AND least != greatest").select(F.struct(*export.key).alias("key"))
-    keyed = text.where(is_usable(export)).withColumn("key", F.struct(*key_values(export)))
+        agreed = lookup(agreed, order_ids.withColumn("fate", F.lit(LOADED)), "order_id", "left")
+        agreed = agreed.fillna({"fate": NO_ORDER})
     disputed = (
-        lookup(keyed, disputed_keys, "key", "left_semi")
+        conflicting_rows(staged, verdicts, export)
         .groupBy(*export.columns)
-        .agg(F.count("*").alias("row_count"), F.lit(CONFLICT).alias("verdict"))
+        .agg(F.count("*").alias("row_count"), F.lit(CONFLICT).alias("fate"))
     )
-
-    original_and_copies = f"stack(2, verdict, 1L, '{COPY}', row_count - 1) AS (outcome, row_count)"
+    original_and_copies = f"stack(2, fate, 1L, '{COPY}', row_count - 1) AS (outcome, row_count)"
     usable = agreed.unionByName(disputed).selectExpr(*export.columns, original_and_copies)
     return usable.where(f"outcome != '{LOADED}' AND row_count > 0").unionByName(unusable)
-
-
-def _versioned_columns(export: Export) -> list[str]:
-    """Every column in which two rows of one key can differ. That includes a number in the key: 01 and 1."""
-    return [field.name for field in export.fields if field.name not in export.key or field.type != TEXT]

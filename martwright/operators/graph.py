@@ -21,23 +21,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of stored links with a ``component``, which is one of the nodes connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges into
-    the one with the lowest hash among itself and its neighbours. That removes a constant share of the
-    nodes, so even a long chain needs only logarithmically many steps, each on a smaller graph.
+    the one with the lowest hash among itself and its neighbours, and on into that node's choice. This
+    removes a constant share of the nodes, so even a long chain needs only logarithmically many steps, each
+    on a smaller graph.
     """
     merges = []
     while not links.isEmpty():
         leaders = F.least(_priority("node", len(merges)), _priority("neighbour", len(merges)))
-        merge = materialize(links.groupBy("node").agg(F.min(leaders).getField("id").alias("component")))
-        merges.append(merge)
-        for _ in range(2):
-            links = lookup(links, merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
+        merge = links.groupBy("node").agg(F.min(leaders).getField("id").alias("component"))
+        merges.append(materialize(_then(merge, merge)))
+        for end in ("node", "neighbour"):
+            links = lookup(links, merges[-1].toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
         links = materialize(links.where("node != neighbour").distinct())
 
     labels = merges.pop() if merges else links.selectExpr("node", "node AS component")
     for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = lookup(merge, later, "component", "left")
-        labels = labels.selectExpr("node", "coalesce(merged_into, component) AS component")
+        labels = _then(merge, labels)
     return labels
 
 
@@ -57,5 +56,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return weights.withColumnRenamed("node_weight", "weight").join(scores, "node")
 
 
+def _then(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Where each node of one merge ends up after another."""
+    onward = second.selectExpr("node AS component", "component AS onward")
+    return lookup(first, onward, "component", "left").selectExpr("node", "coalesce(onward, component) AS component")
+
+
 def _priority(node: str, step: int) -> Column:
     return F.expr(f"struct(xxhash64({step}, {node}) AS hash, {node} AS id)")

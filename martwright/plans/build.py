@@ -11,26 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.audits.lifecycle import unmapped_lifecycle_dates
+from martwright.audits.lifecycle import lifecycle_bounds, unmapped_lifecycle_dates
 from martwright.audits.reconciliation import cross_fact_mismatches
 from martwright.audits.validation import balance, calendar_balance, imbalances, require_none, rule_breaches
 from martwright.functions.money import total
-from martwright.model.calendar import lifecycle_bounds
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
-from martwright.plans.quarantine import quarantine_name, write_quarantine
+from martwright.plans.quarantine import keep_verdicts, quarantine_name, write_quarantine
 from martwright.schemas import (
     DIM_CUSTOMERS,
     DIM_DATE,
     DIM_GEOLOCATION,
     DIM_PRODUCTS,
     DIM_SELLERS,
+    EXPORTS,
     FACT_ITEMS,
     FACT_PAYMENTS,
     FACTS,
     MODEL,
     ORDERS,
-    TRANSLATIONS,
     Export,
     Table,
 )
@@ -96,7 +95,7 @@ def fact_order_payments(spark: SparkSession, source: Source, target: str | None
     return _build_one(spark, source, target, FACT_PAYMENTS)
 
 
-def write_tables(warehouse: Warehouse, store: TableStore, tables: Sequence[Table]) -> None:
+def store_tables(warehouse: Warehouse, store: TableStore, tables: Sequence[Table]) -> None:
     """Write dimensions and then facts, and let ``warehouse`` read each from the store once it is there."""
 
     def write(table: Table) -> None:
@@ -109,10 +108,10 @@ def write_tables(warehouse: Warehouse, store: TableStore, tables: Sequence[Table
 def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables: Sequence[Table]) -> Warehouse:
     """Write, quarantine and check ``tables``, without publishing. The result reads them from the store."""
     spark, warehouse = store.spark, Warehouse(staging)
-    quarantines = [partial(write_quarantine, warehouse, store, table.export) for table in tables if table.export]
-    if DIM_PRODUCTS in tables:
-        quarantines.append(partial(write_quarantine, warehouse, store, TRANSLATIONS))
-    run_concurrently(spark, [partial(write_tables, warehouse, store, tables), *quarantines])
+    exports = [export for export in EXPORTS if any(export in table.inputs for table in tables)]
+    keep_verdicts(spark, warehouse, exports)
+    quarantines = [partial(write_quarantine, warehouse, store, export) for export in exports]
+    run_concurrently(spark, [partial(store_tables, warehouse, store, tables), *quarantines])
 
     checks = [partial(_validate, warehouse, table) for table in tables]
     checks += [partial(_reconcile, warehouse, store, table) for table in tables]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import total
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
-from martwright.plans.build import write_tables
+from martwright.plans.build import store_tables
 from martwright.schemas import FACTS, Table
 from martwright.sources.layout import MONTH
 from martwright.sources.store import TableStore, open_target
@@ -17,7 +17,7 @@ from martwright.sources.store import TableStore, open_target
 def fact_lookup_layout(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store both facts in their lookup layout, and describe each stored month."""
     store = open_target(spark, target, "facts")
-    write_tables(Warehouse(open_warehouse(spark, source).staging), store, FACTS)
+    store_tables(Warehouse(open_warehouse(spark, source).staging), store, FACTS)
     store.publish()
     return stacked(
         store.read(fact.name)

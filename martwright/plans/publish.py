@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.model.warehouse import Source, open_warehouse
 from martwright.operators.summaries import stacked
-from martwright.plans.build import write_tables
+from martwright.plans.build import store_tables
 from martwright.reports import customers, fulfillment, payments, products, revenue, sellers, trends
 from martwright.schemas import MODEL
 from martwright.session import run_concurrently
@@ -68,7 +68,7 @@ def publish_business_reports(
 
     warehouse = open_warehouse(spark, source)
     unstored = [table for table in MODEL if not warehouse.is_stored(table)]
-    write_tables(warehouse, open_target(spark, None, "warehouse"), unstored)
+    store_tables(warehouse, open_target(spark, None, "warehouse"), unstored)
     store = open_target(spark, target, "reports")
 
     def write(report: Callable[..., DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping the rows that did not enter the model, with the reason."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,11 @@ def quarantine_name(export: Export) -> str:
     return f"quarantine_{export.name}"
 
 
+def keep_verdicts(spark: SparkSession, warehouse: Warehouse, exports: Sequence[Export]) -> None:
+    """Judge the keys of ``exports`` once, for all the steps that follow."""
+    run_concurrently(spark, [partial(warehouse.keep_verdicts, export) for export in exports if export.key])
+
+
 def write_quarantine(warehouse: Warehouse, store: TableStore, export: Export) -> DataFrame:
     """Store the export's rows that are not loaded: their raw text, ``outcome`` and ``row_count``."""
     return store.write(quarantine_name(export), warehouse.rejected(export))
@@ -31,6 +37,7 @@ def rejected_row_report(spark: SparkSession, source: Source, target: str | None
     """
     warehouse = open_warehouse(spark, source)
     store = open_target(spark, target, "quarantine")
+    keep_verdicts(spark, warehouse, EXPORTS)
     quarantines = run_concurrently(spark, [partial(write_quarantine, warehouse, store, export) for export in EXPORTS])
     store.publish()
 

@@ -7,7 +7,7 @@ from martwright.functions.dates import days_between, days_late, days_to_deliver,
 from martwright.functions.money import band, percent, ratio
 from martwright.model.warehouse import Source, open_warehouse
 from martwright.reports.measures import across_bands, order_sales, with_grand_total
-from martwright.schemas import LIFECYCLE
+from martwright.schemas import DATE_KEYS
 
 # Each band ends just below its number of days late.
 LATENESS_BANDS = ((0, "Early"), (1, "On Time"), (8, "Late (1-7 days)"))
@@ -72,7 +72,7 @@ def on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 def fulfillment_cycle_time(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
     """The items that took longest to arrive, with the days in each stage. An order repeats once per item."""
-    purchased, approved, picked_up, delivered, _ = (stage.date_key for stage in LIFECYCLE)
+    purchased, approved, picked_up, delivered, _ = DATE_KEYS
     has_every_stage = " AND ".join(f"{key} IS NOT NULL" for key in (purchased, approved, picked_up, delivered))
     return (
         open_warehouse(spark, source)

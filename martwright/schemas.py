@@ -57,23 +57,28 @@ class Layout:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table with a unique ``key``; ``export`` is where its rows come from."""
+    """A stored table with a unique ``key``. Its rows come from ``export``, enriched from ``looks_up``."""
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     export: Export | None = None
+    looks_up: Export | None = None
     layout: Layout | None = None
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def inputs(self) -> set[Export]:
+        return {self.export, self.looks_up} - {None}
+
     @property
     def date_keys(self) -> list[str]:
         """The columns that refer to the calendar."""
-        return [stage.date_key for stage in LIFECYCLE if stage.date_key in self.types]
+        return [key for key in DATE_KEYS if key in self.types]
 
 
 @dataclass(frozen=True)
@@ -92,6 +97,7 @@ LIFECYCLE = (
     Stage("order_delivered_customer_date", "delivered_at", "customer_delivered_date_key"),
     Stage("order_estimated_delivery_date", "estimated_at", "estimated_delivery_date_key"),
 )
+DATE_KEYS = tuple(stage.date_key for stage in LIFECYCLE)
 
 ORDERS = Export(
     "stg_orders",
@@ -214,6 +220,7 @@ DIM_PRODUCTS = Table(
     key=("product_id",),
     required=("product_category_name_english",),
     export=PRODUCTS,
+    looks_up=TRANSLATIONS,
 )
 DIM_GEOLOCATION = Table(
     "dim_geolocation", GEOLOCATION.types, key=("geolocation_zip_code_prefix",), export=GEOLOCATION
@@ -223,12 +230,14 @@ DIM_CUSTOMERS = Table(
     {**CUSTOMERS.types, "latitude": LATITUDE, "longitude": LONGITUDE},
     key=("customer_id",),
     export=CUSTOMERS,
+    looks_up=GEOLOCATION,
 )
 DIM_SELLERS = Table(
     "dim_sellers",
     {**SELLERS.types, "latitude": LATITUDE, "longitude": LONGITUDE},
     key=("seller_id",),
     export=SELLERS,
+    looks_up=GEOLOCATION,
 )
 CALENDAR_FIELDS = {
     "full_date": "date",
@@ -242,7 +251,11 @@ CALENDAR_FIELDS = {
     "is_weekend": "tinyint",
 }
 DIM_DATE = Table(
-    "dim_date", {"date_key": "int", **CALENDAR_FIELDS}, key=("date_key",), required=tuple(CALENDAR_FIELDS)
+    "dim_date",
+    {"date_key": "int", **CALENDAR_FIELDS},
+    key=("date_key",),
+    required=tuple(CALENDAR_FIELDS),
+    looks_up=ORDERS,
 )
 FACT_ITEMS = Table(
     "fact_order_items",
@@ -253,7 +266,7 @@ FACT_ITEMS = Table(
         "customer_key": TEXT,
         "product_key": TEXT,
         "seller_key": TEXT,
-        **{stage.date_key: "int" for stage in LIFECYCLE},
+        **dict.fromkeys(DATE_KEYS, "int"),
         "order_status": TEXT,
         "price": AMOUNT,
         "freight_value": AMOUNT,
@@ -261,6 +274,7 @@ FACT_ITEMS = Table(
     key=ITEMS.key,
     required=ITEMS.required,
     export=ITEMS,
+    looks_up=ORDERS,
     layout=Layout(("seller_key", "product_key"), bloom_filters=("customer_key", "product_key")),
 )
 FACT_PAYMENTS = Table(
@@ -277,6 +291,7 @@ FACT_PAYMENTS = Table(
     key=PAYMENTS.key,
     required=PAYMENTS.required,
     export=PAYMENTS,
+    looks_up=ORDERS,
     layout=Layout(("customer_key",)),
 )
 

@@ -3,8 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import IntegrityError
 from martwright.operators.summaries import stacked
@@ -38,16 +37,16 @@ def stage_exports(
 ) -> None:
     """Write all eight staging tables, in place of any earlier load, without publishing them.
 
-    Raises unless each stored table has as many rows as were parsed, and as ``expected_rows`` states.
+    Raises unless each stored table has as many rows as ``expected_rows`` states. Where the sender states no
+    count, the files are counted in a second pass.
     """
 
     def stage(export: Export) -> None:
-        parsed = Observation()
         rows = read_export(store.spark, folder, export, quoted_line_breaks)
-        stored = store.write(export.name, rows.observe(parsed, F.count("*").alias("rows"))).count()
-        expected = (expected_rows or {}).get(export.name, parsed.get["rows"])
-        if not stored == parsed.get["rows"] == expected:
-            raise IntegrityError(f"{export.name}: expected {expected} rows, parsed {parsed.get['rows']}, stored {stored}")
+        stored = store.write(export.name, rows).count()
+        expected = expected_rows[export.name] if export.name in (expected_rows or {}) else rows.count()
+        if stored != expected:
+            raise IntegrityError(f"{export.name} should have {expected} rows, but {stored} were stored.")
 
     forget_revisions(store)
     run_concurrently(store.spark, [partial(stage, export) for export in EXPORTS])

@@ -136,6 +136,19 @@ class TableStore:
         self.version = version
         log.info("Published version %d of %s", version, self.root.location)
 
+    def unused_folders(self) -> list[str]:
+        """Where earlier versions and failed attempts left files that this version does not need.
+
+        Whoever runs the warehouse can remove them once no job is writing and no reader is that far behind.
+        """
+        unused = []
+        for name, entry in sorted(self._entries.items()):
+            used = {*entry["folders"], *entry.get("changes", ())}
+            for write in self.root.names(f"{name}/write=*"):
+                months = [f"{write}/{month}" for month in self.root.names(f"{name}/{write}/{MONTH}=*")]
+                unused += [self.root / f"{name}/{folder}" for folder in months or [write] if folder not in used]
+        return unused
+
     def new_folder(self) -> str:
         """A folder name that no earlier or failed attempt has used."""
         return f"write=v{self.version + 1}-{uuid4().hex[:12]}"

@@ -18,6 +18,10 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{_texts()[name]})"
 
 
+def statement_names() -> list[str]:
+    return sorted(_texts())
+
+
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}

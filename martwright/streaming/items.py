@@ -4,6 +4,8 @@ Acceptance is the batch aggregate run on a stream: the state remembers the versi
 batch brings the verdict on just the keys that it touched. A key whose versions differ is removed for good.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,10 @@ from martwright.operators.acceptance import (
     NO_ORDER,
     UNUSABLE,
     blanks_to_null,
+    conflicting_rows,
     is_usable,
-    key_values,
-    key_versions,
-    verdict_changes,
-    version_text,
+    key_verdicts,
+    type_columns,
 )
 from martwright.operators.changes import DELETED, apply_changes
 from martwright.operators.joins import lookup
@@ -63,18 +64,18 @@ def stream_item_fact(spark: SparkSession, source: str, target: str | None = None
     """
     headers = materialize(open_warehouse(spark, source).headers)
     arrivals = blanks_to_null(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
-    earliest = F.min_by("version", "arrived_at").alias("earliest")
-    verdicts = key_versions(arrivals.withColumn("arrived_at", F.current_timestamp()), ITEMS, earliest)
+    earliest = F.min_by(F.struct(*ITEMS.columns), "arrived_at").alias("earliest")
+    verdicts = key_verdicts(arrivals.withColumn("arrived_at", F.current_timestamp()), ITEMS, earliest)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         judged, arrived = batch.where("arrived IS NULL"), batch.where("arrived IS NOT NULL").select("arrived.*")
-        run_concurrently(
-            spark,
-            [
-                lambda: store.upsert(FACT_ITEMS, item_fact_rows(verdict_changes(judged, ITEMS), headers)),
-                lambda: store.upsert(ITEM_QUARANTINE, _rejections(judged, arrived, headers)),
-            ],
-        )
+        # Narrowed first, so that a small batch costs one scan of the orders and no shuffle of them.
+        with briefly_stored(headers.join(judged.select("order_id").distinct(), "order_id"), spark) as orders:
+            writes = {
+                FACT_ITEMS: item_fact_rows(_changes(judged), orders),
+                ITEM_QUARANTINE: _rejections(judged, arrived, orders),
+            }
+            run_concurrently(spark, [partial(store.upsert, table, changes) for table, changes in writes.items()])
 
     # The raw rows travel beside the verdicts, because the state cannot hold every version of a key.
     with_raw_rows = stacked([verdicts, arrivals.select(F.struct("*").alias("arrived"))])
@@ -93,34 +94,30 @@ def stream_daily_revenue(
     live_orders = materialize(dated(warehouse.headers).where(warehouse.is_live).select("order_id", "purchase_date_key"))
 
     def apply_batch(store: TableStore, verdicts: DataFrame) -> None:
-        changes = conform(lookup(verdict_changes(verdicts, ITEMS), live_orders, "order_id"), COUNTED_ITEMS, DELETED)
+        changes = conform(lookup(_changes(verdicts), live_orders, "order_id"), COUNTED_ITEMS, DELETED)
         with briefly_stored(changes, spark) as changes:
             before = _counted_items_of(store, changes)
             after = apply_changes(before, changes, ITEMS.key)
             days = stacked([store.read_table(DAILY_REVENUE, missing_ok=True), _daily(after, 1), _daily(before, -1)])
             days = days.groupBy("purchase_date").agg(*(F.sum(name).alias(name) for name in DAILY_REVENUE.columns[1:]))
-            run_concurrently(
-                spark,
-                [
-                    lambda: store.write_table(DAILY_REVENUE, days.where("total_items > 0")),
-                    lambda: store.upsert(COUNTED_ITEMS, changes),
-                ],
-            )
-
-    verdicts = key_versions(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
+            store.write_table(DAILY_REVENUE, days.where("total_items > 0"))
+            store.upsert(COUNTED_ITEMS, changes)
+
+    verdicts = key_verdicts(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
     return maintain(verdicts, apply_batch, DAILY_REVENUE, target, pace)
 
 
+def _changes(verdicts: DataFrame) -> DataFrame:
+    return type_columns(verdicts.selectExpr(*ITEMS.columns, f"in_conflict AS {DELETED}"), ITEMS)
+
+
 def _rejections(verdicts: DataFrame, arrived: DataFrame, headers: DataFrame) -> DataFrame:
-    disputed = verdicts.where("least != greatest")
-    keyed = arrived.where(is_usable(ITEMS)).withColumn("key", F.struct(*key_values(ITEMS)))
-    rivals = lookup(keyed, disputed.select(F.struct(*ITEMS.key).alias("key")), "key", "left_semi").drop("key")
-    orphans = lookup(verdicts.where("least = greatest"), headers.select("order_id"), "order_id", "left_anti")
+    orphans = lookup(verdicts.where("NOT in_conflict"), headers.select("order_id"), "order_id", "left_anti")
     reasons = (
         (UNUSABLE, arrived.where(~is_usable(ITEMS))),
-        (CONFLICT, disputed.selectExpr(*version_text(ITEMS, "earliest"))),
-        (CONFLICT, rivals),
-        (NO_ORDER, orphans.selectExpr(*version_text(ITEMS))),
+        (CONFLICT, verdicts.where("in_conflict").select("earliest.*")),
+        (CONFLICT, conflicting_rows(arrived, verdicts, ITEMS)),
+        (NO_ORDER, orphans.select(*ITEMS.columns)),
     )
     rejected = stacked(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in reasons)
     return rejected.distinct().withColumn(DELETED, F.lit(False))

@@ -63,13 +63,12 @@ def maintain(
     commit, the batch is run again to restore the state, but not applied again.
     """
     spark = updates.sparkSession
-    root = open_target(spark, target, table.name).root
+    store = open_target(spark, target, table.name)
     progress = f"last_batch_of_{table.name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Stored and read back, a batch updates the state once and regains adaptive execution.
         with briefly_stored(batch, spark) as changed:
-            store = TableStore(spark, root.location)
             if batch_id > store.notes.get(progress, -1):
                 apply_batch(store, changed)
                 store.notes[progress] = batch_id
@@ -78,9 +77,9 @@ def maintain(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with default_settings(spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=root / f"_checkpoints/{table.name}")
+        query = writer.start(checkpointLocation=store.root / f"_checkpoints/{table.name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return TableStore(spark, root.location).read_table(table, missing_ok=True)
+    return store.read_table(table, missing_ok=True)

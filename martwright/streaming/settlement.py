@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.audits.reconciliation import ONE_CENT
 from martwright.functions.money import total
-from martwright.operators.acceptance import key_versions, verdict_changes
+from martwright.operators.acceptance import key_verdicts, type_columns
 from martwright.operators.changes import DELETED, apply_changes
 from martwright.operators.joins import lookup
 from martwright.operators.summaries import stacked
@@ -40,12 +40,12 @@ def stream_payment_matching(
 
 
 def _entries(arrivals: DataFrame, export: Export) -> DataFrame:
-    return verdict_changes(key_versions(arrivals, export), export).selectExpr(
+    return type_columns(key_verdicts(arrivals, export), export).selectExpr(
         "order_id",
         f"'{export.name}' AS side",
         f"{export.key[1]} AS number",
         f"{' + '.join(export.amounts)} AS amount",
-        DELETED,
+        f"in_conflict AS {DELETED}",
     )
 
 

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from martwright import build_session
+from martwright.plans.build import open_built
+from martwright.schemas import MODEL
 from tests.support import messy_tables, write_tables
 
 
@@ -32,6 +34,14 @@ def messy(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sample_warehouse(spark, data_dir, tmp_path_factory):
+    """The folder of a warehouse built from the middle-sized sample."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    open_built(spark, str(data_dir / "sf0.01"), folder, MODEL)
+    return folder
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

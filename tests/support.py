@@ -1,5 +1,6 @@
 """Building small inputs, and comparing Spark's results with DuckDB's. All rows are made up for the tests."""
 
+import csv
 import math
 import random
 from datetime import datetime, timedelta
@@ -51,6 +52,20 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_exports(folder, **tables):
+    """Write a folder of CSV exports. Those that are not given have only their header."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for export in EXPORTS:
+        with open(Path(folder) / f"{export.name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([export.columns, *tables.get(export.name, [])])
+    return str(folder)
+
+
+def stop(*_):
+    """Stands in for a step at which a job is killed."""
+    raise InterruptedError
+
+
 def database(folder):
     """An in-process DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()
@@ -110,7 +125,7 @@ class _MessMaker:
     ODD_AMOUNTS = (None, "", "0", "-7.5", "1.005", "1,50", "5.", ".5", "1e2", "99999999.99", "100000000", "50", "500")
     ODD_MOMENTS = (None, "", "", " ", "31-02-18 10:00", "2018-03-01 10:00", "1-1-18 0:00", "01-03-18 24:00")
     STATUSES = ("delivered",) * 9 + ("cancelled", "shipped", "canceled", "Cancelled", "cancelled ")
-    CITIES = ("são vito", "Sao Vito", "SÃO VITO", "são vito", " são vito", "água fria", "Zeta", "beira")
+    CITIES = ("são vito", "Sao Vito", "SÃO VITO", "sa\u0303o vito", " são vito", "água fria", "Zeta", "beira")
 
     def __init__(self, seed, orders):
         self.random = random.Random(seed)
@@ -147,7 +162,7 @@ class _MessMaker:
     def lines(self, tables):
         rows = []
         for table, records in tables.items():
-            texts = ["﻿header", *(",".join(map(self.field, record)) for record in records), "", 'a,"b', "a,b,c"]
+            texts = ["\ufeffheader", *(",".join(map(self.field, record)) for record in records), "", 'a,"b', "a,b,c"]
             rows += [(f"{table}.csv", n, table, text + "\r" * (n % 2)) for n, text in enumerate(texts, 1)]
         return [*rows, ("reviews.csv", 2, "stg_reviews", "a,b")]
 
