@@ -110,7 +110,8 @@ def _slips(names: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("name_rows", "name")).alias("top"))
         .selectExpr("region", "form", "top.name AS target", "top.name_rows AS target_rows")
     )
-    return lookup(forms.where("NOT is_established"), targets, ["region", "form"]).withColumn("method", F.lit("misspelling"))
+    slips = lookup(forms.where("NOT is_established"), targets, ["region", "form"])
+    return slips.withColumn("method", F.lit("misspelling"))
 
 
 def _districts(mentions: DataFrame, leaders: DataFrame, names: DataFrame) -> DataFrame:
@@ -124,4 +125,4 @@ def _districts(mentions: DataFrame, leaders: DataFrame, names: DataFrame) -> Dat
 
 def _usual_spellings(mentions: DataFrame) -> DataFrame:
     spellings = mentions.groupBy("name", F.trim("city").alias("spelling")).agg(F.sum("rows").alias("rows"))
-    return spellings.groupBy("name").agg(F.max(F.struct("rows", "spelling")).getField("spelling").alias("resolved_city"))
+    return spellings.groupBy("name").agg(F.max_by("spelling", F.struct("rows", "spelling")).alias("resolved_city"))

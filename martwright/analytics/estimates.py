@@ -36,11 +36,12 @@ def approx_customer_reach(spark: SparkSession, source: Source, target: str | Non
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Merge stored sketches, or any selection of them, into estimates at all four levels."""
-    level = F.concat_ws("_", F.when(F.isnotnull("purchase_month"), "month"), F.when(F.isnotnull("category"), "category"))
+    customers = F.hll_sketch_estimate(F.hll_union_agg("customers"))
+    level = F.get(F.lit(["month_category", "month", "category", "total"]), F.grouping_id().cast("int"))
     return (
         sketches.cube("purchase_month", "category")
-        .agg(F.sum("items").alias("items"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
-        .select(F.when(level == "", "total").otherwise(level).alias("grouping_level"), "*")
+        .agg(level.alias("grouping_level"), F.sum("items").alias("items"), customers.alias("approx_customers"))
+        .select("grouping_level", "purchase_month", "category", "items", "approx_customers")
     )
 
 

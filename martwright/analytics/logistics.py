@@ -50,7 +50,8 @@ def shipping_lane_performance(spark: SparkSession, source: Source) -> DataFrame:
     lane = Window.partitionBy(*LANE)
     holds_a_middle_item = F.expr("lane_timed BETWEEN 2 * (up_to - timed) AND 2 * up_to")
     return (
-        histogram.withColumns({"up_to": F.sum("timed").over(lane.orderBy("days")), "lane_timed": F.sum("timed").over(lane)})
+        histogram.withColumn("up_to", F.sum("timed").over(lane.orderBy("days")))
+        .withColumn("lane_timed", F.sum("timed").over(lane))
         .groupBy(*LANE)
         .agg(
             F.sum("items").alias("items"),
@@ -101,8 +102,9 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         key_date("customer_delivered_date_key").alias("arrived"),
         F.date_add(key_date("estimated_delivery_date_key"), 1).alias("past_due"),
     )
+    stages = "stack(3, 'open', bought, 'in_transit', picked_up, 'overdue', past_due) AS (stage, since)"
     steps = (
-        orders.selectExpr("*", "stack(3, 'open', bought, 'in_transit', picked_up, 'overdue', past_due) AS (stage, since)")
+        orders.selectExpr("*", stages)
         .where("since IS NOT NULL")
         .withColumn("since", F.greatest("since", "bought"))
         .selectExpr("stage", "revenue", "stack(2, since, 1, if(arrived < since, since, arrived), -1) AS (day, step)")
@@ -118,6 +120,7 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("max(if(stage = 'open' AND step = 1, day, NULL)) AS purchase_day"),
         *(F.expr(f"sum({change}) AS {name}") for name, change in changes.items()),
     )
+    # These windows hold one row per calendar day.
     by_day = Window.orderBy("day")
     last_purchase = F.max("purchase_day").over(Window.partitionBy())
     levels = {name: F.sum(name).over(by_day) for name in changes}

@@ -10,7 +10,7 @@ from martwright.functions.money import percent, total
 from martwright.model.warehouse import Source, open_warehouse
 from martwright.operators.ordering import running_totals
 from martwright.reports.customers import DEFAULT_AS_OF
-from martwright.reports.measures import dated, purchase_month
+from martwright.reports.measures import dated, order_sales, purchase_month
 from martwright.schemas import DIM_CUSTOMERS, TOTAL
 from martwright.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     A person may have several accounts. Both windows run over months, never over a person's orders.
     """
     warehouse = open_warehouse(spark, source)
-    accounts = dated(warehouse.live_orders).groupBy("customer_key", purchase_month()).agg(total("revenue").alias("revenue"))
+    accounts = dated(warehouse.live_orders).groupBy("customer_key", purchase_month()).agg(*order_sales())
     first_month = F.min("month_start").over(Window.partitionBy("customer_unique_id"))
     cohort_size = F.first("active_persons").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (

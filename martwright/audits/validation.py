@@ -18,10 +18,11 @@ def rule_breaches(table: Table, rows: DataFrame, calendar: DataFrame | None = No
         "missing_value": " OR ".join(f"{column} IS NULL" for column in (*table.key, *table.required)),
         "unmapped_date_key": " OR ".join(f"{key} IS NOT NULL AND {key}_day IS NULL" for key in table.date_keys),
     }
+    tallies = (F.expr(f"count_if({test or False}) AS {rule}") for rule, test in faults.items())
     counts = (
         with_calendar_days(rows, table.date_keys, calendar)
         .groupBy(*table.key)
-        .agg(F.count("*").alias("rows"), *(F.expr(f"count_if({test or False}) AS {rule}") for rule, test in faults.items()))
+        .agg(F.count("*").alias("rows"), *tallies)
         .selectExpr("count_if(rows > 1) AS repeated_key", *(f"sum({rule}) AS {rule}" for rule in faults))
     )
     breaches = counts.unpivot(F.lit(table.name).alias("table_name"), counts.columns, "rule", "violations")

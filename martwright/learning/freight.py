@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.logistics import with_route
-from martwright.learning.training import DEFAULT_CUTOFF, FEATURE_QUANTILES, fit_regression, load_model, predict, save_model
+from martwright.learning.training import DEFAULT_CUTOFF, fit_regression, load_model, predict, save_model, usual_range
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.reports.measures import dated
 from martwright.schemas import DIM_PRODUCTS
@@ -49,7 +49,7 @@ def freight_cost_model(
 
     # A single mistyped amount would drag a least-squares fit, so the extremes are pulled in.
     history = items.where(is_history).withColumn("label", F.col("freight_value").cast("double"))
-    low, median, high = history.agg(F.percentile_approx("label", FEATURE_QUANTILES)).first()[0] or (0.0, 0.0, 0.0)
+    low, median, high = history.agg(usual_range("label")).first()[0]
     history = history.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
     model = fit_regression(history, FEATURES, TERMS)
     save_model(store, MODEL, model)
@@ -70,7 +70,7 @@ def price_items(warehouse: Warehouse, store: TableStore, items: DataFrame) -> Da
     return _price(load_model(store, MODEL), _item_features(warehouse, items))
 
 
-def _price(model: PipelineModel, items: DataFrame) -> DataFrame:
+def _price(model: SQLTransformer, items: DataFrame) -> DataFrame:
     return predict(model, items, "tariff").selectExpr(
         "order_id", "order_item_id", "freight_value", "greatest(tariff, 0D) AS predicted_freight"
     )

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.store import TableStore
@@ -20,19 +20,29 @@ from martwright.sources.store import TableStore
 # Models learn from what was known before this day and are judged on the rest.
 DEFAULT_CUTOFF = date(2018, 6, 1)
 
-# The lowest, typical and highest value that a feature is allowed, as quantiles of the training rows.
-FEATURE_QUANTILES = (0.001, 0.5, 0.999)
 REGULARISATION = 1e-4
 
 
+def usual_range(column: str) -> Column:
+    """The low end, the median and the high end of a column, leaving out a thousandth on either side.
+
+    Values are first snapped to a logarithmic grid with steps of 1%. The aggregate then keeps only a few
+    thousand counters, and unlike a sketch it gives the same answer however the rows are partitioned.
+    """
+    steps = f"percentile(int(rint(100 * asinh({column}))), array(0.001, 0.5, 0.999))"
+    return F.expr(f"coalesce(transform({steps}, step -> sinh(step / 100)), array(0D, 0D, 0D))")
+
+
 def fit_classifier(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
     """A logistic regression of the 0/1 column ``label`` on ``terms``: SQL with ``features`` in braces."""
-    return _fit(LogisticRegression(regParam=REGULARISATION, tol=1e-4), "1 / (1 + exp(-({})))", examples, features, terms)
+    estimator = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
+    return _fit(estimator, "1 / (1 + exp(-({})))", examples, features, terms)
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
     """A linear regression of ``label`` on ``terms``, solved in one pass over the examples."""
-    return _fit(LinearRegression(regParam=REGULARISATION, solver="normal"), "{}", examples, features, terms)
+    estimator = LinearRegression(regParam=REGULARISATION, solver="normal")
+    return _fit(estimator, "{}", examples, features, terms)
 
 
 def predict(model: SQLTransformer, rows: DataFrame, output: str) -> DataFrame:
@@ -72,17 +82,23 @@ def _fit(
 
     Without at least two different labels there is nothing to learn, and the model is a constant.
     """
-    quantiles = (F.expr(f"percentile_approx(double({name}), array{FEATURE_QUANTILES})") for name in features)
-    lowest_label, highest_label, *ranges = examples.agg(F.min("label"), F.max("label"), *quantiles).first()
-    formula = f"double({lowest_label or 0})"
-    if lowest_label != highest_label:
-        bounded = {
-            name: f"least(greatest(coalesce(double({name}), {typical!r}D), {low!r}D), {high!r}D)"
-            for name, (low, typical, high) in zip(features, (known or (0, 0, 0) for known in ranges))
-        }
-        inputs = {f"term_{number}": term.format(**bounded) for number, term in enumerate(terms)}
-        columns = examples.selectExpr("label", *(f"{term} AS {name}" for name, term in inputs.items()))
-        fitted = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(columns))
-        products = (f"{float(weight)!r}D * ({term})" for weight, term in zip(fitted.coefficients.toArray(), inputs.values()))
-        formula = inverse_link.format(" + ".join([f"{fitted.intercept!r}D", *products]))
+    lowest_label, highest_label, *ranges = examples.agg(
+        F.min("label"), F.max("label"), *map(usual_range, features)
+    ).first()
+    if lowest_label == highest_label:
+        return _model(f"double({lowest_label or 0})")
+
+    bounded = {
+        name: f"least(greatest(coalesce(double({name}), {typical!r}D), {low!r}D), {high!r}D)"
+        for name, (low, typical, high) in zip(features, ranges)
+    }
+    inputs = {f"term_{number}": term.format(**bounded) for number, term in enumerate(terms)}
+    columns = examples.selectExpr("label", *(f"{term} AS {name}" for name, term in inputs.items()))
+    fitted = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(columns))
+    # Later digits depend on the order of summation, so dropping them makes a refit repeat its scores.
+    products = (f"{weight:.6e}D * ({term})" for weight, term in zip(fitted.coefficients.toArray(), inputs.values()))
+    return _model(inverse_link.format(" + ".join([f"{fitted.intercept:.6e}D", *products])))
+
+
+def _model(formula: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")

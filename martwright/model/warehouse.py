@@ -58,6 +58,7 @@ class Warehouse:
         self._stored = {table for table in MODEL if store is not None and store.holds(table.name)}
         self._tables: dict[Table, DataFrame] = {}
         self._verdicts: dict[Export, DataFrame] = {}
+        self._orders: DataFrame | None = None
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._tables:
@@ -124,6 +125,8 @@ class Warehouse:
         Counting these rows replaces a distinct count. Unstored items are summed before they meet their
         order, which makes the join one to one however large an order is.
         """
+        if self._orders is not None:
+            return self._orders
         if self.is_stored(FACT_ITEMS):
             return self.items.groupBy(*ORDER_COLUMNS).agg(*item_totals())
         return self.headers.join(self.accepted(ITEMS).groupBy("order_id").agg(*item_totals()), "order_id")
@@ -132,6 +135,10 @@ class Warehouse:
     def live_orders(self) -> DataFrame:
         return self.orders.where(self.is_live)
 
+    def keep_orders(self) -> None:
+        """Work out :attr:`orders` now, for a job that runs many analyses at that grain."""
+        self._orders = materialize(self.orders)
+
     def dimension(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the customer, product or seller dimension, under the key name that facts use."""
         needs_no_lookup = not self.is_stored(table) and set(columns) <= set(table.export.columns)

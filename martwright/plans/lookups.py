@@ -41,11 +41,11 @@ def find_rows(
     The range is also stated in months, so that only their folders are opened. Keys, such as
     ``seller_key="..."``, reach Parquet as equality filters, which its statistics and Bloom filters answer.
     """
-    conditions = [F.col(column) == value for column, value in keys.items()]
-    for day, comparison in ((first_day, ">="), (last_day, "<=")):
-        if day is not None:
-            conditions.append(F.expr(f"{MONTH} {comparison} {day:%Y%m} AND purchase_date_key {comparison} {day:%Y%m%d}"))
     rows = store.read(fact.name)
-    for condition in conditions:
-        rows = rows.where(condition)
+    for column, value in keys.items():
+        rows = rows.where(F.col(column) == value)
+    if first_day is not None:
+        rows = rows.where(f"{MONTH} >= {first_day:%Y%m} AND purchase_date_key >= {first_day:%Y%m%d}")
+    if last_day is not None:
+        rows = rows.where(f"{MONTH} <= {last_day:%Y%m} AND purchase_date_key <= {last_day:%Y%m%d}")
     return rows.select(*fact.columns)

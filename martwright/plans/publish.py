@@ -69,6 +69,7 @@ def publish_business_reports(
     warehouse = open_warehouse(spark, source)
     unstored = [table for table in MODEL if not warehouse.is_stored(table)]
     store_tables(warehouse, open_target(spark, None, "warehouse"), unstored)
+    warehouse.keep_orders()
     store = open_target(spark, target, "reports")
 
     def write(report: Callable[..., DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ def quarantine_name(export: Export) -> str:
 
 
 def keep_verdicts(spark: SparkSession, warehouse: Warehouse, exports: Sequence[Export]) -> None:
-    """Judge the keys of ``exports`` once, for all the steps that follow."""
+    """Screen the keys of ``exports`` once, for all the steps that follow."""
     run_concurrently(spark, [partial(warehouse.keep_verdicts, export) for export in exports if export.key])
 
 

@@ -13,12 +13,14 @@ writing job at a time.
 
 import json
 import logging
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import DELETED, apply_changes, latest_per_key, rows_with_keys
+from martwright.operators.joins import lookup
 from martwright.schemas import Table
 from martwright.session import allow_skew_splitting
 from martwright.sources.files import Folder
@@ -36,6 +38,16 @@ def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()), *extra)
 
 
+@dataclass
+class _Entry:
+    """A table in the manifest. ``changes`` are folders of upserts by ``key`` that are not folded in yet."""
+
+    schema: str
+    folders: list[str]
+    key: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+
+
 class TableStore:
     """The tables under one root, as of its latest manifest plus whatever this object has written since.
 
@@ -51,7 +63,7 @@ class TableStore:
         manifest = json.loads(self.root.read_text(f"_manifests/{manifests[-1]}")) if manifests else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
-        self._entries: dict[str, dict] = manifest.get("tables", {})
+        self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     @property
     def names(self) -> list[str]:
@@ -60,25 +72,33 @@ class TableStore:
     def holds(self, name: str) -> bool:
         return name in self._entries
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. A fact comes with its ``purchase_month``, for filters to prune on."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. A fact comes with its ``purchase_month``, for filters to prune on.
+
+        ``keys``, with distinct values of some key columns, selects rows before pending changes are laid
+        over them, which is far cheaper than afterwards.
+        """
         if not self.holds(name):
             raise KeyError(f"{self.root.location} holds no table {name}")
+
+        def selected(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
+
         entry = self._entries[name]
-        rows = self._scan(name, entry["folders"], entry["schema"])
-        return apply_changes(rows, self._pending(name), entry["key"]) if entry.get("changes") else rows
+        rows = selected(self._scan(name, entry.folders, entry.schema))
+        return apply_changes(rows, selected(self._pending(name)), entry.key) if entry.changes else rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as read back."""
-        self._entries[name] = {"schema": rows.schema.toDDL(), "folders": [self._save(name, rows)]}
+        self._entries[name] = _Entry(rows.schema.toDDL(), [self._save(name, rows)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return just those as read back."""
         folder = self._save(name, rows)
-        entry = self._entries.setdefault(name, {"schema": rows.schema.toDDL(), "folders": []})
-        entry["folders"].append(folder)
-        return self._scan(name, [folder], entry["schema"])
+        entry = self._entries.setdefault(name, _Entry(rows.schema.toDDL(), []))
+        entry.folders.append(folder)
+        return self._scan(name, [folder], entry.schema)
 
     def write_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a declared table, under its schema and in its layout, and return it as read back."""
@@ -88,15 +108,14 @@ class TableStore:
         rows, folder = with_month(rows), self.new_folder()
         arranged_writer(rows, table).parquet(self.root / f"{table.name}/{folder}")
         months = self.root.names(f"{table.name}/{folder}/{MONTH}=*")
-        folders = [f"{folder}/{month}" for month in months]
-        self._entries[table.name] = {"schema": rows.schema.toDDL(), "folders": folders}
+        self._entries[table.name] = _Entry(rows.schema.toDDL(), [f"{folder}/{month}" for month in months])
         return self.read_table(table)
 
-    def read_table(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """The current rows of a declared table; with ``missing_ok``, none if it was never written."""
-        if missing_ok and not self.holds(table.name):
-            return self.spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())).limit(0)
-        return self.read(table.name).selectExpr(*table.columns)
+    def read_table(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a declared table, with exactly its columns; none if it was never written."""
+        if not self.holds(table.name):
+            return self._scan(table.name, [], ", ".join(f"{name} {kind}" for name, kind in table.types.items()))
+        return self.read(table.name, keys).selectExpr(*table.columns)
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Apply one change per key: a new row, or a removal if its ``is_deleted`` is true.
@@ -107,16 +126,15 @@ class TableStore:
             self.write_table(table, changes.where(~F.col(DELETED)))
             return
         entry = self._entries[table.name]
-        pending = entry.get("changes", [])
-        changes = conform(changes, table, DELETED, f"{len(pending)} AS change_set")
-        folder = self._save(table.name, with_month(changes) if table.layout else changes)
-        entry.update(key=table.key, changes=[*pending, folder])
-        if len(entry["changes"]) >= MAX_PENDING_CHANGE_SETS:
+        changes = conform(changes, table, DELETED, f"{len(entry.changes)} AS change_set")
+        entry.changes.append(self._save(table.name, with_month(changes) if table.layout else changes))
+        entry.key = list(table.key)
+        if len(entry.changes) >= MAX_PENDING_CHANGE_SETS:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Fold a table's pending changes into it."""
-        if self._entries[table.name].get("changes"):
+        if self._entries[table.name].changes:
             self._rewrite(table, self._pending(table.name))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
@@ -131,7 +149,8 @@ class TableStore:
     def publish(self) -> None:
         """Make everything written so far visible at once. Raises if another job has published meanwhile."""
         version = self.version + 1
-        manifest = {"version": version, "tables": self._entries, "notes": self.notes}
+        tables = {name: asdict(entry) for name, entry in self._entries.items()}
+        manifest = {"version": version, "tables": tables, "notes": self.notes}
         self.root.create_text(f"_manifests/{version:010d}.json", json.dumps(manifest, indent=1))
         self.version = version
         log.info("Published version %d of %s", version, self.root.location)
@@ -143,7 +162,7 @@ class TableStore:
         """
         unused = []
         for name, entry in sorted(self._entries.items()):
-            used = {*entry["folders"], *entry.get("changes", ())}
+            used = {*entry.folders, *entry.changes}
             for write in self.root.names(f"{name}/write=*"):
                 months = [f"{write}/{month}" for month in self.root.names(f"{name}/{write}/{MONTH}=*")]
                 unused += [self.root / f"{name}/{folder}" for folder in months or [write] if folder not in used]
@@ -162,26 +181,27 @@ class TableStore:
         base = self.root / name
         reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet()
+            return reader.parquet().limit(0)
         return reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
 
     def _rewrite(self, table: Table, changes: DataFrame) -> None:
         """Write a table anew with changes applied. Of a fact, only the months that they touch."""
         entry = self._entries[table.name]
-        touched = entry["folders"]
+        touched = entry.folders
         if table.layout:
-            replaced = rows_with_keys(self._scan(table.name, touched, entry["schema"]), changes, table.key)
+            replaced = rows_with_keys(self._scan(table.name, touched, entry.schema), changes, table.key)
             months = replaced.select(MONTH).union(with_month(changes.where(~F.col(DELETED))).select(MONTH))
             names = tuple(f"{MONTH}={month or NULL_PARTITION}" for (month,) in months.distinct().collect())
             touched = [folder for folder in touched if folder.endswith(names)]
-        self.write_table(table, apply_changes(self._scan(table.name, touched, entry["schema"]).drop(MONTH), changes, table.key))
-        self._entries[table.name]["folders"] += [folder for folder in entry["folders"] if folder not in touched]
+        rows = self._scan(table.name, touched, entry.schema).drop(MONTH)
+        self.write_table(table, apply_changes(rows, changes, table.key))
+        self._entries[table.name].folders += [folder for folder in entry.folders if folder not in touched]
 
     def _pending(self, name: str) -> DataFrame:
         entry = self._entries[name]
-        changes = self._scan(name, entry["changes"], f"{entry['schema']}, {DELETED} boolean, change_set int")
-        if len(entry["changes"]) > 1:
-            changes = latest_per_key(changes, entry["key"], ["change_set"])
+        changes = self._scan(name, entry.changes, f"{entry.schema}, {DELETED} boolean, change_set int")
+        if len(entry.changes) > 1:
+            changes = latest_per_key(changes, entry.key, ["change_set"])
         return changes.drop("change_set")
 
 

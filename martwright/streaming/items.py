@@ -98,7 +98,7 @@ def stream_daily_revenue(
         with briefly_stored(changes, spark) as changes:
             before = _counted_items_of(store, changes)
             after = apply_changes(before, changes, ITEMS.key)
-            days = stacked([store.read_table(DAILY_REVENUE, missing_ok=True), _daily(after, 1), _daily(before, -1)])
+            days = stacked([store.read_table(DAILY_REVENUE), _daily(after, 1), _daily(before, -1)])
             days = days.groupBy("purchase_date").agg(*(F.sum(name).alias(name) for name in DAILY_REVENUE.columns[1:]))
             store.write_table(DAILY_REVENUE, days.where("total_items > 0"))
             store.upsert(COUNTED_ITEMS, changes)
@@ -126,10 +126,10 @@ def _rejections(verdicts: DataFrame, arrived: DataFrame, headers: DataFrame) ->
 def _counted_items_of(store: TableStore, changes: DataFrame) -> DataFrame:
     """The items already counted for the orders in ``changes``, read from those orders' months only."""
     if not store.holds(COUNTED_ITEMS.name):
-        return store.read_table(COUNTED_ITEMS, missing_ok=True)
+        return store.read_table(COUNTED_ITEMS)
     months = [month for (month,) in with_month(changes).select(MONTH).distinct().collect()]
-    counted = store.read(COUNTED_ITEMS.name).where(F.col(MONTH).isin(months)).drop(MONTH)
-    return lookup(counted, changes.select("order_id").distinct(), "order_id", "left_semi")
+    counted = store.read(COUNTED_ITEMS.name, keys=changes.select("order_id").distinct())
+    return counted.where(F.col(MONTH).isin(months)).drop(MONTH)
 
 
 def _daily(items: DataFrame, sign: int) -> DataFrame:

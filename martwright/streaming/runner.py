@@ -38,9 +38,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, schema: str, pace: Pace) -> DataFrame:
-    """Stream the CSV files that arrive in ``<source>/<table>``, or else ``<source>/<table>.parquet``."""
-    folder = Folder(spark, source)
+def read_arrivals(spark: SparkSession, location: str, table: str, schema: str, pace: Pace) -> DataFrame:
+    """Stream the CSV files that arrive in ``<location>/<table>``, or else ``<location>/<table>.parquet``."""
+    folder = Folder(spark, location)
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -82,4 +82,4 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    return store.read_table(table, missing_ok=True)
+    return store.read_table(table)

@@ -7,7 +7,6 @@ from martwright.audits.reconciliation import ONE_CENT
 from martwright.functions.money import total
 from martwright.operators.acceptance import key_verdicts, type_columns
 from martwright.operators.changes import DELETED, apply_changes
-from martwright.operators.joins import lookup
 from martwright.operators.summaries import stacked
 from martwright.schemas import ITEMS, PAYMENTS, TEXT, TOTAL, WHOLE_NUMBER, Export, Table
 from martwright.sources.store import TableStore
@@ -50,8 +49,7 @@ def _entries(arrivals: DataFrame, export: Export) -> DataFrame:
 
 
 def _settle(store: TableStore, changes: DataFrame) -> None:
-    touched = changes.select("order_id").distinct()
-    earlier = lookup(store.read_table(LEDGER, missing_ok=True), touched, "order_id", "left_semi")
+    earlier = store.read_table(LEDGER, keys=changes.select("order_id").distinct())
     # Removed entries take part without an amount, so that an order which loses its last one is seen.
     entries = stacked([apply_changes(earlier, changes, LEDGER.key), changes.where(DELETED).select("order_id")])
     owed, paid = F.col("items_total"), F.col("payments_total")

@@ -86,6 +86,11 @@ def tuples(table):
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def complete_rows(folder, name, *columns):
+    """Some columns of a statement's result, from the rows in which none of them is null."""
+    return tuples(expected(folder, name).select(columns).drop_null())
+
+
 def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

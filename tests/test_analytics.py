@@ -17,7 +17,7 @@ from martwright.analytics.estimates import (
 )
 from martwright.analytics.logistics import delivery_hub_placement
 from martwright.audits.profiling import staging_profile
-from tests.support import expected, in_order, item, order, tuples, write_tables
+from tests.support import complete_rows, expected, in_order, item, order, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,8 @@ def test_product_rank(spark, messy, neighbours):
 
 
 def test_hub_placement(spark, messy):
-    places = {row[0]: (row[2], row[5], row[6]) for row in tuples(expected(messy, "dim_customers")) if None not in row[5:]}
+    homes = complete_rows(messy, "dim_customers", "customer_id", "customer_zip_code_prefix", "latitude", "longitude")
+    places = {row[0]: row[1:] for row in homes}
     buyers = expected(messy, "live_items")["customer_key"].to_pylist()
     demand = sorted(Counter(places[key] for key in buyers if key in places).items(), key=lambda row: (-row[1], row[0]))
     points = np.array([place[1:] for place, _ in demand], dtype=float)

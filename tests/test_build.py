@@ -19,9 +19,10 @@ def test_a_build_from_csv_stores_the_model_and_a_rebuild_replaces_it(spark, mess
     target = str(tmp_path / "warehouse")
     totals = build_warehouse(spark, write_exports(tmp_path / "full", **messy_tables(seed=1)), target)
     store = TableStore(spark, target)
-    for table in MODEL:
-        assert_same(store.read_table(table), expected(messy, table.name))
-    assert [row[:2] for row in tuples(totals)] == [(table.name, expected(messy, table.name).num_rows) for table in MODEL]
+    for table, line in zip(MODEL, tuples(totals), strict=True):
+        wanted = expected(messy, table.name)
+        assert_same(store.read_table(table), wanted)
+        assert line[:2] == (table.name, wanted.num_rows)
     assert_same(store.read("cross_fact_mismatches"), expected(messy, "cross_fact_mismatches"))
 
     set_aside = {
@@ -102,8 +103,8 @@ def test_surrogate_keys_never_change_and_no_fact_row_is_lost(spark, tmp_path):
 
     assert assign("first", "mz") == {"m": (1, 2, 1), "z": (2, 0, 0), "s1": (1, 2, 0)}
     assert assign("second", "am") == {"a": (3, 0, 0), "m": (1, 2, 1), "s1": (1, 2, 0)}
-    keyed = TableStore(spark, str(tmp_path / "keyed")).read("keyed_fact_order_items").orderBy("order_id", "order_item_id")
-    assert tuples(keyed.select("customer_key", "product_key", "seller_key")) == [
+    keyed = TableStore(spark, str(tmp_path / "keyed")).read("keyed_fact_order_items")
+    assert tuples(keyed.orderBy("order_id", "order_item_id").select("customer_key", "product_key", "seller_key")) == [
         (1, None, 1),
         (1, None, None),
         (None, None, 1),

@@ -29,7 +29,7 @@ def test_any_text_survives_the_load(spark, tmp_path):
 def test_each_file_of_an_export_has_its_own_header_and_line_ends(spark, tmp_path, quoted_line_breaks):
     folder = tmp_path / TRANSLATIONS.name
     folder.mkdir()
-    (folder / "1.csv").write_bytes('﻿any,names\r\na,"b, c"\r\nd,e\r\n'.encode())
+    (folder / "1.csv").write_bytes('\ufeffany,names\r\na,"b, c"\r\nd,e\r\n'.encode())
     (folder / "2.csv").write_bytes(b'"english","source"\n"",\\N\nf,"say ""g"""')
     found = read_export(spark, str(tmp_path), TRANSLATIONS, quoted_line_breaks)
     assert in_order(tuples(found)) == [(None, None), ("a", "b, c"), ("d", "e"), ("f", 'say "g"')]
@@ -66,7 +66,7 @@ def test_only_exact_lines_are_well_formed(spark):
 
 
 def test_a_delivery_is_split_by_export_and_its_malformed_lines_are_kept(spark, tmp_path):
-    lines = [("t.csv", 2, TRANSLATIONS.name, "a,b"), ("t.csv", 3, TRANSLATIONS.name, "a\r"), ("x.csv", 2, "other", "a,b")]
+    lines = [("t.csv", 2, TRANSLATIONS.name, "a,b"), ("t.csv", 3, TRANSLATIONS.name, "a\r"), ("x.csv", 2, "x", "a,b")]
     stage_export_lines(spark, write_tables(tmp_path / "source", export_lines=lines), str(tmp_path / "target"))
     store = TableStore(spark, str(tmp_path / "target"))
     assert tuples(store.read("delivery_stg_category_translation")) == [("a", "b")]

@@ -3,7 +3,6 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from pyspark.sql import functions as F
 
 from martwright.functions.dates import hour_start
 from martwright.functions.geo import great_circle_km
@@ -69,7 +68,8 @@ def test_date_keys_exist_for_exactly_the_real_days(spark):
 
 def test_quotients_are_rounded_once_and_away_from_zero(spark):
     chance = random.Random(5)
-    cents = [(chance.randint(-10**6, 10**6), chance.choice([8, 200, -400, chance.randint(1, 9999)])) for _ in range(3000)]
+    divisors = [chance.choice([8, 200, -400, chance.randint(1, 9999)]) for _ in range(3000)]
+    cents = [(chance.randint(-1_000_000, 1_000_000), divisor) for divisor in divisors]
     # The second pair lies so close under a tie that rounding twice would carry it over.
     cents += [(201, 200), (5 * 10**13, 10**18 + 1), (7, 0)]
     pairs = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in cents]
@@ -80,7 +80,7 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
 
 
 def test_folding_ignores_case_and_both_kinds_of_accent(spark):
-    names = {"SÃO Çedro": "sao cedro", "são": "sao", " Zeta ": " zeta ", "Việt": "viet", "Øl": "øl", None: None}
+    names = {"SÃO Çedro": "sao cedro", "sa\u0303o": "sao", " Zeta ": " zeta ", "Việt": "viet", "Øl": "øl", None: None}
     texts = spark.createDataFrame([(name,) for name in names], "name string")
     assert dict(tuples(texts.select("name", fold("name").alias("folded")))) == names
 

@@ -18,7 +18,7 @@ from martwright.learning.recommendations import product_recommendations
 from martwright.learning.repeat_purchase import repeat_purchase_model, score_customers
 from martwright.plans.build import store_tables
 from martwright.schemas import FACT_ITEMS, MODEL
-from tests.support import expected, item, order, payment, stamp, tuples, write_tables
+from tests.support import complete_rows, expected, item, order, payment, stamp, tuples, write_tables
 
 CUTOFF = date(2018, 6, 1)
 
@@ -58,13 +58,13 @@ def test_late_deliveries_are_told_apart(spark, large, tmp_path):
 
 def test_lateness_is_scored_without_knowing_what_happened(spark, messy):
     scores = tuples(late_delivery_model(spark, messy))
-    orders = set(tuples(expected(messy, "sold_items").select(["order_id", "bought", "arrived", "promised"]).drop_null()))
+    orders = set(complete_rows(messy, "sold_items", "order_id", "bought", "arrived", "promised"))
     outcomes = [(key, arrived > promised) for key, bought, arrived, promised in orders if bought >= CUTOFF]
     assert sorted(row[:2] for row in scores) == sorted(outcomes)
 
     next_year = {key: f"{key} + 10000" for key in ("carrier_delivered_date_key", "customer_delivered_date_key")}
     other = late_delivery_model(spark, with_other_future(spark, messy, CUTOFF, order_status="'lost'", **next_year))
-    assert {row[0]: row[2] for row in tuples(other)} == pytest.approx({row[0]: row[2] for row in scores}, abs=1e-4)
+    assert {row[0]: row[2] for row in tuples(other)} == pytest.approx({row[0]: row[2] for row in scores}, abs=1e-9)
 
 
 def test_freight_is_predicted_far_better_than_by_the_median(spark, large, tmp_path):
@@ -76,14 +76,14 @@ def test_freight_is_predicted_far_better_than_by_the_median(spark, large, tmp_pa
 
 def test_freight_is_priced_without_knowing_the_answer(spark, messy, tmp_path):
     priced = {row[:2]: row[3] for row in tuples(freight_cost_model(spark, messy))}
-    items = tuples(expected(messy, "sold_items").select(["order_id", "order_item_id", "bought"]).drop_null())
+    items = complete_rows(messy, "sold_items", "order_id", "order_item_id", "bought")
     assert priced.keys() == {row[:2] for row in items if row[2] >= CUTOFF}
     assert all(0 <= price < math.inf for price in priced.values())
 
     other = with_other_future(spark, messy, CUTOFF, freight_value="999")
     freight_cost_model(spark, other, str(tmp_path))
     again = price_items(other, TableStore(spark, str(tmp_path)), other.items.where("freight_value = 999"))
-    assert {row[:2]: row[3] for row in tuples(again)} == pytest.approx(priced, rel=1e-4, abs=1e-2)
+    assert {row[:2]: row[3] for row in tuples(again)} == pytest.approx(priced, abs=1e-9)
 
 
 def test_repeat_buyers_are_told_apart(spark, large, tmp_path):
@@ -94,7 +94,7 @@ def test_repeat_buyers_are_told_apart(spark, large, tmp_path):
 def test_repeat_purchases_are_scored_from_earlier_orders_only(spark, messy, tmp_path):
     cutoff = date(2018, 7, 15)
     scores = tuples(repeat_purchase_model(spark, messy))
-    orders = set(tuples(expected(messy, "live_items").select(["order_id", "customer_key", "bought"]).drop_null()))
+    orders = set(complete_rows(messy, "live_items", "order_id", "customer_key", "bought"))
     past = Counter(customer for _, customer, day in orders if day < cutoff)
     returned = {customer for _, customer, day in orders if 0 <= (day - cutoff).days < 90}
     assert sorted(row[:3] for row in scores) == sorted((key, count, key in returned) for key, count in past.items())
@@ -102,7 +102,7 @@ def test_repeat_purchases_are_scored_from_earlier_orders_only(spark, messy, tmp_
     other = with_other_future(spark, messy, cutoff, customer_key="'c1'")
     repeat_purchase_model(spark, other, str(tmp_path))
     again = dict(tuples(score_customers(other, TableStore(spark, str(tmp_path)), cutoff)))
-    assert again == pytest.approx({row[0]: row[3] for row in scores}, abs=1e-4)
+    assert again == pytest.approx({row[0]: row[3] for row in scores}, abs=1e-9)
 
 
 def test_models_without_any_history_still_score(spark, tmp_path):
@@ -120,7 +120,7 @@ def test_recommendations_beat_best_sellers(spark, large, tmp_path):
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, messy):
-    rows = tuples(expected(messy, "live_items").select(["order_id", "customer_key", "product_key", "bought"]).drop_null())
+    rows = complete_rows(messy, "live_items", "order_id", "customer_key", "product_key", "bought")
     baskets, owned = defaultdict(set), defaultdict(set)
     for order_id, customer, product, bought in rows:
         if bought < CUTOFF:
@@ -157,7 +157,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large, tmp_path):
 def test_every_category_with_a_history_is_forecast_for_every_week(spark, messy):
     monday = date(2018, 8, 20)
     categories = {row[0]: row[2] for row in tuples(expected(messy, "dim_products"))}
-    sales = tuples(expected(messy, "live_items").select(["product_key", "bought"]).drop_null())
+    sales = complete_rows(messy, "live_items", "product_key", "bought")
     units = Counter((categories[key], (day - monday).days // 7) for key, day in sales if key in categories)
     known = {category for category, week in units if week < 0}
     found = tuples(category_demand_forecast(spark, messy))
@@ -182,8 +182,8 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
 
     def place(order_id, price, freight, overpaid=0.0, transit=6):
         days = np.cumsum([0, chance.integers(0, 2), chance.integers(1, 4), transit + chance.integers(0, 4)])
-        bought, approved, picked_up, arrived = (stamp(datetime(2018, 3, 1) + timedelta(int(day))) for day in days)
-        tables["stg_orders"].append(order(order_id, bought=bought, approved=approved, picked_up=picked_up, arrived=arrived))
+        stages = (stamp(datetime(2018, 3, 1) + timedelta(int(day))) for day in days)
+        tables["stg_orders"].append((order_id, "c1", "delivered", *stages))
         tables["stg_order_items"].append(item(order_id, price=f"{price:.2f}", freight=f"{freight:.2f}"))
         tables["stg_order_payments"].append(payment(order_id, value=f"{price + freight + overpaid:.2f}"))
 

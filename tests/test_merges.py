@@ -46,7 +46,9 @@ def key_of(row, export):
 
 
 def changes_by_hand(table, before, after):
-    old, new = ({row[: len(table.key)]: row for row in tuples(expected(folder, table.name))} for folder in (before, after))
+    old, new = (
+        {row[: len(table.key)]: row for row in tuples(expected(folder, table.name))} for folder in (before, after)
+    )
     same = sum(old.get(key) == row for key, row in new.items())
     inserted, deleted = len(new.keys() - old.keys()), len(old.keys() - new.keys())
     return (table.name, inserted, len(new) - inserted - same, deleted, same, len(new))
@@ -80,7 +82,9 @@ def test_deliveries_build_on_each_other_and_survive_a_stop(spark, tmp_path, monk
     )
     target = str(tmp_path / "warehouse")
     first = {row[0]: row[1:] for row in tuples(merge_later_delivery(spark, source, target))}
-    assert (first["fact_order_items"], first["dim_date"], first["dim_sellers"]) == ((1, 0, 0, 0, 1), (0, 0, 7, 3, 3), (0,) * 5)
+    assert first["fact_order_items"] == (1, 0, 0, 0, 1)
+    assert first["dim_date"] == (0, 0, 7, 3, 3)
+    assert first["dim_sellers"] == (0, 0, 0, 0, 0)
 
     corrected = spark.createDataFrame(delivery("4", "08-02-18 00:00"), EXPORT_LINES_SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -101,7 +105,10 @@ def test_applied_updates_equal_a_full_build_of_the_updated_orders(spark, messy,
 
 def test_an_older_batch_of_updates_does_not_undo_a_newer_one(spark, tmp_path):
     newer = (1, datetime(2018, 5, 2), *order("o1", status="delivered", arrived="02-05-18 09:00"))
-    older = [(2, datetime(2018, 5, 1), *order("o1", status="shipped")), (3, datetime(2018, 5, 1), *order("o2", status=""))]
+    older = [
+        (2, datetime(2018, 5, 1), *order("o1", status="shipped")),
+        (3, datetime(2018, 5, 1), *order("o2", status="")),
+    ]
     source = write_tables(
         tmp_path / "source",
         stg_orders=[order("o1", status="created")],
@@ -111,5 +118,6 @@ def test_an_older_batch_of_updates_does_not_undo_a_newer_one(spark, tmp_path):
     upsert_order_updates(spark, source, str(tmp_path / "warehouse"))
     store = TableStore(spark, str(tmp_path / "warehouse"))
     apply_order_updates(store, spark.createDataFrame(older, ORDER_UPDATES_SCHEMA))
-    assert dict(tuples(store.read_table(FACT_ITEMS).select("order_id", "order_status"))) == {"o1": "delivered", "o2": None}
+    statuses = dict(tuples(store.read_table(FACT_ITEMS).select("order_id", "order_status")))
+    assert statuses == {"o1": "delivered", "o2": None}
     assert tuples(store.read_table(DIM_DATE).selectExpr("max(date_key)")) == [(20180502,)]

@@ -55,7 +55,8 @@ def test_differences_turn_one_table_into_the_other(spark):
     before = spark.createDataFrame([(1, "same"), (2, "old"), (3, "gone"), (4, None), (5, None)], "id int, text string")
     after = spark.createDataFrame([(1, "same"), (2, None), (4, None), (6, None)], "id int, text string")
     changes = differences(before, after, ["id"])
-    assert sorted(tuples(changes.drop("text"))) == [(2, False, False), (3, True, False), (5, True, False), (6, False, True)]
+    flags = changes.select("id", "is_deleted", "is_inserted")
+    assert sorted(tuples(flags)) == [(2, False, False), (3, True, False), (5, True, False), (6, False, True)]
     assert sorted(tuples(apply_changes(before, changes, ["id"]))) == tuples(after)
 
 

@@ -45,7 +45,7 @@ def shop(tmp_path_factory):
         ],
         stg_products=[("p1", "livros"), ("p2", "jogos"), ("p3", "")],
         stg_category_translation=[("livros", "books")],
-        stg_customers=[("c1", "u1", "01001", "beira", "AA"), ("c2", "u1", "1001", "beira", "AA"), ("c3", "u2", "", "", "")],
+        stg_customers=[("c1", "u1", "01001", "beira", "AA"), ("c2", "u1", "1001", "beira", "AA"), ("c3", "u2", "")],
         stg_sellers=[("s1", "01001", "beira", "AA"), ("s2", "88888", "zeta", "BB")],
         stg_geolocation=[
             ("01001", "-23.50000001", "-46.60000000", "beira", "AA"),
@@ -111,7 +111,13 @@ def test_values_on_a_bound_fall_in_the_later_band(spark, tmp_path):
     today = datetime(2019, 1, 1)
     idle_and_late = list(zip((29, 30, 89, 90, 179, 180), (-1, 0, 1, 7, 8, 9)))
     orders = [
-        order(f"o{idle}", f"c{idle}", bought=stamp(today - timedelta(idle)), promised=stamp(today), arrived=stamp(today + timedelta(late)))
+        order(
+            f"o{idle}",
+            f"c{idle}",
+            bought=stamp(today - timedelta(idle)),
+            promised=stamp(today),
+            arrived=stamp(today + timedelta(late)),
+        )
         for idle, late in idle_and_late
     ]
     values = ("49.99", "50", "100", "250", "499.99", "500")
@@ -145,7 +151,12 @@ def test_a_shift_is_judged_before_rounding_and_never_against_zero(spark, tmp_pat
 
 
 def test_seller_thresholds_ties_and_unknown_sellers(spark, tmp_path):
-    sales = [("flaky", "cancelled", 11, 2), ("b", "delivered", 10, 1), ("a", "delivered", 10, 1), ("ghost", "shipped", 20, 1)]
+    sales = [
+        ("flaky", "cancelled", 11, 2),
+        ("b", "delivered", 10, 1),
+        ("a", "delivered", 10, 1),
+        ("ghost", "shipped", 20, 1),
+    ]
     folder = write_tables(
         tmp_path,
         stg_orders=[order(f"{seller}{n}", status=status) for seller, status, count, _ in sales for n in range(count)],
