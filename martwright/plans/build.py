@@ -35,6 +35,7 @@ from martwright.schemas import (
 )
 from martwright.session import run_concurrently
 from martwright.sources.csv_exports import stage_exports
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.staging import STAGED_ELSEWHERE, Staging, has_staging
 from martwright.sources.store import TableStore, open_target
 
@@ -47,17 +48,17 @@ def build_warehouse(
     source: str,
     target: str | None = None,
     expected_rows: Mapping[str, int] | None = None,
-    quoted_line_breaks: bool = True,
+    csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Take the eight CSV exports in the folder ``source`` through staging into the whole model.
 
     Staging and model are published in one step. Returns the rows and money of each stored table.
     """
     store = open_target(spark, target, "warehouse")
-    stage_exports(store, source, expected_rows, quoted_line_breaks)
-    warehouse = build_tables(Staging(store), store, MODEL)
+    stage_exports(store, source, expected_rows, csv_options)
+    build_tables(Staging(store), store, MODEL)
     store.publish()
-    return table_totals(warehouse)
+    return table_totals(store)
 
 
 def dim_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -105,10 +106,13 @@ def store_tables(warehouse: Warehouse, store: TableStore, tables: Sequence[Table
         run_concurrently(store.spark, [partial(write, table) for table in wave if table in tables])
 
 
-def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables: Sequence[Table]) -> Warehouse:
-    """Write, quarantine and check ``tables``, without publishing. The result reads them from the store."""
+@scratch_scope()
+def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables: Sequence[Table]) -> None:
+    """Write, quarantine and check ``tables``, without publishing."""
     spark, warehouse = store.spark, Warehouse(staging)
-    exports = [export for export in EXPORTS if any(export in table.inputs for table in tables)]
+    # The calendar takes every order, accepted or not, so it rejects nothing.
+    screened = {export for table in tables if table is not DIM_DATE for export in table.inputs}
+    exports = [export for export in EXPORTS if export in screened]
     keep_verdicts(spark, warehouse, exports)
     quarantines = [partial(write_quarantine, warehouse, store, export) for export in exports]
     run_concurrently(spark, [partial(store_tables, warehouse, store, tables), *quarantines])
@@ -120,7 +124,6 @@ def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables:
     if set(FACTS) <= set(tables):
         checks.append(lambda: store.write("cross_fact_mismatches", cross_fact_mismatches(spark, warehouse)))
     run_concurrently(spark, checks)
-    return warehouse
 
 
 def open_built(spark: SparkSession, source: str, target: str | None, tables: Sequence[Table]) -> TableStore:
@@ -139,22 +142,22 @@ def open_built(spark: SparkSession, source: str, target: str | None, tables: Seq
     return store
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
+def table_totals(store: TableStore) -> DataFrame:
     """The rows of each modelled table, and the money in the two facts."""
     totals = []
     for table in MODEL:
         amounts = table.export.amounts if table in FACTS else ()
         sums = (total(amount).alias(name) for amount, name in zip(amounts, ("total_amount", "total_freight")))
         label = F.lit(table.name).alias("table_name")
-        totals.append(warehouse[table].agg(label, F.count("*").alias("row_count"), *sums))
+        totals.append(store.read_table(table).agg(label, F.count("*").alias("row_count"), *sums))
     return stacked(totals)
 
 
 def _build_one(spark: SparkSession, source: Source, target: str | None, table: Table) -> DataFrame:
     store = open_target(spark, target, table.name)
-    warehouse = build_tables(open_warehouse(spark, source).staging, store, [table])
+    build_tables(open_warehouse(spark, source).staging, store, [table])
     store.publish()
-    return warehouse[table]
+    return store.read_table(table)
 
 
 def _validate(warehouse: Warehouse, table: Table) -> None:

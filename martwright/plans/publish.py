@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model.warehouse import Source, open_warehouse
+from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
-from martwright.plans.build import store_tables
 from martwright.reports import customers, fulfillment, payments, products, revenue, sellers, trends
-from martwright.schemas import MODEL
+from martwright.schemas import FACT_KEYS, FACTS, Table
 from martwright.session import run_concurrently
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import open_target
 
 REPORTS = (
@@ -66,17 +66,27 @@ def publish_business_reports(
     for name, limit in (limits or {}).items():
         options[name]["limit"] = limit
 
-    warehouse = open_warehouse(spark, source)
-    unstored = [table for table in MODEL if not warehouse.is_stored(table)]
-    store_tables(warehouse, open_target(spark, None, "warehouse"), unstored)
-    warehouse.keep_orders()
     store = open_target(spark, target, "reports")
 
-    def write(report: Callable[..., DataFrame]) -> DataFrame:
+    def write(report: Callable[..., DataFrame], warehouse: Warehouse) -> DataFrame:
         name = report.__name__
         stored = store.write(name, report(spark, warehouse, **options[name]))
         return stored.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
 
-    counts = run_concurrently(spark, [partial(write, report) for report in REPORTS])
+    with scratch_scope():
+        warehouse = _with_shared_inputs(spark, open_warehouse(spark, source))
+        counts = run_concurrently(spark, [partial(write, report, warehouse) for report in REPORTS])
     store.publish()
     return stacked(counts)
+
+
+def _with_shared_inputs(spark: SparkSession, opened: Warehouse) -> Warehouse:
+    """The same warehouse, with the work that many reports have in common done once."""
+    warehouse = Warehouse(opened.staging, opened.store, opened.cancelled)
+
+    def keep(table: Table) -> None:
+        warehouse.use_stored(table, opened[table] if opened.is_stored(table) else materialize(opened[table]))
+
+    run_concurrently(spark, [partial(keep, table) for table in (*FACTS, *FACT_KEYS)])
+    warehouse.keep_orders()
+    return warehouse

@@ -13,6 +13,7 @@ from martwright.operators.acceptance import LOADED
 from martwright.operators.summaries import stacked
 from martwright.schemas import AMOUNT, EXPORTS, Export
 from martwright.session import run_concurrently
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableStore, open_target
 
 
@@ -25,9 +26,9 @@ def keep_verdicts(spark: SparkSession, warehouse: Warehouse, exports: Sequence[E
     run_concurrently(spark, [partial(warehouse.keep_verdicts, export) for export in exports if export.key])
 
 
-def write_quarantine(warehouse: Warehouse, store: TableStore, export: Export) -> DataFrame:
+def write_quarantine(warehouse: Warehouse, store: TableStore, export: Export) -> None:
     """Store the export's rows that are not loaded: their raw text, ``outcome`` and ``row_count``."""
-    return store.write(quarantine_name(export), warehouse.rejected(export))
+    store.write(quarantine_name(export), warehouse.rejected(export))
 
 
 def rejected_row_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -35,14 +36,16 @@ def rejected_row_report(spark: SparkSession, source: Source, target: str | None
 
     What is loaded is the staged total less the quarantine, so the bulk of the rows is only scanned.
     """
-    warehouse = open_warehouse(spark, source)
+    warehouse = Warehouse(open_warehouse(spark, source).staging)
     store = open_target(spark, target, "quarantine")
-    keep_verdicts(spark, warehouse, EXPORTS)
-    quarantines = run_concurrently(spark, [partial(write_quarantine, warehouse, store, export) for export in EXPORTS])
+    with scratch_scope():
+        keep_verdicts(spark, warehouse, EXPORTS)
+        run_concurrently(spark, [partial(write_quarantine, warehouse, store, export) for export in EXPORTS])
     store.publish()
 
     entries = []
-    for export, quarantine in zip(EXPORTS, quarantines):
+    for export in EXPORTS:
+        quarantine = store.read(quarantine_name(export))
         amount = read_as(export.amounts[0], AMOUNT) if export.amounts else F.lit(None).cast(AMOUNT)
         labels = (F.lit(export.name).alias("table_name"), amount.alias("amount"))
         staged = F.expr(f"stack(1, '{LOADED}', 1L) AS (outcome, rows)")

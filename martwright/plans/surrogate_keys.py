@@ -12,6 +12,7 @@ from martwright.operators.ordering import running_totals
 from martwright.operators.summaries import stacked
 from martwright.schemas import FACT_ITEMS, FACT_KEYS, FACT_PAYMENTS, FACTS, Table
 from martwright.session import run_concurrently
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableStore, open_target
 
 USAGE_COUNTS = {FACT_ITEMS: "item_rows", FACT_PAYMENTS: "payment_rows"}
@@ -35,6 +36,7 @@ def _keyed(table: Table) -> str:
     return f"keyed_{table.name}"
 
 
+@scratch_scope()
 def _key_dimension(warehouse: Warehouse, store: TableStore, table: Table) -> None:
     natural_key, register = table.key[0], f"keys_{table.name}"
     new_ids, highest = warehouse.dimension(table).toDF(natural_key), 0

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,8 +54,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run tasks that each submit Spark jobs, so that one job's last stage does not idle the cluster.
 
-    Results keep the order of the tasks. Every task inherits the caller's job group and tags.
+    Results keep the order of the tasks. Every task inherits the caller's job group, tags and context.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -14,26 +14,39 @@ from martwright.sources.staging import forget_revisions
 from martwright.sources.store import TableStore, open_target
 
 NULL_MARKER = r"\N"
-CSV_FORMAT = {"header": True, "escape": '"', "nullValue": NULL_MARKER, "emptyValue": NULL_MARKER}
-
-
-def read_export(spark: SparkSession, folder: str, export: Export, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read ``<export>.csv``, or all files in the subfolder ``<export>``, by column position.
+CSV_FORMAT = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": NULL_MARKER,
+    "emptyValue": NULL_MARKER,
+}
+
+
+def read_export(
+    spark: SparkSession, folder: str, export: Export, csv_options: Mapping[str, str] | None = None
+) -> DataFrame:
+    r"""Read ``<export>.csv``, or all files in the subfolder ``<export>``, by column position.
 
     Every file's header is skipped and its names are ignored. Quotes inside a value are doubled, and a
-    backslash is plain text. A file that may hold line breaks inside quotes has to be read by one task, so
-    either deliver a large export in many files or switch ``quoted_line_breaks`` off to let Spark split it.
+    backslash is plain text. ``csv_options`` override Spark's reader options; two are worth knowing:
+
+    - A file that may hold line breaks inside quotes is read by one task. Either deliver a large export in
+      many files, or set ``multiLine`` to ``false`` so that Spark can split it.
+    - Each file's line ending is detected, and where that is ``\r\n`` it also becomes ``\n`` inside quotes.
+      Naming the ``lineSep`` keeps it as it is.
     """
     exports = Folder(spark, folder)
     location = exports / (export.name if exports.exists(export.name) else f"{export.name}.csv")
-    return spark.read.csv(location, schema=export.schema, multiLine=quoted_line_breaks, **CSV_FORMAT)
+    return spark.read.options(**{**CSV_FORMAT, **(csv_options or {})}).csv(location, schema=export.schema)
 
 
 def stage_exports(
     store: TableStore,
     folder: str,
     expected_rows: Mapping[str, int] | None = None,
-    quoted_line_breaks: bool = True,
+    csv_options: Mapping[str, str] | None = None,
 ) -> None:
     """Write all eight staging tables, in place of any earlier load, without publishing them.
 
@@ -42,7 +55,7 @@ def stage_exports(
     """
 
     def stage(export: Export) -> None:
-        rows = read_export(store.spark, folder, export, quoted_line_breaks)
+        rows = read_export(store.spark, folder, export, csv_options)
         stored = store.write(export.name, rows).count()
         expected = expected_rows[export.name] if export.name in (expected_rows or {}) else rows.count()
         if stored != expected:
@@ -57,11 +70,11 @@ def load_staging(
     source: str,
     target: str | None = None,
     expected_rows: Mapping[str, int] | None = None,
-    quoted_line_breaks: bool = True,
+    csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the CSV exports in the folder ``source`` and report how much each staged column holds."""
     store = open_target(spark, target, "staging")
-    stage_exports(store, source, expected_rows, quoted_line_breaks)
+    stage_exports(store, source, expected_rows, csv_options)
     store.publish()
     return stacked(_column_volumes(store.read(export.name), export) for export in EXPORTS)
 

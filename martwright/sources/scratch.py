@@ -2,14 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -28,29 +30,23 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/martwright-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, and read them back in their session or in ``reader``.
 
     The result outlives any executor, has no lineage, and tells Spark its true size, so that later joins
-    broadcast it only if it really is small. Its files last as long as the application.
+    broadcast it only if it really is small. Its files last until the enclosing :func:`scratch_scope` ends,
+    or else as long as the application.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, spark, _intermediates(spark, shared_folder(spark)))
+    spark, scope = reader or rows.sparkSession, _scope.get()
+    shared = Folder(spark, shared_folder(spark))
+    folder = scope.enter_context(shared.borrow("martwright")) if scope else shared.create_temporary("martwright")
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def briefly_stored(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, read back by ``spark`` and kept for one block only, as streams need."""
-    with Folder(spark, shared_folder(spark)).borrow("martwright-batch") as folder:
-        yield _write_and_read(rows, spark, folder)
-
-
-def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    location = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
-
-
-@cache
-def _intermediates(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary("martwright-intermediates")
+def scratch_scope() -> Iterator[None]:
+    """Free what a block or a function materializes as soon as it ends. Nothing that it returns may need that."""
+    with ExitStack() as borrowed:
+        borrowed.callback(_scope.reset, _scope.set(borrowed))
+        yield

@@ -30,7 +30,7 @@ from martwright.reports.measures import dated
 from martwright.schemas import FACT_ITEMS, ITEMS, TEXT, TOTAL, Layout, Table
 from martwright.session import run_concurrently
 from martwright.sources.layout import MONTH, with_month
-from martwright.sources.scratch import briefly_stored, materialize
+from martwright.sources.scratch import materialize
 from martwright.sources.store import TableStore, conform
 from martwright.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
@@ -70,12 +70,12 @@ def stream_item_fact(spark: SparkSession, source: str, target: str | None = None
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         judged, arrived = batch.where("arrived IS NULL"), batch.where("arrived IS NOT NULL").select("arrived.*")
         # Narrowed first, so that a small batch costs one scan of the orders and no shuffle of them.
-        with briefly_stored(headers.join(judged.select("order_id").distinct(), "order_id"), spark) as orders:
-            writes = {
-                FACT_ITEMS: item_fact_rows(_changes(judged), orders),
-                ITEM_QUARANTINE: _rejections(judged, arrived, orders),
-            }
-            run_concurrently(spark, [partial(store.upsert, table, changes) for table, changes in writes.items()])
+        orders = materialize(headers.join(judged.select("order_id").distinct(), "order_id"))
+        writes = {
+            FACT_ITEMS: item_fact_rows(_changes(judged), orders),
+            ITEM_QUARANTINE: _rejections(judged, arrived, orders),
+        }
+        run_concurrently(spark, [partial(store.upsert, table, changes) for table, changes in writes.items()])
 
     # The raw rows travel beside the verdicts, because the state cannot hold every version of a key.
     with_raw_rows = stacked([verdicts, arrivals.select(F.struct("*").alias("arrived"))])
@@ -94,14 +94,17 @@ def stream_daily_revenue(
     live_orders = materialize(dated(warehouse.headers).where(warehouse.is_live).select("order_id", "purchase_date_key"))
 
     def apply_batch(store: TableStore, verdicts: DataFrame) -> None:
-        changes = conform(lookup(_changes(verdicts), live_orders, "order_id"), COUNTED_ITEMS, DELETED)
-        with briefly_stored(changes, spark) as changes:
-            before = _counted_items_of(store, changes)
-            after = apply_changes(before, changes, ITEMS.key)
-            days = stacked([store.read_table(DAILY_REVENUE), _daily(after, 1), _daily(before, -1)])
-            days = days.groupBy("purchase_date").agg(*(F.sum(name).alias(name) for name in DAILY_REVENUE.columns[1:]))
-            store.write_table(DAILY_REVENUE, days.where("total_items > 0"))
-            store.upsert(COUNTED_ITEMS, changes)
+        changes = materialize(conform(lookup(_changes(verdicts), live_orders, "order_id"), COUNTED_ITEMS, DELETED))
+        before = _counted_items_of(store, changes)
+        after = apply_changes(before, changes, ITEMS.key)
+        days = (
+            stacked([store.read_table(DAILY_REVENUE), _daily(after, 1), _daily(before, -1)])
+            .groupBy("purchase_date")
+            .agg(*(F.sum(measure).alias(measure) for measure in DAILY_REVENUE.columns[1:]))
+            .where("total_items > 0")
+        )
+        writes = [partial(store.write_table, DAILY_REVENUE, days), partial(store.upsert, COUNTED_ITEMS, changes)]
+        run_concurrently(spark, writes)
 
     verdicts = key_verdicts(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
     return maintain(verdicts, apply_batch, DAILY_REVENUE, target, pace)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import hour_start
 from martwright.functions.parsing import read_text, read_timestamp
 from martwright.operators.changes import DELETED
+from martwright.operators.summaries import stacked
 from martwright.plans.order_updates import latest_updates
 from martwright.schemas import ORDER_UPDATES_SCHEMA, TEXT, TIMESTAMP, Table
 from martwright.sources.store import TableStore
@@ -44,27 +45,32 @@ def stream_order_state(
         read_timestamp("order_delivered_customer_date").cast("date").alias("delivered_date"),
     )
     state = latest_updates(updates).withColumn("days_late", F.datediff("delivered_date", "estimated_date"))
-    return _mirror(state, ORDER_STATE, target, pace)
+    return maintain(state, _replace_states, ORDER_STATE, target, pace)
 
 
 def stream_hourly_status_counts(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count updates per clock hour and status. Each counts once, for its own hour, whenever it arrives."""
-    counts = (
+    """Count updates per clock hour and status. Each counts once, for its own hour, whenever it arrives.
+
+    An update is new if all its rows so far came in one batch, the present one. As an aggregate, that test
+    combines a flood of copies before the shuffle, where ``dropDuplicates`` would send them to one task.
+    """
+    new_updates = (
         read_arrivals(spark, source, "order_updates", ORDER_UPDATES_SCHEMA, pace)
-        .select("update_id", "changed_at", "order_status")
-        .dropDuplicates(["update_id"])
-        .groupBy(hour_start("changed_at").alias("hour_start"), read_text("order_status").alias("order_status"))
-        .agg(F.count("*").alias("update_count"))
+        .withColumns({"order_status": read_text("order_status"), "batch_time": F.current_timestamp()})
+        .groupBy("update_id", hour_start("changed_at").alias("hour_start"), "order_status")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    return _mirror(counts, HOURLY_STATUS_COUNTS, target, pace)
+    return maintain(new_updates, _add_to_counts, HOURLY_STATUS_COUNTS, target, pace)
 
 
-def _mirror(aggregate: DataFrame, table: Table, target: str | None, pace: Pace) -> DataFrame:
-    """Keep a stored table equal to a streaming aggregate."""
+def _replace_states(store: TableStore, states: DataFrame) -> None:
+    store.upsert(ORDER_STATE, states.withColumn(DELETED, F.lit(False)))
 
-    def upsert(store: TableStore, changed: DataFrame) -> None:
-        store.upsert(table, changed.withColumn(DELETED, F.lit(False)))
 
-    return maintain(aggregate, upsert, table, target, pace)
+def _add_to_counts(store: TableStore, new_updates: DataFrame) -> None:
+    tallies = stacked([store.read_table(HOURLY_STATUS_COUNTS), new_updates.withColumn("update_count", F.lit(1))])
+    counts = tallies.groupBy(*HOURLY_STATUS_COUNTS.key).agg(F.sum("update_count").alias("update_count"))
+    store.write_table(HOURLY_STATUS_COUNTS, counts)

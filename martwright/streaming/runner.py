@@ -13,7 +13,7 @@ from martwright.schemas import Table
 from martwright.session import default_settings
 from martwright.sources.csv_exports import CSV_FORMAT
 from martwright.sources.files import Folder
-from martwright.sources.scratch import briefly_stored
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import TableStore, open_target
 
 STATE_SETTINGS = {
@@ -21,6 +21,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a metric would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,7 +47,7 @@ def read_arrivals(spark: SparkSession, location: str, table: str, schema: str, p
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if folder.exists(table):
-        return reader.csv(folder / table, multiLine=True, **CSV_FORMAT)
+        return reader.options(**CSV_FORMAT).csv(folder / table)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(folder / f"{{{table}}}.parquet")
 
@@ -66,13 +68,14 @@ def maintain(
     store = open_target(spark, target, table.name)
     progress = f"last_batch_of_{table.name}"
 
+    @scratch_scope()
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Stored and read back, a batch updates the state once and regains adaptive execution.
-        with briefly_stored(batch, spark) as changed:
-            if batch_id > store.notes.get(progress, -1):
-                apply_batch(store, changed)
-                store.notes[progress] = batch_id
-                store.publish()
+        changed = materialize(batch, spark)
+        if batch_id > store.notes.get(progress, -1):
+            apply_batch(store, changed)
+            store.notes[progress] = batch_id
+            store.publish()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)

@@ -18,23 +18,29 @@ def as_loaded(rows):
 
 def test_any_text_survives_the_load(spark, tmp_path):
     chance = random.Random(4)
-    pieces = ["a", "0", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "#", "ã", "😀", r"\N", "null", "'"]
+    pieces = ["a", "0", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "\0", "#", "ã", "😀", r"\N", "null", "'"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(4)) for _ in range(2000)]
     rows += [(None,) * 4, ("",) * 4, tuple(SELLERS.columns), ("x" * 30_000, "01001", " padded ", "aa")]
     folder = write_exports(tmp_path, stg_sellers=rows)
     assert in_order(tuples(read_export(spark, folder, SELLERS))) == as_loaded(rows)
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_each_file_of_an_export_has_its_own_header_and_line_ends(spark, tmp_path, quoted_line_breaks):
+@pytest.mark.parametrize("csv_options", [None, {"multiLine": "false"}])
+def test_each_file_of_an_export_has_its_own_header_and_line_ends(spark, tmp_path, csv_options):
     folder = tmp_path / TRANSLATIONS.name
     folder.mkdir()
     (folder / "1.csv").write_bytes('\ufeffany,names\r\na,"b, c"\r\nd,e\r\n'.encode())
     (folder / "2.csv").write_bytes(b'"english","source"\n"",\\N\nf,"say ""g"""')
-    found = read_export(spark, str(tmp_path), TRANSLATIONS, quoted_line_breaks)
+    found = read_export(spark, str(tmp_path), TRANSLATIONS, csv_options)
     assert in_order(tuples(found)) == [(None, None), ("a", "b, c"), ("d", "e"), ("f", 'say "g"')]
 
 
+def test_a_named_line_ending_is_kept_inside_quotes(spark, tmp_path):
+    (tmp_path / f"{TRANSLATIONS.name}.csv").write_bytes(b'any,names\r\na,"b\r\nc"\r\nd,e\r\n')
+    found = read_export(spark, str(tmp_path), TRANSLATIONS, {"lineSep": "\r\n"})
+    assert tuples(found) == [("a", "b\r\nc"), ("d", "e")]
+
+
 def test_a_reload_replaces_the_earlier_load_unless_its_count_is_wrong(spark, tmp_path):
     exports = write_exports(tmp_path / "exports", stg_category_translation=[("ã😀", ""), ("ã😀", "b"), (None, None)])
     target = str(tmp_path / "staging")

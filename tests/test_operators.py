@@ -1,4 +1,4 @@
-"""The general operators against brute force, spread over many partitions."""
+"""The general operators against brute force, spread over many partitions. All rows are made up."""
 
 import random
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Results worked out by hand, which guard against Spark and SQL sharing one misreading."""
+"""Made-up rows with results worked out by hand, which guard against Spark and SQL sharing one misreading."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal

@@ -6,8 +6,9 @@ import pytest
 
 from martwright import TableStore
 from martwright.schemas import Layout, Table
+from martwright.session import run_concurrently
 from martwright.sources import store as store_module
-from martwright.sources.scratch import briefly_stored, materialize, shared_folder
+from martwright.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import in_order, tuples
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
@@ -81,12 +82,17 @@ def test_an_empty_fact_can_be_read_and_merged_into(spark, tmp_path):
     assert tuples(store.read("sales")) == [(1, None, Decimal("2.00"), None)]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
-    with briefly_stored(spark.range(3), spark) as stored:
-        file = Path(stored.inputFiles()[0].removeprefix("file://"))
-        assert file.exists()
-    assert not file.exists()
+def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark):
+    def stored_file():
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    lasting = stored_file()
+    with scratch_scope():
+        brief = [stored_file(), *run_concurrently(spark, [stored_file])]
+        assert all(file.exists() for file in brief)
+    assert not any(file.exists() for file in brief)
+    assert lasting.exists()
+    assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
