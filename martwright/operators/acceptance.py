@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import is_readable, read_as
-from martwright.operators.joins import lookup
+from martwright.operators.joins import pick_out
+from martwright.operators.summaries import stacked
 from martwright.schemas import TEXT, Export
 
 LOADED = "loaded"
@@ -77,7 +78,13 @@ def conflicting_rows(staged: DataFrame, verdicts: DataFrame, export: Export) ->
     """The usable staged rows whose key is in conflict."""
     key = F.struct(*key_values(export))
     keyed = blanks_to_null(staged.where(is_usable(export)), export).withColumn("key", key)
-    return lookup(keyed, verdicts.where("in_conflict").select(key.alias("key")), "key", "left_semi").drop("key")
+    return pick_out(keyed, verdicts.where("in_conflict").select(key.alias("key"))).drop("key")
+
+
+def orphaned_rows(verdicts: DataFrame, export: Export, order_ids: DataFrame) -> DataFrame:
+    """The accepted items or payments whose order is not among ``order_ids``."""
+    accepted = accepted_text(verdicts, export)
+    return pick_out(accepted, accepted.select("order_id").distinct().join(order_ids, "order_id", "left_anti"))
 
 
 def rejected_rows(
@@ -88,25 +95,20 @@ def rejected_rows(
     Copies are counted and not repeated, so that a flood of them stays one row. With ``order_ids``, accepted
     rows of any other order are rejected too. An export without a key has no ``verdicts``.
     """
-    unusable = (
-        blanks_to_null(staged.where(~is_usable(export)), export)
-        .groupBy(*export.columns)
-        .agg(F.lit(UNUSABLE).alias("outcome"), F.count("*").alias("row_count"))
-    )
-    if verdicts is None:
-        return unusable
-
-    agreed = verdicts.where("NOT in_conflict").drop("in_conflict")
-    if order_ids is None:
-        agreed = agreed.withColumn("fate", F.lit(LOADED))
-    else:
-        agreed = lookup(agreed, order_ids.withColumn("fate", F.lit(LOADED)), "order_id", "left")
-        agreed = agreed.fillna({"fate": NO_ORDER})
-    disputed = (
-        conflicting_rows(staged, verdicts, export)
-        .groupBy(*export.columns)
-        .agg(F.count("*").alias("row_count"), F.lit(CONFLICT).alias("fate"))
-    )
-    original_and_copies = f"stack(2, fate, 1L, '{COPY}', row_count - 1) AS (outcome, row_count)"
-    usable = agreed.unionByName(disputed).selectExpr(*export.columns, original_and_copies)
-    return usable.where(f"outcome != '{LOADED}' AND row_count > 0").unionByName(unusable)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*export.columns).agg(F.count("*").alias("row_count"))
+
+    def labelled(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
+        outcomes = ", ".join(f"'{outcome}', {count}" for outcome, count in counts.items())
+        return rows.selectExpr(*export.columns, f"stack({len(counts)}, {outcomes}) AS (outcome, row_count)")
+
+    unusable = counted(blanks_to_null(staged.where(~is_usable(export)), export))
+    rejected = [labelled(unusable, {UNUSABLE: "row_count"})]
+    if verdicts is not None:
+        disputed = counted(conflicting_rows(staged, verdicts, export))
+        rejected.append(labelled(disputed, {CONFLICT: "1L", COPY: "row_count - 1"}))
+        rejected.append(labelled(verdicts.where("row_count > 1 AND NOT in_conflict"), {COPY: "row_count - 1"}))
+    if order_ids is not None:
+        rejected.append(labelled(orphaned_rows(verdicts, export, order_ids), {NO_ORDER: "1L"}))
+    return stacked(rejected).where("row_count > 0")

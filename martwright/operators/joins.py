@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, and leave the strategy to measured sizes.
@@ -18,6 +20,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in keys}), keys, how)
 
 
+def pick_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some distinct ``keys``, which are expected to be few.
+
+    The keys are stored first. Knowing their size, Spark can broadcast them and leave ``rows`` unshuffled;
+    if they turn out to be many, it falls back to an ordinary join.
+    """
+    return rows.join(materialize(keys), keys.columns, "left_semi")
+
+
 def lookup_with_fallback(rows: DataFrame, table: DataFrame, key: str, value: str, default: str) -> DataFrame:
     """Add the table's ``value`` for each row's key; failing that the key itself, and then ``default``."""
     found = lookup(rows, table.select(key, value), key, "left")

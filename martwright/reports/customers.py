@@ -14,7 +14,7 @@ from martwright.schemas import DIM_CUSTOMERS
 # Recency is measured against a stated day and not the clock, so that a report can be reproduced.
 DEFAULT_AS_OF = date(2018, 10, 15)
 
-# Each band ends just below its number.
+# The labels of customers by number of orders and by days since the last; a band ends just below its number.
 PURCHASE_BANDS = ((2, "One-time"), (6, "2-5 purchases"), (11, "6-10 purchases"))
 RECENCY_BANDS = ((30, "Active (0-30 days)"), (90, "At Risk (31-90 days)"), (180, "Dormant (91-180 days)"))
 

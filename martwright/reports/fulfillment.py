@@ -9,7 +9,7 @@ from martwright.model.warehouse import Source, open_warehouse
 from martwright.reports.measures import across_bands, order_sales, with_grand_total
 from martwright.schemas import DATE_KEYS
 
-# Each band ends just below its number of days late.
+# The labels of deliveries by days late; a band ends just below its number.
 LATENESS_BANDS = ((0, "Early"), (1, "On Time"), (8, "Late (1-7 days)"))
 
 

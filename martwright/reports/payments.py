@@ -9,7 +9,7 @@ from martwright.operators.joins import lookup
 from martwright.reports.measures import across_bands, payment_totals, with_grand_total
 from martwright.schemas import TOTAL
 
-# Each band ends just below its number.
+# The labels of payments by value and of orders by number of payments; a band ends just below its number.
 VALUE_BANDS = ((50, "Under $50"), (100, "$50-$100"), (250, "$100-$250"), (500, "$250-$500"))
 SPLIT_BANDS = ((2, "Single Payment"), (4, "2-3 Payments"))
 

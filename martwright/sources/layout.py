@@ -25,7 +25,8 @@ def arranged_writer(fact: DataFrame, table: Table) -> DataFrameWriter:
     The ranges end in the fact's own key, so a peak month or a dominant seller spreads over many tasks,
     while each task still writes to only a few months.
     """
-    order = [MONTH, *table.layout.sorted_by, *table.key]
+    order = [MONTH, *table.layout.sorted_by]
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.layout.bloom_filters}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    return fact.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(MONTH).options(**options)
+    arranged = fact.repartitionByRange(*order, *table.key).sortWithinPartitions(*order)
+    return arranged.write.partitionBy(MONTH).options(**options)

@@ -21,6 +21,7 @@ from martwright.operators.acceptance import (
     conflicting_rows,
     is_usable,
     key_verdicts,
+    orphaned_rows,
     type_columns,
 )
 from martwright.operators.changes import DELETED, apply_changes
@@ -115,12 +116,11 @@ def _changes(verdicts: DataFrame) -> DataFrame:
 
 
 def _rejections(verdicts: DataFrame, arrived: DataFrame, headers: DataFrame) -> DataFrame:
-    orphans = lookup(verdicts.where("NOT in_conflict"), headers.select("order_id"), "order_id", "left_anti")
     reasons = (
         (UNUSABLE, arrived.where(~is_usable(ITEMS))),
         (CONFLICT, verdicts.where("in_conflict").select("earliest.*")),
         (CONFLICT, conflicting_rows(arrived, verdicts, ITEMS)),
-        (NO_ORDER, orphans.select(*ITEMS.columns)),
+        (NO_ORDER, orphaned_rows(verdicts, ITEMS, headers.select("order_id"))),
     )
     rejected = stacked(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in reasons)
     return rejected.distinct().withColumn(DELETED, F.lit(False))

@@ -1,20 +1,32 @@
-"""Matching a stream of items against a stream of payments."""
+"""Matching a stream of items against a stream of payments.
 
-from pyspark.sql import DataFrame, SparkSession
+The streams are not joined, which would pair every item with every payment and could not take back a row
+that turns out to conflict. Instead the state sums all usable rows of each order, and a second state spots
+the keys that came more than once. Their *corrections* take out what should not have been counted. Those
+keys are rare, so a batch consults a small table and never the history of items and payments.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.audits.reconciliation import ONE_CENT
-from martwright.functions.money import total
-from martwright.operators.acceptance import key_verdicts, type_columns
+from martwright.functions.parsing import read_as
+from martwright.operators.acceptance import is_usable, key_verdicts
 from martwright.operators.changes import DELETED, apply_changes
 from martwright.operators.summaries import stacked
-from martwright.schemas import ITEMS, PAYMENTS, TEXT, TOTAL, WHOLE_NUMBER, Export, Table
+from martwright.schemas import AMOUNT, ITEMS, PAYMENTS, TEXT, TOTAL, WHOLE_NUMBER, Export, Table
+from martwright.session import run_concurrently
 from martwright.sources.store import TableStore
 from martwright.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
-LEDGER = Table(
-    "settlement_ledger",
-    {"order_id": TEXT, "side": TEXT, "number": WHOLE_NUMBER, "amount": "decimal(11,2)"},
+SIDES = {"items": ITEMS, "payments": PAYMENTS}
+MEASURES = {"items_rows": "bigint", "items_total": TOTAL, "payments_rows": "bigint", "payments_total": TOTAL}
+
+CORRECTIONS = Table(
+    "settlement_corrections",
+    {"order_id": TEXT, "side": TEXT, "number": WHOLE_NUMBER, **MEASURES},
     key=("order_id", "side", "number"),
 )
 SETTLEMENTS = Table(
@@ -29,29 +41,38 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Keep every order's settlement current: matched, underpaid, overpaid, or lacking one side.
 
-    The streams are not joined, which would pair every item with every payment and could not take back a
-    row that turns out to conflict. Both feed one ledger, and a batch settles the orders that it touches.
+    Only accepted items and payments count. Either side may come first, with any delay.
     """
-    entries = stacked(
-        _entries(read_arrivals(spark, source, export.name, export.schema, pace), export) for export in (ITEMS, PAYMENTS)
-    )
-    return maintain(entries, _settle, SETTLEMENTS, target, pace)
+    lines, corrections = [], []
+    for side, export in SIDES.items():
+        usable = read_arrivals(spark, source, export.name, export.schema, pace).where(is_usable(export))
+        usable = usable.withColumn("amount", sum(read_as(column, AMOUNT) for column in export.amounts))
+        lines.append(usable.selectExpr("order_id", f"1 AS {side}_rows", f"amount AS {side}_total"))
+        corrections.append(_corrections(usable, side, export))
+    uncorrected = stacked(lines).groupBy("order_id").agg(*_sums())
+    return maintain(stacked([uncorrected, *corrections]), _settle, SETTLEMENTS, target, pace)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in MEASURES]
 
 
-def _entries(arrivals: DataFrame, export: Export) -> DataFrame:
-    return type_columns(key_verdicts(arrivals, export), export).selectExpr(
+def _corrections(usable: DataFrame, side: str, export: Export) -> DataFrame:
+    """For each repeated key, what to add so that copies count once and conflicting rows not at all."""
+    verdicts = key_verdicts(usable, export, F.sum("amount").alias("summed"), F.max("amount").alias("single"))
+    return verdicts.where("row_count > 1").selectExpr(
         "order_id",
-        f"'{export.name}' AS side",
-        f"{export.key[1]} AS number",
-        f"{' + '.join(export.amounts)} AS amount",
-        f"in_conflict AS {DELETED}",
+        f"'{side}' AS side",
+        f"int({export.key[1]}) AS number",
+        f"if(in_conflict, 0, 1) - row_count AS {side}_rows",
+        f"if(in_conflict, 0, single) - summed AS {side}_total",
     )
 
 
-def _settle(store: TableStore, changes: DataFrame) -> None:
-    earlier = store.read_table(LEDGER, keys=changes.select("order_id").distinct())
-    # Removed entries take part without an amount, so that an order which loses its last one is seen.
-    entries = stacked([apply_changes(earlier, changes, LEDGER.key), changes.where(DELETED).select("order_id")])
+def _settle(store: TableStore, batch: DataFrame) -> None:
+    uncorrected = batch.where("side IS NULL")
+    changes = batch.where("side IS NOT NULL").withColumn(DELETED, F.lit(False))
+    earlier = store.read_table(CORRECTIONS, keys=uncorrected.select("order_id"))
     owed, paid = F.col("items_total"), F.col("payments_total")
     settlement = (
         F.when(owed.isNull(), "no_items")
@@ -60,9 +81,12 @@ def _settle(store: TableStore, changes: DataFrame) -> None:
         .when(paid < owed, "underpaid")
         .otherwise("overpaid")
     )
-    orders = entries.groupBy("order_id").agg(
-        total(f"if(side = '{ITEMS.name}', amount, NULL)").alias("items_total"),
-        total(f"if(side = '{PAYMENTS.name}', amount, NULL)").alias("payments_total"),
+    orders = (
+        stacked([uncorrected, apply_changes(earlier, changes, CORRECTIONS.key)])
+        .groupBy("order_id")
+        .agg(*_sums())
+        .withColumns({f"{side}_total": F.expr(f"if({side}_rows > 0, {side}_total, NULL)") for side in SIDES})
+        .withColumns({"settlement": settlement, DELETED: owed.isNull() & paid.isNull()})
     )
-    store.upsert(SETTLEMENTS, orders.withColumns({"settlement": settlement, DELETED: owed.isNull() & paid.isNull()}))
-    store.upsert(LEDGER, changes)
+    writes = [partial(store.upsert, SETTLEMENTS, orders), partial(store.upsert, CORRECTIONS, changes)]
+    run_concurrently(store.spark, writes)

@@ -63,6 +63,10 @@ def test_a_merged_delivery_equals_a_full_build_and_applies_only_once(spark, mess
         assert_same(store.read_table(table), expected(merged, table.name))
     malformed = [line for line in tuples(expected(messy, "parsed_export_lines")) if not line[3]]
     assert store.read("quarantine_delivered_lines").count() == len(malformed)
+    delivered = set(expected(tmp_path / "delivery", "accepted_items")["order_id"].to_pylist())
+    known = set(expected(merged, "accepted_orders")["order_id"].to_pylist())
+    orphans = store.read("quarantine_delivered_stg_order_items").where("outcome = 'no_order'")
+    assert {row.order_id for row in orphans.collect()} == delivered - known != set()
 
     again = merge_later_delivery(spark, messy, target)
     assert sorted(tuples(again)) == [(name, 0, 0, 0, rows, rows) for name, *_, rows in wanted]
