@@ -1,10 +1,11 @@
+-- A row of nulls, which pass, keeps the links of an empty fact in the result.
 WITH links AS (
     SELECT 'fact_order_items' AS table_name, *
-    FROM (SELECT COLUMNS('_key$')::VARCHAR FROM fact_order_items)
+    FROM (SELECT COLUMNS('_key$')::VARCHAR FROM fact_order_items UNION ALL BY NAME SELECT NULL AS customer_key)
     UNPIVOT INCLUDE NULLS (key FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'fact_order_payments', *
-    FROM (SELECT COLUMNS('_key$')::VARCHAR FROM fact_order_payments)
+    FROM (SELECT COLUMNS('_key$')::VARCHAR FROM fact_order_payments UNION ALL BY NAME SELECT NULL AS customer_key)
     UNPIVOT INCLUDE NULLS (key FOR column_name IN (COLUMNS(*)))
 ),
 known (suffix, id) AS (

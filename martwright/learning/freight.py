@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.logistics import with_route
-from martwright.learning.training import DEFAULT_CUTOFF, fit_regression, load_model, predict, save_model, usual_range
+from martwright.learning.training import DEFAULT_CUTOFF, fit_regression, load_model, predict, save_model, usual_ranges
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.reports.measures import dated
 from martwright.schemas import DIM_PRODUCTS
@@ -48,17 +48,16 @@ def freight_cost_model(
     is_history = F.expr(f"purchase_date_key < {cutoff:%Y%m%d}")
 
     # A single mistyped amount would drag a least-squares fit, so the extremes are pulled in.
-    history = items.where(is_history).withColumn("label", F.col("freight_value").cast("double"))
-    low, median, high = history.agg(usual_range("label")).first()[0]
-    history = history.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
-    model = fit_regression(history, FEATURES, TERMS)
+    history = items.where(is_history)
+    (usual,) = usual_ranges(history, ["freight_value"])
+    model = fit_regression(history.withColumn("label", F.expr(usual.bound("freight_value"))), FEATURES, TERMS)
     save_model(store, MODEL, model)
 
     priced = store.write("freight_cost_predictions", _price(model, items.where(~is_history)))
     quality = priced.agg(
         F.count("*").alias("held_out_rows"),
         F.avg(F.abs(F.col("freight_value") - F.col("predicted_freight"))).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col("freight_value") - median)).alias("baseline_error"),
+        F.avg(F.abs(F.col("freight_value") - usual.median)).alias("baseline_error"),
     )
     store.write("freight_cost_quality", quality)
     store.publish()

@@ -4,15 +4,17 @@ MLlib finds the coefficients. The model itself is then one SQL expression in a `
 scores inside whole-stage code generation and which a person can read in the stored file.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.store import TableStore
@@ -22,15 +24,33 @@ DEFAULT_CUTOFF = date(2018, 6, 1)
 
 REGULARISATION = 1e-4
 
+# A value is absurd if it lies this many times the width of the middle 90% outside of it.
+OUTLIER_SPREADS = 10
 
-def usual_range(column: str) -> Column:
-    """The low end, the median and the high end of a column, leaving out a thousandth on either side.
+
+class UsualRange(NamedTuple):
+    low: float
+    median: float
+    high: float
+
+    def bound(self, column: str) -> str:
+        """SQL for a column held within this range, with the median in place of null."""
+        return f"least(greatest(coalesce(double({column}), {self.median!r}D), {self.low!r}D), {self.high!r}D)"
+
+
+def usual_ranges(rows: DataFrame, columns: Sequence[str]) -> list[UsualRange]:
+    """The range of each column, without the outer thousandths and without values far beyond the bulk.
 
     Values are first snapped to a logarithmic grid with steps of 1%. The aggregate then keeps only a few
     thousand counters, and unlike a sketch it gives the same answer however the rows are partitioned.
     """
-    steps = f"percentile(int(rint(100 * asinh({column}))), array(0.001, 0.5, 0.999))"
-    return F.expr(f"coalesce(transform({steps}, step -> sinh(step / 100)), array(0D, 0D, 0D))")
+    grids = (f"percentile(int(rint(100 * asinh({name}))), array(0.001, 0.05, 0.5, 0.95, 0.999))" for name in columns)
+    ranges = []
+    for steps in rows.selectExpr(*grids).first():
+        lowest, low, median, high, highest = (math.sinh(step / 100) for step in steps or [0] * 5)
+        reach = OUTLIER_SPREADS * (high - low)
+        ranges.append(UsualRange(max(lowest, low - reach), median, min(highest, high + reach)))
+    return ranges
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
@@ -82,16 +102,11 @@ def _fit(
 
     Without at least two different labels there is nothing to learn, and the model is a constant.
     """
-    lowest_label, highest_label, *ranges = examples.agg(
-        F.min("label"), F.max("label"), *map(usual_range, features)
-    ).first()
+    lowest_label, highest_label = examples.agg(F.min("label"), F.max("label")).first()
     if lowest_label == highest_label:
         return _model(f"double({lowest_label or 0})")
 
-    bounded = {
-        name: f"least(greatest(coalesce(double({name}), {typical!r}D), {low!r}D), {high!r}D)"
-        for name, (low, typical, high) in zip(features, ranges)
-    }
+    bounded = {name: usual.bound(name) for name, usual in zip(features, usual_ranges(examples, features))}
     inputs = {f"term_{number}": term.format(**bounded) for number, term in enumerate(terms)}
     columns = examples.selectExpr("label", *(f"{term} AS {name}" for name, term in inputs.items()))
     fitted = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(columns))

@@ -36,7 +36,7 @@ from martwright.schemas import (
 from martwright.session import run_concurrently
 from martwright.sources.csv_exports import stage_exports
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.staging import STAGED_ELSEWHERE, Staging, has_staging
+from martwright.sources.staging import Staging, has_staging, use_staging_of
 from martwright.sources.store import TableStore, open_target
 
 # The tables of one wave are written side by side, and read what earlier waves have stored.
@@ -61,6 +61,19 @@ def build_warehouse(
     return table_totals(store)
 
 
+def build_from_staging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the whole model from tables that are already staged, which the warehouse goes on reading.
+
+    After ``load_staging`` this is the second half of :func:`build_warehouse`, so a failure does not cost
+    the load. With a warehouse as both source and target, it checks it afresh, merged deliveries included.
+    """
+    store = open_target(spark, target, "warehouse")
+    use_staging_of(store, source)
+    build_tables(Staging(store), store, MODEL)
+    store.publish()
+    return table_totals(store)
+
+
 def dim_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the product dimension: typed attributes and an English category with fallbacks."""
     return _build_one(spark, source, target, DIM_PRODUCTS)
@@ -129,14 +142,13 @@ def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables:
 def open_built(spark: SparkSession, source: str, target: str | None, tables: Sequence[Table]) -> TableStore:
     """The warehouse at ``target``, after building any of ``tables`` that it lacks.
 
-    A warehouse without staging of its own takes note of ``source`` and goes on reading the staged tables
-    there, which therefore have to stay as they are.
+    A warehouse that has no staging yet takes that of ``source``.
     """
     store = open_target(spark, target, "warehouse")
     missing = [table for table in tables if not store.holds(table.name)]
     if missing:
         if not has_staging(store):
-            store.notes[STAGED_ELSEWHERE] = source
+            use_staging_of(store, source)
         build_tables(Staging(store), store, missing)
         store.publish()
     return store

@@ -10,7 +10,7 @@ from martwright.operators.summaries import stacked
 from martwright.schemas import EXPORTS, Export
 from martwright.session import run_concurrently
 from martwright.sources.files import Folder
-from martwright.sources.staging import forget_revisions
+from martwright.sources.staging import forget_staging
 from martwright.sources.store import TableStore, open_target
 
 NULL_MARKER = r"\N"
@@ -61,7 +61,7 @@ def stage_exports(
         if stored != expected:
             raise IntegrityError(f"{export.name} should have {expected} rows, but {stored} were stored.")
 
-    forget_revisions(store)
+    forget_staging(store)
     run_concurrently(store.spark, [partial(stage, export) for export in EXPORTS])
 
 

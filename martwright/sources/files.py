@@ -11,9 +11,9 @@ class Folder:
     """A folder on a local disk, on HDFS or in an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._files.makeQualified(self._path(location)).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -46,17 +46,20 @@ class Folder:
 
     def create_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new name, which goes away when this application ends."""
-        location = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._path(location))
+        location = self._create_subfolder(prefix)
         self._files.deleteOnExit(self._path(location))
         return location
 
     @contextmanager
     def borrow(self, prefix: str) -> Iterator[str]:
         """Create a subfolder with a new name, which goes away at the end of the block."""
-        location = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._path(location))
+        location = self._create_subfolder(prefix)
         try:
             yield location
         finally:
             self._files.delete(self._path(location), True)
+
+    def _create_subfolder(self, prefix: str) -> str:
+        location = self / f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._path(location))
+        return location

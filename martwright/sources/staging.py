@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.operators.acceptance import key_values
 from martwright.operators.changes import latest_per_key
 from martwright.schemas import EXPORT_LINES_SCHEMA, EXPORTS, ORDER_UPDATES_SCHEMA, ORDERS, Export
+from martwright.sources.files import Folder
 from martwright.sources.store import TableStore
 
 STAGED_ELSEWHERE = "staging_folder"
@@ -40,6 +41,14 @@ def has_staging(store: TableStore) -> bool:
     return STAGED_ELSEWHERE in store.notes or store.holds(ORDERS.name) or store.root.exists(f"{ORDERS.name}.parquet")
 
 
+def use_staging_of(store: TableStore, folder: str) -> None:
+    """Let a store read its staged tables from ``folder`` instead of copying them. They must stay as they are."""
+    origin = Folder(store.spark, folder).location
+    if origin != store.root.location:
+        forget_staging(store)
+        store.notes[STAGED_ELSEWHERE] = origin
+
+
 def revise(store: TableStore, export: Export, rows: DataFrame) -> DataFrame:
     """Store rows, one per key, that replace all staged rows with their keys; return them as read back.
 
@@ -49,9 +58,9 @@ def revise(store: TableStore, export: Export, rows: DataFrame) -> DataFrame:
     return store.append(_revisions(export), numbered).drop("revision")
 
 
-def forget_revisions(store: TableStore) -> None:
+def forget_staging(store: TableStore) -> None:
     """Start afresh for a new full load, which supersedes every delivery and update before it."""
-    for name in (*map(_revisions, EXPORTS), APPLIED_FILES, APPLIED_UPDATES):
+    for name in (*(export.name for export in EXPORTS), *map(_revisions, EXPORTS), APPLIED_FILES, APPLIED_UPDATES):
         store.forget(name)
     store.notes.pop(STAGED_ELSEWHERE, None)
 

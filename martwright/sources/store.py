@@ -160,13 +160,14 @@ class TableStore:
 
         Whoever runs the warehouse can remove them once no job is writing and no reader is that far behind.
         """
-        unused = []
-        for name, entry in sorted(self._entries.items()):
-            used = {*entry.folders, *entry.changes}
-            for write in self.root.names(f"{name}/write=*"):
-                months = [f"{write}/{month}" for month in self.root.names(f"{name}/{write}/{MONTH}=*")]
-                unused += [self.root / f"{name}/{folder}" for folder in months or [write] if folder not in used]
-        return unused
+        used = {note for note in self.notes.values() if isinstance(note, str)}
+        for name, entry in self._entries.items():
+            used |= {f"{name}/{folder}" for folder in (*entry.folders, *entry.changes)}
+        written = []
+        for name in self.root.names("*"):
+            for write in (f"{name}/{folder}" for folder in self.root.names(f"{name}/write=*")):
+                written += [f"{write}/{month}" for month in self.root.names(f"{write}/{MONTH}=*")] or [write]
+        return [self.root / folder for folder in written if folder not in used]
 
     def new_folder(self) -> str:
         """A folder name that no earlier or failed attempt has used."""

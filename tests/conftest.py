@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from martwright import build_session
-from martwright.plans.build import open_built
-from martwright.schemas import MODEL
+from martwright.plans.build import build_from_staging
 from tests.support import messy_tables, write_tables
 
 
@@ -42,7 +41,7 @@ def messy(tmp_path_factory):
 def sample_warehouse(spark, data_dir, tmp_path_factory):
     """The folder of a warehouse built from the middle-sized sample."""
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    open_built(spark, str(data_dir / "sf0.01"), folder, MODEL)
+    build_from_staging(spark, str(data_dir / "sf0.01"), folder)
     return folder
 
 

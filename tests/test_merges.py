@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from martwright import TableStore
+from martwright.plans.build import build_from_staging
 from martwright.plans.delivery import apply_delivery, merge_later_delivery
 from martwright.plans.order_updates import apply_order_updates, upsert_order_updates
 from martwright.schemas import (
@@ -97,6 +98,7 @@ def test_deliveries_build_on_each_other_and_survive_a_stop(spark, tmp_path, monk
     assert tuples(TableStore(spark, target).read(FACT_ITEMS.name).select("price", "purchase_month")) == [(3, 201801)]
     apply_delivery(TableStore(spark, target), corrected)
     assert tuples(TableStore(spark, target).read(FACT_ITEMS.name).select("price", "purchase_month")) == [(4, 201802)]
+    assert ("fact_order_items", 1, 4, 1) in tuples(build_from_staging(spark, f"{target}/", target))
 
 
 def test_applied_updates_equal_a_full_build_of_the_updated_orders(spark, messy, tmp_path):
