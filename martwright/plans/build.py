@@ -142,13 +142,16 @@ def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables:
 def open_built(spark: SparkSession, source: str, target: str | None, tables: Sequence[Table]) -> TableStore:
     """The warehouse at ``target``, after building any of ``tables`` that it lacks.
 
-    A warehouse that has no staging yet takes that of ``source``.
+    A warehouse that has no staging yet takes that of ``source``. Without a target, the tables are only a
+    throwaway copy on which to try a merge, so they are stored without quarantine and checks.
     """
     store = open_target(spark, target, "warehouse")
     missing = [table for table in tables if not store.holds(table.name)]
-    if missing:
-        if not has_staging(store):
-            use_staging_of(store, source)
+    if not has_staging(store):
+        use_staging_of(store, source)
+    if target is None:
+        store_tables(Warehouse(Staging(store)), store, missing)
+    elif missing:
         build_tables(Staging(store), store, missing)
         store.publish()
     return store

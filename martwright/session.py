@@ -17,7 +17,9 @@ CONCURRENT_JOBS = 8
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to assemble a plan.
+    # A build compiles several hundred stages, many of them alike; the default of 100 keeps evicting them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slower to assemble.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

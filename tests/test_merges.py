@@ -104,8 +104,8 @@ def test_deliveries_build_on_each_other_and_survive_a_stop(spark, tmp_path, monk
 def test_applied_updates_equal_a_full_build_of_the_updated_orders(spark, messy, tmp_path):
     tables = {**messy_tables(seed=1), "stg_orders": tuples(expected(messy, "updated_orders"))}
     updated, target = write_tables(tmp_path / "updated", **tables), str(tmp_path / "warehouse")
-    for _ in range(2):
-        assert_same(upsert_order_updates(spark, messy, target), expected(updated, "fact_order_items"))
+    for place in (None, target, target):
+        assert_same(upsert_order_updates(spark, messy, place), expected(updated, "fact_order_items"))
     assert_same(TableStore(spark, target).read_table(DIM_DATE), expected(updated, "dim_date"))
 
 
