@@ -27,7 +27,9 @@ from martwright.sources.store import open_target
 BEST_SELLERS = ""
 # Added to a product's buyers, so that two coincidences of a rare product do not look like a rule.
 PRIOR_BUYERS = 20
+# Lists are cut into pages of doubling size, so six pages hold the first 511 entries.
 FIRST_PAGE_ENTRIES = 16
+BROADCAST_PAGES = 6
 OWNED = ["customer_key", "product_key"]
 
 
@@ -85,21 +87,30 @@ def _ranked_lists(history: DataFrame, owned: DataFrame) -> DataFrame:
     return running_totals(stacked([linked, popular]), best_first, {"position": F.lit(1)}, within=["list"])
 
 
-def _best_new(readings: DataFrame, lists: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """Each customer's best unowned products from the lists that they read, each to their ``depth``.
+def _entries_read(readings: DataFrame, lists: DataFrame) -> DataFrame:
+    """The first ``depth`` entries of each ``list`` that a customer reads.
 
-    Lists are joined in pages of doubling size, so a reader meets at most twice the entries they need.
+    Joining by page, a reader meets at most twice the entries they need. Everyone reads the first pages of
+    best sellers, so those are broadcast; in a shuffle they would be one hot key.
     """
 
     def page(position: str) -> str:
         return f"length(bin({position} div {FIRST_PAGE_ENTRIES // 2}))"
 
     wanted = readings.selectExpr("*", f"explode(sequence(1, {page('depth')})) AS page")
-    entries = wanted.join(lists.withColumn("page", F.expr(page("position"))), ["list", "page"])
+    pages = lists.withColumn("page", F.expr(page("position")))
+    read_by_all = (F.col("list") == BEST_SELLERS) & (F.col("page") <= BROADCAST_PAGES)
+    common = wanted.where(read_by_all).join(F.broadcast(pages.where(read_by_all)), ["list", "page"])
+    particular = wanted.where(~read_by_all).join(pages, ["list", "page"])
+    return common.unionByName(particular).where("position <= depth").select(*OWNED, "score")
+
+
+def _best_new(readings: DataFrame, lists: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best unowned products from the lists that they read."""
     # Spark keeps only each customer's best rows of a partition before this window's shuffle.
     rank = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key"))
     return (
-        stacked([entries.where("position <= depth").select(*OWNED, "score"), owned])
+        stacked([_entries_read(readings, lists), owned])
         .groupBy(*OWNED)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")

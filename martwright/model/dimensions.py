@@ -29,16 +29,17 @@ def geolocation_rows(positions: DataFrame) -> DataFrame:
     The names are picked, independently, as the last in alphabetical order. That is arbitrary, but it does
     not depend on the order of the rows.
     """
-    return (
+    prefix, names = "geolocation_zip_code_prefix", ("geolocation_city", "geolocation_state")
+    axes = ("geolocation_lat", "geolocation_lng")
+    # Summing per spelling first means that each is folded once, not once per row.
+    spellings = (
         type_columns(positions.where(is_usable(GEOLOCATION)), GEOLOCATION)
-        .withColumns({name: _sortable(name) for name in ("geolocation_city", "geolocation_state")})
-        .groupBy("geolocation_zip_code_prefix")
-        .agg(
-            ratio("sum(geolocation_lat)", "count(geolocation_lat)", places=8).alias("geolocation_lat"),
-            ratio("sum(geolocation_lng)", "count(geolocation_lng)", places=8).alias("geolocation_lng"),
-            F.max("geolocation_city").getField("spelling").alias("geolocation_city"),
-            F.max("geolocation_state").getField("spelling").alias("geolocation_state"),
-        )
+        .groupBy(prefix, *names)
+        .agg(*(F.expr(f"{measure}({axis}) AS {axis}_{measure}") for axis in axes for measure in ("sum", "count")))
+    )
+    return spellings.groupBy(prefix).agg(
+        *(ratio(f"sum({axis}_sum)", f"sum({axis}_count)", places=8).alias(axis) for axis in axes),
+        *(F.max(_sortable(name)).getField("spelling").alias(name) for name in names),
     )
 
 

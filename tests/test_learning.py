@@ -141,7 +141,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, messy):
 
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path):
-    items = [item("all", number, product=f"p{number:03d}") for number in range(200)] + [item("one", product="rare")]
+    items = [item("all", number, product=f"p{number:03d}") for number in range(900)] + [item("one", product="rare")]
     source = write_tables(tmp_path, stg_orders=[order("all", "reseller"), order("one", "c2")], stg_order_items=items)
     picks = product_recommendations(spark, source)
     assert tuples(picks.where("customer_key = 'reseller'")) == [("reseller", 1, "rare")]
