@@ -57,7 +57,11 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]])
     """Run tasks that each submit Spark jobs, so that one job's last stage does not idle the cluster.
 
     Results keep the order of the tasks. Every task inherits the caller's job group, tags and context.
+    After a failure, the tasks that have not started yet are dropped.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -82,8 +82,7 @@ def expected(folder, name):
 
 def tuples(table):
     """The rows of a DataFrame or an Arrow table, in their order."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def complete_rows(folder, name, *columns):
@@ -97,7 +96,7 @@ def in_order(rows):
 
 def assert_same(frame, wanted):
     """Same columns, types and rows, in any order. Only doubles may differ, by rounding error."""
-    found = frame.toArrow()
+    found = _as_arrow(frame)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(in_order(tuples(found)), in_order(tuples(wanted))):
@@ -118,6 +117,10 @@ def messy_tables(seed, orders=400):
     return {**tables, "order_updates": maker.updates(), "export_lines": maker.lines(delivery)}
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _is_same(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=2e-9)

@@ -1,5 +1,9 @@
 """A stream must end where the batch definition does, however its input is cut, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,3 +69,24 @@ def test_a_late_conflict_takes_an_item_back_for_good(spark, tmp_path):
         (source / ITEMS.name / f"{number}.csv").write_text(f'{",".join(ITEMS.columns)}\no1,1,"p,1",s1,,{price},1\n')
         items_counted.append(tuples(stream_daily_revenue(spark, str(source), target).select("total_items")))
     assert items_counted == [[(1,)], [], []]
+
+
+def test_a_running_stream_takes_up_files_as_they_come(spark, tmp_path):
+    feed, target = tmp_path / "source" / "order_updates.parquet", str(tmp_path / "target")
+    feed.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_order_state, spark, str(feed.parent), target, Pace(every="1 second"))
+        try:
+            for version, status in enumerate(["shipped", "delivered"], 1):
+                update = (version, datetime(2018, 5, version), *order("o1", status=status))
+                write_rows(tmp_path / "next.parquet", "order_updates", [update])
+                (tmp_path / "next.parquet").rename(feed / f"{version}.parquet")
+                deadline = time.monotonic() + 120
+                while TableStore(spark, target).version < version:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result().select("order_id", "order_status")) == [("o1", "delivered")]
