@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.errors import IntegrityError
 from martwright.operators.summaries import stacked
@@ -30,16 +31,21 @@ def read_export(
     r"""Read ``<export>.csv``, or all files in the subfolder ``<export>``, by column position.
 
     Every file's header is skipped and its names are ignored. Quotes inside a value are doubled, and a
-    backslash is plain text. ``csv_options`` override Spark's reader options; two are worth knowing:
-
-    - A file that may hold line breaks inside quotes is read by one task. Either deliver a large export in
-      many files, or set ``multiLine`` to ``false`` so that Spark can split it.
-    - Each file's line ending is detected, and where that is ``\r\n`` it also becomes ``\n`` inside quotes.
-      Naming the ``lineSep`` keeps it as it is.
+    backslash is plain text. ``csv_options`` override Spark's reader options. Unless they name the
+    ``lineSep``, it is detected per file, and a detected ``\r\n`` becomes ``\n`` inside quotes.
     """
-    exports = Folder(spark, folder)
-    location = exports / (export.name if exports.exists(export.name) else f"{export.name}.csv")
-    return spark.read.options(**{**CSV_FORMAT, **(csv_options or {})}).csv(location, schema=export.schema)
+    reader = spark.read.options(**{**CSV_FORMAT, **(csv_options or {})})
+    return reader.csv(_location(spark, folder, export), schema=export.schema)
+
+
+def count_whole_lines(spark: SparkSession, folder: str, export: Export) -> int | None:
+    """The number of an export's rows if each is one line, or None if some line ends inside quotes."""
+    lines = spark.read.text(_location(spark, folder, export)).where(r"value RLIKE r'[^\x00-\x20]'")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    rows, has_open_quote = lines.agg(
+        F.count("*") - F.count_distinct("_metadata.file_path"), F.bool_or(quotes % 2 == 1)
+    ).first()
+    return None if has_open_quote else rows
 
 
 def stage_exports(
@@ -50,16 +56,19 @@ def stage_exports(
 ) -> None:
     """Write all eight staging tables, in place of any earlier load, without publishing them.
 
-    Raises unless each stored table has as many rows as ``expected_rows`` states. Where the sender states no
-    count, the files are counted in a second pass.
+    A file with line breaks inside quotes has to be read by one task. So the lines are looked at first, and
+    an export without such breaks is split freely; with ``csv_options``, ``multiLine`` decides instead.
+    Raises unless each stored table has as many rows as its files, and as ``expected_rows`` states.
     """
 
     def stage(export: Export) -> None:
-        rows = read_export(store.spark, folder, export, csv_options)
+        lines = None if csv_options else count_whole_lines(store.spark, folder, export)
+        rows = read_export(store.spark, folder, export, csv_options if lines is None else {"multiLine": "false"})
         stored = store.write(export.name, rows).count()
-        expected = expected_rows[export.name] if export.name in (expected_rows or {}) else rows.count()
-        if stored != expected:
-            raise IntegrityError(f"{export.name} should have {expected} rows, but {stored} were stored.")
+        in_files = rows.count() if lines is None else lines
+        for expected in (in_files, (expected_rows or {}).get(export.name, in_files)):
+            if stored != expected:
+                raise IntegrityError(f"{export.name} should have {expected} rows, but {stored} were stored.")
 
     forget_staging(store)
     run_concurrently(store.spark, [partial(stage, export) for export in EXPORTS])
@@ -79,6 +88,11 @@ def load_staging(
     return stacked(_column_volumes(store.read(export.name), export) for export in EXPORTS)
 
 
+def _location(spark: SparkSession, folder: str, export: Export) -> str:
+    exports = Folder(spark, folder)
+    return exports / (export.name if exports.exists(export.name) else f"{export.name}.csv")
+
+
 def _column_volumes(staged: DataFrame, export: Export) -> DataFrame:
     volumes = (
         f"""struct(

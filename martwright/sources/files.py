@@ -26,6 +26,10 @@ class Folder:
         matches = self._files.globStatus(self._path(self / pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._files.getContentSummary(self._path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self / name))
         try:

@@ -27,7 +27,10 @@ from martwright.sources.files import Folder
 from martwright.sources.layout import MONTH, arranged_writer, with_month
 from martwright.sources.scratch import fresh_location
 
+# This many change sets are combined into one, or folded in if they have reached this share of the table.
 MAX_PENDING_CHANGE_SETS = 16
+FOLD_AT_SHARE = 0.1
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
@@ -129,8 +132,12 @@ class TableStore:
         changes = conform(changes, table, DELETED, f"{len(entry.changes)} AS change_set")
         entry.changes.append(self._save(table.name, with_month(changes) if table.layout else changes))
         entry.key = list(table.key)
-        if len(entry.changes) >= MAX_PENDING_CHANGE_SETS:
+        if len(entry.changes) < MAX_PENDING_CHANGE_SETS:
+            return
+        if self._size(table.name, entry.changes) >= FOLD_AT_SHARE * self._size(table.name, entry.folders):
             self.compact(table)
+        else:
+            entry.changes = [self._save(table.name, self._pending(table.name).withColumn("change_set", F.lit(0)))]
 
     def compact(self, table: Table) -> None:
         """Fold a table's pending changes into it."""
@@ -178,6 +185,9 @@ class TableStore:
         rows.write.parquet(self.root / f"{name}/{folder}")
         return folder
 
+    def _size(self, name: str, folders: list[str]) -> int:
+        return sum(self.root.size(f"{name}/{folder}") for folder in folders)
+
     def _scan(self, name: str, folders: list[str], schema: str) -> DataFrame:
         base = self.root / name
         reader = self.spark.read.schema(schema)

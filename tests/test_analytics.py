@@ -133,7 +133,7 @@ def test_city_spellings_merge_but_similar_towns_do_not(spark, tmp_path):
     towns = [("100", "são vito", "AA")] * 40 + [("200", "são vita", "AA")] * 4
     spellings = {
         ("AA", "SAO VITO"): ("são vito", "normalised"),
-        ("aa", " são  vito"): ("são vito", "normalised"),
+        ("aa", " sa\u0303o  vito"): ("são vito", "normalised"),
         ("AA (north)", "São Vito, " + "long remark " * 20): ("são vito", "normalised"),
         (None, 'são vito "velha"'): ("são vito", "normalised"),
         ("AA", "são vto"): ("são vito", "misspelling"),

@@ -7,7 +7,7 @@ import pytest
 from martwright import TableStore
 from martwright.errors import IntegrityError
 from martwright.schemas import EXPORT_LINES_SCHEMA, SELLERS, TRANSLATIONS
-from martwright.sources.csv_exports import load_staging, read_export
+from martwright.sources.csv_exports import load_staging, read_export, stage_exports
 from martwright.sources.export_lines import parse_lines, stage_export_lines
 from tests.support import in_order, tuples, write_exports, write_tables
 
@@ -16,13 +16,17 @@ def as_loaded(rows):
     return in_order([tuple(None if value in ("", r"\N") else value for value in row) for row in rows])
 
 
-def test_any_text_survives_the_load(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n", "\r"]], ids=["split freely", "read whole"])
+def test_any_text_survives_the_load(spark, settings, tmp_path, line_breaks):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
     chance = random.Random(4)
-    pieces = ["a", "0", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "\0", "#", "ã", "😀", r"\N", "null", "'"]
+    pieces = [*"a0 ,\"\\\t\0\ufeff#ã😀'", '""', r"\N", "null", *line_breaks]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(4)) for _ in range(2000)]
     rows += [(None,) * 4, ("",) * 4, tuple(SELLERS.columns), ("x" * 30_000, "01001", " padded ", "aa")]
-    folder = write_exports(tmp_path, stg_sellers=rows)
-    assert in_order(tuples(read_export(spark, folder, SELLERS))) == as_loaded(rows)
+    store = TableStore(spark, str(tmp_path / "staging"))
+    stage_exports(store, write_exports(tmp_path / "exports", stg_sellers=rows))
+    assert in_order(tuples(store.read(SELLERS.name))) == as_loaded(rows)
+    assert (len(store.read(SELLERS.name).inputFiles()) == 1) == bool(line_breaks)
 
 
 @pytest.mark.parametrize("csv_options", [None, {"multiLine": "false"}])

@@ -62,6 +62,17 @@ def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_pa
     assert len(store.unused_folders()) == 4
 
 
+def test_small_upserts_are_combined_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGE_SETS", 2)
+    store = TableStore(spark, str(tmp_path))
+    base = store.write_table(NOTES, spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    for change in [(1, "a", False), (0, None, True), (1, "b", False)]:
+        store.upsert(NOTES, note_changes(spark, change))
+    assert tuples(store.read("notes").where("id < 2")) == [(1, "b")]
+    assert set(base.inputFiles()) < set(store.read("notes").inputFiles())
+    assert len({Path(name).parent for name in store.read("notes").inputFiles()}) == 2
+
+
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     days = (20180105, 20180205, 20180305, None)
