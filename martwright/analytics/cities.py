@@ -1,9 +1,9 @@
 """Resolving the many spellings of a city to one name.
 
-Spellings are first reduced to a plain *name*, without case, accents, padding or a trailing remark. Zip
-prefixes then tell towns from slips: a name that leads in some prefix is *established* and is never merged,
-however much it resembles another. Any other name joins a far more common established name of its state
-if it is one typing slip away, or if it extends the name that leads in its own prefix by a district.
+Spellings are first reduced to a plain *name*: all their words, without case, accents or punctuation. Zip
+prefixes then tell towns from slips. A name with much of its use in prefixes where it leads is *established* and
+is never merged, however much it resembles another. Any other name joins a far more common established name of
+its state if it is one typing slip away, or if it extends the leader of its own prefix by a district or a remark.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,28 +20,34 @@ from martwright.sources.scratch import materialize
 # Each export that names cities, under the word that its columns start with.
 CITY_EXPORTS = {"customer": CUSTOMERS, "seller": SELLERS, "geolocation": GEOLOCATION}
 
-MIN_LEADING_ROWS = 3
+MIN_SHARE_WHERE_LEADING = 1 / 3
 MIN_DOMINANCE = 3
-MIN_LENGTH_FOR_SLIPS = 5
+# Without a zip prefix to vouch for it, one slip may be at most this share of a name's letters.
+MAX_UNSUPPORTED_SLIP_SHARE = 0.2
 
 
 def city_name_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Map every staged pair of ``state`` and ``city`` to a ``resolved_state`` and ``resolved_city``.
 
     The resolved city is the most used spelling of the name. ``method`` says what it took to get there:
-    ``unchanged``, ``normalised``, ``misspelling`` or ``district``. The row counts show each export's use.
+    ``unchanged``, ``normalised``, ``misspelling``, or ``district`` for added words. The row counts show each
+    export's use.
     """
     mentions = materialize(_mentions(open_warehouse(spark, source)))
-    names = mentions.groupBy("region", "name").agg(F.sum("rows").alias("name_rows"))
     leaders = _prefix_leaders(mentions)
-    established = leaders.selectExpr("region", "leader AS name", "true AS is_established").distinct()
-    names = materialize(names.join(established, ["region", "name"], "left").fillna({"is_established": False}))
+    leading = leaders.groupBy("target_region", "target").sum("rows").toDF("region", "name", "led")
+    names = materialize(
+        mentions.groupBy("region", "name")
+        .agg(F.sum("rows").alias("name_rows"))
+        .join(leading, ["region", "name"], "left")
+        .withColumn("is_established", F.coalesce("led", F.lit(0)) >= MIN_SHARE_WHERE_LEADING * F.col("name_rows"))
+    )
 
     corrections = (
-        stacked([_slips(names), _districts(mentions, leaders, names)])
+        stacked([_slips(names), _variants_of_leaders(mentions, leaders.drop("rows"), names)])
         .where(f"target_rows >= {MIN_DOMINANCE} * name_rows")
         .groupBy("region", "name")
-        .agg(F.max(F.struct("target_rows", "target", "method")).alias("correction"))
+        .agg(F.max(F.struct("shared_rows", "target_rows", "target_region", "target", "method")).alias("correction"))
     )
     usage = (F.sum(f"{party}_rows").alias(f"{party}_rows") for party in CITY_EXPORTS)
     spellings = mentions.groupBy("state", "city", "region", "name").agg(*usage)
@@ -50,7 +56,7 @@ def city_name_resolution(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(corrected, _usual_spellings(mentions), "name").selectExpr(
         "state",
         "city",
-        "nullif(region, '') AS resolved_state",
+        "nullif(coalesce(correction.target_region, region), '') AS resolved_state",
         "resolved_city",
         "coalesce(correction.method, if(city = resolved_city, 'unchanged', 'normalised')) AS method",
         *(f"{party}_rows" for party in CITY_EXPORTS),
@@ -77,50 +83,65 @@ def _mentions(warehouse: Warehouse) -> DataFrame:
 
 
 def _plain(column: str) -> Column:
-    """Lower-case words without accents or punctuation, less any remark after a comma, quote or bracket."""
-    without_remark = F.regexp_replace(fold(column), r'(?s)([\p{L}\p{N}])\s*[,"(\\/].*', "$1")
-    words = F.trim(F.regexp_replace(without_remark, r"[^\p{L}\p{N}]+", " "))
+    """All the words of a value, in lower case and without accents or punctuation."""
+    words = F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
     return F.coalesce(F.nullif(words, F.lit("")), column)
 
 
+def _shortened(name: str) -> str:
+    """SQL for a name and all that it becomes by losing one letter. Names one slip apart share such a form."""
+    return f"transform(sequence(1, length({name}) + 1), at -> overlay({name} PLACING '' FROM at FOR 1))"
+
+
 def _prefix_leaders(mentions: DataFrame) -> DataFrame:
-    """The state and name that most rows of each zip prefix give, where enough rows give it."""
+    """The state and name that most rows of each zip prefix give, and how many do. Ties go to the shorter name."""
     return (
         mentions.where("zip_code_prefix IS NOT NULL")
         .groupBy("zip_code_prefix", "region", "name")
         .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= MIN_LEADING_ROWS)
         .groupBy("zip_code_prefix")
-        .agg(F.max(F.struct("rows", "region", "name")).alias("top"))
-        .selectExpr("zip_code_prefix", "top.region", "top.name AS leader")
+        .agg(F.max(F.struct("rows", -F.length("name"), "region", "name")).alias("top"))
+        .selectExpr("zip_code_prefix", "top.region AS target_region", "top.name AS target", "top.rows")
     )
 
 
 def _slips(names: DataFrame) -> DataFrame:
-    """Unestablished names with an established one that equals them once each loses at most one letter.
+    """Unestablished names that are one slip from an established one anywhere in their state.
 
-    Names meet on those shortened forms. Only the commonest established name of a form can win, so it is
+    Names meet on their shortened forms. Only the commonest established name of a form can win, so it is
     picked before the join, and names are never compared pair by pair.
     """
-    shortened = "transform(sequence(1, length(name) + 1), at -> overlay(name PLACING '' FROM at FOR 1))"
-    forms = names.where(F.length("name") >= MIN_LENGTH_FOR_SLIPS).selectExpr("*", f"explode({shortened}) AS form")
+    distinctive = names.where(1 / F.length("name") <= MAX_UNSUPPORTED_SLIP_SHARE)
+    forms = distinctive.selectExpr("*", f"explode({_shortened('name')}) AS form")
     targets = (
         forms.where("is_established")
         .groupBy("region", "form")
         .agg(F.max(F.struct("name_rows", "name")).alias("top"))
-        .selectExpr("region", "form", "top.name AS target", "top.name_rows AS target_rows")
+        .selectExpr("region", "form", "region AS target_region", "top.name AS target", "top.name_rows AS target_rows")
     )
     slips = lookup(forms.where("NOT is_established"), targets, ["region", "form"])
-    return slips.withColumn("method", F.lit("misspelling"))
+    return slips.withColumns({"method": F.lit("misspelling"), "shared_rows": F.lit(0)})
+
 
+def _variants_of_leaders(mentions: DataFrame, leaders: DataFrame, names: DataFrame) -> DataFrame:
+    """Unestablished names of any length that vary the leader of a zip prefix, in so many ``shared_rows``.
 
-def _districts(mentions: DataFrame, leaders: DataFrame, names: DataFrame) -> DataFrame:
-    """Unestablished names that add words to the name which leads in their own zip prefix."""
-    extended = lookup(mentions, leaders, ["zip_code_prefix", "region"]).where("startswith(name, leader || ' ')")
-    extended = extended.selectExpr("region", "name", "leader AS target").distinct()
-    extended = lookup(extended, names.where("NOT is_established"), ["region", "name"])
-    targets = names.selectExpr("region", "name AS target", "name_rows AS target_rows")
-    return lookup(extended, targets, ["region", "target"]).withColumn("method", F.lit("district"))
+    The state may likewise be missing or carry a remark.
+    """
+    variants = (
+        lookup(mentions, leaders, "zip_code_prefix")
+        .where("region = '' OR startswith(region || ' ', target_region || ' ')")
+        .groupBy("region", "name", "target_region", "target")
+        .agg(F.sum("rows").alias("shared_rows"))
+    )
+    extends = F.expr("startswith(name, target || ' ')")
+    is_slip = F.expr(f"arrays_overlap({_shortened('name')}, {_shortened('target')})")
+    method = F.when(extends, "district").when(F.col("name") != F.col("target"), "misspelling")
+    variants = lookup(variants, names.where("NOT is_established"), ["region", "name"]).where(extends | is_slip)
+    targets = names.where("is_established").selectExpr(
+        "region AS target_region", "name AS target", "name_rows AS target_rows"
+    )
+    return lookup(variants, targets, ["target_region", "target"]).withColumn("method", method)
 
 
 def _usual_spellings(mentions: DataFrame) -> DataFrame:

@@ -134,8 +134,8 @@ def test_city_spellings_merge_but_similar_towns_do_not(spark, tmp_path):
     spellings = {
         ("AA", "SAO VITO"): ("são vito", "normalised"),
         ("aa", " sa\u0303o  vito"): ("são vito", "normalised"),
-        ("AA (north)", "São Vito, " + "long remark " * 20): ("são vito", "normalised"),
-        (None, 'são vito "velha"'): ("são vito", "normalised"),
+        ("AA (north)", "São Vito, " + "long remark " * 20): ("são vito", "district"),
+        (None, 'são vito "velha"'): ("são vito", "district"),
         ("AA", "são vto"): ("são vito", "misspelling"),
         ("AA", "são vtio"): ("são vito", "misspelling"),
         ("AA", "São Vito Norte"): ("são vito", "district"),
@@ -153,3 +153,13 @@ def test_city_spellings_merge_but_similar_towns_do_not(spark, tmp_path):
     assert found.pop(("AA", "são vito")) == ("AA", "são vito", "unchanged", 0, 1, 40)
     assert found.pop(("AA", "são vita")) == ("AA", "são vita", "unchanged", 0, 0, 4)
     assert {spelling: row[1:3] for spelling, row in found.items()} == spellings
+
+
+@pytest.mark.parametrize("scale", [1, 20])
+def test_whole_names_and_zip_prefixes_decide_at_any_size(spark, tmp_path, scale):
+    # The towns and their misspellings are made up for the test.
+    towns = {("1", "Rio (Norte)"): 30, ("2", "Rio (Sul)"): 10, ("3", 'Vila "Alta"'): 9, ("3", 'Vila "Baixa"'): 1}
+    towns |= {("4", "Itu"): 12, ("4", "Iut"): 1, ("5", "Ita"): 2, ("1", "Ito"): 1}
+    rows = [(prefix, "0", "0", city, "AA") for (prefix, city), count in towns.items() for _ in range(count * scale)]
+    found = city_name_resolution(spark, write_tables(tmp_path, stg_geolocation=rows))
+    assert dict(tuples(found.select("city", "resolved_city"))) == {city: city for _, city in towns} | {"Iut": "Itu"}
