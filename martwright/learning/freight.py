@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.logistics import with_route
-from martwright.learning.training import DEFAULT_CUTOFF, fit_regression, load_model, predict, save_model, usual_ranges
+from martwright.learning.training import (
+    DEFAULT_CUTOFF,
+    TAIL_SHARE,
+    fit_regression,
+    load_model,
+    predict,
+    save_model,
+    usual_ranges,
+)
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.reports.measures import dated
 from martwright.schemas import DIM_PRODUCTS
@@ -35,12 +43,17 @@ TERMS = (
 
 
 def freight_cost_model(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    tail_share: float = TAIL_SHARE,
 ) -> DataFrame:
     """Fit a tariff to the items bought before ``cutoff``, and price every item bought since.
 
     The model, the predictions and ``freight_cost_quality`` are stored. Quality is measured against always
-    guessing the median freight.
+    guessing the median freight. Features and past freight are held within their usual range, which leaves out
+    ``tail_share`` at either end, so the very heaviest parcels are priced alike; 0 turns that off.
     """
     warehouse = open_warehouse(spark, source)
     store = open_target(spark, target, MODEL)
@@ -49,8 +62,9 @@ def freight_cost_model(
 
     # A single mistyped amount would drag a least-squares fit, so the extremes are pulled in.
     history = items.where(is_history)
-    (usual,) = usual_ranges(history, ["freight_value"])
-    model = fit_regression(history.withColumn("label", F.expr(usual.bound("freight_value"))), FEATURES, TERMS)
+    (usual,) = usual_ranges(history, ["freight_value"], tail_share)
+    examples = history.withColumn("label", F.expr(usual.bound("freight_value")))
+    model = fit_regression(examples, FEATURES, TERMS, tail_share)
     save_model(store, MODEL, model)
 
     priced = store.write("freight_cost_predictions", _price(model, items.where(~is_history)))

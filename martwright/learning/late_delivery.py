@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.logistics import with_route
 from martwright.functions.dates import days_between
 from martwright.learning.training import (
     DEFAULT_CUTOFF,
+    TAIL_SHARE,
     classifier_quality,
     fit_classifier,
     load_model,
@@ -38,17 +39,20 @@ TERMS = (
 # A seller's record is diluted with a few ordinary parcels, so that one slow day does not brand a newcomer.
 PRIOR_PARCELS = 3
 PRIOR_HANDLING_DAYS = 3
-# Longer gaps between purchase and pickup, and negative ones, are taken for mistyped dates.
-MAX_HANDLING_DAYS = 60
 
 
 def late_delivery_model(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    tail_share: float = TAIL_SHARE,
 ) -> DataFrame:
     """Learn from the orders delivered before ``cutoff``, and score the delivered orders bought since.
 
     An order is as late as its worst parcel, so the features are the promise, the longest route and the
     slowest seller's past handling time. The model, the scores and ``late_delivery_quality`` are stored.
+    Features are held within their usual range, which leaves out ``tail_share`` at either end; 0 turns that off.
     """
     warehouse = open_warehouse(spark, source)
     store = open_target(spark, target, MODEL)
@@ -56,12 +60,18 @@ def late_delivery_model(
     delivered = warehouse.items.where("customer_delivered_date_key IS NOT NULL")
     parcels = materialize(_parcels(delivered))
 
-    handling = days_between("purchase_date_key", "carrier_delivered_date_key")
-    parcels = parcels.withColumn("own_days", F.when(is_history & handling.between(0, MAX_HANDLING_DAYS), handling))
-    records = parcels.groupBy("seller_key").agg(F.sum("own_days").alias("days"), F.count("own_days").alias("parcels"))
-    orders = materialize(_order_features(warehouse, parcels, store.write(SELLER_HANDLING, records)))
+    # On a logarithmic scale every slow parcel counts, yet one mistyped year does not swamp a seller's record.
+    # A pickup before the purchase has no handling time.
+    handling = F.log1p(days_between("purchase_date_key", "carrier_delivered_date_key")).cast("decimal(8,6)")
+    parcels = parcels.withColumn("own_log_days", F.when(is_history, handling))
+    records = parcels.groupBy("seller_key").agg(
+        F.sum("own_log_days").alias("log_days"), F.count("own_log_days").alias("parcels")
+    )
+    records = store.write(SELLER_HANDLING, records.withColumn("usual_days", _usual_days("log_days", "parcels")))
+    orders = materialize(_order_features(warehouse, parcels, records))
 
-    model = fit_classifier(orders.where(is_history).withColumn("label", F.expr("double(was_late)")), FEATURES, TERMS)
+    examples = orders.where(is_history).withColumn("label", F.expr("double(was_late)"))
+    model = fit_classifier(examples, FEATURES, TERMS, tail_share)
     save_model(store, MODEL, model)
     held_out = predict(model, orders.where(f"purchase_date_key >= {cutoff:%Y%m%d}"), "late_probability")
     scores = store.write("late_delivery_scores", held_out.select("order_id", "was_late", "late_probability"))
@@ -73,7 +83,7 @@ def late_delivery_model(
 def score_open_orders(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """The stored model's ``late_probability`` for every live order that has not been delivered yet."""
     parcels = _parcels(warehouse.live_items.where("customer_delivered_date_key IS NULL"))
-    orders = _order_features(warehouse, parcels.withColumn("own_days", F.lit(None)), store.read(SELLER_HANDLING))
+    orders = _order_features(warehouse, parcels.withColumn("own_log_days", F.lit(None)), store.read(SELLER_HANDLING))
     return predict(load_model(store, MODEL), orders, "late_probability").select("order_id", "late_probability")
 
 
@@ -83,18 +93,22 @@ def _parcels(items: DataFrame) -> DataFrame:
     return promised.select(*ORDER_COLUMNS, "seller_key").distinct()
 
 
+def _usual_days(log_days: str, parcels: str) -> Column:
+    """The geometric mean of a seller's handling times, from the sum of their logarithms."""
+    prior = f"{PRIOR_PARCELS} * log1p({PRIOR_HANDLING_DAYS})"
+    return F.expr(f"expm1((coalesce({log_days}, 0) + {prior}) / (coalesce({parcels}, 0) + {PRIOR_PARCELS}))")
+
+
 def _order_features(warehouse: Warehouse, parcels: DataFrame, seller_records: DataFrame) -> DataFrame:
-    """``own_days`` is a parcel's own part in its seller's record, which must not inform its features."""
-    handling_days = f"""
-        (coalesce(days, 0) - coalesce(own_days, 0) + {PRIOR_PARCELS * PRIOR_HANDLING_DAYS})
-        / (coalesce(parcels, 0) - int(own_days IS NOT NULL) + {PRIOR_PARCELS})"""
+    """``own_log_days`` is a parcel's own part in its seller's record, which must not inform its features."""
+    handling_days = _usual_days("log_days - coalesce(own_log_days, 0)", "parcels - int(own_log_days IS NOT NULL)")
     return (
         with_route(warehouse, lookup(parcels, seller_records, "seller_key", "left"), how="left")
         .groupBy("order_id", "purchase_date_key", "estimated_delivery_date_key", "customer_delivered_date_key")
         .agg(
             F.max("distance_km").alias("distance_km"),
             F.expr("max(int(seller_state != customer_state)) AS crosses_states"),
-            F.expr(f"max({handling_days}) AS handling_days"),
+            F.max(handling_days).alias("handling_days"),
             F.count("*").alias("sellers"),
             days_between("purchase_date_key", "estimated_delivery_date_key").alias("promised_days"),
             F.expr("customer_delivered_date_key > estimated_delivery_date_key AS was_late"),

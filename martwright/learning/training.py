@@ -24,6 +24,8 @@ DEFAULT_CUTOFF = date(2018, 6, 1)
 
 REGULARISATION = 1e-4
 
+# By default, the outer thousandths of a feature are pulled in, in training and in scoring alike.
+TAIL_SHARE = 0.001
 # A value is absurd if it lies this many times the width of the middle 90% outside of it.
 OUTLIER_SPREADS = 10
 
@@ -35,34 +37,43 @@ class UsualRange(NamedTuple):
 
     def bound(self, column: str) -> str:
         """SQL for a column held within this range, with the median in place of null."""
-        return f"least(greatest(coalesce(double({column}), {self.median!r}D), {self.low!r}D), {self.high!r}D)"
+        filled = f"coalesce(double({column}), {self.median!r}D)"
+        return filled if math.isinf(self.high) else f"least(greatest({filled}, {self.low!r}D), {self.high!r}D)"
 
 
-def usual_ranges(rows: DataFrame, columns: Sequence[str]) -> list[UsualRange]:
-    """The range of each column, without the outer thousandths and without values far beyond the bulk.
+def usual_ranges(rows: DataFrame, columns: Sequence[str], tail_share: float) -> list[UsualRange]:
+    """The range of each column, without ``tail_share`` at either end and without values far beyond the bulk.
+
+    With a share of 0, the range has no ends.
 
     Values are first snapped to a logarithmic grid with steps of 1%. The aggregate then keeps only a few
     thousand counters, and unlike a sketch it gives the same answer however the rows are partitioned.
     """
-    grids = (f"percentile(int(rint(100 * asinh({name}))), array(0.001, 0.05, 0.5, 0.95, 0.999))" for name in columns)
+    shares = f"array({tail_share}, 0.05, 0.5, 0.95, {1 - tail_share})"
+    grids = (f"percentile(int(rint(100 * asinh({name}))), {shares})" for name in columns)
     ranges = []
     for steps in rows.selectExpr(*grids).first():
         lowest, low, median, high, highest = (math.sinh(step / 100) for step in steps or [0] * 5)
         reach = OUTLIER_SPREADS * (high - low)
-        ranges.append(UsualRange(max(lowest, low - reach), median, min(highest, high + reach)))
+        ends = (max(lowest, low - reach), min(highest, high + reach)) if tail_share else (-math.inf, math.inf)
+        ranges.append(UsualRange(ends[0], median, ends[1]))
     return ranges
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], terms: Sequence[str], tail_share: float
+) -> SQLTransformer:
     """A logistic regression of the 0/1 column ``label`` on ``terms``: SQL with ``features`` in braces."""
     estimator = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
-    return _fit(estimator, "1 / (1 + exp(-({})))", examples, features, terms)
+    return _fit(estimator, "1 / (1 + exp(-({})))", examples, features, terms, tail_share)
 
 
-def fit_regression(examples: DataFrame, features: Sequence[str], terms: Sequence[str]) -> SQLTransformer:
+def fit_regression(
+    examples: DataFrame, features: Sequence[str], terms: Sequence[str], tail_share: float
+) -> SQLTransformer:
     """A linear regression of ``label`` on ``terms``, solved in one pass over the examples."""
     estimator = LinearRegression(regParam=REGULARISATION, solver="normal")
-    return _fit(estimator, "{}", examples, features, terms)
+    return _fit(estimator, "{}", examples, features, terms, tail_share)
 
 
 def predict(model: SQLTransformer, rows: DataFrame, output: str) -> DataFrame:
@@ -96,7 +107,12 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> Dat
 
 
 def _fit(
-    estimator: Estimator, inverse_link: str, examples: DataFrame, features: Sequence[str], terms: Sequence[str]
+    estimator: Estimator,
+    inverse_link: str,
+    examples: DataFrame,
+    features: Sequence[str],
+    terms: Sequence[str],
+    tail_share: float,
 ) -> SQLTransformer:
     """Fit behind a step that fills in unknown features and reins in absurd ones, so any row can be scored.
 
@@ -106,7 +122,7 @@ def _fit(
     if lowest_label == highest_label:
         return _model(f"double({lowest_label or 0})")
 
-    bounded = {name: usual.bound(name) for name, usual in zip(features, usual_ranges(examples, features))}
+    bounded = {name: usual.bound(name) for name, usual in zip(features, usual_ranges(examples, features, tail_share))}
     inputs = {f"term_{number}": term.format(**bounded) for number, term in enumerate(terms)}
     columns = examples.selectExpr("label", *(f"{term} AS {name}" for name, term in inputs.items()))
     fitted = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(columns))

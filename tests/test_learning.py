@@ -16,6 +16,7 @@ from martwright.learning.freight import freight_cost_model, price_items
 from martwright.learning.late_delivery import late_delivery_model, score_open_orders
 from martwright.learning.recommendations import product_recommendations
 from martwright.learning.repeat_purchase import repeat_purchase_model, score_customers
+from martwright.learning.training import fit_regression, predict
 from martwright.plans.build import store_tables
 from martwright.schemas import FACT_ITEMS, MODEL
 from tests.support import complete_rows, expected, item, order, payment, stamp, tuples, write_tables
@@ -34,6 +35,12 @@ def quality(spark, folder, name):
     return TableStore(spark, str(folder)).read(f"{name}_quality").first()
 
 
+def area_under_roc(rows):
+    """For rows that end in an outcome and a score, how often a true outcome outscores a false one."""
+    true, false = (np.sort([score for *_, outcome, score in rows if outcome == side]) for side in (True, False))
+    return np.searchsorted(false, true).mean() / len(false)
+
+
 def with_other_future(spark, folder, since, **changed):
     """A warehouse whose items bought from ``since`` on have other values in some columns."""
     warehouse = open_warehouse(spark, folder)
@@ -45,8 +52,7 @@ def with_other_future(spark, folder, since, **changed):
 
 def test_late_deliveries_are_told_apart(spark, large, tmp_path):
     scores = tuples(late_delivery_model(spark, large, str(tmp_path)))
-    late, punctual = (np.sort([score for _, was_late, score in scores if was_late == side]) for side in (True, False))
-    area = np.searchsorted(punctual, late).mean() / len(punctual)
+    area = area_under_roc(scores)
     assert area > 0.8
     assert quality(spark, tmp_path, "late_delivery").area_under_roc == pytest.approx(area, abs=0.002)
 
@@ -67,6 +73,27 @@ def test_lateness_is_scored_without_knowing_what_happened(spark, messy):
     assert {row[0]: row[2] for row in tuples(other)} == pytest.approx({row[0]: row[2] for row in scores}, abs=1e-9)
 
 
+def test_a_very_slow_seller_has_a_slow_record(spark, tmp_path):
+    pickups = {"slow": "10-05-18 10:00", "usual": "04-03-18 10:00"}
+    stages = {"arrived": "20-05-18 10:00", "promised": "20-03-18 00:00"}
+    source = write_tables(
+        tmp_path / "source",
+        stg_orders=[order(f"{key}{n}", picked_up=pickups[key], **stages) for key in pickups for n in range(30)],
+        stg_order_items=[item(f"{key}{n}", seller=key) for key in pickups for n in range(30)],
+    )
+    late_delivery_model(spark, source, str(tmp_path / "model"))
+    records = TableStore(spark, str(tmp_path / "model")).read("late_delivery_seller_handling")
+    days = dict(tuples(records.select("seller_key", "usual_days")))
+    assert days["usual"] == pytest.approx(3, abs=1e-4) and 50 < days["slow"] < 70
+
+
+def test_extreme_features_are_pulled_in_only_on_request(spark):
+    examples = spark.range(1, 2000).selectExpr("id AS weight", "2D * id AS label")
+    heavy = spark.range(1).selectExpr("10000 AS weight")
+    models = (fit_regression(examples, ["weight"], ["{weight}"], share) for share in (0.001, 0))
+    assert [predict(model, heavy, "cost").first().cost for model in models] == pytest.approx([4000, 20_000], rel=0.02)
+
+
 def test_freight_is_predicted_far_better_than_by_the_median(spark, large, tmp_path):
     priced = tuples(freight_cost_model(spark, large, str(tmp_path)))
     report = quality(spark, tmp_path, "freight_cost")
@@ -87,8 +114,9 @@ def test_freight_is_priced_without_knowing_the_answer(spark, messy, tmp_path):
 
 
 def test_repeat_buyers_are_told_apart(spark, large, tmp_path):
-    repeat_purchase_model(spark, large, str(tmp_path))
-    assert quality(spark, tmp_path, "repeat_purchase").area_under_roc > 0.8
+    area = area_under_roc(tuples(repeat_purchase_model(spark, large, str(tmp_path))))
+    assert area > 0.8
+    assert quality(spark, tmp_path, "repeat_purchase").area_under_roc == pytest.approx(area, abs=0.002)
 
 
 def test_repeat_purchases_are_scored_from_earlier_orders_only(spark, messy, tmp_path):
@@ -113,9 +141,12 @@ def test_models_without_any_history_still_score(spark, tmp_path):
     assert tuples(freight_cost_model(spark, source)) == [("o1", 1, 1, 0.0)]
 
 
-def test_recommendations_beat_best_sellers(spark, large, tmp_path):
-    product_recommendations(spark, large, str(tmp_path))
+def test_recommendations_beat_best_sellers(spark, data_dir, large, tmp_path):
+    picks = {(row[0], row[2]) for row in tuples(product_recommendations(spark, large, str(tmp_path)))}
+    bought = complete_rows(data_dir / "sf0.1", "live_items", "customer_key", "product_key", "bought")
+    hits = {customer for customer, product, day in bought if day >= CUTOFF and (customer, product) in picks}
     report = quality(spark, tmp_path, "product_recommendation")
+    assert report.hits == len(hits)
     assert report.returning_customers > report.hits > 2 * report.best_seller_hits > 0
 
 
@@ -148,17 +179,24 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path
     assert picks.where("customer_key = 'c2'").count() == 10
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, large, tmp_path):
-    category_demand_forecast(spark, large, str(tmp_path))
-    report = quality(spark, tmp_path, "category_demand")
-    assert report.absolute_error < 0.9 * report.baseline_error
+def weekly_units(folder, monday):
+    categories = {row[0]: row[2] for row in tuples(expected(folder, "dim_products"))}
+    sales = complete_rows(folder, "live_items", "product_key", "bought")
+    return Counter((categories[key], (day - monday).days // 7) for key, day in sales if key in categories)
+
+
+def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, large, tmp_path):
+    found = tuples(category_demand_forecast(spark, large, str(tmp_path)))
+    units = weekly_units(data_dir / "sf0.1", date(2018, 8, 20))
+    error = sum(abs(actual - forecast) for *_, actual, forecast in found)
+    baseline = sum(abs(actual - units[category, -1]) for category, _, actual, _ in found)
+    assert error < 0.9 * baseline
+    assert quality(spark, tmp_path, "category_demand")[1:] == pytest.approx((error, baseline))
 
 
 def test_every_category_with_a_history_is_forecast_for_every_week(spark, messy):
     monday = date(2018, 8, 20)
-    categories = {row[0]: row[2] for row in tuples(expected(messy, "dim_products"))}
-    sales = complete_rows(messy, "live_items", "product_key", "bought")
-    units = Counter((categories[key], (day - monday).days // 7) for key, day in sales if key in categories)
+    units = weekly_units(messy, monday)
     known = {category for category, week in units if week < 0}
     found = tuples(category_demand_forecast(spark, messy))
     assert sorted(row[:3] for row in found) == sorted(
