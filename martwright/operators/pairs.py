@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.session import shuffle_partitions
 
 # A large basket's candidates are formed on a grid of tiles, so that many tasks share the work.
 ITEMS_PER_STRIP = 500
-MAX_STRIPS = 32
 
 
 def recurring_pairs(members: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     unanchored = lookup(sized, anchors, "item").where("basket != anchor.basket")
 
     candidates = (
-        _candidates(unanchored)
+        candidate_pairs(unanchored)
         .groupBy(
             "item_a",
             "item_b",
@@ -43,16 +43,20 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    strips = f"int(least(ceil(size / {ITEMS_PER_STRIP}), {MAX_STRIPS}))"
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Every two items of a ``basket`` of known ``size``, each with its ``anchor``."""
+    strips = f"int(ceil(size / {ITEMS_PER_STRIP}))"
+    tile = ["basket", "strip_a", "strip_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        return members.selectExpr(
+        tiled = members.selectExpr(
             "basket",
             f"item AS item_{own}",
             f"anchor AS anchor_{own}",
             f"pmod(hash(item), {strips}) AS strip_{own}",
             f"explode(sequence(0, {strips} - 1)) AS strip_{other}",
         )
+        # The input is small beside the pairs, so left to itself Spark would broadcast or coalesce it into one task.
+        return tiled.repartition(shuffle_partitions(members.sparkSession), *tile)
 
-    return side("a", "b").join(side("b", "a"), ["basket", "strip_a", "strip_b"]).where("item_a < item_b")
+    return side("a", "b").join(side("b", "a"), tile).where("item_a < item_b")

@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 CONCURRENT_JOBS = 8
 
+# By default Spark does not split a hot join key if the next step would then need its own shuffle. That leaves a
+# very large order or seller in one task whenever an aggregation follows the join.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    **SPLIT_SKEWED_JOINS,
     "spark.ui.enabled": "false",
     # A build compiles several hundred stages, many of them alike; the default of 100 keeps evicting them.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,14 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even if the next step then needs its own shuffle.
-
-    Spark declines by default, which would leave a very large order or seller in one task whenever an
-    aggregation follows the join. A value that the user has set is respected.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the user wants a shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import DELETED, apply_changes, latest_per_key, rows_with_keys
 from martwright.operators.joins import lookup
 from martwright.schemas import Table
-from martwright.session import allow_skew_splitting
 from martwright.sources.files import Folder
 from martwright.sources.layout import MONTH, arranged_writer, with_month
 from martwright.sources.scratch import fresh_location
@@ -59,7 +58,6 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        allow_skew_splitting(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         manifests = self.root.names("_manifests/*.json")
@@ -144,11 +142,6 @@ class TableStore:
         if self._entries[table.name].changes:
             self._rewrite(table, self._pending(table.name))
 
-    def merge(self, table: Table, changes: DataFrame) -> None:
-        """Like :meth:`upsert`, but folded in at once, for large change sets that readers should not pay for."""
-        self.compact(table)
-        self._rewrite(table, changes)
-
     def forget(self, name: str) -> None:
         """Leave a table out of the next manifest. Its files stay for the readers of earlier versions."""
         self._entries.pop(name, None)

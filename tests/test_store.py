@@ -73,13 +73,14 @@ def test_small_upserts_are_combined_without_rewriting_a_large_table(spark, tmp_p
     assert len({Path(name).parent for name in store.read("notes").inputFiles()}) == 2
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+def test_folding_changes_in_rewrites_only_the_months_that_they_touch(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     days = (20180105, 20180205, 20180305, None)
     store.write_table(SALES, sale_changes(spark, *((number, day, 1, False) for number, day in enumerate(days))))
     files_before = set(store.read("sales").inputFiles())
 
-    store.merge(SALES, sale_changes(spark, (1, 20180405, 2, False), (3, None, None, True)))
+    store.upsert(SALES, sale_changes(spark, (1, 20180405, 2, False), (3, None, None, True)))
+    store.compact(SALES)
     one, two = Decimal("1.00"), Decimal("2.00")
     assert sorted(tuples(store.read_table(SALES))) == [(0, 20180105, one), (1, 20180405, two), (2, 20180305, one)]
     kept = files_before & set(store.read("sales").inputFiles())
@@ -89,7 +90,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
 def test_an_empty_fact_can_be_read_and_merged_into(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert store.write_table(SALES, sale_changes(spark)).count() == 0
-    store.merge(SALES, sale_changes(spark, (1, None, 2, False)))
+    store.upsert(SALES, sale_changes(spark, (1, None, 2, False)))
     assert tuples(store.read("sales")) == [(1, None, Decimal("2.00"), None)]
 
 
