@@ -10,44 +10,55 @@ from martwright.errors import IntegrityError
 from martwright.operators.summaries import stacked
 from martwright.schemas import EXPORTS, Export
 from martwright.session import run_concurrently
+from martwright.sources.csv_records import (
+    CSV_FORMAT,
+    has_content,
+    is_exact_record,
+    join_quoted_lines,
+    parse_records,
+    quote_count,
+)
 from martwright.sources.files import Folder
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import forget_staging
 from martwright.sources.store import TableStore, open_target
 
-NULL_MARKER = r"\N"
-CSV_FORMAT = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "nullValue": NULL_MARKER,
-    "emptyValue": NULL_MARKER,
-}
-
 
 def read_export(
     spark: SparkSession, folder: str, export: Export, csv_options: Mapping[str, str] | None = None
-) -> DataFrame:
-    r"""Read ``<export>.csv``, or all files in the subfolder ``<export>``, by column position.
-
-    Every file's header is skipped and its names are ignored. Quotes inside a value are doubled, and a
-    backslash is plain text. ``csv_options`` override Spark's reader options. Unless they name the
-    ``lineSep``, it is detected per file, and a detected ``\r\n`` becomes ``\n`` inside quotes.
-    """
-    reader = spark.read.options(**{**CSV_FORMAT, **(csv_options or {})})
-    return reader.csv(_location(spark, folder, export), schema=export.schema)
+) -> tuple[DataFrame, int]:
+    """The rows of ``<export>.csv``, or of all files in the subfolder ``<export>``, and how many there should be.
 
+    Columns go by position, and every file's header is skipped. Quotes inside a value are doubled, a backslash is
+    plain text, and a quoted line break is kept as it is. Records are counted without the parser, from the quotes.
+    Raises, naming the file, if a quote is never closed or runs on into later records.
 
-def count_whole_lines(spark: SparkSession, folder: str, export: Export) -> int | None:
-    """The number of an export's rows if each is one line, or None if some line ends inside quotes."""
-    lines = spark.read.text(_location(spark, folder, export)).where(r"value RLIKE r'[^\x00-\x20]'")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    rows, has_open_quote = lines.agg(
-        F.count("*") - F.count_distinct("_metadata.file_path"), F.bool_or(quotes % 2 == 1)
-    ).first()
-    return None if has_open_quote else rows
+    Other dialects are read with ``csv_options`` for Spark's reader. It is told to refuse malformed rows, but is
+    then also the one to count them.
+    """
+    location = _location(spark, folder, export)
+    reader = spark.read.schema(export.schema).options(header=True, **CSV_FORMAT)
+    if csv_options:
+        strict = {"multiLine": "true", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+        rows = reader.options(**{**strict, **csv_options}).csv(location)
+        return rows, rows.count()
+
+    whole_lines, with_breaks = _survey(spark.read.text(location))
+    if not with_breaks:
+        return reader.csv(location), whole_lines
+    has_breaks = F.col("_metadata.file_path").isin(with_breaks)
+    records = materialize(join_quoted_lines(spark.read.text(location, lineSep="\n").where(has_breaks)))
+    is_sound = F.when(F.col("number") == 1, is_exact_record("record")).otherwise(
+        is_exact_record("record", len(export.fields))
+    )
+    for file, number, _ in records.where(F.col("record").rlike(r"[\r\n]") & ~is_sound).take(1):
+        raise IntegrityError(f"A quote in record {number} of {file} runs on into later lines.")
+    records = records.where("number > 1")
+    rows = reader.csv(location).where(~has_breaks).unionByName(parse_records(records, export.schema))
+    return rows, whole_lines + records.count()
 
 
+@scratch_scope()
 def stage_exports(
     store: TableStore,
     folder: str,
@@ -56,16 +67,12 @@ def stage_exports(
 ) -> None:
     """Write all eight staging tables, in place of any earlier load, without publishing them.
 
-    A file with line breaks inside quotes has to be read by one task. So the lines are looked at first, and
-    an export without such breaks is split freely; with ``csv_options``, ``multiLine`` decides instead.
     Raises unless each stored table has as many rows as its files, and as ``expected_rows`` states.
     """
 
     def stage(export: Export) -> None:
-        lines = None if csv_options else count_whole_lines(store.spark, folder, export)
-        rows = read_export(store.spark, folder, export, csv_options if lines is None else {"multiLine": "false"})
+        rows, in_files = read_export(store.spark, folder, export, csv_options)
         stored = store.write(export.name, rows).count()
-        in_files = rows.count() if lines is None else lines
         for expected in (in_files, (expected_rows or {}).get(export.name, in_files)):
             if stored != expected:
                 raise IntegrityError(f"{export.name} should have {expected} rows, but {stored} were stored.")
@@ -93,6 +100,23 @@ def _location(spark: SparkSession, folder: str, export: Export) -> str:
     return exports / (export.name if exports.exists(export.name) else f"{export.name}.csv")
 
 
+def _survey(lines: DataFrame) -> tuple[int, list[str]]:
+    """The number of rows in the files where each is one line, and the names of the other files."""
+    files = (
+        lines.where(has_content("value"))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.count("*").alias("lines"), F.count_if(quote_count("value") % 2 == 1).alias("odd_lines"))
+    )
+    whole_lines, with_breaks, unclosed = files.selectExpr(
+        "sum(if(odd_lines = 0, lines - 1, 0))",
+        "collect_list(file) FILTER (WHERE odd_lines > 0)",
+        "min(file) FILTER (WHERE odd_lines % 2 = 1)",
+    ).first()
+    if unclosed:
+        raise IntegrityError(f"{unclosed} ends inside quotes.")
+    return whole_lines or 0, with_breaks
+
+
 def _column_volumes(staged: DataFrame, export: Export) -> DataFrame:
     volumes = (
         f"""struct(

@@ -16,7 +16,7 @@ def as_loaded(rows):
     return in_order([tuple(None if value in ("", r"\N") else value for value in row) for row in rows])
 
 
-@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n", "\r"]], ids=["split freely", "read whole"])
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n", "\r"]], ids=["whole lines", "quoted breaks"])
 def test_any_text_survives_the_load(spark, settings, tmp_path, line_breaks):
     settings({"spark.sql.files.maxPartitionBytes": "20k"})
     chance = random.Random(4)
@@ -26,7 +26,7 @@ def test_any_text_survives_the_load(spark, settings, tmp_path, line_breaks):
     store = TableStore(spark, str(tmp_path / "staging"))
     stage_exports(store, write_exports(tmp_path / "exports", stg_sellers=rows))
     assert in_order(tuples(store.read(SELLERS.name))) == as_loaded(rows)
-    assert (len(store.read(SELLERS.name).inputFiles()) == 1) == bool(line_breaks)
+    assert line_breaks or len(store.read(SELLERS.name).inputFiles()) > 1
 
 
 @pytest.mark.parametrize("csv_options", [None, {"multiLine": "false"}])
@@ -35,14 +35,40 @@ def test_each_file_of_an_export_has_its_own_header_and_line_ends(spark, tmp_path
     folder.mkdir()
     (folder / "1.csv").write_bytes('\ufeffany,names\r\na,"b, c"\r\nd,e\r\n'.encode())
     (folder / "2.csv").write_bytes(b'"english","source"\n"",\\N\nf,"say ""g"""')
-    found = read_export(spark, str(tmp_path), TRANSLATIONS, csv_options)
+    found, count = read_export(spark, str(tmp_path), TRANSLATIONS, csv_options)
+    assert count == 4
     assert in_order(tuples(found)) == [(None, None), ("a", "b, c"), ("d", "e"), ("f", 'say "g"')]
 
 
-def test_a_named_line_ending_is_kept_inside_quotes(spark, tmp_path):
-    (tmp_path / f"{TRANSLATIONS.name}.csv").write_bytes(b'any,names\r\na,"b\r\nc"\r\nd,e\r\n')
-    found = read_export(spark, str(tmp_path), TRANSLATIONS, {"lineSep": "\r\n"})
-    assert tuples(found) == [("a", "b\r\nc"), ("d", "e")]
+@pytest.mark.parametrize("endings", [["\r\n"], ["\r\n", "\n"]], ids=["CRLF", "mixed"])
+def test_quoted_line_breaks_survive_any_line_endings_and_file_splits(spark, settings, tmp_path, endings):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    rows = [("a", "x\r\ny"), ("b", "AA"), ("c", "\n\n" * 400), ("d", 'say\r"hi"\n'), ("e", "BB")]
+    lines = ["any,names", *('{},"{}"'.format(key, text.replace('"', '""')) for key, text in rows), "", "f,CC"]
+    text = "".join(line + endings[number % len(endings)] for number, line in enumerate(lines))
+    (tmp_path / f"{TRANSLATIONS.name}.csv").write_bytes(text.encode())
+    found, count = read_export(spark, str(tmp_path), TRANSLATIONS)
+    assert (in_order(tuples(found)), count) == ([*rows, ("f", "CC")], 6)
+
+
+@pytest.mark.parametrize(("unclosed", "complaint"), [([0], "ends inside quotes"), ([0, 500], "runs on")])
+def test_an_unclosed_quote_stops_the_load_and_names_its_file(spark, tmp_path, unclosed, complaint):
+    lines = [f'k{number},"open' if number in unclosed else f"k{number},fine" for number in range(1000)]
+    (tmp_path / f"{TRANSLATIONS.name}.csv").write_text("\n".join(["any,names", *lines]))
+    with pytest.raises(IntegrityError, match=rf"{TRANSLATIONS.name}\.csv {complaint}"):
+        read_export(spark, str(tmp_path), TRANSLATIONS)
+
+
+def test_a_clean_file_still_splits_beside_one_with_quoted_breaks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    folder = tmp_path / TRANSLATIONS.name
+    folder.mkdir()
+    (folder / "clean.csv").write_text("any,names\n" + "key,clean\n" * 1000)
+    (folder / "with breaks.csv").write_text('any,names\nkey,"two\nlines"\n')
+    found, count = read_export(spark, str(tmp_path), TRANSLATIONS)
+    tasks = tuples(found.selectExpr("product_category_name_english", "spark_partition_id()"))
+    assert count == len(tasks) == 1001
+    assert len({task for text, task in tasks if text == "clean"}) > 3
 
 
 def test_a_reload_replaces_the_earlier_load_unless_its_count_is_wrong(spark, tmp_path):
