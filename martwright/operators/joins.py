@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize
 
+MAX_PUSHED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, and leave the strategy to measured sizes.
@@ -29,6 +31,15 @@ def pick_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(materialize(keys), keys.columns, "left_semi")
 
 
+def narrow_scan(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a join with the one column of ``keys``: if they are few, name them in the scan of ``stored``.
+
+    Parquet then skips what its statistics and Bloom filters rule out. With more keys, all rows stay.
+    """
+    values = [value for (value,) in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+    return stored.where(F.col(keys.columns[0]).isin(values)) if len(values) <= MAX_PUSHED_KEYS else stored
+
+
 def lookup_with_fallback(rows: DataFrame, table: DataFrame, key: str, value: str, default: str) -> DataFrame:
     """Add the table's ``value`` for each row's key; failing that the key itself, and then ``default``."""
     found = lookup(rows, table.select(key, value), key, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import key_date
 from martwright.functions.money import total
 from martwright.model.facts import item_fact_rows
-from martwright.model.warehouse import open_warehouse
+from martwright.model.warehouse import Warehouse, open_warehouse
 from martwright.operators.acceptance import (
     CONFLICT,
     NO_ORDER,
@@ -25,7 +25,7 @@ from martwright.operators.acceptance import (
     type_columns,
 )
 from martwright.operators.changes import DELETED, apply_changes
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, narrow_scan
 from martwright.operators.summaries import stacked
 from martwright.reports.measures import dated
 from martwright.schemas import FACT_ITEMS, ITEMS, TEXT, TOTAL, Layout, Table
@@ -35,6 +35,7 @@ from martwright.sources.scratch import materialize
 from martwright.sources.store import TableStore, conform
 from martwright.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
+HEADERS = "stream_order_headers"
 ITEM_QUARANTINE = Table(
     "quarantine_streamed_items", dict.fromkeys([*ITEMS.columns, "outcome"], TEXT), key=tuple(ITEMS.columns)
 )
@@ -63,15 +64,14 @@ def stream_item_fact(spark: SparkSession, source: str, target: str | None = None
 
     Every distinct row that is unusable, in conflict or without an order is kept in a quarantine.
     """
-    headers = materialize(open_warehouse(spark, source).headers)
-    arrivals = blanks_to_null(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
+    warehouse, files = open_warehouse(spark, source), read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace)
+    arrivals = blanks_to_null(files.rows, ITEMS)
     earliest = F.min_by(F.struct(*ITEMS.columns), "arrived_at").alias("earliest")
     verdicts = key_verdicts(arrivals.withColumn("arrived_at", F.current_timestamp()), ITEMS, earliest)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         judged, arrived = batch.where("arrived IS NULL"), batch.where("arrived IS NOT NULL").select("arrived.*")
-        # Narrowed first, so that a small batch costs one scan of the orders and no shuffle of them.
-        orders = materialize(headers.join(judged.select("order_id").distinct(), "order_id"))
+        orders = materialize(headers_of(store, warehouse, judged))
         writes = {
             FACT_ITEMS: item_fact_rows(_changes(judged), orders),
             ITEM_QUARANTINE: _rejections(judged, arrived, orders),
@@ -80,7 +80,7 @@ def stream_item_fact(spark: SparkSession, source: str, target: str | None = None
 
     # The raw rows travel beside the verdicts, because the state cannot hold every version of a key.
     with_raw_rows = stacked([verdicts, arrivals.select(F.struct("*").alias("arrived"))])
-    return maintain(with_raw_rows, apply_batch, FACT_ITEMS, target, pace)
+    return maintain([files], with_raw_rows, apply_batch, FACT_ITEMS, target, pace)
 
 
 def stream_daily_revenue(
@@ -91,10 +91,10 @@ def stream_daily_revenue(
     A batch takes the orders that it touches out of their days' totals as they were, and puts them back as
     they are. An order belongs to one day, so this keeps the count of distinct orders exact too.
     """
-    warehouse = open_warehouse(spark, source)
-    live_orders = materialize(dated(warehouse.headers).where(warehouse.is_live).select("order_id", "purchase_date_key"))
+    warehouse, files = open_warehouse(spark, source), read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace)
 
     def apply_batch(store: TableStore, verdicts: DataFrame) -> None:
+        live_orders = dated(headers_of(store, warehouse, verdicts)).where(warehouse.is_live)
         changes = materialize(conform(lookup(_changes(verdicts), live_orders, "order_id"), COUNTED_ITEMS, DELETED))
         before = _counted_items_of(store, changes)
         after = apply_changes(before, changes, ITEMS.key)
@@ -107,8 +107,19 @@ def stream_daily_revenue(
         writes = [partial(store.write_table, DAILY_REVENUE, days), partial(store.upsert, COUNTED_ITEMS, changes)]
         run_concurrently(spark, writes)
 
-    verdicts = key_verdicts(read_arrivals(spark, source, ITEMS.name, ITEMS.schema, pace), ITEMS)
-    return maintain(verdicts, apply_batch, DAILY_REVENUE, target, pace)
+    return maintain([files], key_verdicts(files.rows, ITEMS), apply_batch, DAILY_REVENUE, target, pace)
+
+
+def headers_of(store: TableStore, warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    """The headers of the orders that some stored ``items`` belong to.
+
+    All headers are stored with the first batch, sorted by order, and serve every later batch and restart. A
+    small batch names its orders in the scan and so skips most of them; a large one scans them once.
+    """
+    if not store.holds(HEADERS):
+        store.write(HEADERS, warehouse.headers.repartitionByRange("order_id").sortWithinPartitions("order_id"))
+    order_ids = items.select("order_id")
+    return narrow_scan(store.read(HEADERS), order_ids).join(order_ids.distinct(), "order_id")
 
 
 def _changes(verdicts: DataFrame) -> DataFrame:

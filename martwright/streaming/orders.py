@@ -36,7 +36,8 @@ def stream_order_state(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each order's current status and lateness. An older update that comes late changes nothing."""
-    updates = read_arrivals(spark, source, "order_updates", ORDER_UPDATES_SCHEMA, pace).select(
+    feed = read_arrivals(spark, source, "order_updates", ORDER_UPDATES_SCHEMA, pace)
+    updates = feed.rows.select(
         "order_id",
         "update_id",
         "changed_at",
@@ -45,7 +46,7 @@ def stream_order_state(
         read_timestamp("order_delivered_customer_date").cast("date").alias("delivered_date"),
     )
     state = latest_updates(updates).withColumn("days_late", F.datediff("delivered_date", "estimated_date"))
-    return maintain(state, _replace_states, ORDER_STATE, target, pace)
+    return maintain([feed], state, _replace_states, ORDER_STATE, target, pace)
 
 
 def stream_hourly_status_counts(
@@ -56,14 +57,14 @@ def stream_hourly_status_counts(
     An update is new if all its rows so far came in one batch, the present one. As an aggregate, that test
     combines a flood of copies before the shuffle, where ``dropDuplicates`` would send them to one task.
     """
+    feed = read_arrivals(spark, source, "order_updates", ORDER_UPDATES_SCHEMA, pace)
     new_updates = (
-        read_arrivals(spark, source, "order_updates", ORDER_UPDATES_SCHEMA, pace)
-        .withColumns({"order_status": read_text("order_status"), "batch_time": F.current_timestamp()})
+        feed.rows.withColumns({"order_status": read_text("order_status"), "batch_time": F.current_timestamp()})
         .groupBy("update_id", hour_start("changed_at").alias("hour_start"), "order_status")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    return maintain(new_updates, _add_to_counts, HOURLY_STATUS_COUNTS, target, pace)
+    return maintain([feed], new_updates, _add_to_counts, HOURLY_STATUS_COUNTS, target, pace)
 
 
 def _replace_states(store: TableStore, states: DataFrame) -> None:

@@ -4,18 +4,27 @@ No stream here has a watermark: a copy, a conflict or an older update has to be
 comes. State therefore grows with the number of keys, and is kept in RocksDB instead of on the heap.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.errors import IntegrityError
+from martwright.operators.summaries import stacked
 from martwright.schemas import Table
 from martwright.session import default_settings
-from martwright.sources.csv_exports import CSV_FORMAT
+from martwright.sources.csv_records import is_exact_record, parse_records
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import TableStore, open_target
 
+MALFORMED_LINES = "quarantine_streamed_lines"
+# No line holds a line end, so with these as separator and quote the reader only skips the headers.
+WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r"}
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,19 +49,32 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, location: str, table: str, schema: str, pace: Pace) -> DataFrame:
-    """Stream the CSV files that arrive in ``<location>/<table>``, or else ``<location>/<table>.parquet``."""
-    folder = Folder(spark, location)
-    reader = spark.readStream.schema(schema)
+class Arrivals(NamedTuple):
+    """A stream of ``rows``, and for CSV files one of the ``malformed`` lines that could not be read as rows."""
+
+    rows: DataFrame
+    malformed: DataFrame | None = None
+
+
+def read_arrivals(spark: SparkSession, location: str, table: str, schema: str, pace: Pace) -> Arrivals:
+    """Stream the CSV files that arrive in ``<location>/<table>``, or else ``<location>/<table>.parquet``.
+
+    A CSV row is one line, so a file splits over many tasks and an unclosed quote spoils no other line.
+    """
+    folder, reader = Folder(spark, location), spark.readStream
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    if folder.exists(table):
-        return reader.options(**CSV_FORMAT).csv(folder / table)
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(folder / f"{{{table}}}.parquet")
+    if not folder.exists(table):
+        # As a pattern, the path may name a single file as well as a folder.
+        return Arrivals(reader.schema(schema).parquet(folder / f"{{{table}}}.parquet"))
+    lines = reader.schema("record string").options(**WHOLE_LINES).csv(folder / table)
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "record")
+    is_exact = is_exact_record("record", width=len(schema.split(",")))
+    return Arrivals(parse_records(lines.where(is_exact), schema), lines.where(~is_exact))
 
 
 def maintain(
+    sources: Sequence[Arrivals],
     updates: DataFrame,
     apply_batch: Callable[[TableStore, DataFrame], None],
     table: Table,
@@ -62,27 +84,47 @@ def maintain(
     """Hand each batch of changed rows to ``apply_batch``, and return ``table`` when the stream ends.
 
     A batch's number is published together with its writes. If a stop comes between that and Spark's own
-    commit, the batch is run again to restore the state, but not applied again.
+    commit, the batch is run again to restore the state, but not applied again. Those numbers mean something only
+    with the checkpoint that gave them, so the stream raises if it or the tables were lost or replaced. The
+    malformed lines of ``sources`` are kept in a quarantine.
     """
     spark = updates.sparkSession
     store = open_target(spark, target, table.name)
-    progress = f"last_batch_of_{table.name}"
+    checkpoint, progress = Folder(spark, store.root / f"_checkpoints/{table.name}"), f"progress_of_{table.name}"
+    mismatch = IntegrityError(f"{checkpoint.location} does not belong to the stored tables. Stream into a new target.")
+    if progress in store.notes:
+        query_id, last_batch = store.notes[progress]
+        if not (checkpoint.exists(f"offsets/{last_batch}") and query_id == _query_id(checkpoint)):
+            raise mismatch
+    malformed = [lines.select(F.struct("*").alias("malformed")) for _, lines in sources if lines is not None]
 
     @scratch_scope()
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        _, applied = store.notes.get(progress, (None, -1))
+        if batch_id not in (applied, applied + 1):
+            raise mismatch
         # Stored and read back, a batch updates the state once and regains adaptive execution.
         changed = materialize(batch, spark)
-        if batch_id > store.notes.get(progress, -1):
-            apply_batch(store, changed)
-            store.notes[progress] = batch_id
-            store.publish()
+        if batch_id == applied:
+            return
+        if malformed:
+            if not (lines := changed.where("malformed IS NOT NULL").select("malformed.*")).isEmpty():
+                store.append(MALFORMED_LINES, lines)
+            changed = changed.where("malformed IS NULL").drop("malformed")
+        apply_batch(store, changed)
+        store.notes[progress] = (_query_id(checkpoint), batch_id)
+        store.publish()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    writer = stacked([updates, *malformed]).writeStream.outputMode("update").foreachBatch(apply_once)
     with default_settings(spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=store.root / f"_checkpoints/{table.name}")
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint.location)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return store.read_table(table)
+
+
+def _query_id(checkpoint: Folder) -> str | None:
+    return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.exists("metadata") else None

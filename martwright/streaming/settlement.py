@@ -43,14 +43,15 @@ def stream_payment_matching(
 
     Only accepted items and payments count. Either side may come first, with any delay.
     """
+    sources = [read_arrivals(spark, source, export.name, export.schema, pace) for export in SIDES.values()]
     lines, corrections = [], []
-    for side, export in SIDES.items():
-        usable = read_arrivals(spark, source, export.name, export.schema, pace).where(is_usable(export))
+    for (side, export), arrivals in zip(SIDES.items(), sources):
+        usable = arrivals.rows.where(is_usable(export))
         usable = usable.withColumn("amount", sum(read_as(column, AMOUNT) for column in export.amounts))
         lines.append(usable.selectExpr("order_id", f"1 AS {side}_rows", f"amount AS {side}_total"))
         corrections.append(_corrections(usable, side, export))
     uncorrected = stacked(lines).groupBy("order_id").agg(*_sums())
-    return maintain(stacked([uncorrected, *corrections]), _settle, SETTLEMENTS, target, pace)
+    return maintain(sources, stacked([uncorrected, *corrections]), _settle, SETTLEMENTS, target, pace)
 
 
 def _sums() -> list[Column]:

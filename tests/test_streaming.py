@@ -1,5 +1,6 @@
 """A stream must end where the batch definition does, however its input is cut, ordered and interrupted."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -8,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright import TableStore, open_warehouse
+from martwright.errors import IntegrityError
 from martwright.schemas import ITEMS
-from martwright.streaming.items import stream_daily_revenue, stream_item_fact
+from martwright.streaming.items import headers_of, stream_daily_revenue, stream_item_fact
 from martwright.streaming.orders import stream_hourly_status_counts, stream_order_state
 from martwright.streaming.runner import Pace
 from martwright.streaming.settlement import stream_payment_matching
-from tests.support import assert_same, expected, messy_tables, order, stop, tuples, write_rows
+from tests.support import assert_same, expected, final_plan, messy_tables, order, stop, tuples, write_rows
 
 STREAMED_TABLES = ("stg_order_items", "stg_order_payments", "order_updates")
 STREAMS = {
@@ -57,6 +59,33 @@ def test_batches_and_stops_do_not_change_the_result(spark, messy, tmp_path, monk
         rejected = open_warehouse(spark, messy).rejected(ITEMS).where("outcome != 'copy'").drop("row_count")
         assert_same(store.read("quarantine_streamed_items"), rejected.toArrow())
 
+    # Without its checkpoint, a stream would take the next files for batches that it has already applied.
+    shutil.copytree(target, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(IntegrityError, match="does not belong"):
+        STREAMS[result](spark, str(source), str(tmp_path / "restored"))
+
+
+def test_a_broken_line_is_quarantined_alone(spark, tmp_path):
+    source, target = tmp_path / "source", str(tmp_path / "target")
+    write_rows(source / "stg_orders.parquet", "stg_orders", [order("o1")])
+    (source / ITEMS.name).mkdir()
+    # The two broken lines are made up for the test.
+    broken = ['o1,0,"p1,s1,,1,1', "o1,101,p1,s1,,1,1,1"]
+    lines = [",".join(ITEMS.columns), *broken, *(f'o1,{number},"p ""1""",s1,,1,1' for number in range(1, 101))]
+    (source / ITEMS.name / "items.csv").write_text("\r\n".join(lines))
+    assert tuples(stream_item_fact(spark, str(source), target).select("product_key")) == [('p "1"',)] * 100
+    assert sorted(row.record for row in TableStore(spark, target).read("quarantine_streamed_lines").collect()) == broken
+
+
+def test_a_small_batch_skips_most_of_the_stored_headers(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "2000"})
+    write_rows(tmp_path / "stg_orders.parquet", "stg_orders", [order(f"o{number}") for number in range(4000)])
+    batch = spark.createDataFrame([("o77",)], "order_id string")
+    found = headers_of(TableStore(spark, str(tmp_path / "target")), open_warehouse(spark, str(tmp_path)), batch)
+    assert "EqualTo(order_id,o77)" in final_plan(found)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 1000
+
 
 def test_a_late_conflict_takes_an_item_back_for_good(spark, tmp_path):
     source, target = tmp_path / "source", str(tmp_path / "target")
