@@ -48,7 +48,8 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the typical and the worst-case days from purchase to delivery in each customer state."""
     warehouse = open_warehouse(spark, source)
-    timed = dated(warehouse.orders).where("customer_delivered_date_key IS NOT NULL")
+    orders = warehouse.orders("customer_key", "purchase_date_key", "customer_delivered_date_key")
+    timed = dated(orders).where("customer_delivered_date_key IS NOT NULL")
     quantiles = F.percentile_approx(days_to_deliver(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         warehouse.describe(timed, DIM_CUSTOMERS, "customer_state")

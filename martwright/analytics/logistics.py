@@ -11,7 +11,7 @@ from martwright.model.facts import item_fact_rows
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.clustering import Centre, k_means
 from martwright.reports.measures import dated
-from martwright.schemas import DIM_CUSTOMERS, DIM_SELLERS, ITEMS, TOTAL
+from martwright.schemas import DATE_KEYS, DIM_CUSTOMERS, DIM_SELLERS, ITEMS, TOTAL
 from martwright.sources.scratch import materialize
 
 LANE = ("seller_state", "customer_state")
@@ -95,7 +95,7 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     An order is not repeated for each day that it is open. It adds one on the day that it enters a stage
     and takes it back on delivery, and a running sum over the calendar's days does the rest.
     """
-    orders = dated(open_warehouse(spark, source).live_orders).select(
+    orders = dated(open_warehouse(spark, source).live_orders(*DATE_KEYS)).select(
         "revenue",
         key_date("purchase_date_key").alias("bought"),
         key_date("carrier_delivered_date_key").alias("picked_up"),

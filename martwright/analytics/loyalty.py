@@ -26,7 +26,8 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     A person may have several accounts. Both windows run over months, never over a person's orders.
     """
     warehouse = open_warehouse(spark, source)
-    accounts = dated(warehouse.live_orders).groupBy("customer_key", purchase_month()).agg(*order_sales())
+    orders = dated(warehouse.live_orders("customer_key", "purchase_date_key"))
+    accounts = orders.groupBy("customer_key", purchase_month()).agg(*order_sales())
     first_month = F.min("month_start").over(Window.partitionBy("customer_unique_id"))
     cohort_size = F.first("active_persons").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (
@@ -56,7 +57,7 @@ def time_to_second_purchase(spark: SparkSession, source: Source, as_of: date = D
     the Kaplan-Meier estimate, in which they count only for the days they were watched, up to ``as_of``.
     """
     purchase_days = (
-        dated(open_warehouse(spark, source).live_orders)
+        dated(open_warehouse(spark, source).live_orders("customer_key", "purchase_date_key"))
         .where(f"customer_key IS NOT NULL AND purchase_date_key <= {as_of:%Y%m%d}")
         .select("customer_key", key_date("purchase_date_key").alias("day"))
         .distinct()
@@ -84,7 +85,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date = DEFAU
     score alike. That comes down to four exact cut values per measure; no customer has to be ranked.
     """
     customers = materialize(
-        dated(open_warehouse(spark, source).live_orders)
+        dated(open_warehouse(spark, source).live_orders("customer_key", "purchase_date_key"))
         .where("customer_key IS NOT NULL")
         .groupBy("customer_key")
         .agg(

@@ -16,7 +16,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     periods = {"year": F.year(day), "quarter": F.quarter(day).cast("tinyint"), "month": F.month(day).cast("tinyint")}
     finest = F.coalesce(*(F.when(F.isnotnull(period), period) for period in reversed(periods)), F.lit("total"))
     return (
-        dated(open_warehouse(spark, source).live_orders)
+        dated(open_warehouse(spark, source).live_orders("customer_key", "purchase_date_key"))
         .withColumns(periods)
         .rollup(*periods)
         .agg(

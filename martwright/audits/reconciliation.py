@@ -84,7 +84,7 @@ def orphaned_payments(spark: SparkSession, source: Source) -> DataFrame:
 def cross_fact_mismatches(spark: SparkSession, source: Source, tolerance: Decimal = ONE_CENT) -> DataFrame:
     """Every order in both facts whose items and payments differ by more than ``tolerance``."""
     warehouse = open_warehouse(spark, source)
-    owed = warehouse.orders.select("order_id", F.col("revenue").alias("items_total"))
+    owed = warehouse.orders().select("order_id", F.col("revenue").alias("items_total"))
     paid = warehouse.payments.groupBy("order_id").agg(total("payment_value").alias("payments_total"))
     return (
         owed.join(paid, "order_id")

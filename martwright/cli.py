@@ -12,12 +12,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.model.warehouse import open_warehouse
+from martwright.model.warehouse import CANCELLED, Source, open_warehouse
 from martwright.session import build_session
 from martwright.sources.store import TableStore
 from martwright.streaming.runner import Pace
 
 JOB_PACKAGES = ("sources", "plans", "audits", "reports", "analytics", "streaming", "learning")
+# The jobs in these modules only read the warehouse, which can therefore be narrowed for them.
+ANALYSES = ("martwright.reports", "martwright.analytics", "martwright.learning", "martwright.plans.publish", __name__)
 
 # How an option is read, by the type of its parameter. Everything else is JSON.
 OPTION_READERS = {
@@ -25,6 +27,7 @@ OPTION_READERS = {
     str | None: str,
     date: date.fromisoformat,
     Decimal: Decimal,
+    Sequence[str]: lambda text: text.split(","),
     Pace: lambda text: Pace(**json.loads(text)),
 }
 
@@ -34,7 +37,7 @@ def show(spark: SparkSession, source: str, table: str) -> DataFrame:
     return TableStore(spark, source).read(table)
 
 
-def sql(spark: SparkSession, source: str, query: str) -> DataFrame:
+def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
     """Run a Spark SQL query over the seven modelled tables."""
     open_warehouse(spark, source).create_views()
     return spark.sql(query)
@@ -55,7 +58,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, rows, master = options.pop("job"), options.pop("rows"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    job(build_session(master), **options).show(rows, truncate=False)
+    spark = build_session(master)
+    if "open_cancelled" in options:
+        narrowing = {name: options.pop(f"open_{name}") for name in ("cancelled", "first_day", "last_day")}
+        options["source"] = open_warehouse(spark, options["source"], **narrowing)
+    job(spark, **options).show(rows, truncate=False)
 
 
 def _is_job(member: object, module: str) -> bool:
@@ -80,6 +87,22 @@ def _parser() -> argparse.ArgumentParser:
                 flag = "--" + parameter.name.replace("_", "-")
                 reader = OPTION_READERS.get(parameter.annotation, json.loads)
                 command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+        if job.__module__.startswith(ANALYSES) and parameters[0].annotation == Source:
+            _add_warehouse_options(command)
         command.add_argument("--rows", type=int, default=50, help="rows of the result to print (default: 50)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets one")
     return parser
+
+
+def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
+    for end in ("first", "last"):
+        about, reader = f"the {end} purchase day to cover", OPTION_READERS[date]
+        command.add_argument(f"--{end}-day", dest=f"open_{end}_day", type=reader, metavar="DAY", help=about)
+    command.add_argument(
+        "--cancelled",
+        dest="open_cancelled",
+        type=OPTION_READERS[Sequence[str]],
+        default=CANCELLED,
+        metavar="STATUSES",
+        help="the statuses that are not sales, separated by commas (default: cancelled)",
+    )

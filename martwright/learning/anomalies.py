@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_between, days_late
+from martwright.model.facts import HEADER_COLUMNS
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.sources.scratch import materialize
 
@@ -65,7 +66,8 @@ def _order_aspects(warehouse: Warehouse) -> DataFrame:
         F.sum("payment_value").alias("payments_total"),
     )
     return (
-        warehouse.orders.join(payments, "order_id", "full")
+        warehouse.orders(*HEADER_COLUMNS)
+        .join(payments, "order_id", "full")
         .withColumns(
             {
                 "owed": F.expr("double(coalesce(revenue, 0))"),

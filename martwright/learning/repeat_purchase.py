@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import key_date
-from martwright.learning.training import classifier_quality, fit_classifier, load_model, predict, save_model
+from martwright.learning.training import TAIL_SHARE, classifier_quality, fit_classifier, load_model, predict, save_model
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.reports.measures import dated
 from martwright.sources.scratch import materialize
@@ -29,18 +29,24 @@ TERMS = tuple(f"log1p(greatest({{{feature}}}, 0))" for feature in FEATURES)
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    tail_share: float = TAIL_SHARE,
 ) -> DataFrame:
     """Score every customer who bought before ``cutoff`` on buying again in the 90 days from it.
 
     The model learns from the same question asked 90 days earlier, whose answers are complete by the
-    cut-off. The model, the scores and ``repeat_purchase_quality`` are stored.
+    cut-off. The model, the scores and ``repeat_purchase_quality`` are stored. Features are held within their
+    usual range, which leaves out ``tail_share`` at either end; 0 turns that off.
     """
     store = open_target(spark, target, MODEL)
     purchases = materialize(_purchases(open_warehouse(spark, source)))
     known = purchases.where(F.col("day") < cutoff)
     examples = materialize(_customers_on(known, cutoff - timedelta(HORIZON_DAYS)))
-    model = fit_classifier(examples.withColumn("label", F.expr("double(bought_again)")), list(FEATURES), TERMS)
+    examples = examples.withColumn("label", F.expr("double(bought_again)"))
+    model = fit_classifier(examples, list(FEATURES), TERMS, tail_share)
     save_model(store, MODEL, model)
 
     held_out = predict(model, _customers_on(purchases, cutoff), "repeat_probability")
@@ -59,7 +65,7 @@ def score_customers(warehouse: Warehouse, store: TableStore, day: date) -> DataF
 
 
 def _purchases(warehouse: Warehouse) -> DataFrame:
-    orders = dated(warehouse.live_orders).where("customer_key IS NOT NULL")
+    orders = dated(warehouse.live_orders("customer_key", "purchase_date_key")).where("customer_key IS NOT NULL")
     return orders.select("customer_key", key_date("purchase_date_key").alias("day"), "revenue")
 
 

@@ -10,14 +10,15 @@ from martwright.model.facts import add_date_keys
 from martwright.schemas import DATE_KEYS
 
 
-def calendar_rows(orders: DataFrame) -> DataFrame:
-    """Every day from the first to the last in any stage of any staged order, accepted or not.
-
-    Days of the week count from 1 for Sunday.
-    """
-    bounds = add_date_keys(orders).agg(
+def day_bounds(orders: DataFrame) -> DataFrame:
+    """One row with the ``first_key`` and ``last_key`` among all stages of staged orders, accepted or not."""
+    return add_date_keys(orders).agg(
         F.min(F.least(*DATE_KEYS)).alias("first_key"), F.max(F.greatest(*DATE_KEYS)).alias("last_key")
     )
+
+
+def calendar_rows(bounds: DataFrame) -> DataFrame:
+    """Every day within :func:`day_bounds`. Days of the week count from 1 for Sunday."""
     days = bounds.select(F.explode(F.sequence(key_date("first_key"), key_date("last_key"))).alias("full_date"))
     return days.withColumns(
         {

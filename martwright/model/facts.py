@@ -8,7 +8,8 @@ from martwright.functions.parsing import read_date_key
 from martwright.operators.joins import lookup
 from martwright.schemas import DATE_KEYS, LIFECYCLE
 
-ORDER_COLUMNS = ("order_id", "customer_key", "order_status", *DATE_KEYS)
+HEADER_COLUMNS = ("customer_key", "order_status", *DATE_KEYS)
+ORDER_COLUMNS = ("order_id", *HEADER_COLUMNS)
 
 
 def add_date_keys(orders: DataFrame) -> DataFrame:

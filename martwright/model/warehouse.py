@@ -1,13 +1,14 @@
 """One view of the model for every analysis, whether its tables are stored or still have to be derived."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model.calendar import calendar_rows
+from martwright.model.calendar import calendar_rows, day_bounds
 from martwright.model.dimensions import geolocation_rows, product_rows, with_coordinates
-from martwright.model.facts import ORDER_COLUMNS, item_fact_rows, item_totals, order_headers, payment_fact_rows
+from martwright.model.facts import HEADER_COLUMNS, item_fact_rows, item_totals, order_headers, payment_fact_rows
 from martwright.operators.acceptance import accepted_text, key_verdicts, rejected_rows, type_columns
 from martwright.operators.joins import lookup
 from martwright.schemas import (
@@ -31,6 +32,7 @@ from martwright.schemas import (
     Export,
     Table,
 )
+from martwright.sources.layout import MONTH, Period, with_month
 from martwright.sources.scratch import materialize
 from martwright.sources.staging import Staging
 from martwright.sources.store import TableStore, conform
@@ -43,7 +45,8 @@ class Warehouse:
     """The seven modelled tables, as ``warehouse[table]``, and the views that analyses start from.
 
     A table is read from ``store`` if that holds it and is otherwise derived from ``staging``. Rows are
-    *live* if their order has a status that is not in ``cancelled``; only those count as sales.
+    *live* if their order has a status that is not in ``cancelled``; only those count as sales. The facts hold
+    only what was bought in ``period``.
     """
 
     def __init__(
@@ -51,20 +54,19 @@ class Warehouse:
         staging: Mapping[Export, DataFrame],
         store: TableStore | None = None,
         cancelled: Sequence[str] = CANCELLED,
+        period: Period = Period(),
     ):
         self.staging = staging
         self.store = store
         self.cancelled = list(cancelled)
+        self.period = period
         self._stored = {table for table in MODEL if store is not None and store.holds(table.name)}
         self._tables: dict[Table, DataFrame] = {}
         self._verdicts: dict[Export, DataFrame] = {}
         self._orders: DataFrame | None = None
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table not in self._tables:
-            rows = self.store.read(table.name) if self.is_stored(table) else self._derive(table)
-            self._tables[table] = conform(rows, table)
-        return self._tables[table]
+        return conform(self._rows(table), table)
 
     def is_stored(self, table: Table) -> bool:
         return table in self._stored
@@ -118,26 +120,27 @@ class Warehouse:
     def payments(self) -> DataFrame:
         return self[FACT_PAYMENTS]
 
-    @property
-    def orders(self) -> DataFrame:
-        """The item fact at order grain: the header with ``items``, ``price``, ``freight`` and ``revenue``.
+    def orders(self, *header: str) -> DataFrame:
+        """The item fact at order grain: some ``header`` columns, ``items``, ``price``, ``freight`` and ``revenue``.
 
         Counting these rows replaces a distinct count. Unstored items are summed before they meet their
         order, which makes the join one to one however large an order is.
         """
         if self._orders is not None:
-            return self._orders
-        if self.is_stored(FACT_ITEMS):
-            return self.items.groupBy(*ORDER_COLUMNS).agg(*item_totals())
-        return self.headers.join(self.accepted(ITEMS).groupBy("order_id").agg(*item_totals()), "order_id")
+            orders = self._orders
+        elif self.is_stored(FACT_ITEMS):
+            orders = self.items.groupBy("order_id", *header).agg(*item_totals())
+        else:
+            totals = self.accepted(ITEMS).groupBy("order_id").agg(*item_totals())
+            orders = self.period.select(self.headers).join(totals, "order_id")
+        return orders.drop(*(column for column in HEADER_COLUMNS if column not in header))
 
-    @property
-    def live_orders(self) -> DataFrame:
-        return self.orders.where(self.is_live)
+    def live_orders(self, *header: str) -> DataFrame:
+        return self.orders(*header, "order_status").where(self.is_live)
 
     def keep_orders(self) -> None:
-        """Work out :attr:`orders` now, for a job that runs many analyses at that grain."""
-        self._orders = materialize(self.orders)
+        """Work out :meth:`orders` now, for a job that runs many analyses at that grain."""
+        self._orders = materialize(self.orders(*HEADER_COLUMNS))
 
     def dimension(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the customer, product or seller dimension, under the key name that facts use."""
@@ -150,9 +153,20 @@ class Warehouse:
         return lookup(rows, self.dimension(table, *columns), FACT_KEYS[table], how)
 
     def create_views(self) -> None:
-        """Make the seven tables available to ``spark.sql`` under their names, for questions of one's own."""
+        """Make the seven tables available to ``spark.sql`` under their names, for questions of one's own.
+
+        The facts come with their ``purchase_month``, and a condition on it skips the other months' files.
+        """
         for table in MODEL:
-            self[table].createOrReplaceTempView(table.name)
+            rows = self._rows(table)
+            lacks_month = table.layout and MONTH not in rows.columns
+            (with_month(rows) if lacks_month else rows).createOrReplaceTempView(table.name)
+
+    def _rows(self, table: Table) -> DataFrame:
+        if table not in self._tables:
+            rows = self.store.read(table.name) if self.is_stored(table) else conform(self._derive(table), table)
+            self._tables[table] = self.period.select(rows) if table.layout else rows
+        return self._tables[table]
 
     def _derive(self, table: Table) -> DataFrame:
         staging, accepted = self.staging, self.accepted
@@ -161,7 +175,7 @@ class Warehouse:
             DIM_GEOLOCATION: lambda: geolocation_rows(staging[GEOLOCATION]),
             DIM_CUSTOMERS: lambda: with_coordinates(accepted(CUSTOMERS), "customer", self[DIM_GEOLOCATION]),
             DIM_SELLERS: lambda: with_coordinates(accepted(SELLERS), "seller", self[DIM_GEOLOCATION]),
-            DIM_DATE: lambda: calendar_rows(staging[ORDERS]),
+            DIM_DATE: lambda: calendar_rows(day_bounds(staging[ORDERS])),
             FACT_ITEMS: lambda: item_fact_rows(accepted(ITEMS), self.headers),
             FACT_PAYMENTS: lambda: payment_fact_rows(accepted(PAYMENTS), self.headers),
         }
@@ -171,12 +185,19 @@ class Warehouse:
 Source = str | Warehouse
 
 
-def open_warehouse(spark: SparkSession, source: Source, cancelled: Sequence[str] = CANCELLED) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession,
+    source: Source,
+    cancelled: Sequence[str] = CANCELLED,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> Warehouse:
     """Open a built warehouse or a folder of staged tables. One that is already open is returned as it is.
 
+    With ``first_day`` or ``last_day``, every analysis of it covers only the purchases of that period.
     The result keeps reading the version that was current at this moment, whatever is published later.
     """
     if isinstance(source, Warehouse):
         return source
     store = TableStore(spark, source)
-    return Warehouse(Staging(store), store, cancelled)
+    return Warehouse(Staging(store), store, cancelled, Period(first_day, last_day))

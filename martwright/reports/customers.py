@@ -26,7 +26,7 @@ def customer_acquisition(spark: SparkSession, source: Source) -> DataFrame:
     ``cohort_retention`` counts true first-time buyers.
     """
     return (
-        dated(open_warehouse(spark, source).orders)
+        dated(open_warehouse(spark, source).orders("customer_key", "purchase_date_key"))
         .groupBy(purchase_month())
         .agg(
             F.count_distinct("customer_key").alias("new_customer_acquisitions"),
@@ -45,7 +45,8 @@ def repeat_purchase_segments(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     purchases = F.count_if(warehouse.is_live & F.isnotnull("purchase_date_key"))
-    customers = warehouse.orders.groupBy("customer_key").agg(purchases.alias("purchases"))
+    orders = warehouse.orders("customer_key", "purchase_date_key", "order_status")
+    customers = orders.groupBy("customer_key").agg(purchases.alias("purchases"))
     segment = F.when(F.col("purchases") > 0, band(F.col("purchases"), PURCHASE_BANDS, "11+ purchases"))
     return (
         customers.groupBy(segment.alias("customer_segment"))
@@ -73,7 +74,7 @@ def customer_geography(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     place = ("customer_state", "customer_city", "latitude", "longitude")
-    customers = warehouse.live_orders.groupBy("customer_key").agg(*order_sales())
+    customers = warehouse.live_orders("customer_key").groupBy("customer_key").agg(*order_sales())
     return (
         warehouse.describe(customers, DIM_CUSTOMERS, *place)
         .groupBy(*place)
@@ -99,7 +100,7 @@ def customer_lifetime_value(spark: SparkSession, source: Source, limit: int = 10
     """The customers who have spent the most. ``avg_order_value`` is per item, despite its name."""
     warehouse = open_warehouse(spark, source)
     customers = (
-        dated(warehouse.live_orders)
+        dated(warehouse.live_orders("customer_key", "purchase_date_key"))
         .groupBy("customer_key")
         .agg(*order_sales(), F.max("purchase_date_key").alias("last_purchase"))
     )
@@ -124,7 +125,7 @@ def customer_churn(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
     Days 30, 90 and 180 belong to the later band, whatever the labels suggest.
     """
     customers = (
-        dated(open_warehouse(spark, source).live_orders)
+        dated(open_warehouse(spark, source).live_orders("customer_key", "purchase_date_key"))
         .groupBy("customer_key")
         .agg(F.max("purchase_date_key").alias("last_purchase"))
     )

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import days_between, days_late, days_to_deliver, key_date
 from martwright.functions.money import band, percent, ratio
 from martwright.model.warehouse import Source, open_warehouse
-from martwright.reports.measures import across_bands, order_sales, with_grand_total
+from martwright.reports.measures import across_bands, order_sales, overall
 from martwright.schemas import DATE_KEYS
 
 # The labels of deliveries by days late; a band ends just below its number.
 LATENESS_BANDS = ((0, "Early"), (1, "On Time"), (8, "Late (1-7 days)"))
+DELIVERY_KEYS = ("customer_delivered_date_key", "estimated_delivery_date_key")
 
 
 def order_status_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, items and revenue per status, most orders first. Variant spellings stay apart."""
-    statuses = open_warehouse(spark, source).orders.groupBy("order_status").agg(*order_sales())
+    orders = open_warehouse(spark, source).orders("order_status")
     return (
-        with_grand_total(statuses, "orders")
+        orders.groupBy("order_status")
+        .agg(*order_sales())
+        .withColumn("grand_total", overall(orders, F.count("*")))
         .select(
             "order_status",
             F.col("orders").alias("total_orders"),
@@ -54,7 +57,7 @@ def on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
 
     Items delivered without a promise are in the base but in neither row.
     """
-    delivered = open_warehouse(spark, source).orders.where("customer_delivered_date_key IS NOT NULL")
+    delivered = open_warehouse(spark, source).orders(*DELIVERY_KEYS).where("customer_delivered_date_key IS NOT NULL")
     is_late = F.expr("customer_delivered_date_key > estimated_delivery_date_key")
     return (
         delivered.groupBy(F.when(is_late, "Late").when(~is_late, "On Time").alias("delivery_performance"))
@@ -95,7 +98,7 @@ def shipping_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, items and revenue for each number of days late, longest first. The average is per item."""
     return (
         open_warehouse(spark, source)
-        .orders.where("customer_delivered_date_key > estimated_delivery_date_key")
+        .orders(*DELIVERY_KEYS).where("customer_delivered_date_key > estimated_delivery_date_key")
         .groupBy(days_late().alias("days_late"))
         .agg(*order_sales())
         .select(

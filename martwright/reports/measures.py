@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_name, month_start
 from martwright.functions.money import total
 from martwright.model.facts import item_totals
-from martwright.sources.scratch import materialize
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -53,10 +52,6 @@ def across_bands(measure: Column | str) -> Column:
     return F.sum(measure).over(Window.partitionBy())
 
 
-def with_grand_total(groups: DataFrame, measure: str) -> DataFrame:
-    """Add the ``grand_total`` of a measure to groups whose number the data decides.
-
-    The groups are stored first, so that the total does not cost a second pass over the fact.
-    """
-    groups = materialize(groups)
-    return groups.withColumn("grand_total", groups.agg(F.sum(measure)).scalar())
+def overall(rows: DataFrame, measure: Column) -> Column:
+    """One measure of all rows, to set beside groups whose number the data decides. It reads only what it needs."""
+    return rows.agg(measure).scalar()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import band, percent, ratio, total
 from martwright.model.warehouse import DELIVERED, Source, open_warehouse
 from martwright.operators.joins import lookup
-from martwright.reports.measures import across_bands, payment_totals, with_grand_total
+from martwright.reports.measures import across_bands, overall, payment_totals
 from martwright.schemas import TOTAL
 
 # The labels of payments by value and of orders by number of payments; a band ends just below its number.
@@ -17,9 +17,11 @@ SPLIT_BANDS = ((2, "Single Payment"), (4, "2-3 Payments"))
 def payment_methods(spark: SparkSession, source: Source) -> DataFrame:
     """Use, value and installments of each payment type, highest value first."""
     installments = ratio("sum(payment_installments)", "count(payment_installments)").alias("avg_installments")
-    types = open_warehouse(spark, source).payments.groupBy("payment_type").agg(*payment_totals(), installments)
+    payments = open_warehouse(spark, source).payments
     return (
-        with_grand_total(types, "payments")
+        payments.groupBy("payment_type")
+        .agg(*payment_totals(), installments)
+        .withColumn("grand_total", overall(payments, F.count("*")))
         .select(
             "payment_type",
             F.col("orders").alias("total_orders"),
@@ -80,7 +82,7 @@ def payment_method_risk(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     paid = warehouse.payments.groupBy("order_id", "payment_type").agg(*payment_totals())
     return (
-        lookup(paid, warehouse.orders.select("order_id", "order_status", "items"), "order_id", "left")
+        lookup(paid, warehouse.orders("order_status").select("order_id", "order_status", "items"), "order_id", "left")
         .withColumn("weight", F.coalesce("items", F.lit(1)))
         .groupBy("payment_type")
         .agg(
@@ -105,7 +107,9 @@ def installment_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """
     stated = open_warehouse(spark, source).payments.where("payment_installments IS NOT NULL")
     return (
-        with_grand_total(stated.groupBy("payment_installments").agg(*payment_totals()), "value")
+        stated.groupBy("payment_installments")
+        .agg(*payment_totals())
+        .withColumn("grand_total", overall(stated, total("payment_value")))
         .where("payment_installments > 0")
         .select(
             "payment_installments",

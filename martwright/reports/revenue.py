@@ -13,7 +13,7 @@ from martwright.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, items, price, freight and revenue of each purchase month with sales, newest first."""
-    orders = dated(open_warehouse(spark, source).live_orders)
+    orders = dated(open_warehouse(spark, source).live_orders("purchase_date_key"))
     return (
         orders.groupBy(purchase_month())
         .agg(*order_sales())
@@ -60,32 +60,41 @@ def seller_revenue(spark: SparkSession, source: Source, limit: int = 50) -> Data
 def order_value_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Average order value of every customer, every category and every seller, in one result.
 
-    Each kind of segment is joined to its own dimension only, so an item of an unknown seller still counts
-    for its customer and its category.
+    Each kind of segment needs its own dimension only, so an item of an unknown seller still counts for its
+    customer and its category. All three are summed in one pass over the fact.
     """
     warehouse = open_warehouse(spark, source)
-    customers = warehouse.live_orders.groupBy("customer_key").agg(*order_sales())
-    sellers = warehouse.live_items.groupBy("seller_key").agg(*item_sales())
-    names = (CATEGORY, "product_category_name")
-    categories = warehouse.describe(warehouse.live_items, DIM_PRODUCTS, *names).groupBy(*names).agg(*item_sales())
-    customers = warehouse.describe(customers, DIM_CUSTOMERS, "customer_city")
-    sellers = warehouse.describe(sellers, DIM_SELLERS, "seller_city")
-    segments = (
-        _segment(customers, "by_customer", "customer_key", "customer_city"),
-        _segment(categories, "by_category", *names),
-        _segment(sellers, "by_seller", "seller_key", "seller_city"),
+    segments = f"""stack(
+        3,
+        'by_customer', customer_key, NULL,
+        'by_category', {CATEGORY}, product_category_name,
+        'by_seller', seller_key, NULL
+    ) AS (segment_type, segment_id, original_name)"""
+    sales = (
+        warehouse.describe(warehouse.live_items, DIM_PRODUCTS, CATEGORY, "product_category_name", how="left")
+        .selectExpr("order_id", "price", "freight_value", segments)
+        .where("segment_id IS NOT NULL")
+        .groupBy("segment_type", "segment_id", "original_name")
+        .agg(*item_sales())
     )
-    return stacked(segments).orderBy("segment_type", F.desc("avg_order_value"), "segment_id")
-
-
-def _segment(sales: DataFrame, segment_type: str, segment_id: str, detail: str) -> DataFrame:
-    return sales.select(
-        F.lit(segment_type).alias("segment_type"),
-        F.col(segment_id).alias("segment_id"),
-        F.col(detail).alias("segment_detail"),
-        F.col("orders").alias("order_count"),
-        ratio("revenue", "orders").alias("avg_order_value"),
-        F.col("revenue").alias("total_spend"),
+    parties = stacked(
+        warehouse.dimension(table, f"{party}_city").selectExpr(
+            f"'by_{party}' AS segment_type", f"{party}_key AS segment_id", f"{party}_city AS city", "true AS is_known"
+        )
+        for party, table in (("customer", DIM_CUSTOMERS), ("seller", DIM_SELLERS))
+    )
+    return (
+        sales.join(parties, ["segment_type", "segment_id"], "left")
+        .where("is_known OR segment_type = 'by_category'")
+        .select(
+            "segment_type",
+            "segment_id",
+            F.coalesce("city", "original_name").alias("segment_detail"),
+            F.col("orders").alias("order_count"),
+            ratio("revenue", "orders").alias("avg_order_value"),
+            F.col("revenue").alias("total_spend"),
+        )
+        .orderBy("segment_type", F.desc("avg_order_value"), "segment_id")
     )
 
 

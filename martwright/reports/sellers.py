@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import percent, ratio, total
 from martwright.model.dimensions import CATEGORY
+from martwright.model.facts import item_totals
 from martwright.model.warehouse import DELIVERED, Source, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
 from martwright.reports.measures import item_sales
 from martwright.schemas import DIM_PRODUCTS, DIM_SELLERS
-from martwright.sources.scratch import materialize
 
 SELLER = ("seller_id", "seller_city", "seller_state")
 
@@ -20,8 +20,10 @@ def seller_category_share(spark: SparkSession, source: Source, limit: int = 100)
     A category's revenue includes the sales of unknown sellers, so it is taken before they are dropped.
     """
     warehouse = open_warehouse(spark, source)
-    sales = materialize(_category_sales(warehouse))
-    markets = sales.groupBy(CATEGORY).agg(total("revenue").alias("market"))
+    sales = _category_sales(warehouse)
+    products = warehouse.live_items.groupBy("product_key").agg(*item_totals())
+    products = warehouse.describe(products, DIM_PRODUCTS, CATEGORY)
+    markets = products.groupBy(CATEGORY).agg(total("revenue").alias("market"))
     best_first = (F.desc("revenue"), "seller_id", CATEGORY)
     return (
         warehouse.describe(sales, DIM_SELLERS, *SELLER)

@@ -60,7 +60,7 @@ def trend_breaks(spark: SparkSession, source: Source, threshold_pct: int = 20) -
     )
     status = F.when(revenue_moved, "Significant Shift").when(orders_moved, "Volume Shift").otherwise("Normal")
     return (
-        dated(open_warehouse(spark, source).live_orders)
+        dated(open_warehouse(spark, source).live_orders("customer_key", "purchase_date_key"))
         .groupBy(purchase_month())
         .agg(*order_sales(), F.count_distinct("customer_key").alias("unique_customers"))
         .withColumns({f"{name}_before": F.lag(name).over(by_month) for name in ("revenue", "orders")})
@@ -81,7 +81,7 @@ def trend_breaks(spark: SparkSession, source: Source, threshold_pct: int = 20) -
 
 def _daily_sales(warehouse: Warehouse) -> DataFrame:
     """Sales per purchase day. Names and periods are then worked out once per day, not once per order."""
-    days = warehouse.live_orders.groupBy("purchase_date_key").agg(*order_sales())
+    days = warehouse.live_orders("purchase_date_key").groupBy("purchase_date_key").agg(*order_sales())
     return days.withColumn("day", key_date("purchase_date_key"))
 
 

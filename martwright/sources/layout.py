@@ -2,9 +2,12 @@
 
 Each purchase month is a folder, so a date range skips the other months. Inside a month the rows are
 sorted, so Parquet's column statistics rule out most files for the leading key, and Bloom filters do the
-same for the other lookup keys.
+same for the other lookup keys. Parquet leaves a filter out where a column's dictionary already lists every value.
 """
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -14,6 +17,21 @@ from martwright.schemas import Table
 MONTH = "purchase_month"
 
 
+class Period(NamedTuple):
+    """A range of purchase days, both included. None leaves that end open."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows bought in the period. Of a stored fact, only the folders of its months are opened."""
+        for day, comparison in ((self.first_day, ">="), (self.last_day, "<=")):
+            if day is not None:
+                rows = rows.where(f"purchase_date_key {comparison} {day:%Y%m%d}")
+                rows = rows.where(f"{MONTH} {comparison} {day:%Y%m}") if MONTH in rows.columns else rows
+        return rows
+
+
 def with_month(fact: DataFrame) -> DataFrame:
     """Add the partition column. Rows without a purchase date share the null month."""
     return fact.withColumn(MONTH, key_month("purchase_date_key"))

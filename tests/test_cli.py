@@ -1,6 +1,7 @@
 import pytest
 
 from martwright.cli import jobs, main
+from tests.support import item, order, write_tables
 
 
 def test_options_reach_the_job(spark, sample_warehouse, capsys):
@@ -10,6 +11,15 @@ def test_options_reach_the_job(spark, sample_warehouse, capsys):
     assert "Active" not in printed
 
 
+def test_an_analysis_takes_a_period_and_the_cancelled_statuses(spark, tmp_path, capsys):
+    orders = [order("o1"), order("o2", status="canceled"), order("o3", bought="01-04-18 10:00")]
+    source = write_tables(tmp_path, stg_orders=orders, stg_order_items=[item("o1"), item("o2"), item("o3")])
+    main(["monthly_revenue", source, "--last-day", "2018-03-31", "--cancelled", "cancelled,canceled"])
+    printed = capsys.readouterr().out
+    assert "March" in printed and "11.00" in printed
+    assert "April" not in printed
+
+
 def test_stored_tables_can_be_shown_and_queried(spark, sample_warehouse, capsys):
     main(["show", sample_warehouse, "reconciliation_fact_order_items"])
     main(["sql", sample_warehouse, "SELECT day_name FROM dim_date WHERE date_key = 20180101"])
