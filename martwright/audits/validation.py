@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.audits.lifecycle import calendar_summary
 from martwright.errors import IntegrityError
+from martwright.functions.dates import key_date
 from martwright.functions.money import or_zero
 from martwright.model.calendar import with_calendar_days
 from martwright.operators.acceptance import is_usable, type_columns
@@ -44,12 +45,13 @@ def balance(table: Table, staged: DataFrame, set_aside: DataFrame, stored: DataF
 
 
 def calendar_balance(table: Table, bounds: DataFrame, stored: DataFrame) -> DataFrame:
-    """The days that the staged timestamps span, beside the stored days if they have the same two ends."""
-    same_ends = "min_date <=> date(true_global_min) AND max_date <=> date(true_global_max)"
-    return side_by_side(bounds, calendar_summary(stored)).select(
+    """The days between the staged orders' day bounds, beside the stored days if they have the same two ends."""
+    same_ends = "min_date <=> first_day AND max_date <=> last_day"
+    days = bounds.select(key_date("first_key").alias("first_day"), key_date("last_key").alias("last_day"))
+    return side_by_side(days, calendar_summary(stored)).select(
         F.lit(table.name).alias("table_name"),
         F.lit("days").alias("measure"),
-        or_zero("datediff(true_global_max, true_global_min) + 1").alias("staged"),
+        or_zero("datediff(last_day, first_day) + 1").alias("staged"),
         F.lit(0).cast(TOTAL).alias("set_aside"),
         or_zero(f"if({same_ends}, total_records, NULL)").alias("stored"),
     )

@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.audits.lifecycle import lifecycle_bounds, unmapped_lifecycle_dates
+from martwright.audits.lifecycle import unmapped_lifecycle_dates
 from martwright.audits.reconciliation import cross_fact_mismatches
 from martwright.audits.validation import balance, calendar_balance, imbalances, require_none, rule_breaches
 from martwright.functions.money import total
+from martwright.model.calendar import day_bounds
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
 from martwright.plans.quarantine import keep_verdicts, quarantine_name, write_quarantine
@@ -42,6 +43,9 @@ from martwright.sources.store import TableStore, open_target
 # The tables of one wave are written side by side, and read what earlier waves have stored.
 BUILD_WAVES = ((DIM_PRODUCTS, DIM_GEOLOCATION, DIM_DATE), (DIM_CUSTOMERS, DIM_SELLERS), FACTS)
 
+UNMAPPED_DATES = "unmapped_lifecycle_dates"
+MISMATCHES = "cross_fact_mismatches"
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -130,28 +134,25 @@ def build_tables(staging: Mapping[Export, DataFrame], store: TableStore, tables:
     quarantines = [partial(write_quarantine, warehouse, store, export) for export in exports]
     run_concurrently(spark, [partial(store_tables, warehouse, store, tables), *quarantines])
 
-    checks = [partial(_validate, warehouse, table) for table in tables]
-    checks += [partial(_reconcile, warehouse, store, table) for table in tables]
+    checks = [partial(validate, warehouse, table) for table in tables]
+    checks += [partial(reconcile, warehouse, store, table) for table in tables]
     if DIM_DATE in tables:
-        checks.append(lambda: store.write("unmapped_lifecycle_dates", unmapped_lifecycle_dates(spark, warehouse)))
-    if set(FACTS) <= set(tables):
-        checks.append(lambda: store.write("cross_fact_mismatches", cross_fact_mismatches(spark, warehouse)))
+        checks.append(lambda: store.write(UNMAPPED_DATES, unmapped_lifecycle_dates(spark, warehouse)))
+    if set(FACTS) & set(tables) and all(store.holds(fact.name) for fact in FACTS):
+        checks.append(lambda: store.write(MISMATCHES, cross_fact_mismatches(spark, Warehouse(staging, store))))
     run_concurrently(spark, checks)
 
 
 def open_built(spark: SparkSession, source: str, target: str | None, tables: Sequence[Table]) -> TableStore:
     """The warehouse at ``target``, after building any of ``tables`` that it lacks.
 
-    A warehouse that has no staging yet takes that of ``source``. Without a target, the tables are only a
-    throwaway copy on which to try a merge, so they are stored without quarantine and checks.
+    A warehouse that has no staging yet takes that of ``source``.
     """
     store = open_target(spark, target, "warehouse")
     missing = [table for table in tables if not store.holds(table.name)]
     if not has_staging(store):
         use_staging_of(store, source)
-    if target is None:
-        store_tables(Warehouse(Staging(store)), store, missing)
-    elif missing:
+    if missing:
         build_tables(Staging(store), store, missing)
         store.publish()
     return store
@@ -168,21 +169,28 @@ def table_totals(store: TableStore) -> DataFrame:
     return stacked(totals)
 
 
-def _build_one(spark: SparkSession, source: Source, target: str | None, table: Table) -> DataFrame:
-    store = open_target(spark, target, table.name)
-    build_tables(open_warehouse(spark, source).staging, store, [table])
-    store.publish()
-    return store.read_table(table)
-
-
-def _validate(warehouse: Warehouse, table: Table) -> None:
+def validate(warehouse: Warehouse, table: Table) -> None:
+    """Raise if a table repeats a key, lacks a required value or has a date outside the calendar."""
     require_none(rule_breaches(table, warehouse[table], warehouse[DIM_DATE] if table.date_keys else None))
 
 
-def _reconcile(warehouse: Warehouse, store: TableStore, table: Table) -> None:
+def reconcile(warehouse: Warehouse, store: TableStore, table: Table, bounds: DataFrame | None = None) -> None:
+    """Store a table's reconciliation, and raise unless it adds up. ``bounds`` are the staged days, if known."""
     if table is DIM_DATE:
-        lines = calendar_balance(table, lifecycle_bounds(warehouse.staging[ORDERS]), warehouse[table])
+        bounds = day_bounds(warehouse.staging[ORDERS]) if bounds is None else bounds
+        lines = calendar_balance(table, bounds, warehouse[table])
     else:
         set_aside = store.read(quarantine_name(table.export))
         lines = balance(table, warehouse.staging[table.export], set_aside, warehouse[table])
-    require_none(imbalances(store.write(f"reconciliation_{table.name}", lines)))
+    require_none(imbalances(store.write(reconciliation_name(table), lines)))
+
+
+def reconciliation_name(table: Table) -> str:
+    return f"reconciliation_{table.name}"
+
+
+def _build_one(spark: SparkSession, source: Source, target: str | None, table: Table) -> DataFrame:
+    store = open_target(spark, target, table.name)
+    build_tables(open_warehouse(spark, source).staging, store, [table])
+    store.publish()
+    return store.read_table(table)

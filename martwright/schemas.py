@@ -198,6 +198,10 @@ EXPORTS = (*KEYED_EXPORTS, GEOLOCATION)
 ORDER_UPDATES_SCHEMA = f"update_id bigint, changed_at {TIMESTAMP}, {ORDERS.schema}"
 UPDATE_ORDER = ("changed_at", "update_id")
 EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, source_table string, line_text string"
+LOOKUP_REQUESTS_SCHEMA = (
+    "request_id bigint, customer_keys array<string>, product_keys array<string>, seller_keys array<string>, "
+    "first_date date, last_date date"
+)
 
 PRODUCT_ATTRIBUTES = (
     "product_name_length",

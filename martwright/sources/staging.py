@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from martwright.operators.acceptance import key_values
 from martwright.operators.changes import latest_per_key
-from martwright.schemas import EXPORT_LINES_SCHEMA, EXPORTS, ORDER_UPDATES_SCHEMA, ORDERS, Export
+from martwright.schemas import (
+    EXPORT_LINES_SCHEMA,
+    EXPORTS,
+    LOOKUP_REQUESTS_SCHEMA,
+    ORDER_UPDATES_SCHEMA,
+    ORDERS,
+    Export,
+)
 from martwright.sources.files import Folder
 from martwright.sources.store import TableStore
 
@@ -20,21 +27,37 @@ APPLIED_UPDATES = "applied_updates"
 
 
 class Staging(dict[Export, DataFrame]):
-    """The staged rows of each export in a store, revisions included. Tables are opened on first use."""
+    """The staged rows of each export in a store, revisions included. Tables are opened on first use.
 
-    def __init__(self, store: TableStore):
+    With ``up_to``, later versions' revisions are left out. ``within`` narrows the exports that start with its one
+    column to the stored, distinct values in it, before any revision is laid over them.
+    """
+
+    def __init__(self, store: TableStore, up_to: int | None = None, within: DataFrame | None = None):
         super().__init__()
         self.store = store
+        self._up_to, self._within = up_to, within
         elsewhere = store.notes.get(STAGED_ELSEWHERE)
-        self._origin = Staging(TableStore(store.spark, elsewhere)) if elsewhere else None
+        self._origin = Staging(TableStore(store.spark, elsewhere), within=within) if elsewhere else None
 
     def __missing__(self, export: Export) -> DataFrame:
-        rows = _read(self.store, export.name, export.schema) if self._origin is None else self._origin[export]
+        if self._origin is None:
+            rows = self._narrowed(_read(self.store, export.name, export.schema), export)
+        else:
+            rows = self._origin[export]
         if self.store.holds(_revisions(export)):
-            rows = _revised(rows, self.store.read(_revisions(export)), export)
+            revisions = self._narrowed(self.store.read(_revisions(export)), export)
+            if self._up_to is not None:
+                revisions = revisions.where(F.col("revision") <= self._up_to)
+            rows = _revised(rows, revisions, export)
         self[export] = rows
         return rows
 
+    def _narrowed(self, rows: DataFrame, export: Export) -> DataFrame:
+        if self._within is None or self._within.columns != export.columns[:1]:
+            return rows
+        return rows.join(self._within, export.columns[0], "left_semi")
+
 
 def has_staging(store: TableStore) -> bool:
     """Whether a store has staged tables, or knows where they are."""
@@ -75,6 +98,11 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read(TableStore(spark, folder), "export_lines", EXPORT_LINES_SCHEMA)
 
 
+def read_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches that users have put to the facts, one row per request."""
+    return _read(TableStore(spark, folder), "lookup_requests", LOOKUP_REQUESTS_SCHEMA)
+
+
 def _read(store: TableStore, name: str, schema: str) -> DataFrame:
     if store.holds(name):
         return store.read(name)
