@@ -2,17 +2,38 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import key_date
 from martwright.functions.money import total
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
+from martwright.operators.joins import lookup, narrow_scan
 from martwright.operators.summaries import stacked
 from martwright.plans.build import store_tables
-from martwright.schemas import FACTS, Table
-from martwright.sources.layout import MONTH
+from martwright.schemas import DATE_KEYS, FACT_KEYS, FACTS, Table
+from martwright.sources.layout import MONTH, Period
+from martwright.sources.scratch import materialize
+from martwright.sources.staging import read_lookup_requests
 from martwright.sources.store import TableStore, open_target
 
+# The keys that a request can list, the most selective first.
+REQUEST_KEYS = tuple(FACT_KEYS.values())
+ANSWER_COLUMNS = (
+    "request_id",
+    "table_name",
+    "order_id",
+    "line_number",
+    *REQUEST_KEYS,
+    *DATE_KEYS,
+    "order_status",
+    "price",
+    "freight_value",
+    "payment_type",
+    "payment_installments",
+    "payment_value",
+)
+
 
 def fact_lookup_layout(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store both facts in their lookup layout, and describe each stored month."""
@@ -41,11 +62,79 @@ def find_rows(
     The range is also stated in months, so that only their folders are opened. Keys, such as
     ``seller_key="..."``, reach Parquet as equality filters, which its statistics and Bloom filters answer.
     """
-    rows = store.read(fact.name)
+    rows = Period(first_day, last_day).select(store.read(fact.name))
     for column, value in keys.items():
         rows = rows.where(F.col(column) == value)
-    if first_day is not None:
-        rows = rows.where(f"{MONTH} >= {first_day:%Y%m} AND purchase_date_key >= {first_day:%Y%m%d}")
-    if last_day is not None:
-        rows = rows.where(f"{MONTH} <= {last_day:%Y%m} AND purchase_date_key <= {last_day:%Y%m%d}")
     return rows.select(*fact.columns)
+
+
+def fact_key_lookups(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Answer the ``lookup_requests`` in ``source`` from the facts stored at ``target``.
+
+    If they are not there yet, they are first stored from the staged tables in ``source``.
+    """
+    store = open_target(spark, target, "facts")
+    if missing := [fact for fact in FACTS if not store.holds(fact.name)]:
+        store_tables(Warehouse(open_warehouse(spark, source).staging), store, missing)
+        store.publish()
+    return answer_requests(store, read_lookup_requests(spark, source))
+
+
+def answer_requests(store: TableStore, requests: DataFrame) -> DataFrame:
+    """One row for each request and each row of either fact that meets all of its conditions.
+
+    A request may list ``customer_keys``, ``product_keys`` and ``seller_keys``, and give a ``first_date`` and a
+    ``last_date``; null sets no condition. Payments meet no product or seller list, and a request without any
+    condition finds nothing. Each request is joined on the first list that it has, or else on its months.
+    """
+    # A calendar has at most 1,200 months, which bounds both lists that are collected here.
+    stored_months = stacked(store.read(fact.name).select(MONTH) for fact in FACTS).dropna().distinct()
+    months = [month for (month,) in stored_months.collect()]
+    in_range = F.filter(
+        F.lit(months).cast("array<int>"),
+        lambda month: month.between(*(F.coalesce(_month_of(end), month) for end in ("first_date", "last_date"))),
+    )
+    is_dated = F.expr("first_date IS NOT NULL OR last_date IS NOT NULL")
+    joined_on = F.coalesce(*(F.when(F.isnotnull(f"{key}s"), key) for key in REQUEST_KEYS), F.when(is_dated, MONTH))
+    requests = materialize(
+        requests.dropDuplicates(["request_id"]).withColumns({f"{MONTH}s": in_range, "joined_on": joined_on})
+    )
+    wanted = requests.select("joined_on", F.explode(F.when(is_dated, in_range).otherwise(F.array(F.lit(None)))))
+    months_by_key = {key: [] for key in (*REQUEST_KEYS, MONTH, None)}
+    for key, month in wanted.distinct().collect():
+        months_by_key[key].append(month)
+    return stacked(
+        _matches(store, fact, requests.where(F.col("joined_on") == key), key, months_by_key[key])
+        for fact in FACTS
+        for key in (*(key for key in REQUEST_KEYS if key in fact.columns), MONTH)
+    ).select(*ANSWER_COLUMNS)
+
+
+def _month_of(day: str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _matches(store: TableStore, fact: Table, requests: DataFrame, key: str, months: list[int | None]) -> DataFrame:
+    """The answers from one fact to requests that are joined on ``key``. A null month stands for no date range."""
+
+    def listed(column: str, *kept: Column | str) -> DataFrame:
+        return requests.select("request_id", F.explode(F.array_distinct(f"{column}s")).alias(column), *kept)
+
+    further = REQUEST_KEYS[REQUEST_KEYS.index(key) + 1 :] if key in REQUEST_KEYS else ()
+    asked = listed(key, "first_date", "last_date", *(F.isnull(f"{other}s").alias(f"any_{other}") for other in further))
+    rows = store.read(fact.name)
+    rows = rows if None in months else rows.where(F.col(MONTH).isin(months))
+    rows = rows if key == MONTH else narrow_scan(rows, asked.select(key))
+    found = (
+        rows.withColumn("bought", key_date("purchase_date_key"))
+        .join(asked, key)
+        .where("(first_date IS NULL OR bought >= first_date) AND (last_date IS NULL OR bought <= last_date)")
+    )
+    for other in further:
+        if other in fact.columns:
+            allowed = listed(other, F.lit(True).alias(f"has_{other}"))
+            found = lookup(found, allowed, ["request_id", other], "left").where(f"any_{other} OR has_{other}")
+        else:
+            found = found.where(f"any_{other}")
+    labels = ("request_id", f"'{fact.name}' AS table_name", f"{fact.key[1]} AS line_number")
+    return found.selectExpr(*labels, *fact.columns)

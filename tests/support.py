@@ -3,22 +3,29 @@
 import csv
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from martwright.schemas import EXPORT_LINES_SCHEMA, EXPORTS, ORDER_UPDATES_SCHEMA
+from martwright.schemas import EXPORT_LINES_SCHEMA, EXPORTS, LOOKUP_REQUESTS_SCHEMA, ORDER_UPDATES_SCHEMA
 from martwright.sql_checks import statement
 
 SCHEMAS = {
     **{export.name: export.schema for export in EXPORTS},
     "order_updates": ORDER_UPDATES_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
+    "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
+}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "date": pa.date32(),
+    "array<string>": pa.list_(pa.string()),
 }
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
 
 def order(order_id, customer="c1", status="delivered", bought="01-03-18 10:00", **stages):
@@ -114,7 +121,8 @@ def messy_tables(seed, orders=400):
     maker = _MessMaker(seed, orders)
     tables = maker.exports(range(orders))
     delivery = maker.exports([*range(0, orders, 7), *range(orders, orders + 30)])
-    return {**tables, "order_updates": maker.updates(), "export_lines": maker.lines(delivery)}
+    feeds = {"order_updates": maker.updates(), "export_lines": maker.lines(delivery)}
+    return {**tables, **feeds, "lookup_requests": maker.requests()}
 
 
 def _as_arrow(table):
@@ -167,6 +175,17 @@ class _MessMaker:
             rows.append((update_id, changed_at, *self.order(number)))
         return rows + self.random.sample(rows, 40)
 
+    def requests(self):
+        def keys(letter, highest):
+            listed = [self.text(f"{letter}{self.random.randrange(highest)}") for _ in range(self.random.randrange(30))]
+            return self.random.choice((None, None, listed))
+
+        def end():
+            return self.random.choice((None, date(2017, 9, 1) + timedelta(self.random.randrange(450))))
+
+        rows = [(number, keys("c", 130), keys("p", 130), keys("s", 20), end(), end()) for number in range(120)]
+        return rows + rows[:10] + [(120, None, None, None, date(1600, 1, 1), date.max), (121, [], *[None] * 4)]
+
     def lines(self, tables):
         rows = []
         for table, records in tables.items():

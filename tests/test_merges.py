@@ -1,12 +1,15 @@
 """Incremental jobs must leave exactly what a full build of the merged input would."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import TableStore
 from martwright.plans.build import build_from_staging
 from martwright.plans.delivery import apply_delivery, merge_later_delivery
+from martwright.plans.history import dimension_history
+from martwright.plans.load_audit import reconcile_every_load
 from martwright.plans.order_updates import apply_order_updates, upsert_order_updates
 from martwright.schemas import (
     DIM_DATE,
@@ -18,7 +21,7 @@ from martwright.schemas import (
     ORDER_UPDATES_SCHEMA,
     PAYMENTS,
 )
-from tests.support import assert_same, expected, item, messy_tables, order, stop, tuples, write_tables
+from tests.support import assert_same, expected, in_order, item, messy_tables, order, stop, tuples, write_tables
 
 
 def merged_by_hand(messy, folder):
@@ -104,8 +107,8 @@ def test_deliveries_build_on_each_other_and_survive_a_stop(spark, tmp_path, monk
 def test_applied_updates_equal_a_full_build_of_the_updated_orders(spark, messy, tmp_path):
     tables = {**messy_tables(seed=1), "stg_orders": tuples(expected(messy, "updated_orders"))}
     updated, target = write_tables(tmp_path / "updated", **tables), str(tmp_path / "warehouse")
-    for place in (None, target, target):
-        assert_same(upsert_order_updates(spark, messy, place), expected(updated, "fact_order_items"))
+    for _ in range(2):
+        assert_same(upsert_order_updates(spark, messy, target), expected(updated, "fact_order_items"))
     assert_same(TableStore(spark, target).read_table(DIM_DATE), expected(updated, "dim_date"))
 
 
@@ -127,3 +130,79 @@ def test_an_older_batch_of_updates_does_not_undo_a_newer_one(spark, tmp_path):
     statuses = dict(tuples(store.read_table(FACT_ITEMS).select("order_id", "order_status")))
     assert statuses == {"o1": "delivered", "o2": None}
     assert tuples(store.read_table(DIM_DATE).selectExpr("max(date_key)")) == [(20180502,)]
+
+
+def test_a_feed_writes_what_it_changes_and_is_checked_even_without_a_target(spark, data_dir):
+    fact = upsert_order_updates(spark, str(data_dir / "sf0.01"))
+    files = [name.removeprefix("file://") for name in fact.inputFiles()]
+    merged_rows = sum(pq.read_metadata(name).num_rows for name in files if "/write=v2-" in name)
+    assert 0 < merged_rows < fact.count() / 10
+
+    store = TableStore(spark, files[0].partition(f"/{FACT_ITEMS.name}/")[0])
+    rows = store.read("reconciliation_fact_order_items").where("measure = 'rows'").first()
+    assert rows.stored == fact.count()
+    assert rows.set_aside == store.read("quarantine_stg_order_items").groupBy().sum("row_count").first()[0] > 0
+
+
+def audit_by_hand(load_no, folder):
+    mismatches = expected(folder, "cross_fact_mismatches").num_rows
+    for table, staged, stored, _ in tuples(expected(folder, "reconcile_dimensions")):
+        yield load_no, table, staged, stored, *[None] * 5
+    for audit in ("reconcile_item_fact", "reconcile_payment_fact"):
+        (table, *stored), (_, *staged) = ((*row, None)[:4] for row in sorted(tuples(expected(folder, audit))))
+        yield load_no, table, *(figure for pair in zip(staged, stored) for figure in pair), mismatches
+
+
+def test_the_evidence_follows_every_load_and_each_is_logged_once(spark, messy, tmp_path, monkeypatch):
+    merged, target = merged_by_hand(messy, tmp_path), str(tmp_path / "warehouse")
+    tables = {export.name: tuples(pq.read_table(f"{merged}/{export.name}.parquet")) for export in EXPORTS}
+    final = write_tables(tmp_path / "final", **tables | {"stg_orders": tuples(expected(merged, "updated_orders"))})
+    publish = TableStore.publish
+
+    # The stop comes when the delivery is published but not yet logged.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "publish", lambda store: stop() if store.version == 3 else publish(store))
+        reconcile_every_load(spark, messy, target)
+    wanted = [line for load in enumerate([messy, merged, final], 1) for line in audit_by_hand(*load)]
+    assert in_order(tuples(reconcile_every_load(spark, messy, target))) == in_order(wanted)
+
+    store = TableStore(spark, target)
+    for check in ("cross_fact_mismatches", "unmapped_lifecycle_dates"):
+        assert_same(store.read(check), expected(final, check))
+    set_aside = {
+        (export.name, *line)
+        for export in EXPORTS
+        for line in tuples(store.read(f"quarantine_{export.name}").groupBy("outcome").sum("row_count"))
+    }
+    assert set_aside == {row[:3] for row in tuples(expected(final, "rejected_row_report")) if row[1] != "loaded"}
+    for table in MODEL:
+        counted = store.read(f"reconciliation_{table.name}").where("measure IN ('rows', 'days', 'zip_prefixes')")
+        assert counted.first().stored == expected(final, table.name).num_rows
+
+
+def test_sales_are_credited_to_the_version_valid_at_purchase(spark, tmp_path):
+    delivered = [
+        ("stg_customers", "c1,u1,2,Beta,AA"),
+        ("stg_customers", "c2,u2,1,alfa,AA"),
+        ("stg_customers", "c3,,,,"),
+        ("stg_geolocation", "1,4,4,alfa,AA"),
+    ]
+    days = {"before": "14-10-18 23:59", "on": "15-10-18 00:00", "undated": ""}
+    source = write_tables(
+        tmp_path / "source",
+        stg_customers=[("c1", "u1", "1", "alfa", "AA"), ("c2", "u2", "1", "alfa", "AA")],
+        stg_orders=[order(key, bought=bought) for key, bought in days.items()],
+        stg_order_items=[item(key) for key in days],
+        export_lines=[(f"{table}.csv", number, table, text) for number, (table, text) in enumerate(delivered, 2)],
+    )
+    effective, target = date(2018, 10, 15), str(tmp_path / "warehouse")
+    for _ in range(2):
+        assert in_order(row[1:] for row in tuples(dimension_history(spark, source, target, effective))) == [
+            ("c1", 1, None, effective, False, None, 2, 22),
+            ("c1", 2, effective, None, True, "customer_city,customer_zip_code_prefix", 1, 11),
+            ("c2", 1, None, None, True, None, 0, 0),
+            ("c3", 1, None, None, True, None, 0, 0),
+        ]
+    versions = TableStore(spark, target).read("history_dim_customers").orderBy("customer_id", "version")
+    places = tuples(versions.select("customer_city", "latitude"))
+    assert places == [("alfa", None), ("Beta", None), ("alfa", 4), (None,) * 2]

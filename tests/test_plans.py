@@ -2,15 +2,21 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 
-from martwright import TableStore
+from martwright import TableStore, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
-from martwright.plans.lookups import find_rows
-from martwright.reports.revenue import monthly_revenue, seller_revenue
-from martwright.schemas import FACT_ITEMS
-from tests.support import expected, final_plan, item, order, tuples, write_tables
+from martwright.operators.pairs import candidate_pairs
+from martwright.plans.lookups import answer_requests, find_rows
+from martwright.plans.publish import REPORTS
+from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
+from martwright.schemas import FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA
+from martwright.sources.scratch import materialize
+from martwright.sources.staging import Staging
+from tests.support import expected, final_plan, item, order, tuples, write_rows, write_tables
 
 
 @pytest.fixture
@@ -45,7 +51,73 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_w
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(monthly_revenue(spark, sample_warehouse))
     assert "Not(EqualTo(order_status,cancelled))" in plan
-    assert not re.search("Join|product_key|seller_key", plan)
+    assert "Join" not in plan
+    columns = set(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1]))
+    assert columns == {"order_id", "order_status", "purchase_date_key", "price", "freight_value"}
+
+
+def test_all_segments_come_from_one_derivation_of_the_fact(spark, messy):
+    plan = order_value_by_segment(spark, messy)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[order_id\S*order_item_id", plan)) == 1
+
+
+def test_no_report_writes_a_file_or_changes_the_session(spark, sample_warehouse):
+    session = spark.newSession()
+    before = session.conf.getAll
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    files = set(shared.iterdir())
+    for report in REPORTS:
+        report(session, sample_warehouse)
+    assert set(shared.iterdir()) == files
+    assert session.conf.getAll == before
+
+
+def test_a_period_opens_only_its_months(spark, data_dir, sample_warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    march = {"first_day": date(2018, 3, 1), "last_day": date(2018, 3, 31)}
+    wanted = [row for row in tuples(expected(data_dir / "sf0.01", "monthly_revenue")) if row[:2] == (2018, 3)]
+    for source in (str(data_dir / "sf0.01"), sample_warehouse):
+        report = monthly_revenue(spark, open_warehouse(spark, source, **march))
+        assert tuples(report) == wanted != []
+
+    open_warehouse(spark, sample_warehouse).create_views()
+    viewed = spark.sql("SELECT sum(price) FROM fact_order_items WHERE purchase_month = 201803")
+    request = spark.createDataFrame([(1, None, None, None, *march.values())], LOOKUP_REQUESTS_SCHEMA)
+    for frame in (report, viewed, answer_requests(TableStore(spark, sample_warehouse), request)):
+        assert re.search(r"PartitionFilters: \[[^\]]*= 201803", final_plan(frame))
+
+
+def test_keys_too_varied_for_a_dictionary_get_bloom_filters(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        stg_orders=[order(f"o{n}", customer=f"key {n}") for n in range(500)],
+        stg_order_items=[item(f"o{n}", product=f"key {n}") for n in range(500)],
+    )
+    stored = TableStore(spark, str(tmp_path / "facts")).write_table(FACT_ITEMS, open_warehouse(spark, source).items)
+    (file,) = (name.removeprefix("file://") for name in stored.inputFiles())
+    for column in FACT_ITEMS.layout.bloom_filters:
+        for key, is_absent in (("key 7", False), ("key 7 and a half", True)):
+            probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', '{column}', '{key}')"
+            assert duckdb.sql(probe).fetchall() == [(is_absent,)]
+
+
+def test_a_giant_order_is_split_when_a_merge_derives_it_again(spark, tmp_path, tiny_skew_thresholds):
+    write_rows(tmp_path / "stg_orders.parquet", "stg_orders", [order(f"o{n}") for n in range(99)])
+    items = [item("o0", number, price=str(number)) for number in range(20_000)] + [item(f"o{n}") for n in range(1, 99)]
+    for part in range(8):
+        write_rows(tmp_path / "stg_order_items.parquet" / f"{part}.parquet", "stg_order_items", items[part::8])
+    scope = materialize(spark.range(50).selectExpr("'o' || id AS order_id"))
+    plan = final_plan(Warehouse(Staging(TableStore(spark, str(tmp_path)), within=scope)).items)
+    assert re.search(r"skew=true\).*LeftSemi", plan) and re.search(r"skew=true\).*Inner", plan)
+
+
+def test_the_pairs_of_a_large_basket_are_formed_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "64"})
+    basket = materialize(spark.range(3000).selectExpr("1 AS basket", "id AS item", "3000 AS size", "2 AS anchor"))
+    by_task = candidate_pairs(basket).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in tuples(by_task)]
+    assert sum(counts) == 3000 * 2999 // 2
+    assert max(counts) < sum(counts) / 8
 
 
 def test_a_lookup_prunes_months_and_pushes_its_key_down(spark, data_dir, sample_warehouse, settings):
