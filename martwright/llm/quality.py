@@ -176,13 +176,15 @@ def _cumulative_link_fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood.
 
-    The gaps between thresholds are fitted as logarithms, which keeps the thresholds in order, and the weights
-    in units that even out the curvature between frequent and rare features.
+    The gaps between thresholds are fitted as logarithms, which keeps the thresholds in order. Each parameter is
+    fitted in units of its rough curvature, or rare features would need thousands of iterations to catch up.
     """
-    units = 1 / np.sqrt(1 + np.bincount(matrix.columns, matrix.values**2, width))
+    curvatures = (np.bincount(matrix.columns, matrix.values**2, width) + penalty, [len(levels) / 10])
+    units = 1 / np.sqrt(np.concatenate([*curvatures, np.full(levels.max() - 1, len(levels))]))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return point[:width] * units, np.append(point[width], np.exp(point[width + 1 :].clip(max=50)))
+        weights, lowest, log_gaps = np.split(point * units, [width, width + 1])
+        return weights, np.append(lowest, np.exp(log_gaps.clip(max=50)))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = unpack(point)
@@ -194,7 +196,7 @@ def _cumulative_link_fit(
         by_weight = matrix.transposed_times(upper_pull - lower_pull, width) + penalty * weights / sizes
         by_threshold = np.bincount(levels, lower_pull)[1:] - np.bincount(levels, upper_pull)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps[1:])
-        return penalty * (sizes - 0.5).sum() - np.log(likelihood).sum(), np.append(by_weight * units, by_gap)
+        return penalty * (sizes - 0.5).sum() - np.log(likelihood).sum(), np.append(by_weight, by_gap) * units
 
     weights, gaps = unpack(minimise(objective, np.zeros(width + levels.max()), iterations=120))
     return weights, np.cumsum(gaps)
