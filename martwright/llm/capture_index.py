@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import shuffle_partitions
 from martwright.llm.task_files import TaskFolder
+from martwright.session import shuffle_partitions
 from martwright.sources.files import Folder
 
 MANIFEST = "manifest.json"
@@ -58,7 +58,7 @@ def write_index(captures: DataFrame, location: str, lines_per_block: int = LINES
         yield pa.record_batch({"first_key": [directory[0][0]], "last_key": [directory[-1][1]], "shard": [shard]})
 
     lines = captures.select(F.concat_ws(" ", "url_key", "rest").alias("line"))
-    ordered = lines.repartitionByRange(shuffle_partitions(lines), "line").sortWithinPartitions("line")
+    ordered = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "line").sortWithinPartitions("line")
     shards = ordered.mapInArrow(write_shard, "first_key string, last_key string, shard string").collect()
     folder.create_text(MANIFEST, json.dumps(sorted(shards)))
 
@@ -95,8 +95,8 @@ def search_index(ranges: DataFrame, location: str) -> DataFrame:
 
     wanted = ranges.select("low", "high").repartitionByRange("low").sortWithinPartitions("low")
     blocks = _map_rows(wanted, find_blocks, BLOCK_REQUESTS_SCHEMA)
-    by_block = blocks.repartition(shuffle_partitions(blocks), "shard", "offset").sortWithinPartitions("shard", "offset")
-    return _map_rows(by_block, read_blocks, "url_key string, rest string")
+    by_block = blocks.repartition(shuffle_partitions(blocks.sparkSession), "shard", "offset")
+    return _map_rows(by_block.sortWithinPartitions("shard", "offset"), read_blocks, "url_key string, rest string")
 
 
 def _key(line: str) -> str:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from martwright.llm.frames import broadcast_if_few, identified_texts, stored_result
 from martwright.operators.joins import lookup
-from martwright.session import allow_skew_splitting
 from martwright.sources.scratch import materialize
 
 ASCII_WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -51,7 +50,6 @@ class HashIndex:
 
     def probe(self, rows: DataFrame, proof: str) -> DataFrame:
         """Follow each row's ``key`` through the directory and along its chain, to the entry with the same ``proof``."""
-        allow_skew_splitting(rows.sparkSession)
         routed = _routed(rows, self.directory, self.key_bits - self.global_depth)
         address = ["bucket", "key", proof]
         return lookup(routed, self.entries.select(*address, "keep_id", "group_size"), address, "left")
@@ -72,7 +70,6 @@ def exact_duplicates(
     returned, each time. The index is written to the new folder ``location``; without one it is temporary.
     ``bucket_capacity`` is the number of keys beyond which a bucket splits.
     """
-    allow_skew_splitting(docs.sparkSession)
 
     def store(part: str, rows: DataFrame) -> DataFrame:
         if location is None:
@@ -93,7 +90,7 @@ def exact_duplicates(
         found = HashIndex(directory, entries, depth, key_bits).probe(rows, "content")
         return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
 
-    return stored_result(compute)
+    return stored_result(docs.sparkSession, compute)
 
 
 def drop_exact_duplicates(docs: DataFrame, ignored: str = ASCII_WHITE_SPACE) -> DataFrame:
@@ -106,7 +103,7 @@ def drop_exact_duplicates(docs: DataFrame, ignored: str = ASCII_WHITE_SPACE) ->
         outcomes = exact_duplicates(docs, ignored=ignored).groupBy("doc_id", "text_sha256", "kept").count()
         return outcomes.where("NOT kept OR count > 1").select(_identity("doc_id", "text_sha256"), "kept")
 
-    changed = stored_result(affected)
+    changed = stored_result(docs.sparkSession, affected)
     identity = _identity("doc_id", F.sha2(F.regexp_replace(F.coalesce(docs["text"], F.lit("")), ignored, ""), 256))
     rows = docs.select(identity, F.struct("*").alias("row"))
     untouched = rows.join(broadcast_if_few(changed), "identity", "left_anti")

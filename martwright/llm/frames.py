@@ -4,10 +4,10 @@ import string
 from collections.abc import Callable, Sequence
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.session import allow_skew_splitting
+from martwright.session import SPLIT_SKEWED_JOINS, default_settings, shuffle_partitions
 from martwright.sources.scratch import materialize, scratch_scope
 
 # Rows of a few numbers each: some tens of megabytes in all.
@@ -29,10 +29,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count a stored table of fixed-width rows and mark it for broadcast if it is small.
 
@@ -41,16 +37,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def stored_result(compute: Callable[[], DataFrame]) -> DataFrame:
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns in the shared folder, and free every table that it stored on the way."""
     outside = copy_context()
-    with scratch_scope():
+    with scratch_scope(), default_settings(spark, SPLIT_SKEWED_JOINS):
         return outside.run(materialize, compute())
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is not in the one-column table ``ids``."""
-    allow_skew_splitting(docs.sparkSession)
     unwanted = broadcast_if_few(materialize(ids))
     return docs.join(unwanted, docs[id_column] == unwanted[0], "left_anti")
 
@@ -73,7 +68,7 @@ def rank_by_fraction(rows: DataFrame, within: Sequence[str], ties: Sequence[str]
     however large, into equal parts without sampling. Each block is sorted on its own, and one count per
     block carries the ranks across. ``within`` must not be null, and ``rows`` are evaluated twice.
     """
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     rows, segment = rows.withColumn("block", F.floor(F.col("fraction") * blocks)), [*within, "block"]
     group = Window.partitionBy(*within)
     sizes = rows.groupBy(*segment).count()

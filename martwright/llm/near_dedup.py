@@ -28,7 +28,6 @@ from martwright.llm.minhash import SKETCH_SCHEMA, Resemblance
 from martwright.llm.words import text_slices
 from martwright.operators.graph import both_directions, connected_components
 from martwright.operators.joins import lookup
-from martwright.session import allow_skew_splitting
 from martwright.sources.scratch import materialize
 
 # A tile is two blocks of about this many shingles, where a short document counts as a typical one.
@@ -50,7 +49,6 @@ def near_duplicates(
     row with a null id, which is kept with a null component. Repeated rows count once. An id that is used for
     different texts gets a row for each and may connect their groups.
     """
-    allow_skew_splitting(docs.sparkSession)
     texts = identified_texts(docs)
 
     def compute() -> DataFrame:
@@ -69,7 +67,7 @@ def near_duplicates(
             "doc_id <=> component_id AS kept",
         )
 
-    return stored_result(compute)
+    return stored_result(docs.sparkSession, compute)
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:

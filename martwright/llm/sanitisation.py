@@ -22,7 +22,6 @@ from martwright.llm.frames import broadcast_if_few, identified_texts, stored_res
 from martwright.llm.identifiers import TELLTALE, Mention, find_identifiers
 from martwright.llm.words import UNSPACED_CHARACTER, hash_strings, plain_words, text_slices
 from martwright.operators.joins import lookup
-from martwright.session import allow_skew_splitting
 from martwright.sources.scratch import materialize
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
@@ -81,7 +80,6 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``removed`` throughout that document. A document without an entity has nothing to disclose and is left as it
     is; a null text becomes empty. Every row is counted and returned, whether its id is null or repeated.
     """
-    allow_skew_splitting(docs.sparkSession)
     texts = identified_texts(docs)
 
     def rewritten() -> DataFrame:
@@ -98,7 +96,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return pa.array(np.isin(np.arange(len(texts)), list(policy.mentions(texts)), invert=True))
 
     clean = texts.where(is_clean("text")).withColumn("spans", F.array().cast(SPANS_TYPE))
-    return stored_result(rewritten).unionByName(clean)
+    return stored_result(docs.sparkSession, rewritten).unionByName(clean)
 
 
 def _marks(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:

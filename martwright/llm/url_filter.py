@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from martwright.llm.frames import ascii_lower
 from martwright.llm.urls import url_host, url_path
 from martwright.operators.joins import lookup
-from martwright.session import allow_skew_splitting
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "verdict string, host string, path string"
@@ -30,7 +29,6 @@ def judge_urls(
     ``://``, whose host and path are empty. Rules without a host or a verdict are ignored, and repeated rules
     count once. Every row is judged, whether its id is null or repeated, and each address only once.
     """
-    allow_skew_splitting(pages.sparkSession)
     urls = pages.select(
         F.col(id_column).alias("id"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )

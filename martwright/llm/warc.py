@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.capture_index import LINES_PER_BLOCK, MANIFEST, search_index, write_index
-from martwright.llm.frames import broadcast_if_few, shuffle_partitions, text_or_empty
+from martwright.llm.frames import broadcast_if_few, text_or_empty
 from martwright.llm.task_files import TaskFolder
 from martwright.llm.urls import sort_key
 from martwright.llm.words import SLICE_BYTES, text_slices
 from martwright.operators.joins import lookup
-from martwright.session import allow_skew_splitting
+from martwright.session import shuffle_partitions
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize, scratch_scope
 
@@ -76,7 +76,6 @@ def write_archive(
     folder, moment = Folder(pages.sparkSession, location), (captured_at or datetime.now()).astimezone(timezone.utc)
     if folder.exists(f"index/{MANIFEST}"):
         raise FileExistsError(f"{location} already holds an archive.")
-    allow_skew_splitting(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("text"))
     # SHA-1 collisions can be crafted, so payloads are told apart by SHA-256.
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
@@ -116,11 +115,8 @@ def read_records(captures: DataFrame, location: str) -> DataFrame:
     SHA-1 ``payload_digest``. Raises if a payload does not have the digest that its record states.
     """
     records = Folder(captures.sparkSession, location) / "records"
-    stretch = F.shiftright("offset", 16)
-    in_file_order = captures.repartition(shuffle_partitions(captures), "filename", stretch).sortWithinPartitions(
-        "filename", "offset"
-    )
-    places = in_file_order.select("url", _place().alias("place"), "original")
+    stretches = captures.repartition(shuffle_partitions(captures.sparkSession), "filename", F.shiftright("offset", 16))
+    places = stretches.sortWithinPartitions("filename", "offset").select("url", _place().alias("place"), "original")
     return places.mapInArrow(lambda rows: _read_ranges(rows, records), RECORDS_SCHEMA)
 
 
