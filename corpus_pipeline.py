@@ -62,8 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     def all_but_last() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
         for _, stage in STAGES[:-1]:
-            docs = stored_result(partial(stage, spark, docs, sf_dir))
+            docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
         return docs
 
     _, last = STAGES[-1]
-    return stored_result(lambda: last(spark, all_but_last(), sf_dir))
+    return stored_result(spark, lambda: last(spark, all_but_last(), sf_dir))
