@@ -9,7 +9,6 @@ spacing do not count. The corpus is never shuffled for this: the items go to the
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +20,26 @@ from martwright.llm.frames import broadcast_if_few, identified_texts, text_or_em
 from martwright.llm.words import Words, plain_words, run_hashes, text_slices
 from martwright.sources.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 32 << 20
 SIEVE_BITS = 24
 
 MATCHES_SCHEMA = "doc_id long, text_hash long, item_id long, item_words long, edits long, end_word long"
 
 
 class PieceIndex(NamedTuple):
-    """A block of items. ``pieces`` leads from a piece's hash to the (item, offset) of everywhere it occurs.
+    """A block of items, where item ``i`` is the hashed ``words[bounds[i]:bounds[i + 1]]``, and their pieces.
 
-    ``sieve`` marks the leading bits of those hashes, so that most of a text is passed over without a lookup.
+    ``pieces`` are sorted hashes, and ``origins`` the item and offset of each. ``sieve`` marks the hashes' leading
+    bits, so that most of a text is passed over without a search.
     """
 
     item_ids: list[int | None]
-    items: list[np.ndarray]
-    budgets: list[int]
-    pieces: dict[int, list[tuple[int, int]]]
-    piece_lengths: set[int]
+    words: np.ndarray
+    bounds: np.ndarray
+    budgets: np.ndarray
+    pieces: np.ndarray
+    origins: np.ndarray
+    piece_lengths: list[int]
     sieve: np.ndarray
 
 
@@ -124,21 +126,26 @@ def _identity(docs: DataFrame) -> Column:
 
 
 def _index_pieces(block: pa.Table, error_percent: int) -> PieceIndex:
-    words = plain_words(block["text"].combine_chunks())
-    hashes, runs, pieces = words.hashes(), {}, defaultdict(list)
-    extents = list(pairwise(words.bounds.tolist()))
-    budgets = [(end - start) * error_percent // 100 for start, end in extents]
-    for item, ((start, end), budget) in enumerate(zip(extents, budgets)):
-        cuts = {(end - start) * cut // (budget + 1) for cut in range(budget + 2)}
-        for offset, following in pairwise(sorted(cuts)):
-            length = following - offset
-            if length not in runs:
-                runs[length] = run_hashes(hashes, length)
-            pieces[int(runs[length][start + offset])].append((item, offset))
-    sieve = np.zeros(1 << SIEVE_BITS, bool)
-    sieve[[piece >> (64 - SIEVE_BITS) for piece in pieces]] = True
-    items = [hashes[start:end] for start, end in extents]
-    return PieceIndex(block["item_id"].to_pylist(), items, budgets, dict(pieces), set(runs), sieve)
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in text_slices(block.to_batches()):
+        words = plain_words(batch["text"])
+        hashes.append(words.hashes())
+        sizes.append(np.diff(words.bounds))
+    hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+    bounds, budgets = np.append(0, np.cumsum(sizes)), sizes * error_percent // 100
+
+    items = np.repeat(np.arange(len(sizes)), np.minimum(budgets + 1, sizes))
+    numbers = np.arange(len(items)) - np.searchsorted(items, items)
+    offsets, ends = (sizes[items] * cut // (budgets[items] + 1) for cut in (numbers, numbers + 1))
+    pieces, lengths = np.zeros(len(items), np.uint64), np.unique(ends - offsets).tolist()
+    for length in lengths:
+        own = ends - offsets == length
+        pieces[own] = run_hashes(hashes, length)[(bounds[items] + offsets)[own]]
+
+    sieve, order = np.zeros(1 << SIEVE_BITS, bool), np.argsort(pieces)
+    sieve[pieces >> np.uint64(64 - SIEVE_BITS)] = True
+    origins = np.column_stack([items, offsets])[order]
+    return PieceIndex(block["item_id"].to_pylist(), hashes, bounds, budgets, pieces[order], origins, lengths, sieve)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], index: PieceIndex) -> Iterator[pa.RecordBatch]:
@@ -146,8 +153,9 @@ def _scan(batches: Iterator[pa.RecordBatch], index: PieceIndex) -> Iterator[pa.R
         words = plain_words(batch["text"])
         hashes, rows, found = words.hashes(), [], []
         for (row, item), starts in _piece_hits(words, hashes, index).items():
-            text, pattern = hashes[words.bounds[row] : words.bounds[row + 1]], index.items[item].tolist()
-            edits, end = _verify(pattern, text, starts, index.budgets[item])
+            text = hashes[words.bounds[row] : words.bounds[row + 1]]
+            pattern = index.words[index.bounds[item] : index.bounds[item + 1]].tolist()
+            edits, end = _verify(pattern, text, starts, int(index.budgets[item]))
             if edits <= index.budgets[item]:
                 rows.append(row)
                 found.append((index.item_ids[item], len(pattern), edits, end))
@@ -164,9 +172,11 @@ def _piece_hits(words: Words, hashes: np.ndarray, index: PieceIndex) -> dict[tup
     for length in index.piece_lengths:
         runs = run_hashes(hashes, length)
         places = np.flatnonzero(index.sieve[runs >> np.uint64(64 - SIEVE_BITS)])
+        firsts, ends = (np.searchsorted(index.pieces, runs[places], side) for side in ("left", "right"))
         rows = np.searchsorted(words.bounds, places, side="right") - 1
-        for piece, row, place in zip(runs[places].tolist(), rows.tolist(), (places - words.bounds[rows]).tolist()):
-            for item, offset in index.pieces.get(piece, ()):
+        found = np.column_stack([rows, places - words.bounds[rows], firsts, ends])[firsts < ends]
+        for row, place, first, end in found.tolist():
+            for item, offset in index.origins[first:end].tolist():
                 hits[row, item].add(place - offset)
     return hits
 
