@@ -48,7 +48,7 @@ class Policy:
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.8
-    min_documents: int = 3
+    min_documents: int = 2
     context_words: int = 50
 
     def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
