@@ -69,8 +69,9 @@ def fit_quality_model(
     known = rated.join(texts.select("doc_id"), "doc_id", "left_semi").distinct()
     sample = bounded_sample(known, max_examples, seed, "doc_id", "grade")
     schema = "doc_id long, grade long, features array<int>, values array<float>"
-    examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_example_features, schema).toArrow()
-    return _fit(_in_fixed_order(examples), penalty)
+    examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_example_features, schema)
+    collected = examples.dropDuplicates(["doc_id", "grade"]).toArrow()
+    return _fit(collected.sort_by([("doc_id", "ascending"), ("grade", "ascending")]), penalty)
 
 
 def grade_documents(
@@ -144,12 +145,6 @@ def _example_features(batches):
         yield batch.select(["doc_id", "grade"]).append_column("features", features).append_column("values", values)
 
 
-def _in_fixed_order(examples: pa.Table) -> pa.Table:
-    """One example per document and grade, in an order that does not depend on the partitioning."""
-    keys = np.column_stack([examples["doc_id"].to_numpy(), examples["grade"].to_numpy()])
-    return examples.take(np.unique(keys, axis=0, return_index=True)[1])
-
-
 def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = np.zeros(FEATURES), np.zeros(0)
