@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.llm.decontamination import decontaminate
 from martwright.llm.exact_dedup import drop_exact_duplicates
 from martwright.llm.frames import stored_result
-from martwright.llm.jobs import CLEAN, NEAR_DUPLICATE, SEQUENCE_TOKENS, checked_pieces, model_from_labels, read_table
+from martwright.llm.jobs import CLEAN, SEQUENCE_TOKENS, checked_pieces, model_from_labels, read_table
+from martwright.llm.minhash import Resemblance
 from martwright.llm.near_dedup import drop_near_duplicates
 from martwright.llm.packing import pack_pieces
 from martwright.llm.quality import select_by_quality
@@ -29,8 +30,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATE)
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    return drop_near_duplicates(docs, Resemblance(percent=80, shingle_words=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
