@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from martwright.session import build_session
 from martwright.sources.store import TableStore
 from martwright.streaming.runner import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_PACKAGES = ("sources", "plans", "audits", "reports", "analytics", "streaming", "learning")
 # The jobs in these modules only read the warehouse, which can therefore be narrowed for them.
 ANALYSES = ("martwright.reports", "martwright.analytics", "martwright.learning", "martwright.plans.publish", __name__)
@@ -43,26 +46,35 @@ def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and a source and returns a DataFrame, by name."""
+def jobs() -> Jobs:
+    """Every job of the warehouse, by name."""
     found = {}
     for package in (importlib.import_module(f"martwright.{name}") for name in JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name)).items()
-            found |= {name: member for name, member in members if _is_job(member, entry.name)}
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, rows, master = options.pop("job"), options.pop("rows"), options.pop("master")
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session and a source and return a DataFrame."""
+    return {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+
+
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of the warehouse, and print or store its result."""
+    options = vars(_parser(offered or {**jobs(), "show": show, "sql": sql}).parse_args(arguments))
+    job, rows, master, output = map(options.pop, ("job", "rows", "master", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     spark = build_session(master)
     if "open_cancelled" in options:
         narrowing = {name: options.pop(f"open_{name}") for name in ("cancelled", "first_day", "last_day")}
         options["source"] = open_warehouse(spark, options["source"], **narrowing)
-    job(spark, **options).show(rows, truncate=False)
+    result = job(spark, **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=False)
 
 
 def _is_job(member: object, module: str) -> bool:
@@ -72,10 +84,10 @@ def _is_job(member: object, module: str) -> bool:
     return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**jobs(), "show": show, "sql": sql}.items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -90,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         if job.__module__.startswith(ANALYSES) and parameters[0].annotation == Source:
             _add_warehouse_options(command)
         command.add_argument("--rows", type=int, default=50, help="rows of the result to print (default: 50)")
+        command.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
         command.add_argument("--master", help="Spark master, unless spark-submit sets one")
     return parser
 
