@@ -1,6 +1,7 @@
 """The jobs on the sample corpus, against SQL or against values worked out here."""
 
 import hashlib
+import runpy
 import zlib
 
 import duckdb
@@ -35,6 +36,14 @@ def test_spark_and_sql_agree(spark, sample, job, statement):
     assert_same(job(spark, sample), connection.sql(statement).to_arrow_table())
 
 
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "licence_families", sample, "--output", str(tmp_path / "families")])
+    runpy.run_module("martwright.llm", run_name="__main__")
+    families = dict(tuples(pq.read_table(tmp_path / "families", columns=["doc_id", "family"])))
+    stating = {doc_id for doc_id, text in texts(sample, "documents", "doc_id", "text").items() if "MIT License" in text}
+    assert stating and {doc_id for doc_id, family in families.items() if family == "mit"} == stating
+
+
 def test_shards_describe_every_document(spark, sample):
     payloads = {doc_id: text.encode() for doc_id, text in texts(sample, "documents", "doc_id", "text").items()}
     found = tuples(jobs.mixture_shards(spark, sample))
