@@ -73,7 +73,7 @@ def seller_dispatch_compliance(spark: SparkSession, source: Source) -> DataFrame
     overrun = days_between("limit_date_key", "carrier_delivered_date_key")
     dispatched_late, delivered_late = F.col("overrun") > 0, days_late() > 0
     return (
-        item_fact_rows(warehouse.accepted(ITEMS), warehouse.headers.where(warehouse.is_live))
+        item_fact_rows(warehouse.accepted(ITEMS), warehouse.period.select(warehouse.headers).where(warehouse.is_live))
         .withColumn("limit_date_key", read_date_key("shipping_limit_date"))
         .dropna(subset=["seller_key", "limit_date_key", "carrier_delivered_date_key"])
         .withColumn("overrun", F.greatest(overrun, F.lit(0)))

@@ -43,7 +43,7 @@ def read_export(
         rows = reader.options(**{**strict, **csv_options}).csv(location)
         return rows, rows.count()
 
-    whole_lines, with_breaks = _survey(spark.read.text(location))
+    whole_lines, with_breaks = _count_lines(spark.read.text(location))
     if not with_breaks:
         return reader.csv(location), whole_lines
     has_breaks = F.col("_metadata.file_path").isin(with_breaks)
@@ -100,7 +100,7 @@ def _location(spark: SparkSession, folder: str, export: Export) -> str:
     return exports / (export.name if exports.exists(export.name) else f"{export.name}.csv")
 
 
-def _survey(lines: DataFrame) -> tuple[int, list[str]]:
+def _count_lines(lines: DataFrame) -> tuple[int, list[str]]:
     """The number of rows in the files where each is one line, and the names of the other files."""
     files = (
         lines.where(has_content("value"))
