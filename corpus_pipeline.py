@@ -1,7 +1,8 @@
 """From raw documents to packed training tokens: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the documents that the one before kept. All but the last return them with the columns they came
-with, so stages can be left out or rearranged.
+with, whatever those are called, so stages can be left out or rearranged. Only ``doc_id`` and the whole ``text`` are
+looked at, and no documents in means none out.
 """
 
 from functools import partial
@@ -19,28 +20,43 @@ from martwright.llm.quality import select_by_quality
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones takes for junk or toxic."""
+    """Drop the documents that a model of the labelled ones takes for junk or toxic.
+
+    Null and wordless texts go too. Each row is judged alone, so a null or repeated id makes no difference.
+    """
     model = model_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return select_by_quality(docs, model, min_grade=CLEAN)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space: the longest, then the smallest id, a null id last.
+
+    Null, empty and blank texts are equal to each other, and of a repeated row one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Rows without words or without an id are like no others and stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs, Resemblance(percent=80, shingle_words=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, with up to a fifth of its words edited.
+
+    Null and empty texts stay. Each row is judged alone, so a null or repeated id makes no difference.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is just the end-of-document id. Every row is packed, whether its id is null or repeated.
+    """
     return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
