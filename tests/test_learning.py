@@ -18,7 +18,7 @@ from martwright.learning.recommendations import product_recommendations
 from martwright.learning.repeat_purchase import repeat_purchase_model, score_customers
 from martwright.learning.training import fit_regression, predict
 from martwright.plans.build import store_tables
-from martwright.schemas import FACT_ITEMS, MODEL
+from martwright.schemas import DATE_KEYS, FACT_ITEMS, MODEL
 from tests.support import complete_rows, expected, item, order, payment, stamp, tuples, write_tables
 
 CUTOFF = date(2018, 6, 1)
@@ -57,7 +57,7 @@ def test_late_deliveries_are_told_apart(spark, large, tmp_path):
     assert quality(spark, tmp_path, "late_delivery").area_under_roc == pytest.approx(area, abs=0.002)
 
     risks = score_open_orders(large, TableStore(spark, str(tmp_path)))
-    undelivered = large.live_orders.where("customer_delivered_date_key IS NULL")
+    undelivered = large.live_orders(*DATE_KEYS).where("customer_delivered_date_key IS NULL")
     undelivered = undelivered.dropna(subset=["purchase_date_key", "estimated_delivery_date_key"])
     assert risks.where("late_probability BETWEEN 0 AND 1").count() == undelivered.count() > 0
 
