@@ -1,6 +1,6 @@
 """Word shingles, their MinHash signatures, and the rule by which two documents are linked."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -27,17 +27,15 @@ class Resemblance:
     shingle_words: int = 5
     coordinates: int = 128
     miss_chance: float = 1e-7
+    min_matches: int = field(init=False)
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and self.shingle_words > 0 and self.min_matches > 0):
-            raise ValueError(f"{self} is out of range, or has too few coordinates for its miss chance.")
-
-    @property
-    def min_matches(self) -> int:
-        """The match threshold. Each coordinate agrees with a probability equal to the similarity."""
+        """Work out the match threshold. Each coordinate agrees with a probability equal to the similarity."""
         total, share = self.coordinates, self.percent / 100
         at_most = accumulate(comb(total, k) * share**k * (1 - share) ** (total - k) for k in range(total))
-        return sum(chance <= self.miss_chance for chance in at_most)
+        object.__setattr__(self, "min_matches", sum(chance <= self.miss_chance for chance in at_most))
+        if not (0 < self.percent <= 100 and self.shingle_words > 0 and self.min_matches > 0):
+            raise ValueError(f"{self} is out of range, or has too few coordinates for its miss chance.")
 
     def shingles(self, text: str) -> set[bytes]:
         """The shingles themselves, for confirming a link without relying on any hash."""

@@ -7,12 +7,13 @@ shingle sets confirm it. The lists are never expanded into pairs:
 1. **Prefix.** A document that must collide T times can stay out of its T - 1 longest lists, which is where
    boilerplate ends up. Those lists are only probed, for pairs that met in a shorter one.
 2. **Pivots.** Each member of a list is held against the list's most typical member. That is linear work, and
-   it settles nearly every list, even one with a third of the corpus in it.
-3. **Skip merging.** Where members are not yet known to be connected, the list is cut into tiles of bounded
-   size. A tile counts the collisions of the pairs that could still add a link and skips all others.
+   it settles nearly every member, even of a list with a third of the corpus in it.
+3. **Skip merging.** The lists of one pivot hold much the same documents, so they are merged. Where their members
+   are not yet known to be connected, they are cut into tiles of bounded size. A tile counts the collisions of
+   the pairs that could still add a link and skips all others.
 
-Nothing is capped. Work is quadratic only among documents that are all alike and yet not linked, and the tiles
-spread it over the cluster.
+Nothing is capped. Only a member that its pivot does not link has to be held against the whole list, and the tiles
+spread that work over the cluster.
 """
 
 from collections.abc import Iterator
@@ -33,10 +34,9 @@ from martwright.sources.scratch import materialize
 # A tile is two blocks of about this many shingles, where a short document counts as a typical one.
 BLOCK_SHINGLES = 200_000
 TYPICAL_SHINGLES = 500
-COORDINATES_PER_STEP = 16
+COORDINATES_PER_STEP = 32
 
-TILE = ["key", "low_block", "high_block"]
-SEAT = [*TILE, "block", "doc_id", "label"]
+TILE = ["pivot_id", "low_block", "high_block"]
 
 
 def near_duplicates(
@@ -105,16 +105,21 @@ def _linked_groups(suspects: DataFrame, resemblance: Resemblance, block_shingles
     """Each suspect's ``doc_id`` with the ``smallest`` id that it is connected to."""
     posts = suspects.selectExpr("doc_id", "n_shingles", "oddness", "explode(slice(posted, 1, prefix_size)) AS key")
     pivots = posts.groupBy("key").agg(F.min(F.struct("oddness", "doc_id")).alias("pivot"))
-    followers = materialize(lookup(posts.drop("oddness"), pivots, "key").where("doc_id != pivot.doc_id"))
-    spokes = materialize(_pivot_links(followers.select("doc_id", "pivot").distinct(), suspects, resemblance))
-    labels = materialize(spokes.groupBy("doc_id").agg(F.min("pivot").getField("doc_id").alias("label")))
-    labels = broadcast_if_few(labels)
+    followers = materialize(
+        lookup(posts, pivots, "key")
+        .selectExpr("doc_id", "n_shingles", "pivot.doc_id AS pivot_id", "pivot.oddness")
+        .where("doc_id != pivot_id")
+        .distinct()
+    )
+    spokes = materialize(_pivot_links(followers.drop("n_shingles"), suspects, resemblance))
+    labels = spokes.groupBy("doc_id").agg(F.min_by("pivot_id", F.struct("oddness", "pivot_id")).alias("label"))
+    labels = broadcast_if_few(materialize(labels))
 
     def labelled(rows: DataFrame) -> DataFrame:
         """Documents with the same label are known to be connected."""
         return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
 
-    between_pivots = labelled(labelled(spokes).selectExpr("label AS other", "pivot.doc_id")).select("label", "other")
+    between_pivots = labelled(labelled(spokes).selectExpr("label AS other", "pivot_id AS doc_id")).drop("doc_id")
     from_tiles = _tile_links(_seats(labelled(followers), block_shingles), suspects, resemblance)
     links = between_pivots.where("label != other").unionByName(from_tiles)
     components = connected_components(materialize(both_directions(links, "label", "other").distinct()))
@@ -126,7 +131,7 @@ def _linked_groups(suspects: DataFrame, resemblance: Resemblance, block_shingles
 
 
 def _pivot_links(pairs: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``pivot`` that collide often enough and whose full sets confirm a link."""
+    """Those pairs of ``doc_id`` and ``pivot_id`` that collide often enough and whose full sets confirm a link."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot_shingles = lru_cache(maxsize=1)(resemblance.shingles)
@@ -135,33 +140,32 @@ def _pivot_links(pairs: DataFrame, suspects: DataFrame, resemblance: Resemblance
                 resemblance.holds(resemblance.shingles(text.as_py()), pivot_shingles(pivot_text.as_py()))
                 for text, pivot_text in zip(batch["text"], batch["pivot_text"])
             ]
-            yield batch.select(["doc_id", "pivot"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.drop_columns(["text", "pivot_text"]).filter(pa.array(linked, pa.bool_()))
 
     sides = suspects.select("doc_id", "posted", "text")
     return (
-        pairs.withColumn("pivot_id", F.col("pivot.doc_id"))
-        .join(sides, "doc_id")
+        pairs.join(sides, "doc_id")
         .join(sides.toDF("pivot_id", "pivot_posted", "pivot_text"), "pivot_id")
         .where(F.size(F.array_intersect("posted", "pivot_posted")) >= resemblance.min_matches)
-        .select("doc_id", "pivot", "text", "pivot_text")
+        .select(*pairs.columns, "text", "pivot_text")
         .mapInArrow(confirm, pairs.schema)
     )
 
 
 def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Place the members of unsettled lists in tiles, so that any two with different labels share one.
+    """Place the members of each pivot's merged list in tiles, so that any two with different labels share one.
 
     The members with a list's heaviest label get blocks of their own, which never need to meet each other.
     """
     weight = F.least(F.greatest("n_shingles", F.lit(TYPICAL_SHINGLES)), F.lit(block_shingles))
     lists = (
-        members.groupBy("key", "label")
+        members.groupBy("pivot_id", "label")
         .agg(F.sum(weight).alias("weight"))
-        .groupBy("key")
+        .groupBy("pivot_id")
         .agg(F.max(F.struct("weight", "label")).alias("core"), F.sum("weight").alias("weight"))
         .where("weight > core.weight")
         .selectExpr(
-            "key",
+            "pivot_id",
             "core.label AS core_label",
             f"int(ceil(core.weight / {block_shingles})) AS core_blocks",
             f"int(ceil((weight - core.weight) / {block_shingles})) AS loose_blocks",
@@ -170,69 +174,56 @@ def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
     block = "if(label = core_label, loose_blocks + pmod(hash(doc_id), core_blocks), pmod(hash(doc_id), loose_blocks))"
     partners = "sequence(0, loose_blocks + if(label = core_label, 0, core_blocks) - 1)"
     return (
-        lookup(members, lists, "key")
-        .selectExpr("key", "doc_id", "label", f"{block} AS block", f"explode({partners}) AS partner")
+        lookup(members, lists, "pivot_id")
+        .selectExpr("pivot_id", "doc_id", "label", f"{block} AS block", f"explode({partners}) AS partner")
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*SEAT)
+        .drop("partner")
     )
 
 
 def _tile_links(seats: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Links between a ``label`` and an ``other``. Texts go only to the tiles where they have a candidate partner."""
-    spare = resemblance.coordinates - resemblance.min_matches
-
-    def with_partners(tile: pa.Table) -> pa.Table:
-        return tile.select(SEAT).take(np.union1d(*_colliding_pairs(tile, resemblance, spare)))
+    """Confirmed links between a ``label`` and an ``other``: from each tile, just enough to connect what it can."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         shingles = lru_cache(maxsize=None)(lambda row: resemblance.shingles(tile["text"][row].as_py()))
         labels, links = tile["label"].to_pylist(), []
-        for one, other in zip(*(rows.tolist() for rows in _colliding_pairs(tile, resemblance, spare))):
+        for one, other in zip(*(rows.tolist() for rows in _colliding_pairs(tile, resemblance))):
             kept, merged = labels[one], labels[other]
             if kept != merged and resemblance.holds(shingles(one), shingles(other)):
                 links.append((kept, merged))
                 labels = [kept if label == merged else label for label in labels]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["label", "other"])
 
-    seat_schema = "key long, low_block int, high_block int, block int, doc_id long, label long"
-    needed = seats.join(suspects.drop("text"), "doc_id").groupBy(*TILE).applyInArrow(with_partners, seat_schema)
-    return needed.join(suspects, "doc_id").groupBy(*TILE).applyInArrow(spanning_links, "label long, other long")
+    tiles = seats.join(suspects.select("doc_id", "n_shingles", "posted", "text"), "doc_id").groupBy(*TILE)
+    return tiles.applyInArrow(spanning_links, "label long, other long")
 
 
-def _colliding_pairs(tile: pa.Table, resemblance: Resemblance, spare: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the pairs that differ in at most ``spare`` coordinates, the most alike first.
+def _colliding_pairs(tile: pa.Table, resemblance: Resemblance) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs that reach the match threshold, the most alike first.
 
-    A pair is skipped if it is connected already, if its sizes rule a link out, as soon as it has missed too many
-    lists, or if it also meets in a list of an earlier coordinate, where it is dealt with.
+    A pair is skipped if it is connected already, if its sizes rule a link out, or as soon as it has missed too many
+    lists to reach the threshold.
     """
-    key, low_block, high_block = (tile[name][0].as_py() for name in TILE)
+    low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     blocks, labels, sizes = (tile[name].to_numpy() for name in ("block", "label", "n_shingles"))
     comparable = 100 * np.minimum.outer(sizes, sizes) >= resemblance.percent * np.maximum.outer(sizes, sizes)
     open_pairs = np.outer(blocks == low_block, blocks == high_block) & np.not_equal.outer(labels, labels) & comparable
     one, other = np.nonzero(np.triu(open_pairs) if low_block == high_block else open_pairs)
 
-    values, in_prefix = _coordinate_values(tile, resemblance.coordinates)
-    in_prefix[:, key >> 32 :] = False
-    misses = np.zeros(len(one), np.int64)
+    values, misses = _coordinate_values(tile, resemblance.coordinates), np.zeros(len(one), np.int64)
     for start in range(0, resemblance.coordinates, COORDINATES_PER_STEP):
-        if not len(one):
-            break
         step = slice(start, start + COORDINATES_PER_STEP)
-        collides = values[one, step] == values[other, step]
-        misses += (~collides).sum(axis=1)
-        alive = (misses <= spare) & ~(collides & in_prefix[one, step] & in_prefix[other, step]).any(axis=1)
+        misses += (values[one, step] != values[other, step]).sum(axis=1)
+        alive = resemblance.coordinates - misses >= resemblance.min_matches
         one, other, misses = one[alive], other[alive], misses[alive]
     order = np.argsort(misses, kind="stable")
     return one[order], other[order]
 
 
-def _coordinate_values(tile: pa.Table, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's value at each coordinate, with one of its own where it shares none, and which are in its prefix."""
+def _coordinate_values(tile: pa.Table, coordinates: int) -> np.ndarray:
+    """Each row's value at each coordinate, with a negative one of its own where it shares none."""
     posted = tile["posted"].combine_chunks()
     keys, rows = posted.flatten().to_numpy(), posted.value_parent_indices().to_numpy()
     values = np.repeat(-1 - np.arange(len(tile), dtype=np.int32)[:, None], coordinates, axis=1)
     values[rows, keys >> 32] = keys & 0xFFFFFFFF
-    in_prefix = np.zeros(values.shape, bool)
-    places = np.arange(len(rows)) - posted.offsets.to_numpy()[rows]
-    in_prefix[rows, keys >> 32] = places < tile["prefix_size"].to_numpy()[rows]
-    return values, in_prefix
+    return values
