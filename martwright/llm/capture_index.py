@@ -14,7 +14,7 @@ A lookup is a binary search in the manifest and in one directory, and then a ran
 import gzip
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, islice
 from operator import itemgetter
@@ -108,7 +108,7 @@ def _overlapping(entries: Sequence[Sequence], low: str, high: str) -> Sequence[S
     return entries[bisect_left(entries, low, key=itemgetter(1)) : bisect_left(entries, high, key=itemgetter(0))]
 
 
-def _map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples, in batches of bounded size however many it yields."""
     names = [field.split()[0] for field in schema.split(",")]
 

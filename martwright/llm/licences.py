@@ -27,6 +27,7 @@ NGRAM_SIZES = (1, 2, 3)
 ARTICLES = ["a", "an", "the"]
 EXAMPLES_PER_FAMILY = 200
 PENALTY = 0.02
+MIN_SIMILARITY = 0.8
 
 FINDINGS = pa.list_(
     pa.struct({"line": pa.int64(), "family": pa.string(), "probability": pa.float64(), "similarity": pa.float64()})
@@ -63,7 +64,8 @@ def fit_licence_model(
     sample = bounded_sample(identified_texts(docs), max_background, seed, "doc_id")
     drawn = sorted(line for (line,) in sample.select(F.get(lines, F.pmod(F.hash("text"), F.size(lines)))).collect())
     every_template = [template for family in pairs for template in family]
-    plain = [line for line, own in zip(drawn, _word_pairs(_words(drawn))) if _similarity(own, every_template) < 0.8]
+    similarities = (_similarity(own, every_template) for own in _word_pairs(_words(drawn)))
+    plain = [line for line, similarity in zip(drawn, similarities) if similarity < MIN_SIMILARITY]
 
     texts, labels = _examples(list(templates.values()), plain, random.Random(seed))
     wording = _words([*(text for family in templates.values() for text in family), *LOOKALIKES, *OPENINGS, *ENDINGS])
@@ -77,7 +79,7 @@ def fit_licence_model(
 
 
 def scan_licences(
-    docs: DataFrame, model: LicenceModel, min_probability: float = 0.1, min_similarity: float = 0.8
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.1, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """For each row: ``doc_id``, its likeliest licence ``family``, that one's ``probability``, and all ``findings``.
 

@@ -5,6 +5,7 @@ A text gets one score, the sum of its features' weights. Ordered thresholds cut
 grades share the weights, so the tail probabilities never cross, and one model serves any strictness.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,7 +137,7 @@ def _is_kept(graded: Column, min_probability: float) -> Column:
     return F.coalesce(graded["tail_probability"] >= min_probability, text_or_empty("text").rlike(r"\S"))
 
 
-def _example_features(batches):
+def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         matrix = text_features(batch["text"])
         bounds = np.searchsorted(matrix.rows, np.arange(matrix.height + 1)).astype(np.int32)

@@ -43,6 +43,7 @@ def judge_urls(
 
     rule = F.concat("rule_host", "rule_path")
     precedence = F.struct(F.length(rule), F.length("rule_host"), "verdict", rule.alias("rule"))
+    # Written as an equality, the digest would become part of the join key, which is meant to stay short.
     decisions = (
         _expressions(urls.select("host", "path").distinct(), labels or 1, folders or 0, prefix_bytes)
         .join(filed, "prefix")

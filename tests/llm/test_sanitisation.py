@@ -77,11 +77,13 @@ def test_odd_rows_are_sanitised_one_by_one_and_whole(spark):
     long = f"{'a' * 500_000} {'7' * 500_000}.1.2.3 😀 "
     rows = [(1, None), (2, ""), (None, "1.2.3.4@example.org"), *[(3, f"{long}b@example.org")] * 2]
     found = [(*row[:2], [tuple(span.values()) for span in row[2]]) for row in tuples(sanitise(corpus(spark, rows)))]
+    # The repeated row counts twice, so its two unique words recur beside the address and give it away.
+    spans = [("removed", 0, 500_000), ("removed", 500_001, 1_000_001), ("email", len(long), len(long) + 13)]
     assert in_order(found) == [
         (None, "[EMAIL]", [("email", 0, 19), ("ip", 0, 7)]),
         (1, "", []),
         (2, "", []),
-        *[(3, f"{long}[EMAIL]", [("email", len(long), len(long) + 13)])] * 2,
+        *[(3, "[REMOVED] [REMOVED].1.2.3 😀 [EMAIL]", spans)] * 2,
     ]
     assert sanitise(corpus(spark, [])).count() == 0
 
