@@ -9,7 +9,7 @@ import pytest
 
 from martwright import TableStore, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
-from martwright.operators.pairs import candidate_pairs
+from martwright.operators.pairs import candidate_pairs, recurring_pairs
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
@@ -119,6 +119,9 @@ def test_the_pairs_of_a_large_basket_are_formed_by_many_tasks(spark, settings):
     assert sum(counts) == 3000 * 2999 // 2
     assert max(counts) < sum(counts) / 8
 
+    twins = materialize(spark.range(6000).selectExpr("id % 2 AS basket", "id div 2 AS item"))
+    assert tuples(recurring_pairs(twins).groupBy("baskets").count()) == [(2, sum(counts))]
+
 
 def test_a_lookup_prunes_months_and_pushes_its_key_down(spark, data_dir, sample_warehouse, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
