@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import broadcast_if_few, identified_texts, stored_result
+from martwright.llm.frames import identified_texts, stored_result
 from martwright.llm.identifiers import TELLTALE, Mention, find_identifiers
 from martwright.llm.words import UNSPACED_CHARACTER, hash_strings, plain_words, text_slices
 from martwright.operators.joins import lookup
@@ -110,8 +110,7 @@ def _marks(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
 
     counts = texts.select("text").mapInArrow(lambda batches: _term_counts(batches, policy), "term long, count long")
-    wanted = counts.join(broadcast_if_few(pairs.select("term")), "term", "left_semi")
-    frequencies = wanted.groupBy("term").agg(F.sum("count").alias("with_term"))
+    frequencies = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
 
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.greatest("with_term", "together"))
