@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import broadcast_if_few, identified_texts, text_or_empty
+from martwright.llm.frames import broadcast_if_few, identified_texts, stored_result, text_or_empty
 from martwright.llm.words import Words, plain_words, run_hashes, text_slices
-from martwright.sources.scratch import materialize
 
 BLOCK_BYTES = 32 << 20
 SIEVE_BITS = 24
@@ -80,7 +79,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, error_percent: i
     )
     return (
         docs.select(_identity(docs).alias("identity"))
-        .join(broadcast_if_few(materialize(found)), "identity", "left")
+        .join(broadcast_if_few(stored_result(docs.sparkSession, lambda: found)), "identity", "left")
         .selectExpr(
             "identity.doc_id",
             "n_items IS NOT NULL AS contaminated",
@@ -93,8 +92,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, error_percent: i
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
     """The rows in which no item occurs, with all their columns."""
-    matches = find_matches(docs, benchmark, error_percent)
-    found = broadcast_if_few(materialize(matches.select(F.struct("doc_id", "text_hash").alias("identity")).distinct()))
+    matches = find_matches(docs, benchmark, error_percent).select(F.struct("doc_id", "text_hash").alias("identity"))
+    found = broadcast_if_few(stored_result(docs.sparkSession, matches.distinct))
     return docs.join(found, _identity(docs) == found["identity"], "left_anti")
 
 

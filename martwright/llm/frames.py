@@ -13,6 +13,8 @@ from martwright.sources.scratch import materialize, scratch_scope
 # Rows of a few numbers each: some tens of megabytes in all.
 MAX_BROADCAST_ROWS = 1_000_000
 BLOCKS_PER_PARTITION = 8
+# A batch on its way to Python is held several times over, all outside the heap, and by default has up to 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def identified_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -40,7 +42,7 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns in the shared folder, and free every table that it stored on the way."""
     outside = copy_context()
-    with scratch_scope(), default_settings(spark, SPLIT_SKEWED_JOINS):
+    with scratch_scope(), default_settings(spark, SPLIT_SKEWED_JOINS | SMALL_BATCHES):
         return outside.run(materialize, compute())
 
 

@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import identified_texts, random_fraction, rank_by_fraction
+from martwright.llm.frames import identified_texts, random_fraction, rank_by_fraction, stored_result
 from martwright.llm.tokens import shared_encoder
 from martwright.llm.words import text_slices
-from martwright.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-PLACES_SCHEMA = "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+PLACE_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -71,13 +70,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     dealt out in a seeded random order, and repeated pieces each get a place. Sequences are numbered from 0,
     pattern by pattern, so shuffle them before training. Raises if a length is not from 1 to ``capacity``.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = stored_result(pieces.sparkSession, lambda: pieces.drop("sequence_id", "offset"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}.")
     # Each length adds at most three patterns, and a pattern has fewer than sqrt(2 * capacity) runs.
-    places = stored.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)), PLACES_SCHEMA)
+    places = stored.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
     drawn = stored.select(
         F.struct("*").alias("piece"), "length", random_fraction(seed, "doc_id", "start").alias("fraction")
     )
@@ -132,7 +131,7 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return patterns
 
 
-def _places(patterns: list[Pattern]) -> list[tuple[int, ...]]:
+def _places(patterns: list[Pattern]) -> pa.Table:
     """For each run of each pattern, the ranks of the pieces that fill it and where the first of them goes."""
     places, taken, first_sequence = [], Counter(), 0
     for pattern in sorted(patterns, reverse=True):
@@ -143,4 +142,4 @@ def _places(patterns: list[Pattern]) -> list[tuple[int, ...]]:
             taken[length] = end_rank
             offset += length * repeats
         first_sequence += pattern.sequences
-    return places
+    return pa.table(list(np.array(places, np.int64).reshape(-1, len(PLACE_COLUMNS)).T), PLACE_COLUMNS)
