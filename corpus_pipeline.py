@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.llm.decontamination import decontaminate
 from martwright.llm.exact_dedup import drop_exact_duplicates
-from martwright.llm.frames import stored_result
+from martwright.llm.frames import SMALL_BATCHES, stored_result
 from martwright.llm.jobs import CLEAN, SEQUENCE_TOKENS, checked_pieces, model_from_labels, read_table
 from martwright.llm.minhash import Resemblance
 from martwright.llm.near_dedup import drop_near_duplicates
@@ -24,6 +24,9 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and wordless texts go too. Each row is judged alone, so a null or repeated id makes no difference.
     """
+    # The texts are graded whenever the caller writes the result, so this setting has to outlast the call.
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     model = model_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return select_by_quality(docs, model, min_grade=CLEAN)
 
