@@ -63,14 +63,17 @@ def bounded_sample(rows: DataFrame, size: int, seed: int, *key: str) -> DataFram
     return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, *key).limit(size)
 
 
-def rank_by_fraction(rows: DataFrame, within: Sequence[str], ties: Sequence[str]) -> DataFrame:
+def rank_by_fraction(
+    rows: DataFrame, within: Sequence[str], ties: Sequence[str], share: Column | float = 1
+) -> DataFrame:
     """Replace ``fraction`` by the row's ``rank`` in its group, from 0, and add the group's size as ``peers``.
 
     The fractions are spread evenly over [0, 1], so cutting that range into equal blocks cuts every group,
     however large, into equal parts without sampling. Each block is sorted on its own, and one count per
-    block carries the ranks across. ``within`` must not be null, and ``rows`` are evaluated twice.
+    block carries the ranks across. ``within`` must not be null, and ``rows`` are evaluated twice. Where each
+    group's ``share`` of the rows is known, it saves cutting small groups as finely as large ones.
     """
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    blocks = F.ceil(F.lit(share) * BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     rows, segment = rows.withColumn("block", F.floor(F.col("fraction") * blocks)), [*within, "block"]
     group = Window.partitionBy(*within)
     sizes = rows.groupBy(*segment).count()

@@ -77,11 +77,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}.")
     # Each length adds at most three patterns, and a pattern has fewer than sqrt(2 * capacity) runs.
     places = stored.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
+    shares = places.groupBy("length").agg((F.max("end_rank") / sum(histogram.values())).alias("share"))
     drawn = stored.select(
         F.struct("*").alias("piece"), "length", random_fraction(seed, "doc_id", "start").alias("fraction")
-    )
+    ).join(F.broadcast(shares), "length")
     return (
-        rank_by_fraction(drawn, ["length"], ["piece.doc_id", "piece.start"])
+        rank_by_fraction(drawn, ["length"], ["piece.doc_id", "piece.start"], F.col("share"))
         .join(F.broadcast(places), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
