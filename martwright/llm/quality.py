@@ -71,8 +71,7 @@ def fit_quality_model(
     sample = bounded_sample(known, max_examples, seed, "doc_id", "grade")
     schema = "doc_id long, grade long, features array<int>, values array<float>"
     examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_example_features, schema)
-    collected = examples.dropDuplicates(["doc_id", "grade"]).toArrow()
-    return _fit(collected.sort_by([("doc_id", "ascending"), ("grade", "ascending")]), penalty)
+    return _fit(examples.dropDuplicates(["doc_id", "grade"]).orderBy("doc_id", "grade").toArrow(), penalty)
 
 
 def grade_documents(
@@ -150,18 +149,30 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = np.zeros(FEATURES), np.zeros(0)
     if len(grades) > 1:
-        rows = pc.list_parent_indices(examples["features"]).to_numpy()
-        features, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
-        telling = _evidence(features, levels[rows], np.bincount(levels)) > MIN_EVIDENCE
-        used = telling[features]
-        matrix = SparseRows(len(levels), rows[used], (np.cumsum(telling) - 1)[features[used]], values[used])
+        telling, matrix = _telling_features(examples, levels)
         weights[telling], thresholds = _cumulative_link_fit(matrix, int(telling.sum()), levels, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
-def _evidence(features: np.ndarray, levels: np.ndarray, examples_by_level: np.ndarray) -> np.ndarray:
+def _telling_features(examples: pa.Table, levels: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+    """Which features have enough evidence for a weight, and the examples' values of just those."""
+    features, values = ([row.values.to_numpy() for row in examples[name]] for name in ("features", "values"))
+    present = np.zeros((levels.max() + 1, FEATURES), np.int32)
+    for level, own in zip(levels, features):
+        present[level, own] += 1
+    evidence = [_evidence(part, np.bincount(levels)) for part in np.array_split(present, 16, axis=1)]
+    telling = np.concatenate(evidence) > MIN_EVIDENCE
+    column_of, used = np.cumsum(telling) - 1, [telling[own] for own in features]
+    return telling, SparseRows(
+        len(levels),
+        np.repeat(np.arange(len(levels)), [chosen.sum() for chosen in used]),
+        column_of[np.concatenate([own[chosen] for own, chosen in zip(features, used)])],
+        np.concatenate([own[chosen] for own, chosen in zip(values, used)]),
+    )
+
+
+def _evidence(present: np.ndarray, examples_by_level: np.ndarray) -> np.ndarray:
     """For each feature, the G statistic of the table of its presence by grade."""
-    present = np.stack([np.bincount(features[levels == k], minlength=FEATURES) for k in range(len(examples_by_level))])
     observed = np.stack([present, examples_by_level[:, None] - present])
     expected = observed.sum(axis=1, keepdims=True) * (examples_by_level / examples_by_level.sum())[:, None]
     return 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
