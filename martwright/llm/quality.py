@@ -18,15 +18,19 @@ from martwright.llm.frames import bounded_sample, identified_texts, text_or_empt
 from martwright.llm.linear import SparseRows, minimise, sigmoid
 from martwright.llm.words import hash_strings, slice_bounds, spaced_words, text_slices
 
-FEATURE_BITS = 18
+FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 PUNCTUATION = ".,;:!?\"'()[]"
 # A word's shape is its spelling with each run of capitals, other letters or digits reduced to one sign.
 SHAPE_SIGNS = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"\pN+": "0"}
+# A word's first letters stand in for its stem, so that rare forms of one word pool their evidence in any language.
+STEM_LETTERS = 4
 # Shares are taken as if a text had this many more words, so that no single word decides on a short one.
 SMOOTHING_WORDS = 30
 # A feature gets a weight only if the likelihood-ratio statistic of its presence against the grades exceeds this.
 MIN_EVIDENCE = 10
+# Added to the likelihood of every rating, so that one which is simply wrong cannot pull the weights far.
+RATING_NOISE = 0.01
 
 GRADES_SCHEMA = "expected_grade double, tail_probability double"
 MODEL_SCHEMA = "grades array<long>, thresholds array<double>, weights array<double>"
@@ -56,7 +60,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.03, seed: int = 0
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.1, seed: int = 0
 ) -> QualityModel:
     """Fit the model to the ``docs`` (doc_id, text) that have ``ratings`` (doc_id and a whole-number grade).
 
@@ -71,7 +75,9 @@ def fit_quality_model(
     sample = bounded_sample(known, max_examples, seed, "doc_id", "grade")
     schema = "doc_id long, grade long, features array<int>, values array<float>"
     examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_example_features, schema)
-    return _fit(examples.dropDuplicates(["doc_id", "grade"]).orderBy("doc_id", "grade").toArrow(), penalty)
+    # Where different texts share an id, the same one is taken in every run.
+    chosen = examples.groupBy("doc_id", "grade").agg(F.max(F.struct("features", "values")).alias("example"))
+    return _fit(chosen.orderBy("doc_id", "grade").select("grade", "example.*").toArrow(), penalty)
 
 
 def grade_documents(
@@ -95,16 +101,15 @@ def select_by_quality(
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Hashed words, word shapes and immediate repeats, each as the square root of its share of the words."""
+    """Hashed words, stems, word shapes and immediate repeats, each as the square root of its share of the words."""
     words = spaced_words(texts)
     shapes = words.spellings
     for pattern, sign in SHAPE_SIGNS.items():
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
-    shapes = shapes.dictionary_encode()
-    by_spelling = (
-        hash_strings(pc.utf8_trim(pc.utf8_lower(words.spellings), PUNCTUATION)),
-        ~hash_strings(shapes.dictionary)[shapes.indices.to_numpy()],
-    )
+    bare = pc.utf8_trim(pc.utf8_lower(words.spellings), PUNCTUATION)
+    stems = pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
+    # Each kind takes other bits of the hash, so that a short word and its stem stay two features.
+    by_spelling = [_hashed(forms) >> np.uint64(kind * FEATURE_BITS) for kind, forms in enumerate((bare, stems, shapes))]
     rows = words.owners() << FEATURE_BITS
     cells = [rows | (hashes % FEATURES).astype(np.int64)[words.codes] for hashes in by_spelling]
     # Feature 0 stands for a word that repeats the one before it.
@@ -115,6 +120,11 @@ def text_features(texts: pa.Array) -> SparseRows:
     return SparseRows(len(words), rows, cells % FEATURES, np.sqrt(shares))
 
 
+def _hashed(forms: pa.Array) -> np.ndarray:
+    distinct = forms.dictionary_encode()
+    return hash_strings(distinct.dictionary)[distinct.indices.to_numpy()]
+
+
 def _grades(spark: SparkSession, model: QualityModel, min_grade: int) -> Column:
     shared = spark.sparkContext.broadcast(vars(model))
 
@@ -197,7 +207,7 @@ def _cumulative_link_fit(
         weights, gaps = unpack(point)
         scores, cuts = matrix.times(weights), _with_open_ends(np.cumsum(gaps))
         reached, passed = sigmoid(scores - cuts[levels]), sigmoid(scores - cuts[levels + 1])
-        likelihood = np.maximum(reached - passed, 1e-12)
+        likelihood = reached - passed + RATING_NOISE
         lower_pull, upper_pull = reached * (1 - reached) / likelihood, passed * (1 - passed) / likelihood
         sizes = np.sqrt(weights**2 + 0.25)
         by_weight = matrix.transposed_times(upper_pull - lower_pull, width) + penalty * weights / sizes

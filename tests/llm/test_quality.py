@@ -45,6 +45,16 @@ def test_held_out_grades_are_recovered_with_ordered_thresholds(spark, model):
     assert all(kept == (tail >= 0.5) for _, _, tail, kept in graded)
 
 
+def test_unseen_forms_of_a_word_are_graded_by_their_stem_despite_wrong_ratings(spark):
+    def text(n):
+        return prose(n, 200) + ("" if n % 2 else "".join(f" grumbl{n}{ending}" for ending in ("ed", "ing", "ers")))
+
+    rated = [(n, (n + (n % 25 == 0)) % 2) for n in range(200)]
+    model = fit_quality_model(corpus(spark, [(n, text(n)) for n, _ in rated]), ratings(spark, rated))
+    kept = select_by_quality(corpus(spark, [(n, text(n)) for n in range(1000, 1100)]), model, 1)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1001, 1100, 2))
+
+
 def test_a_fit_ignores_partitioning_and_survives_storage(spark, training, model, tmp_path):
     fit_quality_model(*(rows.repartition(5) for rows in training)).save(spark, str(tmp_path / "model"))
     texts = pa.array([graded_text(7, 2)])
@@ -76,4 +86,4 @@ def test_the_sample_corpus_is_sorted_well_on_labels_held_out(spark, data_dir):
     held_out = graded.join(labels.where("doc_id % 4 = 0"), "doc_id")
     kept_shares = held_out.selectExpr("quality * (2 - toxic) AS grade", "int(kept)").groupBy("grade").avg("kept")
     junk, toxic, clean = (share for _, share in sorted(tuples(kept_shares)))
-    assert junk < 0.02 and toxic < 0.3 and clean > 0.99
+    assert junk < 0.02 and toxic < 0.12 and clean > 0.99
