@@ -7,50 +7,79 @@ buckets split, while the others are pointed at by twice as many slots (Fagin, Ni
 
     <location>/directory   slot, local_depth, bucket (the first key of its range)
     <location>/entries     bucket, key, chain, content, text_sha256, keep_id, group_size
+    <location>/settings    global_depth, ignored, bucket_capacity, key_bits (written last: it completes the index)
 
 Only texts whose key occurs more than once are ever stored or compared, and copies are combined before each
 shuffle, so a text that fills a third of the corpus reaches its bucket's owner as one row.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import broadcast_if_few, identified_texts, stored_result
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_scope
 
 ASCII_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY_BITS = 62
 BUCKET_CAPACITY = 4096
 
 
+class IndexSettings(NamedTuple):
+    """What an index was built with, and every later batch must therefore be keyed with."""
+
+    ignored: str
+    bucket_capacity: int
+    key_bits: int
+
+
 @dataclass(frozen=True)
 class HashIndex:
-    """A stored index. Its directory has ``2 ** global_depth`` slots, over keys of ``key_bits`` bits."""
+    """A stored index. Its directory has ``2 ** global_depth`` slots."""
 
     directory: DataFrame
     entries: DataFrame
     global_depth: int
-    key_bits: int
+    settings: IndexSettings
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, key_bits: int = KEY_BITS) -> "HashIndex":
+    def open(cls, spark: SparkSession, location: str) -> "HashIndex":
+        global_depth, *settings = spark.read.parquet(f"{location}/settings").first()
         directory, entries = (spark.read.parquet(f"{location}/{part}") for part in ("directory", "entries"))
-        return cls(directory, entries, directory.count().bit_length() - 1, key_bits)
+        return cls(directory, entries, global_depth, IndexSettings(*settings))
 
-    def find(self, docs: DataFrame, ignored: str = ASCII_WHITE_SPACE) -> DataFrame:
+    def find(self, docs: DataFrame) -> DataFrame:
         """For each row of a later batch, its ``doc_id`` and the ``keep_id`` of the indexed text equal to it, or null.
 
         The index does not hold the bytes of texts that were unique, so chains are searched by SHA-256 here.
         """
-        rows = _keyed(docs, ignored, self.key_bits).select("doc_id", "key", _sha256())
+        rows = _keyed(docs, self.settings).select("doc_id", "key", _sha256())
         return self.probe(rows, "text_sha256").select("doc_id", "keep_id")
 
+    @scratch_scope()
+    def extended(self, docs: DataFrame, location: str) -> "HashIndex":
+        """Write an index that also holds a later batch to the new folder ``location``, and leave this one as it is.
+
+        A text that is indexed already, as :meth:`find` tells it, keeps its ``keep_id`` and only its group grows. New
+        texts are grouped as in :func:`exact_duplicates`, and the buckets that they overfill split. The entries are
+        rewritten, but no earlier document is read. A batch that is added twice is counted twice.
+        """
+        _, rows = _keys_and_rows(docs, self.settings)
+        known = self.entries.drop("bucket", "chain").withColumn("is_new", F.lit(False))
+        both = known.unionByName(_distinct_texts(rows).withColumn("is_new", F.lit(True)))
+        texts = both.groupBy("key", "text_sha256").agg(
+            F.max("content").alias("content"),
+            F.min_by("keep_id", "is_new").alias("keep_id"),
+            F.sum("group_size").alias("group_size"),
+        )
+        return _build_index(materialize(both.select("key").distinct()), texts, self.settings, location)
+
     def probe(self, rows: DataFrame, proof: str) -> DataFrame:
         """Follow each row's ``key`` through the directory and along its chain, to the entry with the same ``proof``."""
-        routed = _routed(rows, self.directory, self.key_bits - self.global_depth)
+        routed = _routed(rows, self.directory, self.settings.key_bits - self.global_depth)
         address = ["bucket", "key", proof]
         return lookup(routed, self.entries.select(*address, "keep_id", "group_size"), address, "left")
 
@@ -70,24 +99,11 @@ def exact_duplicates(
     returned, each time. The index is written to the new folder ``location``; without one it is temporary.
     ``bucket_capacity`` is the number of keys beyond which a bucket splits.
     """
-
-    def store(part: str, rows: DataFrame) -> DataFrame:
-        if location is None:
-            return materialize(rows)
-        rows.write.parquet(f"{location}/{part}")
-        return docs.sparkSession.read.schema(rows.schema).parquet(f"{location}/{part}")
+    settings = IndexSettings(ignored, bucket_capacity, key_bits)
 
     def compute() -> DataFrame:
-        keyed = _keyed(docs, ignored, key_bits)
-        keys = materialize(keyed.groupBy("key").count())
-        contested = broadcast_if_few(keys.where("count > 1"))
-        content = F.when(F.col("count").isNotNull(), F.col("content")).otherwise("").alias("content")
-        rows = materialize(keyed.join(contested, "key", "left").select("doc_id", "length", "key", _sha256(), content))
-
-        depth, directory = _grow_directory(keys, bucket_capacity, key_bits)
-        directory = store("directory", directory)
-        entries = store("entries", _chained(_routed(_distinct_texts(rows), directory, key_bits - depth)))
-        found = HashIndex(directory, entries, depth, key_bits).probe(rows, "content")
+        keys, rows = _keys_and_rows(docs, settings)
+        found = _build_index(keys, _distinct_texts(rows), settings, location).probe(rows, "content")
         return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
 
     return stored_result(docs.sparkSession, compute)
@@ -114,11 +130,38 @@ def drop_exact_duplicates(docs: DataFrame, ignored: str = ASCII_WHITE_SPACE) ->
     return untouched.unionByName(once).select("row.*")
 
 
-def _keyed(docs: DataFrame, ignored: str, key_bits: int) -> DataFrame:
+def _keyed(docs: DataFrame, settings: IndexSettings) -> DataFrame:
     contents = identified_texts(docs).select(
-        "doc_id", F.length("text").alias("length"), F.regexp_replace("text", ignored, "").alias("content")
+        "doc_id", F.length("text").alias("length"), F.regexp_replace("text", settings.ignored, "").alias("content")
     )
-    return contents.withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - key_bits))
+    return contents.withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - settings.key_bits))
+
+
+def _keys_and_rows(docs: DataFrame, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
+    """The distinct keys, and every row with its key and digest. Only rows that share a key carry their content."""
+    keyed = _keyed(docs, settings)
+    keys = materialize(keyed.groupBy("key").count())
+    contested = broadcast_if_few(keys.where("count > 1"))
+    content = F.when(F.col("count").isNotNull(), F.col("content")).otherwise("").alias("content")
+    return keys, materialize(keyed.join(contested, "key", "left").select("doc_id", "length", "key", _sha256(), content))
+
+
+def _build_index(keys: DataFrame, texts: DataFrame, settings: IndexSettings, location: str | None) -> HashIndex:
+    spark = keys.sparkSession
+
+    def store(part: str, rows: DataFrame) -> DataFrame:
+        if location is None:
+            return materialize(rows)
+        rows.write.parquet(f"{location}/{part}")
+        return spark.read.schema(rows.schema).parquet(f"{location}/{part}")
+
+    depth, directory = _grow_directory(keys, settings.bucket_capacity, settings.key_bits)
+    directory = store("directory", directory)
+    entries = store("entries", _chained(_routed(texts, directory, settings.key_bits - depth)))
+    if location is not None:
+        values = {"global_depth": depth, **settings._asdict()}
+        store("settings", spark.range(1, numPartitions=1).select(*(F.lit(values[name]).alias(name) for name in values)))
+    return HashIndex(directory, entries, depth, settings)
 
 
 def _sha256() -> Column:
@@ -171,7 +214,7 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 def _chained(texts: DataFrame) -> DataFrame:
     """Give each task a range of whole buckets, and number the different texts of each key along its chain."""
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("content")) - 1
+    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("content", "text_sha256")) - 1
     return texts.repartitionByRange("bucket").select(
         "bucket", "key", chain.alias("chain"), "content", "text_sha256", "keep_id", "group_size"
     )

@@ -35,7 +35,7 @@ def test_overfull_buckets_split_and_colliding_keys_are_chained(spark, tmp_path,
     found = exact_duplicates(corpus(spark, rows), str(tmp_path / "index"), bucket_capacity=10, key_bits=9)
     assert in_order(tuples(found)) == by_brute_force(rows)
 
-    index = HashIndex.open(spark, str(tmp_path / "index"), key_bits=9)
+    index = HashIndex.open(spark, str(tmp_path / "index"))
     directory, entries = index.directory.collect(), index.entries.collect()
     depths = {slot.bucket: slot.local_depth for slot in directory}
     assert len(set(depths.values())) > 1 and max(depths.values()) == index.global_depth
@@ -50,6 +50,26 @@ def test_overfull_buckets_split_and_colliding_keys_are_chained(spark, tmp_path,
     assert sorted(tuples(index.find(later))) == [(1000, 0), *((n, None) for n in range(1001, 1040))]
 
 
+def test_a_later_batch_splits_buckets_and_gives_the_index_of_all_rows(spark, tmp_path):
+    def build(name, rows):
+        exact_duplicates(corpus(spark, rows), str(tmp_path / name), ignored="[- ]", bucket_capacity=10, key_bits=9)
+        return HashIndex.open(spark, str(tmp_path / name))
+
+    def contents(index):
+        return sorted(tuples(index.directory)), in_order(tuples(index.entries.drop("chain", "content")))
+
+    early = [(n, f"text {n % 40}") for n in range(50)] + [(None, "nameless")]
+    late = [(100 + n, f"text-{n % 200}") for n in range(250)] + [(900, None), (901, ""), *[(902, "twice")] * 2]
+    first = build("first", early)
+    first.extended(corpus(spark, late), str(tmp_path / "second"))
+    second = HashIndex.open(spark, str(tmp_path / "second"))
+    assert second.global_depth > first.global_depth and first.entries.count() == 41
+    assert contents(second) == contents(build("whole", early + late))
+
+    longer = corpus(spark, [(-1, "t e x t 3"), (-2, "name-less")])
+    assert sorted(tuples(second.extended(longer, str(tmp_path / "third")).find(longer))) == [(-2, None), (-1, 3)]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = corpus(spark, ODD)
     kept = drop_exact_duplicates(docs)
