@@ -8,6 +8,8 @@ import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+ENTRIES_PER_STEP = 1 << 16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -19,10 +21,18 @@ class SparseRows:
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height).astype(float)
+        return self._product(weights, self.columns, self.rows, self.height)
 
     def transposed_times(self, residuals: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * residuals[self.rows], width).astype(float)
+        return self._product(residuals, self.rows, self.columns, width)
+
+    def _product(self, vector: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+        """Summed step by step, so that no temporary array is as large as the matrix."""
+        total = np.zeros(size)
+        for start in range(0, len(self.values), ENTRIES_PER_STEP):
+            step = slice(start, start + ENTRIES_PER_STEP)
+            np.add.at(total, targets[step], self.values[step] * vector.take(sources[step]))
+        return total
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

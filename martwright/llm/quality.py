@@ -6,7 +6,8 @@ grades share the weights, so the tail probabilities never cross, and one model s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -159,26 +160,35 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = np.zeros(FEATURES), np.zeros(0)
     if len(grades) > 1:
-        telling, matrix = _telling_features(examples, levels)
+        telling = _telling_features(examples, levels)
+        matrix = _design_matrix(examples, telling)
         weights[telling], thresholds = _cumulative_link_fit(matrix, int(telling.sum()), levels, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
-def _telling_features(examples: pa.Table, levels: np.ndarray) -> tuple[np.ndarray, SparseRows]:
-    """Which features have enough evidence for a weight, and the examples' values of just those."""
-    features, values = ([row.values.to_numpy() for row in examples[name]] for name in ("features", "values"))
+def _telling_features(examples: pa.Table, levels: np.ndarray) -> np.ndarray:
+    """Whether each feature has enough evidence for a weight."""
     present = np.zeros((levels.max() + 1, FEATURES), np.int32)
-    for level, own in zip(levels, features):
+    for level, own in zip(levels, _lists(examples["features"])):
         present[level, own] += 1
-    evidence = [_evidence(part, np.bincount(levels)) for part in np.array_split(present, 16, axis=1)]
-    telling = np.concatenate(evidence) > MIN_EVIDENCE
-    column_of, used = np.cumsum(telling) - 1, [telling[own] for own in features]
-    return telling, SparseRows(
-        len(levels),
-        np.repeat(np.arange(len(levels)), [chosen.sum() for chosen in used]),
-        column_of[np.concatenate([own[chosen] for own, chosen in zip(features, used)])],
-        np.concatenate([own[chosen] for own, chosen in zip(values, used)]),
-    )
+    parts = np.array_split(present, 64, axis=1)
+    return np.concatenate([_evidence(part, np.bincount(levels)) > MIN_EVIDENCE for part in parts])
+
+
+def _design_matrix(examples: pa.Table, telling: np.ndarray) -> SparseRows:
+    """The examples' values of just the telling features, filled in row by row so that they are held only once."""
+    sizes = [telling[own].sum() for own in _lists(examples["features"])]
+    rows, column_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(telling, dtype=np.int32) - 1
+    columns, values = np.empty(len(rows), np.int32), np.empty(len(rows), np.float32)
+    spans = starmap(slice, pairwise([0, *np.cumsum(sizes)]))
+    for span, own, shares in zip(spans, _lists(examples["features"]), _lists(examples["values"])):
+        chosen = telling[own]
+        columns[span], values[span] = column_of[own[chosen]], shares[chosen]
+    return SparseRows(len(sizes), rows, columns, values)
+
+
+def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (row.values.to_numpy() for row in column)
 
 
 def _evidence(present: np.ndarray, examples_by_level: np.ndarray) -> np.ndarray:
@@ -196,7 +206,8 @@ def _cumulative_link_fit(
     The gaps between thresholds are fitted as logarithms, which keeps the thresholds in order. Each parameter is
     fitted in units of its rough curvature, or rare features would need thousands of iterations to catch up.
     """
-    curvatures = (np.bincount(matrix.columns, matrix.values**2, width) + penalty, [len(levels) / 10])
+    squares = replace(matrix, values=matrix.values**2).transposed_times(np.ones(matrix.height), width)
+    curvatures = (squares + penalty, [len(levels) / 10])
     units = 1 / np.sqrt(np.concatenate([*curvatures, np.full(levels.max() - 1, len(levels))]))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
