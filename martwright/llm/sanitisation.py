@@ -4,6 +4,9 @@ Masking an email address is of little use if its owner's rare surname stays besi
 share p of the documents carries ``-log p`` of information, and a term discloses as much of that as their pointwise
 mutual information. Both are estimated from the whole corpus. A term that discloses too much is replaced by a
 broader one, or removed if that one discloses too much as well.
+
+Most identifiers are in a single document. Their mutual information with a term is then the term's own information
+in the corpus, so one meeting counts against a rare word and never against a common one.
 """
 
 from bisect import bisect_left
@@ -40,15 +43,14 @@ class Policy:
     """What to protect, and how strictly.
 
     Every identifier is an entity, and so is each phrase in ``protected``, in any case. A term co-occurs with an
-    entity if it stands within ``context_words`` of it. It is revealing if it does so in at least ``min_documents``
-    and discloses at least the share ``max_disclosure`` of the entity's information. ``broader`` maps terms in
+    entity if it stands within ``context_words`` of it. It is revealing if it discloses at least the share
+    ``max_disclosure`` of the entity's information, however seldom the two meet. ``broader`` maps terms in
     lower case to their generalisations; any other term is generalised to its first letters.
     """
 
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.8
-    min_documents: int = 2
     context_words: int = 50
 
     def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
@@ -102,12 +104,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _marks(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     """For each ``row_hash``, the hashes of the terms and broader terms that are ``revealing`` in it."""
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    recurring = lookup(contexts, entities.where(F.col("with_entity") >= policy.min_documents), "entity")
-    nearby = materialize(recurring).select(
+    nearby = materialize(lookup(contexts, entities, "entity")).select(
         "row_hash", "entity", "with_entity", F.explode(F.array_union("terms", "broader")).alias("term")
     )
     pairs = nearby.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
 
     counts = texts.select("text").mapInArrow(lambda batches: _term_counts(batches, policy), "term long, count long")
     frequencies = counts.groupBy("term").agg(F.sum("count").alias("with_term"))

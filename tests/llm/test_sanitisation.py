@@ -54,6 +54,14 @@ def test_terms_are_generalised_or_removed_as_far_as_they_disclose(spark):
     assert all(found[n].text == texts[n] and not found[n].spans for n in range(4, 305))
 
 
+def test_a_rare_name_gives_away_an_identifier_that_it_meets_only_once(spark):
+    texts = ["Write to Zybart at q@example.org.", "Write to Vexmoor at v@example.org.", "Write to v@example.org."]
+    texts += ["Write to us at home."] * 100
+    found = {row.doc_id: row.text for row in sanitise(corpus(spark, enumerate(texts))).collect()}
+    assert found[0] == found[1] == "Write to [REMOVED] at [EMAIL]."
+    assert found[2] == "Write to [EMAIL]."
+
+
 def test_marked_terms_equal_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("martwright.llm.frames.MAX_BROADCAST_ROWS", 0)
     bodies = [f"{prose(n % 9, 3) if n % 3 == 0 else ''} {prose(100 + n, 14)}".split() for n in range(300)]
@@ -63,10 +71,10 @@ def test_marked_terms_equal_brute_force(spark, as_if_large, monkeypatch):
 
     def reveals(entity, term):
         shared, information = together[entity, term], math.log(300 / with_entity[entity])
-        return shared >= 2 and information + math.log(shared / with_term[term]) >= 0.55 * information
+        return shared >= 1 and information + math.log(shared / with_term[term]) >= 0.55 * information
 
     texts = [" ".join([entities.get(n, ""), *body]) for n, body in enumerate(bodies)]
-    policy = Policy(max_disclosure=0.55, min_documents=2, context_words=10)
+    policy = Policy(max_disclosure=0.55, context_words=10)
     rows = sanitise(corpus(spark, enumerate(texts)), policy).collect()
     marked = {(row.doc_id, texts[row.doc_id][span.start : span.end]) for row in rows for span in row.spans[1:]}
     assert marked == {(n, term) for n, entity in entities.items() for term in bodies[n][:10] if reveals(entity, term)}
@@ -77,7 +85,7 @@ def test_odd_rows_are_sanitised_one_by_one_and_whole(spark):
     long = f"{'a' * 500_000} {'7' * 500_000}.1.2.3 😀 "
     rows = [(1, None), (2, ""), (None, "1.2.3.4@example.org"), *[(3, f"{long}b@example.org")] * 2]
     found = [(*row[:2], [tuple(span.values()) for span in row[2]]) for row in tuples(sanitise(corpus(spark, rows)))]
-    # The repeated row counts twice, so its two unique words recur beside the address and give it away.
+    # The two long words occur nowhere but beside the address, so they give it away.
     spans = [("removed", 0, 500_000), ("removed", 500_001, 1_000_001), ("email", len(long), len(long) + 13)]
     assert in_order(found) == [
         (None, "[EMAIL]", [("email", 0, 19), ("ip", 0, 7)]),
