@@ -9,8 +9,6 @@ Most identifiers are in a single document. Their mutual information with a term
 in the corpus, so one meeting counts against a rare word and never against a common one.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -34,8 +32,7 @@ STEM_LETTERS = 2
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
-CONTEXTS = pa.list_(pa.struct({"entity": pa.int64(), "terms": pa.list_(pa.int64()), "broader": pa.list_(pa.int64())}))
-CONTEXTS_TYPE = "array<struct<entity: long, terms: array<long>, broader: array<long>>>"
+HASHES = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -43,7 +40,7 @@ class Policy:
     """What to protect, and how strictly.
 
     Every identifier is an entity, and so is each phrase in ``protected``, in any case. A term co-occurs with an
-    entity if it stands within ``context_words`` of it. It is revealing if it discloses at least the share
+    entity if it stands anywhere in the same document. It is revealing if it discloses at least the share
     ``max_disclosure`` of the entity's information, however seldom the two meet. ``broader`` maps terms in
     lower case to their generalisations; any other term is generalised to its first letters.
     """
@@ -51,7 +48,6 @@ class Policy:
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.8
-    context_words: int = 50
 
     def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
         """The entities of each text that has any, by the text's number."""
@@ -78,18 +74,18 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row: ``doc_id``, the sanitised ``text``, and the ``spans`` (kind, start, end) that were changed.
 
     Spans count code points of the original text and are ordered by start, then identifiers by kind. An entity
-    becomes its kind in brackets, such as ``[EMAIL]``. A term that reveals it nearby is ``generalised`` or
+    becomes its kind in brackets, such as ``[EMAIL]``. A term that reveals it is ``generalised`` or
     ``removed`` throughout that document. A document without an entity has nothing to disclose and is left as it
     is; a null text becomes empty. Every row is counted and returned, whether its id is null or repeated.
     """
     texts = identified_texts(docs)
 
     def rewritten() -> DataFrame:
-        schema = f"doc_id long, text string, contexts {CONTEXTS_TYPE}"
-        exposed = texts.mapInArrow(lambda batches: _with_contexts(batches, policy), schema)
+        schema = "doc_id long, text string, entities array<long>, terms array<long>, joined array<long>"
+        exposed = texts.mapInArrow(lambda batches: _with_terms(batches, policy), schema)
         exposed = materialize(exposed.withColumn("row_hash", F.xxhash64("doc_id", "text")))
-        marks = _marks(exposed.select("row_hash", F.inline("contexts")), texts, policy)
-        marked = lookup(exposed.drop("contexts"), marks, "row_hash", "left")
+        marks = _marks(exposed, texts, policy)
+        marked = lookup(exposed.select("doc_id", "text", "row_hash"), marks, "row_hash", "left")
         schema = f"doc_id long, text string, spans {SPANS_TYPE}"
         return marked.mapInArrow(lambda batches: _rewrite(batches, policy), schema)
 
@@ -101,26 +97,46 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return stored_result(docs.sparkSession, rewritten).unionByName(clean)
 
 
-def _marks(contexts: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``row_hash``, the hashes of the terms and broader terms that are ``revealing`` in it."""
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    nearby = materialize(lookup(contexts, entities, "entity")).select(
-        "row_hash", "entity", "with_entity", F.explode(F.array_union("terms", "broader")).alias("term")
-    )
-    pairs = nearby.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"))
+def _marks(exposed: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``row_hash``, the hashes of the terms and broader terms that are ``revealing`` in it.
+
+    A term meets an entity in at most all of the entity's documents. One whose own frequency is above the entity's
+    ``ceiling`` would disclose too little even then, so it is left out before any pairs are formed.
+    """
+    information = F.log(texts.count() / F.col("with_entity"))
+    ceiling = F.ceil(F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information))
+    entities = materialize(_entities(exposed).where(information > 0).withColumn("ceiling", ceiling))
+    ceilings = entities.groupBy("row_hash").agg(F.max("ceiling").alias("ceiling"))
+    terms = lookup(exposed, ceilings, "row_hash").select("row_hash", "ceiling", F.explode("terms").alias("term"))
 
     counts = texts.select("text").mapInArrow(lambda batches: _term_counts(batches, policy), "term long, count long")
-    frequencies = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
+    joined = exposed.select(F.explode("joined").alias("term"), F.lit(1).alias("count"))
+    frequencies = counts.unionByName(joined).groupBy("term").agg(F.sum("count").alias("with_term"))
 
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.greatest("with_term", "together"))
-    revealing = lookup(pairs, frequencies, "term", "left").where(
-        (information > 0) & (mutual_information >= policy.max_disclosure * information)
-    )
-    found = nearby.join(revealing, ["entity", "term"], "left_semi")
+    rare_enough = F.col("with_term") <= F.col("ceiling")
+    rare = lookup(terms, frequencies, "term").where(rare_enough).drop("ceiling")
+    candidates = materialize(rare.join(entities, "row_hash").where(rare_enough).drop("ceiling"))
+
+    pairs = candidates.groupBy("entity", "with_entity", "term", "with_term").agg(F.count("*").alias("together"))
+    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
+    revealing = pairs.where(mutual_information >= policy.max_disclosure * information)
+    found = candidates.join(revealing, ["entity", "term"], "left_semi")
     return found.groupBy("row_hash").agg(F.collect_set("term").alias("revealing"))
 
 
+def _entities(exposed: DataFrame) -> DataFrame:
+    """Each ``row_hash`` with each ``entity`` that it holds, and that one's number of rows as ``with_entity``.
+
+    Entities that are in the very same rows are disclosed by the same terms, so one stands for them all. A list of
+    thousands of addresses then forms as few pairs as a single one.
+    """
+    held = exposed.select("row_hash", F.explode("entities").alias("entity"))
+    fingerprint = F.sum(F.col("row_hash").cast("decimal(38, 0)"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), fingerprint.alias("fingerprint"))
+    unlike = entities.groupBy("with_entity", "fingerprint").agg(F.min("entity").alias("entity"))
+    return lookup(held, unlike.drop("fingerprint"), "entity").distinct()
+
+
 def _hashes(terms: pa.Array) -> np.ndarray:
     return hash_strings(terms).view(np.int64)
 
@@ -135,21 +151,34 @@ def _free_terms(text: str, mentions: list[Mention]) -> tuple[list[tuple[int, int
     return [m.span() for m in matches], pc.utf8_lower(pa.array([m[0] for m in matches], pa.string()))
 
 
-def _with_contexts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """The rows that have entities, with the distinct terms around each entity and the broader forms of those."""
+def _with_broader(terms: pa.Array, policy: Policy) -> np.ndarray:
+    """The distinct hashes of some terms and of their broader forms."""
+    distinct = terms.unique()
+    return _hashes(pa.concat_arrays([distinct, policy.generalise(distinct)]).unique())
+
+
+def _with_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """The rows that have ``entities``, with those and all their distinct ``terms``, broader forms included.
+
+    Words inside an entity are among the terms, because they count towards a term's frequency as well. The terms
+    that are ``joined`` to an entity without a break are listed once more, as ``_term_counts`` does not see them.
+    """
     for batch in text_slices(batches):
-        found, contexts = policy.mentions(batch["text"]), []
-        for row, mentions in found.items():
-            places, terms = _free_terms(batch["text"][row].as_py(), mentions)
-            near, reach = defaultdict(set), policy.context_words
-            for mention in mentions:
-                at = bisect_left(places, (mention.start,))
-                near[f"{mention.kind} {mention.value}"].update(range(max(at - reach, 0), min(at + reach, len(places))))
-            contexts.append([])
-            for entity, positions in zip(_hashes(pa.array(list(near))).tolist(), near.values()):
-                around = terms.take(pa.array(list(positions), pa.int64())).unique()
-                contexts[-1].append((entity, _hashes(around), _hashes(policy.generalise(around))))
-        yield batch.take(pa.array(list(found), pa.int64())).append_column("contexts", pa.array(contexts, CONTEXTS))
+        found, columns = policy.mentions(batch["text"]), {"entities": [], "terms": [], "joined": []}
+        if not found:
+            continue
+        exposed = batch.take(pa.array(list(found), pa.int64()))
+        words = plain_words(exposed["text"])
+        for text, mentions, codes in zip(exposed["text"], found.values(), np.split(words.codes, words.bounds[1:-1])):
+            whole = _with_broader(words.spellings.take(codes), policy)
+            free = _with_broader(_free_terms(text.as_py(), mentions)[1], policy)
+            names = pa.array([f"{mention.kind} {mention.value}" for mention in mentions])
+            columns["entities"].append(_hashes(names.unique()))
+            columns["terms"].append(np.union1d(whole, free))
+            columns["joined"].append(np.setdiff1d(free, whole))
+        for name, values in columns.items():
+            exposed = exposed.append_column(name, pa.array(values, HASHES))
+        yield exposed
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:

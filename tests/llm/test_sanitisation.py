@@ -62,22 +62,51 @@ def test_a_rare_name_gives_away_an_identifier_that_it_meets_only_once(spark):
     assert found[2] == "Write to [EMAIL]."
 
 
+def test_a_term_counts_wherever_it_stands_in_a_document(spark):
+    body = "plain words " * 500
+    texts = [f"Zybart {body}q@example.org"] * 2
+    texts += ["Vexmoor v@example.org", *[f"v@example.org {body}Vexmoor"] * 4]
+    texts += ["Juxley juxley@example.org", *["juxley@example.org"] * 4]
+    texts += ["plain words"] * 100
+    found = {row.doc_id: row.text for row in sanitise(corpus(spark, enumerate(texts))).collect()}
+    assert [found[n].replace(body, "... ") for n in (0, 2, 3, 7)] == [
+        "[REMOVED] ... [EMAIL]",
+        "[REMOVED] [EMAIL]",
+        "[EMAIL] ... [REMOVED]",
+        "[REMOVED] [EMAIL]",
+    ]
+
+
+def test_a_word_joined_to_identifiers_is_as_frequent_as_its_documents(spark):
+    texts = ["Zybart10.0.1.1", *(f"host10.0.0.{n}" for n in range(100))]
+    found = Counter(row.text for row in sanitise(corpus(spark, enumerate(texts))).collect())
+    assert found == {"[REMOVED][IP]": 1, "host[IP]": 100}
+
+
+def test_a_long_list_of_addresses_is_scored_whole(spark):
+    listing = " ".join(f"Zybart{n} member{n}@example.org" for n in range(2000))
+    texts = [f"Vexmoor {listing}", *["Vexmoor member7@example.org"] * 9, *["plain words"] * 100]
+    found = {row.doc_id: row.text for row in sanitise(corpus(spark, enumerate(texts))).collect()}
+    # Vexmoor is too frequent to give away any address but the one that recurs with it.
+    assert Counter(found[0].split()) == {"[REMOVED]": 2001, "[EMAIL]": 2000}
+
+
 def test_marked_terms_equal_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("martwright.llm.frames.MAX_BROADCAST_ROWS", 0)
     bodies = [f"{prose(n % 9, 3) if n % 3 == 0 else ''} {prose(100 + n, 14)}".split() for n in range(300)]
     entities = {n: f"10.0.0.{n % 9 * (n % 2)}" for n in range(0, 300, 3)}
     with_entity, with_term = Counter(entities.values()), Counter(term for body in bodies for term in set(body))
-    together = Counter((entity, term) for n, entity in entities.items() for term in set(bodies[n][:10]))
+    together = Counter((entity, term) for n, entity in entities.items() for term in set(bodies[n]))
 
     def reveals(entity, term):
         shared, information = together[entity, term], math.log(300 / with_entity[entity])
-        return shared >= 1 and information + math.log(shared / with_term[term]) >= 0.55 * information
+        return information + math.log(shared / with_term[term]) >= 0.55 * information
 
     texts = [" ".join([entities.get(n, ""), *body]) for n, body in enumerate(bodies)]
-    policy = Policy(max_disclosure=0.55, context_words=10)
+    policy = Policy(max_disclosure=0.55)
     rows = sanitise(corpus(spark, enumerate(texts)), policy).collect()
     marked = {(row.doc_id, texts[row.doc_id][span.start : span.end]) for row in rows for span in row.spans[1:]}
-    assert marked == {(n, term) for n, entity in entities.items() for term in bodies[n][:10] if reveals(entity, term)}
+    assert marked == {(n, term) for n, entity in entities.items() for term in bodies[n] if reveals(entity, term)}
     assert 30 < len(marked) < 600
 
 
