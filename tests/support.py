@@ -110,6 +110,21 @@ def assert_same(frame, wanted):
         assert all(map(_is_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def shuffled(frame, metric="shuffleRecordsWritten"):
+    """The rows, or another metric, summed over the shuffles that it takes to compute a frame."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own, children = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0, node.children()
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def final_plan(frame):
     """The physical plan that adaptive execution settled on."""
     frame.collect()
