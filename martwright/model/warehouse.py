@@ -1,6 +1,7 @@
 """One view of the model for every analysis, whether its tables are stored or still have to be derived."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,8 @@ from martwright.sources.store import TableStore, conform
 CANCELLED = ("cancelled",)
 DELIVERED = "delivered"
 
+View = Callable[["Warehouse"], DataFrame]
+
 
 class Warehouse:
     """The seven modelled tables, as ``warehouse[table]``, and the views that analyses start from.
@@ -64,10 +67,18 @@ class Warehouse:
         self._tables: dict[Table, DataFrame] = {}
         self._verdicts: dict[Export, DataFrame] = {}
         self._orders: DataFrame | None = None
+        self._views: dict[View, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         return conform(self._rows(table), table)
 
+    def copy(self) -> "Warehouse":
+        """The same warehouse, for a job whose intermediate results must not outlive it in the caller's."""
+        other = copy(self)
+        other._stored, other._tables = set(self._stored), dict(self._tables)
+        other._verdicts, other._views = dict(self._verdicts), dict(self._views)
+        return other
+
     def is_stored(self, table: Table) -> bool:
         return table in self._stored
 
@@ -142,6 +153,14 @@ class Warehouse:
         """Work out :meth:`orders` now, for a job that runs many analyses at that grain."""
         self._orders = materialize(self.orders(*HEADER_COLUMNS))
 
+    def view(self, derive: View) -> DataFrame:
+        """Rows that several analyses start from: as :meth:`keep_view` stored them, or else derived."""
+        return self._views[derive] if derive in self._views else derive(self)
+
+    def keep_view(self, derive: View) -> None:
+        """Work out a view now, for a job that runs several of the analyses that start from it."""
+        self._views[derive] = materialize(derive(self))
+
     def dimension(self, table: Table, *columns: str) -> DataFrame:
         """Some columns of the customer, product or seller dimension, under the key name that facts use."""
         needs_no_lookup = not self.is_stored(table) and set(columns) <= set(table.export.columns)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.summaries import stacked
-from martwright.reports import customers, fulfillment, payments, products, revenue, sellers, trends
+from martwright.plans.quarantine import screen_inputs
+from martwright.reports import customers, fulfillment, payments, products, revenue, sellers, trends, views
 from martwright.schemas import FACT_KEYS, FACTS, Table
 from martwright.session import run_concurrently
 from martwright.sources.scratch import materialize, scratch_scope
@@ -82,11 +83,15 @@ def publish_business_reports(
 
 def _with_shared_inputs(spark: SparkSession, opened: Warehouse) -> Warehouse:
     """The same warehouse, with the work that many reports have in common done once."""
+    tables = (*FACTS, *FACT_KEYS)
+    opened = screen_inputs(spark, opened, tables)
     warehouse = Warehouse(opened.staging, opened.store, opened.cancelled)
 
     def keep(table: Table) -> None:
         warehouse.use_stored(table, opened[table] if opened.is_stored(table) else materialize(opened[table]))
 
-    run_concurrently(spark, [partial(keep, table) for table in (*FACTS, *FACT_KEYS)])
-    warehouse.keep_orders()
+    run_concurrently(spark, [partial(keep, table) for table in tables])
+    shared = (views.product_sales, views.seller_sales, views.categorised_items)
+    run_concurrently(spark, [warehouse.keep_orders, *(partial(warehouse.keep_view, view) for view in shared)])
+    warehouse.keep_view(views.seller_category_sales)
     return warehouse

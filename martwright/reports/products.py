@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import ratio
 from martwright.model.dimensions import CATEGORY
-from martwright.model.facts import item_totals
 from martwright.model.warehouse import Source, open_warehouse
 from martwright.reports.measures import dated, item_sales, month_labels, purchase_month
+from martwright.reports.views import categorised_items, product_sales
 from martwright.schemas import DIM_PRODUCTS
 
 
 def top_products(spark: SparkSession, source: Source, limit: int = 50) -> DataFrame:
     """The products with the highest revenue, ranked. The window sees only the rows that made the cut."""
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.live_items.groupBy("product_key").agg(*item_sales())
+    sales = warehouse.view(product_sales)
     best_first = (F.desc("total_revenue"), "product_key")
     return (
         warehouse.describe(sales, DIM_PRODUCTS, CATEGORY)
@@ -38,7 +38,8 @@ def category_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units and revenue per English category and month: newest first, then by revenue."""
     warehouse = open_warehouse(spark, source)
     return (
-        warehouse.describe(dated(warehouse.live_items), DIM_PRODUCTS, CATEGORY)
+        dated(warehouse.view(categorised_items))
+        .where(F.isnotnull(CATEGORY))
         .groupBy(purchase_month(), CATEGORY)
         .agg(*item_sales())
         .select(
@@ -58,7 +59,7 @@ def product_attributes_vs_sales(
 ) -> DataFrame:
     """Weight, size and photo count of the products that sold the most units, beside their sales."""
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.live_items.groupBy("product_key").agg(*item_totals()).where(F.col("items") > units_above)
+    sales = warehouse.view(product_sales).where(F.col("items") > units_above)
     attributes = (
         "product_id",
         CATEGORY,

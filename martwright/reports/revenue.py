@@ -8,6 +8,7 @@ from martwright.model.dimensions import CATEGORY
 from martwright.model.warehouse import Source, open_warehouse
 from martwright.operators.summaries import stacked
 from martwright.reports.measures import dated, item_sales, month_labels, order_sales, purchase_month
+from martwright.reports.views import categorised_items, product_sales, seller_sales
 from martwright.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS
 
 
@@ -36,7 +37,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     the totals per category.
     """
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.live_items.groupBy("product_key").agg(*item_sales())
+    sales = warehouse.view(product_sales)
     return (
         warehouse.describe(sales, DIM_PRODUCTS, CATEGORY, "product_category_name")
         .transform(_sales_summary, "product_key", CATEGORY, "product_category_name")
@@ -48,7 +49,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def seller_revenue(spark: SparkSession, source: Source, limit: int = 50) -> DataFrame:
     """The sellers with the highest revenue."""
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.live_items.groupBy("seller_key").agg(*item_sales())
+    sales = warehouse.view(seller_sales)
     return (
         warehouse.describe(sales, DIM_SELLERS, "seller_id", "seller_city", "seller_state")
         .transform(_sales_summary, "seller_id", "seller_city", "seller_state")
@@ -71,7 +72,7 @@ def order_value_by_segment(spark: SparkSession, source: Source) -> DataFrame:
         'by_seller', seller_key, NULL
     ) AS (segment_type, segment_id, original_name)"""
     sales = (
-        warehouse.describe(warehouse.live_items, DIM_PRODUCTS, CATEGORY, "product_category_name", how="left")
+        warehouse.view(categorised_items)
         .selectExpr("order_id", "price", "freight_value", segments)
         .where("segment_id IS NOT NULL")
         .groupBy("segment_type", "segment_id", "original_name")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import percent, ratio, total
 from martwright.model.dimensions import CATEGORY
-from martwright.model.facts import item_totals
-from martwright.model.warehouse import DELIVERED, Source, Warehouse, open_warehouse
+from martwright.model.warehouse import DELIVERED, Source, open_warehouse
 from martwright.operators.joins import lookup
-from martwright.reports.measures import item_sales
+from martwright.reports.views import product_sales, seller_category_sales, seller_sales
 from martwright.schemas import DIM_PRODUCTS, DIM_SELLERS
 
 SELLER = ("seller_id", "seller_city", "seller_state")
@@ -20,8 +19,8 @@ def seller_category_share(spark: SparkSession, source: Source, limit: int = 100)
     A category's revenue includes the sales of unknown sellers, so it is taken before they are dropped.
     """
     warehouse = open_warehouse(spark, source)
-    sales = _category_sales(warehouse)
-    products = warehouse.live_items.groupBy("product_key").agg(*item_totals())
+    sales = warehouse.view(seller_category_sales)
+    products = warehouse.view(product_sales)
     products = warehouse.describe(products, DIM_PRODUCTS, CATEGORY)
     markets = products.groupBy(CATEGORY).agg(total("revenue").alias("market"))
     best_first = (F.desc("revenue"), "seller_id", CATEGORY)
@@ -98,7 +97,7 @@ def seller_reliability(spark: SparkSession, source: Source, orders_above: int =
 def seller_scaling(spark: SparkSession, source: Source) -> DataFrame:
     """Order count, basket size and order value of every seller with sales, highest revenue first."""
     warehouse = open_warehouse(spark, source)
-    sales = warehouse.live_items.groupBy("seller_key").agg(*item_sales())
+    sales = warehouse.view(seller_sales)
     return (
         warehouse.describe(sales, DIM_SELLERS, *SELLER)
         .select(
@@ -118,7 +117,7 @@ def freight_cost_ratio(spark: SparkSession, source: Source, limit: int = 50) ->
     """The pairs of seller and category where freight weighs most against the price."""
     warehouse = open_warehouse(spark, source)
     return (
-        warehouse.describe(_category_sales(warehouse), DIM_SELLERS, *SELLER)
+        warehouse.describe(warehouse.view(seller_category_sales), DIM_SELLERS, *SELLER)
         .select(
             *SELLER,
             CATEGORY,
@@ -132,8 +131,3 @@ def freight_cost_ratio(spark: SparkSession, source: Source, limit: int = 50) ->
         .orderBy(F.desc_nulls_last("freight_as_pct_of_price"), "seller_id", CATEGORY)
         .limit(limit)
     )
-
-
-def _category_sales(warehouse: Warehouse) -> DataFrame:
-    items = warehouse.describe(warehouse.live_items, DIM_PRODUCTS, CATEGORY)
-    return items.groupBy("seller_key", CATEGORY).agg(*item_sales())

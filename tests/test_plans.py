@@ -10,13 +10,14 @@ import pytest
 from martwright import TableStore, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
 from martwright.operators.pairs import candidate_pairs, recurring_pairs
+from martwright.plans import publish
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
 from martwright.schemas import FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA
 from martwright.sources.scratch import materialize
 from martwright.sources.staging import Staging
-from tests.support import expected, final_plan, item, order, tuples, write_rows, write_tables
+from tests.support import assert_same, expected, final_plan, item, order, tuples, write_rows, write_tables
 
 
 @pytest.fixture
@@ -135,3 +136,21 @@ def test_a_lookup_prunes_months_and_pushes_its_key_down(spark, data_dir, sample_
     plan = final_plan(found)
     assert re.search(r"PartitionFilters: \[[^\]]*>= 201802[^\]]*<= 201803", plan)
     assert f"EqualTo(seller_key,{seller})" in plan
+
+
+def test_published_reports_share_their_passes_over_the_items(spark, messy, tmp_path, monkeypatch):
+    names = ("category_revenue", "top_products", "seller_revenue", "seller_category_share", "freight_cost_ratio")
+    plans, write = {}, TableStore.write
+
+    def noting_plan(store, name, rows):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(store, name, rows)
+
+    monkeypatch.setattr(publish, "REPORTS", [r for r in REPORTS if r.__name__ in (*names, "customer_churn")])
+    monkeypatch.setattr(TableStore, "write", noting_plan)
+    warehouse = open_warehouse(spark, messy)
+    publish.publish_business_reports(spark, warehouse, str(tmp_path))
+    for name in names:
+        assert "order_id" not in plans[name]
+        assert_same(TableStore(spark, str(tmp_path)).read(name), expected(messy, name))
+    assert_same(warehouse.items, expected(messy, "fact_order_items"))
