@@ -74,13 +74,15 @@ def _version_changes(store: TableStore, dimension: Table, effective: date) -> Da
     known = store.read_table(HISTORIES[dimension]).where("is_current").select(key, F.struct("*").alias("known"))
     differs = {name: F.expr(f"NOT {name} <=> known.{name}") for name in sorted(attributes)}
     changed = F.concat_ws(",", *(F.when(test, name) for name, test in differs.items() if name not in UNVERSIONED))
-    compared = materialize(
+    compared = (
         store.read_table(dimension)
         .join(known, key, "left")
         .where(F.greatest(F.isnull("known"), *differs.values()))
         .withColumn("changed", F.when(F.isnotnull("known"), changed))
         .withColumn("day", F.greatest(F.lit(effective), "known.valid_from"))
     )
+    if store.holds(HISTORIES[dimension].name):
+        compared = materialize(compared)
     superseded = compared.where("changed != ''")
     rows = [
         compared.where("changed IS NULL").selectExpr(*dimension.columns, "1 AS version"),
@@ -95,18 +97,19 @@ def _version_changes(store: TableStore, dimension: Table, effective: date) -> Da
 
 def _sales_by_version(store: TableStore, dimension: Table) -> DataFrame:
     versions = store.read_table(HISTORIES[dimension]).selectExpr(f"{dimension.key[0]} AS natural_key", *VALIDITY)
+    # All days from one delivery to the next are credited alike, so they are summed before the shuffle.
+    starts = versions.agg(F.collect_set("valid_from")).scalar()
     sales = (
         store.read_table(FACT_ITEMS)
-        .groupBy(F.col(FACT_KEYS[dimension]).alias("natural_key"), key_date("purchase_date_key").alias("day"))
+        .withColumns({"bought": key_date("purchase_date_key"), "starts": starts})
+        .withColumn("day", F.expr("array_max(filter(starts, start -> start <= bought))"))
+        .groupBy(F.col(FACT_KEYS[dimension]).alias("sold_key"), "day")
         .agg(*item_totals())
-        .join(versions, "natural_key")
-        .where("(version = 1 OR day >= valid_from) AND (is_current OR day < valid_to OR day IS NULL)")
-        .groupBy("natural_key", "version")
-        .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
     )
-    return versions.join(sales, ["natural_key", "version"], "left").select(
-        F.lit(dimension.name).alias("table_name"),
-        *versions.columns,
-        F.coalesce("items", F.lit(0)).alias("item_rows"),
-        or_zero("revenue").alias("revenue"),
+    is_valid = "(version = 1 OR day >= valid_from) AND (is_current OR day < valid_to OR day IS NULL)"
+    return (
+        versions.join(sales, F.expr(f"natural_key = sold_key AND {is_valid}"), "left")
+        .groupBy(*versions.columns)
+        .agg(F.coalesce(F.sum("items"), F.lit(0)).alias("item_rows"), or_zero("sum(revenue)").alias("revenue"))
+        .select(F.lit(dimension.name).alias("table_name"), "*")
     )

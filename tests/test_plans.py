@@ -10,14 +10,14 @@ import pytest
 from martwright import TableStore, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
 from martwright.operators.pairs import candidate_pairs, recurring_pairs
-from martwright.plans import publish
+from martwright.plans import history, publish
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
-from martwright.schemas import FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA
+from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA
 from martwright.sources.scratch import materialize
 from martwright.sources.staging import Staging
-from tests.support import assert_same, expected, final_plan, item, order, tuples, write_rows, write_tables
+from tests.support import assert_same, expected, final_plan, item, order, shuffled, tuples, write_rows, write_tables
 
 
 @pytest.fixture
@@ -154,3 +154,16 @@ def test_published_reports_share_their_passes_over_the_items(spark, messy, tmp_p
         assert "order_id" not in plans[name]
         assert_same(TableStore(spark, str(tmp_path)).read(name), expected(messy, name))
     assert_same(warehouse.items, expected(messy, "fact_order_items"))
+
+
+def test_sales_are_summed_across_days_before_they_meet_their_versions(spark, tmp_path):
+    days = [f"{day}-{month}-18 10:00" for day in range(1, 26) for month in range(1, 13)]
+    orders, items = [order(day, bought=day) for day in days], [item(day) for day in days]
+    source = write_tables(tmp_path, stg_orders=orders, stg_order_items=items, stg_sellers=[("s1",)])
+    store, warehouse = TableStore(spark, str(tmp_path / "warehouse")), open_warehouse(spark, source)
+    for table in (DIM_SELLERS, FACT_ITEMS):
+        store.write_table(table, warehouse[table])
+    history.record_versions(store, date(2018, 6, 1))
+    sales = history._sales_by_version(store, DIM_SELLERS).select("natural_key", "item_rows")
+    assert shuffled(sales) < 20
+    assert tuples(sales) == [("s1", 300)]
