@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.acceptance import key_values
-from martwright.operators.changes import latest_per_key
+from martwright.operators.changes import latest_per_key, rows_without_keys
+from martwright.operators.sieve import possible_matches
 from martwright.schemas import (
     EXPORT_LINES_SCHEMA,
     EXPORTS,
@@ -56,7 +57,7 @@ class Staging(dict[Export, DataFrame]):
     def _narrowed(self, rows: DataFrame, export: Export) -> DataFrame:
         if self._within is None or self._within.columns != export.columns[:1]:
             return rows
-        return rows.join(self._within, export.columns[0], "left_semi")
+        return possible_matches(rows, self._within).join(self._within, export.columns[0], "left_semi")
 
 
 def has_staging(store: TableStore) -> bool:
@@ -118,6 +119,6 @@ def _revised(staged: DataFrame, revisions: DataFrame, export: Export) -> DataFra
         return staged.unionByName(revisions.drop("revision"))
     key = F.struct(*key_values(export))
     revisions = revisions.withColumn("key", key)
-    kept = staged.withColumn("key", key).join(revisions.select("key"), "key", "left_anti")
+    kept = rows_without_keys(staged.withColumn("key", key), revisions, ["key"])
     latest = latest_per_key(revisions, ["key"], ["revision"]).drop("revision")
     return kept.unionByName(latest).drop("key")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import DELETED, apply_changes, latest_per_key, rows_with_keys
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import possible_matches
 from martwright.schemas import Table
 from martwright.sources.files import Folder
 from martwright.sources.layout import MONTH, arranged_writer, with_month
@@ -83,7 +84,7 @@ class TableStore:
             raise KeyError(f"{self.root.location} holds no table {name}")
 
         def selected(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
+            return rows if keys is None else lookup(possible_matches(rows, keys), keys, keys.columns, "left_semi")
 
         entry = self._entries[name]
         rows = selected(self._scan(name, entry.folders, entry.schema))

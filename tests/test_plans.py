@@ -14,9 +14,9 @@ from martwright.plans import history, publish
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
-from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA
+from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA, ORDERS
 from martwright.sources.scratch import materialize
-from martwright.sources.staging import Staging
+from martwright.sources.staging import Staging, revise
 from tests.support import assert_same, expected, final_plan, item, order, shuffled, tuples, write_rows, write_tables
 
 
@@ -167,3 +167,13 @@ def test_sales_are_summed_across_days_before_they_meet_their_versions(spark, tmp
     sales = history._sales_by_version(store, DIM_SELLERS).select("natural_key", "item_rows")
     assert shuffled(sales) < 20
     assert tuples(sales) == [("s1", 300)]
+
+
+def test_a_few_updated_orders_do_not_shuffle_the_others(spark, tmp_path, as_if_large):
+    store = TableStore(spark, write_tables(tmp_path, stg_orders=[order(f"o{n}") for n in range(3000)]))
+    store.write("orders", Staging(store)[ORDERS])
+    scope = revise(store, ORDERS, Staging(store)[ORDERS].where("order_id IN ('o1', 'o2')")).select("order_id")
+    whole, narrowed = Staging(store)[ORDERS], Staging(store, within=scope)[ORDERS]
+    for rows, count in ((whole, 3000), (narrowed, 2), (store.read("orders", scope), 2)):
+        assert shuffled(rows) < 50
+        assert rows.count() == count
