@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from martwright import TableStore, Warehouse, open_warehouse
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, pick_out
 from martwright.operators.pairs import candidate_pairs, recurring_pairs
 from martwright.plans import history, publish
 from martwright.plans.lookups import answer_requests, find_rows
@@ -177,3 +177,9 @@ def test_a_few_updated_orders_do_not_shuffle_the_others(spark, tmp_path, as_if_l
     for rows, count in ((whole, 3000), (narrowed, 2), (store.read("orders", scope), 2)):
         assert shuffled(rows) < 50
         assert rows.count() == count
+
+
+def test_rows_are_picked_out_unshuffled_even_if_the_keys_are_too_many_to_broadcast(spark, as_if_large):
+    picked = pick_out(spark.range(5000), spark.range(0, 5000, 500))
+    assert shuffled(picked) < 50
+    assert sorted(tuples(picked)) == [(number,) for number in range(0, 5000, 500)]
