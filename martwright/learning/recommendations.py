@@ -18,8 +18,11 @@ from martwright.operators.graph import both_directions
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import running_totals
 from martwright.operators.pairs import recurring_pairs
+from martwright.operators.sieve import possible_matches
 from martwright.operators.summaries import side_by_side, stacked
+from martwright.plans.quarantine import screen_inputs
 from martwright.reports.measures import dated
+from martwright.schemas import FACT_ITEMS
 from martwright.sources.scratch import materialize
 from martwright.sources.store import open_target
 
@@ -30,6 +33,8 @@ PRIOR_BUYERS = 20
 # Lists are cut into pages of doubling size, so six pages hold the first 511 entries.
 FIRST_PAGE_ENTRIES = 16
 BROADCAST_PAGES = 6
+# The candidates of a customer who reads deeper than this are shared among several tasks.
+DEPTH_PER_STRIP = 100
 OWNED = ["customer_key", "product_key"]
 
 
@@ -46,25 +51,29 @@ def product_recommendations(
     a recommended product, beside those who would have with best sellers alone.
     """
     store = open_target(spark, target, "recommendations")
-    bought = dated(open_warehouse(spark, source).live_items).dropna(subset=OWNED)
+    warehouse = screen_inputs(spark, open_warehouse(spark, source), [FACT_ITEMS])
+    bought = dated(warehouse.live_items).dropna(subset=OWNED)
     bought = materialize(bought.selectExpr("order_id", *OWNED, f"purchase_date_key < {cutoff:%Y%m%d} AS is_history"))
     history = bought.where("is_history")
     owned = materialize(history.select(*OWNED).distinct())
     lists = materialize(_ranked_lists(history, owned))
 
-    depths = owned.groupBy("customer_key").agg((F.count("*") + per_customer).alias("depth"))
+    depths = materialize(owned.groupBy("customer_key").agg((F.count("*") + per_customer).alias("depth")))
+    owned = materialize(lookup(owned, depths, "customer_key"))
     popular = depths.withColumn("list", F.lit(BEST_SELLERS))
-    personal = lookup(owned, depths, "customer_key").withColumnRenamed("product_key", "list")
+    personal = owned.withColumnRenamed("product_key", "list")
     picks = store.write("product_recommendations", _best_new(stacked([personal, popular]), lists, owned, per_customer))
 
-    later = bought.where("NOT is_history").select(*OWNED).distinct().join(owned, OWNED, "left_anti")
+    later = bought.where("NOT is_history").select(*OWNED)
+    later = later.distinct().join(possible_matches(owned, later), OWNED, "left_anti")
     later = lookup(later, lists.where(F.col("list") == BEST_SELLERS).select("product_key"), "product_key")
     later = materialize(later)
-    returning = popular.join(later.select("customer_key").distinct(), "customer_key")
+    returning = materialize(popular.join(later.select("customer_key").distinct(), "customer_key"))
+    best_sellers = _best_new(returning, lists, possible_matches(owned, returning.select("customer_key")), per_customer)
     outcomes = {
         "returning_customers": returning,
-        "hits": later.join(picks, OWNED),
-        "best_seller_hits": later.join(_best_new(returning, lists, owned, per_customer), OWNED),
+        "hits": later.join(possible_matches(picks, later), OWNED),
+        "best_seller_hits": later.join(possible_matches(best_sellers, later), OWNED),
     }
     counts = (rows.agg(F.count_distinct("customer_key").alias(name)) for name, rows in outcomes.items())
     store.write("product_recommendation_quality", side_by_side(*counts))
@@ -102,18 +111,28 @@ def _entries_read(readings: DataFrame, lists: DataFrame) -> DataFrame:
     read_by_all = (F.col("list") == BEST_SELLERS) & (F.col("page") <= BROADCAST_PAGES)
     common = wanted.where(read_by_all).join(F.broadcast(pages.where(read_by_all)), ["list", "page"])
     particular = wanted.where(~read_by_all).join(pages, ["list", "page"])
-    return common.unionByName(particular).where("position <= depth").select(*OWNED, "score")
+    return common.unionByName(particular).where("position <= depth").select(*OWNED, "depth", "score")
 
 
 def _best_new(readings: DataFrame, lists: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` best unowned products from the lists that they read."""
-    # Spark keeps only each customer's best rows of a partition before this window's shuffle.
-    rank = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key"))
+    """Each customer's ``count`` best unowned products from the lists that they read.
+
+    Candidates are shuffled once, by customer, and both scored and cut to ``count`` where they land. Those of a
+    customer who owns much are first cut within strips of the catalogue.
+    """
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "product_key"))
+        return rows.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= count)
+
     return (
         stacked([_entries_read(readings, lists), owned])
-        .groupBy(*OWNED)
+        .selectExpr(*OWNED, "score", f"pmod(xxhash64(product_key), 1 + depth div {DEPTH_PER_STRIP}) AS strip")
+        .repartition("customer_key", "strip")
+        .groupBy(*OWNED, "strip")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
-        .select("customer_key", rank.alias("recommendation_rank"), "product_key")
-        .where(F.col("recommendation_rank") <= count)
+        .transform(best, "customer_key", "strip")
+        .transform(best, "customer_key")
+        .select("customer_key", "recommendation_rank", "product_key")
     )

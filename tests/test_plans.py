@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from martwright import TableStore, Warehouse, open_warehouse
+from martwright.learning import recommendations
 from martwright.operators.joins import lookup, pick_out
 from martwright.operators.pairs import candidate_pairs, recurring_pairs
 from martwright.plans import history, publish
@@ -183,3 +184,12 @@ def test_rows_are_picked_out_unshuffled_even_if_the_keys_are_too_many_to_broadca
     picked = pick_out(spark.range(5000), spark.range(0, 5000, 500))
     assert shuffled(picked) < 50
     assert sorted(tuples(picked)) == [(number,) for number in range(0, 5000, 500)]
+
+
+def test_the_candidates_of_a_customer_are_shuffled_together(spark, as_if_large):
+    customers = spark.range(2000, numPartitions=1).selectExpr("md5(string(id)) AS customer_key", "11L AS depth")
+    entries = ("'' AS list", "md5(string(id)) AS product_key", "-1D - id AS score", "id + 1 AS position")
+    owned, lists = customers.selectExpr("*", "md5('0') AS product_key"), spark.range(30).selectExpr(*entries)
+    picks = recommendations._best_new(customers.selectExpr("*", "'' AS list"), lists, owned, 10)
+    assert not re.search(r"hashpartitioning\(customer_key#\d+, product_key", final_plan(picks))
+    assert sorted(tuples(picks.groupBy("recommendation_rank").count())) == [(rank, 2000) for rank in range(1, 11)]
