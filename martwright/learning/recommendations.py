@@ -53,13 +53,14 @@ def product_recommendations(
     store = open_target(spark, target, "recommendations")
     warehouse = screen_inputs(spark, open_warehouse(spark, source), [FACT_ITEMS])
     bought = dated(warehouse.live_items).dropna(subset=OWNED)
-    bought = materialize(bought.selectExpr("order_id", *OWNED, f"purchase_date_key < {cutoff:%Y%m%d} AS is_history"))
+    bought = bought.selectExpr("order_id", *OWNED, f"purchase_date_key < {cutoff:%Y%m%d} AS is_history")
+    bought = materialize(bought, compact=True)
     history = bought.where("is_history")
-    owned = materialize(history.select(*OWNED).distinct())
+    owned = materialize(history.select(*OWNED).distinct(), compact=True)
     lists = materialize(_ranked_lists(history, owned))
 
     depths = materialize(owned.groupBy("customer_key").agg((F.count("*") + per_customer).alias("depth")))
-    owned = materialize(lookup(owned, depths, "customer_key"))
+    owned = materialize(lookup(owned, depths, "customer_key"), compact=True)
     popular = depths.withColumn("list", F.lit(BEST_SELLERS))
     personal = owned.withColumnRenamed("product_key", "list")
     picks = store.write("product_recommendations", _best_new(stacked([personal, popular]), lists, owned, per_customer))

@@ -88,7 +88,8 @@ def _with_shared_inputs(spark: SparkSession, opened: Warehouse) -> Warehouse:
     warehouse = Warehouse(opened.staging, opened.store, opened.cancelled)
 
     def keep(table: Table) -> None:
-        warehouse.use_stored(table, opened[table] if opened.is_stored(table) else materialize(opened[table]))
+        rows = opened[table]
+        warehouse.use_stored(table, rows if opened.is_stored(table) else materialize(rows, compact=True))
 
     run_concurrently(spark, [partial(keep, table) for table in tables])
     shared = (views.product_sales, views.seller_sales, views.categorised_items)

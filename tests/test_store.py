@@ -2,6 +2,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import TableStore
@@ -111,3 +112,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_and_intermediate_results_are_stored_compactly(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(1, numPartitions=1).selectExpr("id", "20180105 AS purchase_date_key", "1 AS price")
+    for stored in (store.write("plain", rows), store.write_table(SALES, rows), materialize(rows, compact=True)):
+        (file,) = stored.inputFiles()
+        assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
