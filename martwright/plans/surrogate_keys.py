@@ -10,6 +10,7 @@ from martwright.model.warehouse import Source, Warehouse, open_warehouse
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import running_totals
 from martwright.operators.summaries import stacked
+from martwright.plans.quarantine import screen_inputs
 from martwright.schemas import FACT_ITEMS, FACT_KEYS, FACT_PAYMENTS, FACTS, Table
 from martwright.session import run_concurrently
 from martwright.sources.scratch import scratch_scope
@@ -18,13 +19,14 @@ from martwright.sources.store import TableStore, open_target
 USAGE_COUNTS = {FACT_ITEMS: "item_rows", FACT_PAYMENTS: "payment_rows"}
 
 
+@scratch_scope()
 def assign_surrogate_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``keyed_`` copies of three dimensions and both facts, and count the fact rows of every key.
 
     In the keyed facts, an id that is null or unknown becomes a null key. Numbers are kept in ``keys_``
     tables that only grow, so an id keeps its number across runs, even if it leaves and comes back.
     """
-    warehouse = open_warehouse(spark, source)
+    warehouse = screen_inputs(spark, open_warehouse(spark, source), (*FACT_KEYS, *FACTS))
     store = open_target(spark, target, "surrogate-keys")
     run_concurrently(spark, [partial(_key_dimension, warehouse, store, table) for table in FACT_KEYS])
     run_concurrently(spark, [partial(_key_fact, warehouse, store, fact) for fact in FACTS])

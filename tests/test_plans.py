@@ -14,6 +14,7 @@ from martwright.operators.pairs import candidate_pairs, recurring_pairs
 from martwright.plans import history, publish
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
+from martwright.plans.surrogate_keys import assign_surrogate_keys
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
 from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA, ORDERS
 from martwright.sources.scratch import materialize
@@ -193,3 +194,17 @@ def test_the_candidates_of_a_customer_are_shuffled_together(spark, as_if_large):
     picks = recommendations._best_new(customers.selectExpr("*", "'' AS list"), lists, owned, 10)
     assert not re.search(r"hashpartitioning\(customer_key#\d+, product_key", final_plan(picks))
     assert sorted(tuples(picks.groupBy("recommendation_rank").count())) == [(rank, 2000) for rank in range(1, 11)]
+
+
+def test_keying_the_facts_does_not_judge_the_staged_rows_again(spark, messy, tmp_path, monkeypatch):
+    plans, write_table = [], TableStore.write_table
+
+    def noting_plan(store, table, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write_table(store, table, rows)
+
+    monkeypatch.setattr(TableStore, "write_table", noting_plan)
+    assign_surrogate_keys(spark, messy, str(tmp_path))
+    assert ["min(struct" in plan for plan in plans] == [False, False]
+    keyed = TableStore(spark, str(tmp_path)).read("keyed_fact_order_items")
+    assert keyed.count() == expected(messy, "fact_order_items").num_rows
