@@ -13,8 +13,12 @@ from martwright.operators.summaries import side_by_side, stacked
 from martwright.schemas import TOTAL, Table
 
 
-def rule_breaches(table: Table, rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """The rules that stored rows break: unique keys, required values and date keys in ``calendar``."""
+def rule_breaches(table: Table, rows: DataFrame, calendar: DataFrame | None = None, hashed: bool = False) -> DataFrame:
+    """The rules that stored rows break: unique keys, required values and date keys in ``calendar``.
+
+    With ``hashed``, keys are compared by their hashes, which are far less to shuffle. That misses no breach, but may
+    take two keys for one.
+    """
     faults = {
         "missing_value": " OR ".join(f"{column} IS NULL" for column in (*table.key, *table.required)),
         "unmapped_date_key": " OR ".join(f"{key} IS NOT NULL AND {key}_day IS NULL" for key in table.date_keys),
@@ -22,7 +26,7 @@ def rule_breaches(table: Table, rows: DataFrame, calendar: DataFrame | None = No
     tallies = (F.expr(f"count_if({test or False}) AS {rule}") for rule, test in faults.items())
     counts = (
         with_calendar_days(rows, table.date_keys, calendar)
-        .groupBy(*table.key)
+        .groupBy(*([F.xxhash64(*table.key)] if hashed else table.key))
         .agg(F.count("*").alias("rows"), *tallies)
         .selectExpr("count_if(rows > 1) AS repeated_key", *(f"sum({rule}) AS {rule}" for rule in faults))
     )

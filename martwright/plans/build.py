@@ -171,7 +171,9 @@ def table_totals(store: TableStore) -> DataFrame:
 
 def validate(warehouse: Warehouse, table: Table) -> None:
     """Raise if a table repeats a key, lacks a required value or has a date outside the calendar."""
-    require_none(rule_breaches(table, warehouse[table], warehouse[DIM_DATE] if table.date_keys else None))
+    breaches = partial(rule_breaches, table, warehouse[table], warehouse[DIM_DATE] if table.date_keys else None)
+    if breaches(hashed=True).collect():
+        require_none(breaches())
 
 
 def reconcile(warehouse: Warehouse, store: TableStore, table: Table, bounds: DataFrame | None = None) -> None:

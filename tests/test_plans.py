@@ -6,17 +6,20 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import TableStore, Warehouse, open_warehouse
+from martwright.audits.validation import rule_breaches
 from martwright.learning import recommendations
 from martwright.operators.joins import lookup, pick_out
 from martwright.operators.pairs import candidate_pairs, recurring_pairs
 from martwright.plans import history, publish
+from martwright.plans.build import validate
 from martwright.plans.lookups import answer_requests, find_rows
 from martwright.plans.publish import REPORTS
 from martwright.plans.surrogate_keys import assign_surrogate_keys
 from martwright.reports.revenue import monthly_revenue, order_value_by_segment, seller_revenue
-from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA, ORDERS
+from martwright.schemas import DIM_SELLERS, FACT_ITEMS, LOOKUP_REQUESTS_SCHEMA, ORDERS, Table
 from martwright.sources.scratch import materialize
 from martwright.sources.staging import Staging, revise
 from tests.support import assert_same, expected, final_plan, item, order, shuffled, tuples, write_rows, write_tables
@@ -208,3 +211,17 @@ def test_keying_the_facts_does_not_judge_the_staged_rows_again(spark, messy, tmp
     assert ["min(struct" in plan for plan in plans] == [False, False]
     keyed = TableStore(spark, str(tmp_path)).read("keyed_fact_order_items")
     assert keyed.count() == expected(messy, "fact_order_items").num_rows
+
+
+def test_keys_are_checked_by_their_hashes_and_a_collision_is_no_breach(spark):
+    table = Table("pairs", {"one": "string", "other": "string"}, key=("one", "other"))
+    rows = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS one", "'x' AS other")
+    hashed, exact = (shuffled(rule_breaches(table, rows, hashed=flag), "shuffleBytesWritten") for flag in (True, False))
+    assert hashed < exact / 2
+
+    warehouse = Warehouse({})
+    warehouse.use_stored(table, rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(F, "xxhash64", lambda one, other: F.length(one))
+        assert tuples(rule_breaches(table, rows, hashed=True)) == [("pairs", "repeated_key", 1)]
+        validate(warehouse, table)
