@@ -38,6 +38,9 @@ def narrow_scan(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
     Parquet then skips what its statistics and Bloom filters rule out. With more keys, all rows stay.
     """
+    # An estimate needs no shuffle of the keys, and settles the case where there are far too many.
+    if keys.agg(F.approx_count_distinct(keys.columns[0])).first()[0] > 2 * MAX_PUSHED_KEYS:
+        return stored
     values = [value for (value,) in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
     return stored.where(F.col(keys.columns[0]).isin(values)) if len(values) <= MAX_PUSHED_KEYS else stored
 

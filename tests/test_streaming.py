@@ -15,7 +15,7 @@ from martwright.streaming.items import headers_of, stream_daily_revenue, stream_
 from martwright.streaming.orders import stream_hourly_status_counts, stream_order_state
 from martwright.streaming.runner import Pace
 from martwright.streaming.settlement import stream_payment_matching
-from tests.support import assert_same, expected, final_plan, messy_tables, order, stop, tuples, write_rows
+from tests.support import assert_same, expected, final_plan, messy_tables, order, shuffled, stop, tuples, write_rows
 
 STREAMED_TABLES = ("stg_order_items", "stg_order_payments", "order_updates")
 STREAMS = {
@@ -119,3 +119,11 @@ def test_a_running_stream_takes_up_files_as_they_come(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
     assert tuples(running.result().select("order_id", "order_status")) == [("o1", "delivered")]
+
+
+def test_a_large_batch_finds_its_headers_without_shuffling_them(spark, tmp_path, as_if_large):
+    write_rows(tmp_path / "stg_orders.parquet", "stg_orders", [order(f"o{number}") for number in range(9000)])
+    batch = spark.range(3000).selectExpr("'o' || id AS order_id")
+    found = headers_of(TableStore(spark, str(tmp_path / "target")), open_warehouse(spark, str(tmp_path)), batch)
+    assert shuffled(found) <= 3000
+    assert found.join(batch, "order_id").count() == 3000
